@@ -3,6 +3,7 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from pathlib import Path
 from string import Template
@@ -28,14 +29,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def sql_statements() -> dict[str, str]:
-    """DuckDB statements over the input tables, by job, from the ``<job>.sql`` file beside each job's code.
+    """DuckDB statements over the input tables, by job, from the ``<job>.sql`` file beside each job's code."""
+    return {name: expand_sql(_sql_files()[name]) for name in jobs() if name in _sql_files()}
 
-    The other ``.sql`` files hold shared parts, which a statement takes in as ``$name``.
-    """
-    texts = {path.stem: path.read_text(encoding="utf-8").strip() for path in _PACKAGE_FOLDER.rglob("*.sql")}
 
-    def expand(name: str) -> str:
-        template = Template(texts[name])
-        return template.substitute({part: expand(part) for part in template.get_identifiers()})
+def expand_sql(statement: str) -> str:
+    """Replace each ``$name`` in a statement by the shared part in the file ``name.sql``."""
+    template = Template(statement)
+    return template.substitute({name: expand_sql(_sql_files()[name]) for name in template.get_identifiers()})
 
-    return {name: expand(name) for name in jobs() if name in texts}
+
+@cache
+def _sql_files() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8").strip() for path in _PACKAGE_FOLDER.rglob("*.sql")}

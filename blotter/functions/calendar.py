@@ -1,60 +1,43 @@
-"""Wall-clock times and their calendar parts. Nothing here depends on the session's time zone.
-
-Times are written exactly as ``MM/dd/yyyy hh:mm:ss AM``. Reading them is the largest cost of most
-reports, so it is done by position, in two steps: ``time_digits`` packs the text into one number and
-``digits_to_time`` does arithmetic on it. ``operators.prepare.with_time`` combines the two.
-"""
+"""Wall-clock times and their calendar parts. Nothing here depends on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day 0 of ``date_number``.
 DATE_ORIGIN = "2001-01-01"
+# The calendar columns, as SQL over ``date_time``. ``week_day`` runs from 1 (Sunday) to 7.
+CALENDAR_PARTS = {
+    "incident_date": "date(date_time)",
+    "incident_year": "year(date_time)",
+    "year_start": "trunc(date(date_time), 'year')",
+    "year_label": "lpad(string(year(date_time)), 4, '0')",
+    "hour": "hour(date_time)",
+    "week_day": "dayofweek(date_time)",
+    "month_of_year": "month(date_time)",
+    "month_day": "day(date_time)",
+    "date_number": f"datediff(date(date_time), DATE '{DATE_ORIGIN}')",
+}
 CALENDAR_FEATURES = ("hour", "week_day", "month_of_year", "month_day", "date_number")
 
-# Start and length, in bytes, of year, month, day, hour, minute and second, and of what surrounds them.
-_NUMBER_SPANS = ((7, 4), (1, 2), (4, 2), (12, 2), (15, 2), (18, 2))
-_FRAME_SPANS = ((3, 1), (6, 1), (11, 1), (14, 1), (17, 1), (20, 4))
-_HALF_DAYS = {"AM": 0, "PM": 1, "am": 0, "pm": 1, "Am": 0, "Pm": 1, "aM": 0, "pM": 1}
+# MM/dd/yyyy hh:mm:ss AM or PM, in any case, with nothing around it.
+_TIME_PATTERN = r"^\d\d/\d\d/(?!0000)\d{4} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]\z"
 
 
-def time_digits(column: str) -> Column:
-    """Pack time text into the number 1yyyyMMddhhmmssP, where P is 1 for PM. Null for any other shape.
+def parse_timestamp(text: str) -> str:
+    """SQL that reads 12-hour time text as a timestamp without zone; null unless it is a real date and time.
 
-    The leading 1 and the trailing P keep the cast from accepting a sign or spaces at either end.
+    The parts are cut out by position, because Spark's format parser either fails on bad text or passes
+    through the session's time zone, where daylight saving shifts some hours.
     """
 
-    def pick(spans: tuple[tuple[int, int], ...]) -> str:
-        pieces = (f"substring(binary({column}), {start}, {length})" for start, length in spans)
-        return f"string(concat({', '.join(pieces)}))"
-
-    frames = ", ".join(f"'// :: {mark}', '{half}'" for mark, half in _HALF_DAYS.items())
-    half_day = f"try_element_at(map({frames}), {pick(_FRAME_SPANS)})"
-    return F.expr(f"try_cast(concat('1', {pick(_NUMBER_SPANS)}, {half_day}) AS bigint)")
-
-
-def digits_to_time(column: str) -> Column:
-    """The time that ``time_digits`` packed, or null if no calendar and 12-hour clock can show it."""
-    year = f"int({column} div {10**11} % 10000)"
-    month, day, hour, minute, second = (f"int({column} div {10**place} % 100)" for place in (9, 7, 5, 3, 1))
-    seconds = f"({hour} % 12 + {column} % 10 * 12) * 3600 + {minute} * 60 + {second}"
-    return F.expr(f"""
-        CASE WHEN {year} < 1 OR {month} < 1 OR {month} > 12 THEN NULL
-             WHEN {hour} < 1 OR {hour} > 12 OR {minute} > 59 OR {second} > 59 THEN NULL
-             WHEN {day} < 1 OR {day} > day(last_day({_month_start(year, month)})) THEN NULL
-             ELSE timestampadd(
-                 SECOND, ({day} - 1) * 86400 + {seconds}, CAST({_month_start(year, month)} AS timestamp_ntz))
-        END""")
-
-
-def _month_start(year: str, month: str) -> str:
-    """Clamped, because Spark may evaluate a shared subexpression ahead of the branch that guards it."""
-    return f"make_date({year}, least(greatest({month}, 1), 12), 1)"
+    def part(start: int, length: int = 2) -> str:
+        return f"string(substring(binary({text}), {start}, {length}))"
 
-
-def days_since(time: Column, origin: str = DATE_ORIGIN) -> Column:
-    """Calendar days from ``origin``: 0 on that day and negative before it."""
-    return F.datediff(time.cast("date"), F.lit(origin).cast("date"))
+    month, day, minute, second = (f"int({part(start)})" for start in (1, 4, 15, 18))
+    year = f"int({part(7, 4)})"
+    hour = f"int({part(12)}) % 12 + IF({part(21, 1)} IN ('P', 'p'), 12, 0)"
+    time = f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {second})"
+    return f"IF({text} RLIKE r'{_TIME_PATTERN}', {time}, NULL)"
 
 
 def date_of(date_number: Column) -> Column:
@@ -62,31 +45,10 @@ def date_of(date_number: Column) -> Column:
     return F.date_add(F.lit(DATE_ORIGIN).cast("date"), date_number)
 
 
-def year_label(day: Column) -> Column:
-    """The year in four digits."""
-    return F.lpad(F.year(day).cast("string"), 4, "0")
-
-
-def calendar_parts(time: Column) -> dict[str, Column]:
-    """The calendar columns of a time, by name. ``week_day`` runs from 1 (Sunday) to 7."""
-    day = time.cast("date")
-    return {
-        "incident_date": day,
-        "incident_year": F.year(day),
-        "year_start": F.trunc(day, "year"),
-        "year_label": year_label(day),
-        "hour": F.hour(time),
-        "week_day": F.dayofweek(day),
-        "month_of_year": F.month(day),
-        "month_day": F.dayofmonth(day),
-        "date_number": days_since(day),
-    }
-
-
 def epoch_seconds(time: Column, zone: str = "UTC") -> Column:
     """Unix seconds of a wall-clock time in ``zone``.
 
     A time that daylight saving skips or repeats takes the offset in force before the change.
     """
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
-    return days_since(utc, "1970-01-01") * 86400.0 + F.hour(utc) * 3600 + F.minute(utc) * 60 + F.second(utc)
+    return F.unix_date(utc.cast("date")) * 86400.0 + F.hour(utc) * 3600 + F.minute(utc) * 60 + F.second(utc)

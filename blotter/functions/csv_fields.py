@@ -1,104 +1,52 @@
-"""Strict splitting of CSV lines, and typing of their fields.
+"""Reading the fields of CSV lines as text and as typed values. All functions take and return SQL text."""
 
-Spark's CSV reader applies one header to all files and repairs bad quoting silently. Exports need the
-opposite on both counts. A line is first cut at its double quotes, so that even segments lie outside
-quotes and odd ones inside. The quoting check and the split into fields both follow from that.
-"""
+from blotter.functions.calendar import parse_timestamp
 
-import math
+_WHOLE_NUMBER = r"r'^ *[+-]?\d+(?:\.0+)? *\z'"
+_DECIMAL_NUMBER = r"r'^ *[+-]?\d+(?:\.\d+)? *\z'"
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-# No segment holds a double quote, so pairs that start with one can stand in for quoted commas and quotes.
-_QUOTED_COMMA = '"c'
-_QUOTED_QUOTE = '"q'
-
-_WHOLE_NUMBER = r"^ *[+-]?\d+(?:\.0+)? *\z"
-_DECIMAL_NUMBER = r"^ *[+-]?\d+(?:\.\d+)? *\z"
-
-
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> str:
     """The text is empty or only spaces."""
-    return F.ltrim(text) == ""
-
-
-def quote_segments(line: Column) -> Column:
-    """Cut a line at every double quote."""
-    return F.split(line, '"')
-
-
-def is_well_quoted(segments: Column) -> Column:
-    """Every field is either free of quotes, or wholly quoted with its inner quotes doubled."""
-    last = F.size(segments) - 1
-
-    def touches_quote(segment: Column, index: Column) -> Column:
-        ends_at_commas = ((index == 0) | segment.startswith(",")) & ((index == last) | segment.endswith(","))
-        return (index % 2 == 0) & (segment != "") & ~ends_at_commas
-
-    return (last % 2 == 0) & (F.size(F.filter(segments, touches_quote)) == 0)
+    return f"ltrim({text}) = ''"
 
 
-def split_fields(segments: Column, skip_spaces: bool = False) -> Column:
-    """The fields of a well-quoted line, each to be read with ``field_text``.
+def field_text(field: str, skip_spaces: bool = False) -> str:
+    """A field without its quoting. With ``skip_spaces``, spaces that open an unquoted field are dropped."""
+    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    plain = f"ltrim({field})" if skip_spaces else field
+    return f"""IF(startswith({field}, '"'), {unquoted}, {plain})"""
 
-    With ``skip_spaces``, spaces that open an unquoted field are dropped.
-    """
 
-    def protect(segment: Column, index: Column) -> Column:
-        is_doubled_quote = (segment == "") & (index > 0) & (index < F.size(segments) - 1)
-        return (
-            F.when(index % 2 == 1, F.replace(segment, F.lit(","), F.lit(_QUOTED_COMMA)))
-            .when(is_doubled_quote, _QUOTED_QUOTE)
-            .otherwise(F.regexp_replace(segment, "(^|,) +", "$1") if skip_spaces else segment)
-        )
-
-    return F.split(F.concat_ws("", F.transform(segments, protect)), ",")
-
-
-def field_text(field: Column) -> Column:
-    """The text of one element of ``split_fields``."""
-    with_commas = F.replace(field, F.lit(_QUOTED_COMMA), F.lit(","))
-    return F.replace(with_commas, F.lit(_QUOTED_QUOTE), F.lit('"'))
-
-
-def field_at(fields: Column, index: Column) -> Column:
-    """The text of the field at ``index``, counted from 0. Null if that is empty or out of range."""
-    field = F.get(fields, index)
-    return F.when(field != "", field_text(field))
-
-
-def normalized_name(header: Column) -> Column:
+def normalized_name(header: str) -> str:
     """Lower-case a header and turn its spaces into underscores."""
-    return F.replace(F.lower(header), F.lit(" "), F.lit("_"))
-
-
-def parse_flag(text: Column) -> Column:
-    """``true`` or ``false`` in any case; null for anything else."""
-    return F.when(F.lower(F.trim(text)).isin("true", "false"), text.try_cast("boolean"))
+    return f"replace(lower({header}), ' ', '_')"
 
 
-def parse_integer(text: Column, data_type: str = "int") -> Column:
-    """A whole number such as ``7``, ``007`` or ``7.0``; null for anything else or out of range."""
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
+def is_flag(text: str) -> str:
+    """The text is ``true`` or ``false`` in any case, possibly between spaces."""
+    return f"lower(trim({text})) IN ('true', 'false')"
 
 
-def parse_double(text: Column) -> Column:
-    """A decimal with optional sign and fraction; null for anything else or out of range."""
-    value = text.try_cast("double")
-    in_range = (F.octet_length(text) < 300) | (F.abs(value) < math.inf)
-    return F.when(text.rlike(_DECIMAL_NUMBER) & in_range, value)
+def is_number(text: str) -> str:
+    """The text is a decimal with optional sign and fraction, possibly between spaces."""
+    return f"{text} RLIKE {_DECIMAL_NUMBER}"
 
 
-def parse_value(text: Column, data_type: str) -> Column:
-    """Read field text as a string, flag, integer or double."""
+def parse_value(text: str, data_type: str) -> str:
+    """Read text as ``data_type``; null if it is empty, junk or out of range. ``007`` and ``7.0`` are integers."""
     match data_type:
         case "string":
-            return text
+            return f"nullif({text}, '')"
+        case "timestamp_ntz":
+            return parse_timestamp(text)
         case "boolean":
-            return parse_flag(text)
+            return f"IF({is_flag(text)}, try_cast({text} AS boolean), NULL)"
         case "int" | "bigint":
-            return parse_integer(text, data_type)
+            whole_part = f"try_cast(substring_index({text}, '.', 1) AS {data_type})"
+            return f"IF({text} RLIKE {_WHOLE_NUMBER}, {whole_part}, NULL)"
         case "double":
-            return parse_double(text)
+            value = f"try_cast({text} AS double)"
+            is_finite = f"octet_length({text}) < 300 OR abs({value}) < double('inf')"
+            return f"IF({is_number(text)} AND ({is_finite}), {value}, NULL)"
     raise ValueError(f"CSV fields cannot be read as {data_type}.")

@@ -1,20 +1,21 @@
-"""Distances from the point in the columns ``x`` and ``y`` to a handful of centers.
+"""Distances from the point in the columns ``x`` and ``y`` to a list of centers, as SQL text.
 
 The centers come as the array columns ``centers_x`` and ``centers_y``, and the arithmetic is unrolled over
 their positions. That keeps it in generated code, which is compiled once however often the centers move.
-The functions return SQL text because that is much cheaper to build than as many ``Column`` objects.
 """
 
+from collections.abc import Iterable
 
-def squared_distance(index: int | str) -> str:
-    """The squared distance to the center at ``index``; null if there is no such center."""
-    dx, dy = f"(x - get(centers_x, {index}))", f"(y - get(centers_y, {index}))"
-    return f"({dx} * {dx} + {dy} * {dy})"
+
+def constant_array(values: Iterable[float], data_type: str = "double") -> str:
+    """An array of numbers. They pass through text, which keeps every digit and any infinity."""
+    quoted = ", ".join(f"'{value}'" for value in values)
+    return f"CAST(array({quoted}) AS array<{data_type}>)"
 
 
-def squared_distances(k: int) -> str:
-    """An array of the squared distances to the first ``k`` centers."""
-    return f"CAST(array({', '.join(squared_distance(index) for index in range(k))}) AS array<double>)"
+def squared_distance(index: int | str) -> str:
+    """The squared distance to the center at ``index``; null if there is no such center."""
+    return f"(pow(x - get(centers_x, {index}), 2) + pow(y - get(centers_y, {index}), 2))"
 
 
 def position_of_least(values: str) -> str:

@@ -1,9 +1,6 @@
 """Which records are fit for which use. Each test is null, not false, when a coordinate is missing."""
 
-import math
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,14 +10,18 @@ from blotter.schema import CIRCUMSTANCE_COLUMNS
 _COORDINATES = ("x_coordinate", "y_coordinate")
 
 
+def _all(test: str, columns: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(test.format(name) for name in columns))
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """None of the columns is null. Empty text and NaN count as present."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return _all("{} IS NOT NULL", columns)
 
 
 def all_nonzero(columns: Iterable[str]) -> Column:
     """None of the columns is 0 or null."""
-    return reduce(and_, (F.col(name) != 0 for name in columns))
+    return _all("{} != 0", columns)
 
 
 def is_placed() -> Column:
@@ -30,7 +31,7 @@ def is_placed() -> Column:
 
 def is_point() -> Column:
     """The record is placed at finite coordinates, so it can be clustered."""
-    return reduce(and_, (F.abs(name) < math.inf for name in _COORDINATES), is_placed())
+    return is_placed() & _all("abs({}) < double('inf')", _COORDINATES)
 
 
 def is_reportable() -> Column:

@@ -8,6 +8,7 @@ splits are the model for any smaller k. All splits of a level share each pass ov
 import math
 import random
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from blotter.functions.draws import SEED
 from blotter.functions.geometry import squared_distance
 from blotter.learning.clustering import MAX_ITERATIONS, Clustering, Point, weighted_mean, with_center_arrays
+from blotter.operators.columns import evaluate_once
 
 # A split has settled once its centers move by less than this share of the distance between them.
 _TOLERANCE = 1e-3
@@ -31,6 +33,16 @@ class _Leaf(NamedTuple):
     extent: float
 
 
+@dataclass(frozen=True)
+class _TreeClustering(Clustering):
+    """``tree`` lists the leaves first, in the order of ``centers``."""
+
+    tree: Tree
+
+    def _with_cluster(self, points: DataFrame) -> DataFrame:
+        return _with_leaf(points, self.tree)
+
+
 def fit_bisecting(weighted: DataFrame, ks: Sequence[int], seed: int = SEED) -> list[Clustering]:
     """One clustering of ``weighted_points`` for each of ``ks``. Points follow the nearer child center."""
     tree = _grow(weighted, max(ks), random.Random(seed))
@@ -71,15 +83,16 @@ def _settle(weighted: DataFrame, tree: Tree, children: Sequence[int]) -> dict[in
 
 
 def _summarize(weighted: DataFrame, tree: Tree) -> dict[int, _Leaf]:
+    extent = F.expr("greatest(max(x) - min(x), max(y) - min(y))")
+    by_leaf = _with_leaf(weighted, tree).groupBy("cluster")
+    summaries = by_leaf.agg(F.sum("weight"), weighted_mean("x"), weighted_mean("y"), extent).collect()
     nodes = list(tree)
-    extent = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
-    summaries = (
-        with_center_arrays(weighted, list(tree.values()))
-        .withColumn("position", F.expr(_descend(nodes)))
-        .groupBy("position")
-        .agg(F.sum("weight"), weighted_mean("x"), weighted_mean("y"), extent)
-    )
-    return {nodes[at]: _Leaf(weight, (x, y), size) for at, weight, x, y, size in summaries.collect()}
+    return {nodes[at]: _Leaf(weight, (x, y), size) for at, weight, x, y, size in summaries}
+
+
+def _with_leaf(points: DataFrame, tree: Tree) -> DataFrame:
+    """Add ``cluster``, the position in ``tree`` of each point's leaf."""
+    return evaluate_once(with_center_arrays(points, list(tree.values())), cluster=_descend(list(tree)))
 
 
 def _descend(nodes: list[int], node: int = _ROOT) -> str:
@@ -93,7 +106,6 @@ def _descend(nodes: list[int], node: int = _ROOT) -> str:
 
 def _as_clustering(tree: Tree) -> Clustering:
     if not tree:
-        return Clustering.by_nearest([])
-    leaves = sorted((node for node in tree if 2 * node not in tree), key=tree.get)
-    forks = [node for node in tree if 2 * node in tree]
-    return Clustering([tree[node] for node in leaves], _descend(leaves + forks), [tree[node] for node in forks])
+        return Clustering([])
+    leaves = {node: tree[node] for node in sorted(tree, key=tree.get) if 2 * node not in tree}
+    return _TreeClustering(list(leaves.values()), leaves | tree)

@@ -1,100 +1,123 @@
 """Centers that come from the data, such as one per district, so that their number is not known beforehand."""
 
 import math
+from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import position_of_least, squared_distance
-from blotter.learning.clustering import MAX_ITERATIONS, double_array, weighted_mean
+from blotter.functions.geometry import constant_array, position_of_least, squared_distance
+from blotter.learning.clustering import MAX_ITERATIONS, weighted_mean, with_costs
 from blotter.operators.columns import evaluate_once
-from blotter.workspace import materialize, pin
+from blotter.workspace import local_table, materialize
 
 # Up to this many centers are unrolled into generated code. More are compared in pages of bounded size.
-MAX_UNROLLED_CENTERS = 48
+MAX_UNROLLED_CENTERS = 300
 CENTERS_PER_PAGE = 10_000
 
 
-def group_centers(points: DataFrame, group: str) -> DataFrame:
+def group_centers(points: DataFrame, group: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Per non-null ``group``: ``cluster``, ``n_points``, the mean point, and ``spread``, the total variance."""
+    # Clamping keeps the mean of equal points exactly on them.
+    means = (f"least(greatest(avg({axis}), min({axis})), max({axis})) AS center_{axis}" for axis in "xy")
+    figures = ("count(*) AS n_points", *means, "var_pop(x) + var_pop(y) AS spread")
+    grouped = points.where(f"{group} IS NOT NULL").groupBy(*by, F.col(group).alias("cluster"))
+    return grouped.agg(*map(F.expr, figures))
 
-    def mean(axis: str) -> Column:
-        # Clamping keeps the mean of equal points exactly on them.
-        return F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)).alias(f"center_{axis}")
 
-    spread = (F.var_pop("x") + F.var_pop("y")).alias("spread")
-    grouped = points.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("cluster"))
-    return grouped.agg(F.count("*").alias("n_points"), mean("x"), mean("y"), spread)
+class Centers(ABC):
+    """Computed centers, each with an integer ``cluster``, ``center_x``, ``center_y`` and any further figures."""
 
+    @staticmethod
+    def of(table: DataFrame) -> "Centers":
+        """Compute ``table``, and hold it in memory only if it proves to be small."""
+        rows = table.limit(MAX_UNROLLED_CENTERS + 1).toArrow().to_pylist()
+        if len(rows) > MAX_UNROLLED_CENTERS:
+            return _ManyCenters(materialize(table, "centers"))
+        return _FewCenters(table.sparkSession, sorted(rows, key=lambda row: row["cluster"]), table.schema.toDDL())
 
-class Centers:
-    """A computed ``table`` with an integer ``cluster``, ``center_x`` and ``center_y``."""
-
-    def __init__(self, table: DataFrame):
-        pinned = pin(table, MAX_UNROLLED_CENTERS)
-        self.table, self.n_bytes = pinned.table, pinned.n_bytes
-        self._local = None if pinned.local is None else pinned.local.sort_by("cluster").to_pydict()
-
-    def same_as(self, other: "Centers") -> bool:
-        """Whether both hold the same rows."""
-        if self._local is not None:
-            return self._local == other._local
-        return self.table.exceptAll(other.table).isEmpty()
+    @abstractmethod
+    def table(self) -> DataFrame:
+        """The centers, one per row."""
 
+    @abstractmethod
     def nearest(self, points: DataFrame, *, plus: str | None = None, other_than: str | None = None) -> DataFrame:
         """Add ``nearest``, the cluster with the least ``cost``; the lowest on a tie, null if there is none.
 
-        The cost is the squared distance, plus the center's column ``plus`` if one is named. The cluster
+        The cost is the squared distance, plus the center's figure ``plus`` if one is named. The cluster
         in the points' column ``other_than`` does not compete.
         """
-        if self._local is None:
-            return self._nearest_by_pages(points, plus, other_than)
-        clusters = self._local["cluster"]
+
+    @abstractmethod
+    def moved_to(self, means: DataFrame) -> "Centers | None":
+        """The centers at the ``mean_x`` and ``mean_y`` of their clusters, if any; None if that moves none."""
+
+    def refined(self, weighted: DataFrame, iterations: int = MAX_ITERATIONS) -> "Centers":
+        """Run k-means from these centers, which MLlib's estimator cannot. A center without points stays put."""
+        centers = self
+        cluster = F.col("nearest").alias("cluster")
+        means = [weighted_mean(axis).alias(f"mean_{axis}") for axis in "xy"]
+        for _ in range(iterations):
+            moved = centers.moved_to(centers.nearest(weighted).groupBy(cluster).agg(*means))
+            if moved is None:
+                break
+            centers = moved
+        return centers
+
+
+class _FewCenters(Centers):
+    def __init__(self, spark: SparkSession, rows: list[dict], schema: str):
+        self._spark, self._rows, self._schema = spark, rows, schema
+
+    def table(self) -> DataFrame:
+        return local_table(self._spark, [tuple(row.values()) for row in self._rows], self._schema)
+
+    def nearest(self, points: DataFrame, *, plus: str | None = None, other_than: str | None = None) -> DataFrame:
         located = evaluate_once(
             points,
-            clusters=F.expr(f"CAST(array({', '.join(map(str, clusters))}) AS array<int>)"),
-            centers_x=double_array(self._local["center_x"]),
-            centers_y=double_array(self._local["center_y"]),
-            extras=double_array(self._local[plus] if plus else ()),
+            clusters=constant_array([row["cluster"] for row in self._rows], "int"),
+            centers_x=constant_array([row["center_x"] for row in self._rows]),
+            centers_y=constant_array([row["center_y"] for row in self._rows]),
+            extras=constant_array([row[plus] for row in self._rows if plus]),
         )
-        costs = [squared_distance(at) + (f" + get(extras, {at})" if plus else "") for at in range(len(clusters))]
-        if other_than:
-            costs = [f"IF({other_than} = {cluster}, NULL, {cost})" for cluster, cost in zip(clusters, costs)]
-        return evaluate_once(located, costs=F.expr(f"CAST(array({', '.join(costs)}) AS array<double>)")).select(
-            *points.columns,
-            F.get("clusters", F.expr(position_of_least("costs"))).alias("nearest"),
-            F.array_min("costs").alias("cost"),
+
+        def cost(at: int) -> str:
+            total = f"{squared_distance(at)} + get(extras, {at})" if plus else squared_distance(at)
+            return f"IF({other_than} = get(clusters, {at}), NULL, {total})" if other_than else total
+
+        return with_costs(located, [cost(at) for at in range(len(self._rows))]).selectExpr(
+            *points.columns, f"get(clusters, {position_of_least('costs')}) AS nearest", "array_min(costs) AS cost"
         )
 
-    def _nearest_by_pages(self, points: DataFrame, plus: str | None, other_than: str | None) -> DataFrame:
-        def offer(center: Column) -> Column:
-            dx, dy = F.col("x") - center["center_x"], F.col("y") - center["center_y"]
-            cost = dx * dx + dy * dy + (center[plus] if plus else 0.0)
-            choice = F.struct(cost.alias("cost"), center["cluster"].alias("nearest"))
-            return F.when(center["cluster"] != F.col(other_than), choice) if other_than else choice
+    def moved_to(self, means: DataFrame) -> Centers | None:
+        targets = {cluster: {"center_x": x, "center_y": y} for cluster, x, y in means.collect()}
+        rows = [row | targets.get(row["cluster"], {}) for row in self._rows]
+        return None if rows == self._rows else _FewCenters(self._spark, rows, self._schema)
+
+
+class _ManyCenters(Centers):
+    def __init__(self, stored: DataFrame):
+        self._stored = stored
+
+    def table(self) -> DataFrame:
+        return self._stored
 
-        n_pages = math.ceil(self.table.count() / CENTERS_PER_PAGE)
+    def nearest(self, points: DataFrame, *, plus: str | None = None, other_than: str | None = None) -> DataFrame:
+        cost = f"pow(x - one.center_x, 2) + pow(y - one.center_y, 2) + {f'one.{plus}' if plus else 0}"
+        competes = f"one.cluster != {other_than}" if other_than else "true"
+        offers = f"transform(page, one -> IF({competes}, struct({cost} AS cost, one.cluster AS nearest), NULL))"
+
+        n_pages = math.ceil(self._stored.count() / CENTERS_PER_PAGE)
         chosen = points.withColumn("best", F.lit(None).cast("struct<cost: double, nearest: int>"))
         for number in range(n_pages):
-            page = self.table.where(F.pmod(F.xxhash64("cluster"), F.lit(n_pages)) == number)
+            page = self._stored.where(f"pmod(xxhash64(cluster), {n_pages}) = {number}")
             offered = chosen.withColumn("page", page.agg(F.collect_list(F.struct("*"))).scalar())
-            best = F.least("best", F.array_min(F.transform("page", offer)))
-            chosen = materialize(offered.withColumn("best", best).drop("page"), "nearest")
+            compared = offered.withColumn("best", F.expr(f"least(best, array_min({offers}))"))
+            chosen = materialize(compared.drop("page"), "nearest")
         return chosen.select(*points.columns, "best.nearest", "best.cost")
 
-
-def refine_centers(weighted: DataFrame, centers: Centers, iterations: int = MAX_ITERATIONS) -> Centers:
-    """Run k-means from given centers, which MLlib's estimator cannot. A center without points stays put."""
-    for _ in range(iterations):
-        members = centers.nearest(weighted).select(F.col("nearest").alias("cluster"), "x", "y", "weight")
-        means = (F.coalesce(weighted_mean(axis), F.max(f"center_{axis}")).alias(f"center_{axis}") for axis in "xy")
-        moved = Centers(
-            members.unionByName(centers.table, allowMissingColumns=True)
-            .groupBy("cluster")
-            .agg(*means)
-            .where(F.col("cluster").isNotNull())
-        )
-        if moved.same_as(centers):
-            break
-        centers = moved
-    return centers
+    def moved_to(self, means: DataFrame) -> Centers | None:
+        targets = {f"center_{axis}": F.coalesce(f"mean_{axis}", f"center_{axis}") for axis in "xy"}
+        moved = self._stored.join(means, "cluster", "left").withColumns(targets).select(self._stored.columns)
+        stored = materialize(moved, "centers")
+        return None if stored.exceptAll(self._stored).isEmpty() else _ManyCenters(stored)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.draws import SEED
+from blotter.functions.geometry import constant_array
 from blotter.workspace import materialize
 
 MAX_ITERATIONS = 50
@@ -52,7 +53,7 @@ class Classifier:
             scored = self.fitted.transform(rows.withColumn("vector", array_to_vector(F.col("features"))))
             output = F.col("prediction").cast("int")
             probability = F.array_max(vector_to_array(F.col("probability")))
-        labels = F.expr(f"CAST(array({', '.join(map(str, self.labels))}) AS array<int>)")
+        labels = F.expr(constant_array(self.labels, "int"))
         return scored.select(
             *rows.columns,
             F.get(labels, output).alias("predicted_label"),

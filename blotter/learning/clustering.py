@@ -4,21 +4,23 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import position_of_least, squared_distance, squared_distances
-from blotter.operators.columns import evaluate_once
+from blotter.functions.geometry import constant_array, position_of_least, squared_distance
+from blotter.operators.columns import evaluate_once, with_expressions
 from blotter.workspace import cached, local_table, pin
 
 MAX_ITERATIONS = 20
 HOTSPOT_COUNT = 6
 CENTER_SCHEMA = "cluster int, center_x double, center_y double"
 
-_MIN_PARTITIONS = 4
+_MIN_PARTITIONS = 8
 _POINTS_PER_PARTITION = 250_000
+_COSTS_PER_METHOD = 12
 
 Point = tuple[float, float]
 
@@ -39,44 +41,44 @@ def weighted_points(points: DataFrame, by: Sequence[str] = ()) -> Iterator[DataF
 
 def weighted_mean(axis: str) -> Column:
     """Aggregate weighted points to the mean of one coordinate."""
-    return F.sum(F.col("weight") * F.col(axis)) / F.sum("weight")
+    return F.expr(f"sum(weight * {axis}) / sum(weight)")
 
 
-def double_array(values: Sequence[float]) -> Column:
-    """A constant array of doubles."""
-    return F.expr(f"CAST(array({', '.join(repr(str(float(value))) for value in values)}) AS array<double>)")
+def with_center_arrays(points: DataFrame, centers: Sequence[Point]) -> DataFrame:
+    """Add ``centers_x`` and ``centers_y`` as values that Catalyst will not fold into the generated code."""
+    xs, ys = (constant_array(center[axis] for center in centers) for axis in (0, 1))
+    return evaluate_once(points, centers_x=xs, centers_y=ys)
+
+
+def with_costs(points: DataFrame, costs: Sequence[str]) -> DataFrame:
+    """Add the array ``costs`` from one SQL expression per center, in pieces that the JVM will compile."""
+    pieces = ["CAST(array() AS array<double>)"] if not costs else []
+    for piece in batched(costs, _COSTS_PER_METHOD):
+        pieces.append(f"_costs_{len(pieces)}")
+        points = evaluate_once(points, **{pieces[-1]: f"array({', '.join(piece)})"})
+    return with_expressions(points, costs=f"concat({', '.join(pieces)})")
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Fitted ``centers``, and the SQL ``rule`` that gives the position of a point's center among them.
-
-    The rule may also measure distances to ``waypoints``, whose positions follow those of the centers.
-    """
+    """Fitted ``centers``. Each point belongs to the nearest one, the first on a tie."""
 
     centers: Sequence[Point]
-    rule: str
-    waypoints: Sequence[Point] = ()
-
-    @classmethod
-    def by_nearest(cls, centers: Sequence[Point]) -> Self:
-        """Each point belongs to its nearest center, the first one on a tie."""
-        return cls(centers, position_of_least(squared_distances(len(centers))))
 
     @classmethod
     def from_table(cls, centers: DataFrame) -> Self:
-        """The nearest-center clustering whose k centers ``table`` listed."""
-        return cls.by_nearest([(x, y) for _, x, y in sorted(centers.select("cluster", "center_x", "center_y").collect())])
+        """The clustering whose k centers ``table`` listed."""
+        rows = centers.select("cluster", "center_x", "center_y").collect()
+        return cls([(x, y) for _, x, y in sorted(rows)])
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster``, ``center_x``, ``center_y`` and ``squared_distance``, without a shuffle."""
-        located = with_center_arrays(points, [*self.centers, *self.waypoints])
-        return evaluate_once(located, cluster=F.expr(self.rule)).select(
+        return self._with_cluster(points).selectExpr(
             *points.columns,
             "cluster",
-            F.get("centers_x", "cluster").alias("center_x"),
-            F.get("centers_y", "cluster").alias("center_y"),
-            F.expr(squared_distance("cluster")).alias("squared_distance"),
+            "get(centers_x, cluster) AS center_x",
+            "get(centers_y, cluster) AS center_y",
+            f"{squared_distance('cluster')} AS squared_distance",
         )
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -89,8 +91,7 @@ class Clustering:
         measured = self.assign(points).groupBy("cluster").agg(*(value.alias(name) for name, value in figures.items()))
         return pin(self.table(spark).join(measured, "cluster", "left").fillna(0), len(self.centers)).table
 
-
-def with_center_arrays(points: DataFrame, centers: Sequence[Point]) -> DataFrame:
-    """Add ``centers_x`` and ``centers_y`` as values that Catalyst will not fold into the generated code."""
-    xs, ys = ([center[axis] for center in centers] for axis in (0, 1))
-    return evaluate_once(points, centers_x=double_array(xs), centers_y=double_array(ys))
+    def _with_cluster(self, points: DataFrame) -> DataFrame:
+        distances = [squared_distance(at) for at in range(len(self.centers))]
+        compared = with_costs(with_center_arrays(points, self.centers), distances)
+        return with_expressions(compared, cluster=position_of_least("costs"))

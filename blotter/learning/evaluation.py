@@ -36,10 +36,10 @@ def held_out_predictions(
     return train.select(shown).unionByName(test.select(*shown, *fits), allowMissingColumns=True)
 
 
-def accuracies(predictions: DataFrame, columns: Sequence[str]) -> list[float | None]:
+def accuracies(predictions: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The share of test rows that each column of predictions gets right; None without test rows."""
-    hits = (F.avg(F.equal_null(LABEL, name).cast("double")) for name in columns)
-    return list(predictions.where("is_test").agg(*hits).first())
+    hits = (F.avg(F.equal_null(LABEL, name).cast("double")).alias(name) for name in columns)
+    return predictions.where("is_test").agg(*hits).first().asDict()
 
 
 def commonest_type_accuracy(predictions: DataFrame) -> float | None:

@@ -7,7 +7,6 @@ That is the coding of MLlib's ``StringIndexer``, built here without collecting a
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.functions.calendar import CALENDAR_FEATURES
 from blotter.operators.dictionaries import Dictionaries

@@ -5,19 +5,22 @@ step joins it to the points and aggregates, so neither a huge group nor a huge n
 meets in one task.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.draws import SEED, uniform
-from blotter.functions.geometry import position_of_least, squared_distances
-from blotter.learning.clustering import MAX_ITERATIONS
-from blotter.operators.columns import evaluate_once
+from blotter.functions.geometry import position_of_least, squared_distance
+from blotter.learning.clustering import MAX_ITERATIONS, with_costs
+from blotter.operators.columns import with_expressions
 from blotter.operators.joins import lookup
 from blotter.workspace import Pinned, pin
 
 MAX_LOCAL_GROUPS = 10_000
-# A cluster has settled once moving its center gains less than this share of its squared error.
+
+# A cluster has settled once moving its center to its mean gains less than this share of its squared error.
 _TOLERANCE = 1e-3
+_GAIN = "one.n_points * (pow(one.mean_x - one.center_x, 2) + pow(one.mean_y - one.center_y, 2))"
+_IS_MOVING = f"exists(clusters, one -> {_GAIN} > {_TOLERANCE} * one.squared_error)"
 
 
 class GroupedKMeans:
@@ -31,76 +34,66 @@ class GroupedKMeans:
 
         A group has fewer than ``k`` clusters only if it has fewer distinct points.
         """
-        models = self._first_centers()
-        for step in range(1, self._k):
-            models = self._add_centers(models, step)
+        no_centers = "CAST(array() AS array<double>)"
+        assigned = with_expressions(self._points, centers_x=no_centers, centers_y=no_centers, cost="1")
+        for step in range(self._k):
+            assigned = self._add_center(assigned, step)
 
-        summary = self._summarize(models)
+        summary = self._summarize(assigned)
         for _ in range(MAX_ITERATIONS):
-            if summary.where(F.exists("clusters", _is_moving)).isEmpty():
+            if summary.table.where(_IS_MOVING).isEmpty():
                 break
-            summary = self._summarize(self._models(summary, "mean"))
+            summary = self._summarize(self._assign(summary, "clusters.mean"))
 
         # A center that has lost all points starts again on a point, which it then cannot lose.
         for step in range(self._k, 2 * self._k):
-            if summary.where(F.size("clusters") < F.least("n_distinct", F.lit(self._k))).isEmpty():
+            if summary.table.where(f"size(clusters) < least(n_distinct, {self._k})").isEmpty():
                 break
-            summary = self._summarize(self._add_centers(self._models(summary, "center"), step))
+            summary = self._summarize(self._add_center(self._assign(summary, "clusters.center"), step))
 
-        clusters = summary.select(self._group, F.posexplode("clusters").alias("cluster", "figures"))
+        clusters = summary.table.select(self._group, F.posexplode("clusters").alias("cluster", "figures"))
         return clusters.select(self._group, "cluster", "figures.*").drop("mean_x", "mean_y")
 
-    def _first_centers(self) -> Pinned:
-        drawn = (F.array(self._draw(axis, 0, F.col("weight"))).alias(f"centers_{axis}") for axis in "xy")
-        return pin(self._points.groupBy(self._group).agg(*drawn), MAX_LOCAL_GROUPS)
+    def _assign(self, models: Pinned, centers: str) -> DataFrame:
+        """The points with their ``cluster`` and ``cost`` under the models' arrays ``<centers>_x`` and ``_y``."""
+        arrays = models.table.selectExpr(self._group, *(f"{centers}_{axis} AS centers_{axis}" for axis in "xy"))
+        located = lookup(self._points, arrays, [self._group], n_bytes=models.n_bytes)
+        compared = with_costs(located, [squared_distance(at) for at in range(self._k)])
+        return with_expressions(compared, cost="array_min(costs)", cluster=position_of_least("costs"))
 
-    def _add_centers(self, models: Pinned, step: int) -> Pinned:
-        """One step of k-means++ for the groups that are short of centers and have points to spare."""
+    def _add_center(self, assigned: DataFrame, step: int) -> DataFrame:
+        """One step of k-means++ for the groups that are short of centers and have points to spare.
 
-        def grown(axis: str) -> Column:
-            drawn = self._draw(axis, step, F.col("weight") * F.col("cost"))
-            return F.slice(F.array_compact(F.array_append(f"centers_{axis}", drawn)), 1, self._k).alias(axis)
+        The point that wins an exponential race is a draw in proportion to its weight and cost.
+        """
+        draw = uniform([self._group, "x", "y"], f"center {step}", self._seed)
+        racing = assigned.withColumn("wait", F.try_divide(-F.ln(draw), F.expr("weight * cost")))
 
-        centers = self._assigned_by_group(models).agg(grown("x"), grown("y")).select(self._group, "x", "y")
-        return pin(centers.toDF(self._group, "centers_x", "centers_y"), MAX_LOCAL_GROUPS)
+        def grown(axis: str) -> str:
+            kept = ", ".join(_center(axis, at) for at in range(self._k))
+            return f"slice(array_compact(array({kept}, min_by({axis}, wait))), 1, {self._k}) AS grown_{axis}"
 
-    def _draw(self, axis: str, step: int, chance: Column) -> Column:
-        """Aggregate to a coordinate of one point, drawn in proportion to ``chance`` by an exponential race."""
-        wait = -F.ln(uniform([self._group, "x", "y"], f"center {step}", self._seed))
-        return F.min_by(axis, F.try_divide(wait, chance))
+        return self._assign(self._per_group(racing, grown("x"), grown("y")), "grown")
 
-    def _summarize(self, models: Pinned) -> DataFrame:
+    def _summarize(self, assigned: DataFrame) -> Pinned:
         """Per group, its number of distinct points and the figures of its occupied ``clusters``."""
+        figures = ", ".join(map(_figures, range(self._k)))
+        occupied = f"filter(array({figures}), one -> one.n_points > 0)"
+        return self._per_group(assigned, "count(*) AS n_distinct", f"{occupied} AS clusters")
+
+    def _per_group(self, rows: DataFrame, *aggregates: str) -> Pinned:
+        return pin(rows.groupBy(self._group).agg(*map(F.expr, aggregates)), MAX_LOCAL_GROUPS)
+
+
+def _center(axis: str, at: int) -> str:
+    return f"first(get(centers_{axis}, {at}))"
+
+
+def _figures(at: int) -> str:
+    def total(value: str) -> str:
+        return f"sum({value}) FILTER (WHERE cluster = {at})"
 
-        def figures(index: int) -> str:
-            def total(value: str) -> str:
-                return f"sum({value}) FILTER (WHERE cluster = {index})"
-
-            return f"""named_struct(
-                'center_x', get(centers_x, {index}), 'center_y', get(centers_y, {index}),
-                'n_points', {total("weight")}, 'squared_error', {total("weight * cost")},
-                'mean_x', {total("weight * x")} / {total("weight")},
-                'mean_y', {total("weight * y")} / {total("weight")})"""
-
-        clusters = f"filter(array({', '.join(map(figures, range(self._k)))}), figures -> figures.n_points > 0)"
-        summary = self._assigned_by_group(models).agg(
-            F.count("*").alias("n_distinct"), F.expr(clusters).alias("clusters")
-        )
-        return pin(summary.select(self._group, "n_distinct", "clusters"), MAX_LOCAL_GROUPS).table
-
-    def _models(self, summary: DataFrame, position: str) -> Pinned:
-        centers = (F.col(f"clusters.{position}_{axis}").alias(f"centers_{axis}") for axis in "xy")
-        return pin(summary.select(self._group, *centers), MAX_LOCAL_GROUPS)
-
-    def _assigned_by_group(self, models: Pinned) -> GroupedData:
-        located = lookup(self._points, models.table, [self._group], n_bytes=models.n_bytes)
-        return (
-            evaluate_once(located, costs=F.expr(squared_distances(self._k)))
-            .withColumns({"cost": F.array_min("costs"), "cluster": F.expr(position_of_least("costs"))})
-            .groupBy(self._group, "centers_x", "centers_y")
-        )
-
-
-def _is_moving(cluster: Column) -> Column:
-    step = F.hypot(cluster["mean_x"] - cluster["center_x"], cluster["mean_y"] - cluster["center_y"])
-    return cluster["n_points"] * step * step > _TOLERANCE * cluster["squared_error"]
+    return f"""struct(
+        {_center("x", at)} AS center_x, {_center("y", at)} AS center_y,
+        {total("weight")} AS n_points, {total("weight * cost")} AS squared_error,
+        {total("weight * x")} / {total("weight")} AS mean_x, {total("weight * y")} / {total("weight")} AS mean_y)"""

@@ -17,12 +17,13 @@ def fit_kmeans(weighted: DataFrame, ks: Sequence[int], seed: int = SEED) -> list
 
     There are fewer than k centers only if there are fewer distinct points.
     """
-    if weighted.isEmpty():
-        return [Clustering.by_nearest([]) for _ in ks]
+    first_points = [(x, y) for x, y in weighted.select("x", "y").take(max(ks) + 1)]
     vectors = weighted.select(array_to_vector(F.array("x", "y")).alias("features"), "weight")
 
     def fit(k: int) -> Clustering:
+        if len(first_points) <= k:
+            return Clustering(sorted(first_points))
         model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight").fit(vectors)
-        return Clustering.by_nearest(sorted({(float(x), float(y)) for x, y in model.clusterCenters()}))
+        return Clustering(sorted({(float(x), float(y)) for x, y in model.clusterCenters()}))
 
     return concurrently(weighted.sparkSession, fit, ks)

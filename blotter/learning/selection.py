@@ -11,8 +11,8 @@ from blotter.functions.draws import SEED
 from blotter.learning.bisecting import fit_bisecting
 from blotter.learning.clustering import Clustering, weighted_points
 from blotter.learning.kmeans import fit_kmeans
-from blotter.learning.silhouette import mean_silhouette
-from blotter.workspace import cached, concurrently
+from blotter.learning.silhouette import mean_silhouettes
+from blotter.workspace import concurrently
 
 ALGORITHMS = {"kmeans": fit_kmeans, "bisecting": fit_bisecting}
 CLUSTER_COUNTS = (4, 5, 6, 7)
@@ -39,9 +39,7 @@ def sweep(points: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS, seed: int = SEE
     with weighted_points(points.where(~F.col("is_test"))) as training:
         models = concurrently(spark, lambda fit: fit(training, ks, seed), ALGORITHMS.values())
     fitted = [(name, k, model) for name, per_k in zip(ALGORITHMS, models) for k, model in zip(ks, per_k)]
-
-    with cached(points.where("is_test").select("x", "y")) as held_out:
-        scores = concurrently(spark, lambda entry: mean_silhouette(entry[2].assign(held_out)), fitted)
+    scores = mean_silhouettes(points.where("is_test"), [model for _, _, model in fitted])
     return [Candidate(*entry, score) for entry, score in zip(fitted, scores)]
 
 

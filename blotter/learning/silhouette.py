@@ -4,11 +4,26 @@ A point's mean squared distance to the points of a cluster is its squared distan
 mean plus the cluster's variance.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.geometry import squared_distance
 from blotter.learning.centers import Centers, group_centers
+from blotter.learning.clustering import Clustering, with_costs
+from blotter.operators.columns import with_expressions
 from blotter.operators.joins import lookup
+from blotter.workspace import cached, local_table
+
+# The mean squared distance to the other points of the own cluster.
+_OWN = "try_divide((pow(x - center_x, 2) + pow(y - center_y, 2) + spread) * n_points, n_points - 1)"
+# ``cost`` is the least mean squared distance to the points of another cluster.
+_SILHOUETTE = """
+    CASE WHEN cost IS NULL THEN NULL
+         WHEN n_points = 1 OR own = cost THEN 0
+         ELSE try_divide(cost - own, greatest(own, cost))
+    END"""
 
 
 def silhouettes(points: DataFrame, group: str) -> DataFrame:
@@ -16,20 +31,42 @@ def silhouettes(points: DataFrame, group: str) -> DataFrame:
 
     A point alone in its cluster scores 0, and so does one as close to another cluster as to its own.
     """
-    centers = Centers(group_centers(points, group))
-    members = points.select(F.col(group).alias("cluster"), "x", "y").where(F.col("cluster").isNotNull())
+    centers = Centers.of(group_centers(points, group))
+    members = points.selectExpr(f"{group} AS cluster", "x", "y").where("cluster IS NOT NULL")
     compared = centers.nearest(members, plus="spread", other_than="cluster")
+    return _scored(lookup(compared, centers.table(), ["cluster"])).select("cluster", "silhouette")
+
+
+def mean_silhouettes(points: DataFrame, models: Sequence[Clustering]) -> list[float | None]:
+    """The mean silhouette of ``points`` under each model; None with fewer than two occupied clusters."""
+    labelled = points.select("x", "y")
+    for index, model in enumerate(models):
+        labelled = model.assign(labelled).selectExpr(*labelled.columns, f"cluster AS cluster_{index}")
+    k = max(len(model.centers) for model in models)
+
+    with cached(labelled):
+        members = labelled.select("x", "y", F.posexplode(F.array(*labelled.columns[2:])).alias("model", "cluster"))
+        # One row per model and cluster, and then one per model with arrays that are indexed by cluster.
+        found = {(row.model, row.cluster): row for row in group_centers(members, "cluster", ("model",)).collect()}
+        arrays = {"centers_x": "center_x", "centers_y": "center_y", "spreads": "spread", "sizes": "n_points"}
+
+        def by_cluster(model: int, figure: str) -> list[float | None]:
+            return [found[model, at][figure] if (model, at) in found else None for at in range(k)]
 
-    n, dx, dy = F.col("n_points"), F.col("x") - F.col("center_x"), F.col("y") - F.col("center_y")
-    own, other = F.col("own"), F.col("cost")
-    score = F.when((n == 1) | (own == other), 0.0).otherwise(F.try_divide(other - own, F.greatest(own, other)))
-    return (
-        lookup(compared, centers.table, ["cluster"], n_bytes=centers.n_bytes)
-        .withColumn("own", F.try_divide((dx * dx + dy * dy + F.col("spread")) * n, n - 1))
-        .select("cluster", F.when(other.isNotNull(), score).alias("silhouette"))
-    )
+        figures = local_table(
+            points.sparkSession,
+            [(model, *(by_cluster(model, figure) for figure in arrays.values())) for model in range(len(models))],
+            "model int, " + ", ".join(f"{name} array<double>" for name in arrays),
+        )
+        others = [f"IF(cluster = {at}, NULL, {squared_distance(at)} + get(spreads, {at}))" for at in range(k)]
+        compared = with_expressions(
+            with_costs(members.join(F.broadcast(figures), "model"), others),
+            cost="array_min(costs)",
+            **{figure: f"get({name}, cluster)" for name, figure in arrays.items()},
+        )
+        means = dict(_scored(compared).groupBy("model").agg(F.avg("silhouette")).collect())
+    return [means.get(model) for model in range(len(models))]
 
 
-def mean_silhouette(points: DataFrame, group: str = "cluster") -> float | None:
-    """The mean silhouette of all points; None with fewer than two occupied clusters."""
-    return silhouettes(points, group).agg(F.avg("silhouette")).first()[0]
+def _scored(compared: DataFrame) -> DataFrame:
+    return with_expressions(with_expressions(compared, own=_OWN), silhouette=_SILHOUETTE)

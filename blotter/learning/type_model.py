@@ -8,12 +8,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter import files
 from blotter.functions.validity import has_features
 from blotter.learning.classifiers import Classifier, Fit, Shape
 from blotter.learning.features import FEATURES, LABEL, fit_ranks, labelled_vectors, with_features
 from blotter.operators.dictionaries import Dictionaries
-from blotter.sources.tables import write_table
+from blotter.sources.stored_table import StoredTable
 from blotter.workspace import local_table, materialize
 
 _MANIFEST_SCHEMA = "features array<string>, labels array<int>"
@@ -60,25 +59,36 @@ class TypeModel:
         """
         predicted = self.classifier.predict(with_features(records, self.ranks, self.features))
         named = self.ranks.decode(predicted, LABEL, "predicted_label", "predicted_type")
-        results = (F.when(has_features(), F.col(name)).alias(name) for name in ("n_unseen", "predicted_type", "probability"))
-        return named.select(*records.columns, has_features().alias("is_scored"), *results)
+        is_scored = has_features()
+        results = ("n_unseen", "predicted_type", "probability")
+        if_scored = (F.when(is_scored, F.col(name)).alias(name) for name in results)
+        return named.select(*records.columns, is_scored.alias("is_scored"), *if_scored)
 
     def save(self, path: str) -> None:
-        """Store the model in place of an earlier one. The manifest goes last and marks it as complete."""
-        self.ranks.save(f"{path}/ranks")
+        """Store the model as a new version at ``path``. Until that is complete, ``load`` finds the earlier one."""
+        manifest = _manifest(self.ranks.entries.sparkSession, path)
+        version = manifest.version() + 1
+        self.ranks.save(f"{path}/{version}/ranks")
         if self.classifier.fitted is not None:
-            self.classifier.fitted.write().overwrite().save(f"{path}/classifier")
-        manifest = [(list(self.features), list(self.classifier.labels))]
-        write_table(local_table(self.ranks.entries.sparkSession, manifest, _MANIFEST_SCHEMA), f"{path}/manifest")
+            self.classifier.fitted.write().overwrite().save(f"{path}/{version}/classifier")
+        contents = [(list(self.features), list(self.classifier.labels))]
+        manifest.replace(local_table(manifest.spark, contents, _MANIFEST_SCHEMA), version)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a ``save`` to ``path`` has completed."""
-        return bool(files.matching(spark, f"{path}/manifest/*.parquet"))
+        return _manifest(spark, path).exists()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read what ``save`` stored."""
-        features, labels = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{path}/manifest").first()
-        fitted = PipelineModel.load(f"{path}/classifier") if len(labels) > 1 else None
-        return cls(Classifier(fitted, labels), Dictionaries.load(spark, f"{path}/ranks"), features)
+        """Read the model that was last saved at ``path``."""
+        manifest = _manifest(spark, path)
+        if (version := manifest.version()) < 0:
+            raise FileNotFoundError(f"No model has been saved at {path}.")
+        features, labels = manifest.read(as_of=version).first()
+        fitted = PipelineModel.load(f"{path}/{version}/classifier") if len(labels) > 1 else None
+        return cls(Classifier(fitted, labels), Dictionaries.load(spark, f"{path}/{version}/ranks"), features)
+
+
+def _manifest(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, f"{path}/manifest", _MANIFEST_SCHEMA, key=())

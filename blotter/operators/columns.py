@@ -2,23 +2,34 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.schema import normalize_name
 
 MISSING_TEXT = "0"
 
+_EXPRESSIONS_PER_GENERATOR = 8
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
 
-    Catalyst copies a projected expression into every filter that mentions it. It cannot do that with
-    the output of a generator, while filters on other columns still reach the scan.
+def with_expressions(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add new columns from SQL expressions."""
+    return rows.selectExpr("*", *(f"{expression} AS {name}" for name, expression in expressions.items()))
+
+
+def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add new columns from costly SQL expressions, as the output of one-row generators.
+
+    Catalyst copies a projected expression into every filter that mentions it, and merges projections
+    into methods too long for the JVM to compile. A generator is proof against both, while filters on
+    other columns still reach the scan.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    for group in batched(expressions.items(), _EXPRESSIONS_PER_GENERATOR):
+        values = ", ".join(f"{expression} AS {name}" for name, expression in group)
+        rows = rows.selectExpr("*", f"inline(array(struct({values})))")
+    return rows
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

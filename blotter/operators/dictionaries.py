@@ -70,14 +70,12 @@ class Dictionaries:
 
     def encode(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         """Add the code of each value of ``column``; null for a value without one."""
-        value = F.col("category").try_cast(rows.schema[column].dataType).alias(column)
-        entries = self._entries_of(column).select(value, F.col("code").alias(into), "n_rows")
-        return self._join(rows, entries, column, on=column)
+        value = f"try_cast(category AS {rows.schema[column].dataType.simpleString()})"
+        return self._join(rows, column, key=(value, column), found=("code", into))
 
     def decode(self, rows: DataFrame, column: str, code: str, into: str) -> DataFrame:
         """Add, as text, the value of ``column`` that each ``code`` stands for."""
-        entries = self._entries_of(column).select("code", "category", "n_rows").toDF(code, into, "n_rows")
-        return self._join(rows, entries, column, on=code)
+        return self._join(rows, column, key=("code", code), found=("category", into))
 
     def additions(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Entries for the values in ``rows`` that have no code yet, numbered on from the last code."""
@@ -86,9 +84,12 @@ class Dictionaries:
         numbered = Dictionaries.from_counts(unknown).entries
         return numbered.withColumn("code", F.col("code") + first_free[F.col("column_name")])
 
-    def _entries_of(self, column: str) -> DataFrame:
-        return self.entries.where(F.col("column_name") == column)
+    def of(self, column: str) -> DataFrame:
+        """The entries of one column's dictionary."""
+        return self.entries.where(f"column_name = '{column}'")
 
-    def _join(self, rows: DataFrame, entries: DataFrame, column: str, on: str) -> DataFrame:
+    def _join(self, rows: DataFrame, column: str, key: tuple[str, str], found: tuple[str, str]) -> DataFrame:
+        """``key`` and ``found`` are each an expression over the entries and its name in ``rows``."""
+        table = self.of(column).selectExpr(" AS ".join(key), " AS ".join(found), "n_rows")
         n_bytes = self._sizes.get(column, _Size()).n_bytes
-        return lookup(rows, entries.drop("n_rows"), [on], n_bytes=n_bytes, key_counts=entries)
+        return lookup(rows, table.drop("n_rows"), [key[1]], n_bytes=n_bytes, key_counts=table)

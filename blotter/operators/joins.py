@@ -1,8 +1,6 @@
 """Joins that stay balanced: broadcast behind a size check, salted hot keys beyond it."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +15,8 @@ _ROW_OVERHEAD_BYTES = 32
 
 def row_bytes(columns: Sequence[str]) -> Column:
     """A generous estimate of the bytes that a row of these columns takes in a hash table."""
-    sizes = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in columns)
-    return reduce(add, sizes, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(columns)))
+    sizes = (f"8 + coalesce(octet_length(string({name})), 0)" for name in columns)
+    return F.expr(" + ".join([str(_ROW_OVERHEAD_BYTES), *sizes]))
 
 
 def measure_bytes(table: DataFrame) -> int:

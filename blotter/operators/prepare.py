@@ -1,22 +1,20 @@
 """The views of incident records that reports, clusterings and classifiers start from."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from blotter.functions.calendar import calendar_parts, digits_to_time, time_digits
+from blotter.functions.calendar import CALENDAR_PARTS, parse_timestamp
 from blotter.functions.validity import is_point, is_reportable, is_usable
-from blotter.operators.columns import evaluate_once
+from blotter.operators.columns import evaluate_once, with_expressions
 
 
-def with_time(records: DataFrame, text: str = "date_text", into: str = "date_time") -> DataFrame:
-    """Read the column ``text`` as a wall-clock time without zone; null where it is unreadable."""
-    packed = evaluate_once(records, _digits=time_digits(text))
-    return evaluate_once(packed, **{into: digits_to_time("_digits")}).drop("_digits")
+def with_time(records: DataFrame) -> DataFrame:
+    """Add ``date_time``, the wall-clock time in ``date_text``; null where that is unreadable."""
+    return evaluate_once(records, date_time=parse_timestamp("date_text"))
 
 
 def with_calendar(records: DataFrame) -> DataFrame:
     """Add ``date_time`` and its calendar parts. Parts that a query does not use are never computed."""
-    return with_time(records).withColumns(calendar_parts(F.col("date_time")))
+    return with_expressions(with_time(records), **CALENDAR_PARTS)
 
 
 def reportable(records: DataFrame) -> DataFrame:
@@ -31,7 +29,7 @@ def prepared(records: DataFrame) -> DataFrame:
 
 def dated(records: DataFrame) -> DataFrame:
     """The prepared records whose date is readable."""
-    return prepared(records).where(F.col("date_time").isNotNull())
+    return prepared(records).where("date_time IS NOT NULL")
 
 
 def usable(records: DataFrame) -> DataFrame:

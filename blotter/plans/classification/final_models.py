@@ -5,7 +5,6 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +63,7 @@ def logistic_regression_model(spark: SparkSession, data_dir: str, output: str |
         per_label = zip(regression.interceptVector.toArray().tolist(), regression.coefficientMatrix.toArray().tolist())
         parameters = [(label, *numbers, log_loss) for label, numbers in zip(labels, per_label)]
     schema = "label int, intercept double, coefficients array<double>, log_loss double"
-    types = table.ranks.entries.where(F.col("column_name") == LABEL).select("category", "code", "n_rows")
+    types = table.ranks.of(LABEL).select("category", "code", "n_rows")
     return (
         types.toDF(LABEL, "label", "n_rows")
         .join(local_table(spark, parameters, schema), "label")

@@ -74,7 +74,8 @@ def classify_from_sample(
 
     types = {"row_index": "bigint"} | {name: INCIDENT_TYPES[name] for name in ("incident_id", *_MODEL_COLUMNS)}
     text = read_csv(spark, f"{output}/sample", dict.fromkeys(types, "string"))
-    sample = materialize(text.withColumns({name: parse_value(text[name], kind) for name, kind in types.items()}), "sample")
+    typed = text.selectExpr(*(f"{parse_value(name, kind)} AS {name}" for name, kind in types.items()))
+    sample = materialize(typed, "sample")
     predictions = held_out_predictions(
         usable(sample), ["row_index"], {_PREDICTED: fit_naive_bayes}, carry=["incident_id"], seed=seed
     )
@@ -126,8 +127,8 @@ def compare_classifiers(
     predictions = _test_on_incidents(spark, data_dir, fits, seed).withColumn("n_right", n_right)
     predictions = write_table(predictions, f"{output}/predictions")
 
-    scores = [*zip(fits, accuracies(predictions, list(fits))), ("by_commonest_type", commonest_type_accuracy(predictions))]
-    write_table(local_table(spark, scores, "method string, accuracy double"), f"{output}/accuracies")
+    scores = accuracies(predictions, list(fits)) | {"by_commonest_type": commonest_type_accuracy(predictions)}
+    write_table(local_table(spark, scores.items(), "method string, accuracy double"), f"{output}/accuracies")
     return predictions
 
 
@@ -151,6 +152,6 @@ def _classify_export(spark: SparkSession, source: str, output: str | None, fit:
 
 def _publish(predictions: DataFrame, output: str) -> DataFrame:
     stored = write_table(predictions, f"{output}/predictions")
-    (accuracy,) = accuracies(stored, [_PREDICTED])
+    accuracy = accuracies(stored, [_PREDICTED])[_PREDICTED]
     write_metric(stored.sparkSession, accuracy, f"{output}/accuracy")
     return stored.withColumn("accuracy", F.lit(accuracy).cast("double"))

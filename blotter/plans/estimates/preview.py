@@ -16,5 +16,5 @@ def report_from_sample(spark: SparkSession, data_dir: str, *, one_in: int = 20,
     """Five count reports from one repeatable sample of about one in ``one_in`` incidents, scaled up."""
     sample = read_incidents(spark, data_dir).where(is_drawn(INCIDENT_KEY, 1 / one_in, seed))
     counts = stacked_counts(prepared(sample), [report for report in REPORTS if report.name in PREVIEWED_REPORTS])
-    n_sampled = F.col("n_incidents")
-    return counts.select("report", "bucket", n_sampled.alias("n_sampled"), (n_sampled * one_in).alias("approx_incidents"))
+    scaled = (F.col("n_incidents") * one_in).alias("approx_incidents")
+    return counts.select("report", "bucket", F.col("n_incidents").alias("n_sampled"), scaled)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.prepare import dated, points, reportable
 from blotter.sources.tables import read_incidents
+from blotter.workspace import local_table
 
 CATEGORY_COLUMNS = (
     "case_number",
@@ -95,14 +96,13 @@ def approx_busiest_blocks(spark: SparkSession, data_dir: str, *, one_in: int = 1
     missed, and none with under half the threshold is reported.
     """
     tracked = 10 * one_in
-    n_total = F.col("n_total")
+    blocks = reportable(read_incidents(spark, data_dir)).select("block").where("block IS NOT NULL")
+    # Spark cannot combine zero sketches, so a null block keeps the input from being empty.
     return (
-        reportable(read_incidents(spark, data_dir))
-        .where(F.col("block").isNotNull())
+        blocks.union(local_table(spark, [(None,)], "block string"))
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.count("*").alias("n_total"), F.expr(f"approx_top_k_accumulate(block, {tracked})").alias("sketch"))
-        .agg(F.sum(n_total).alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), n_total)
-        .toDF("block", "approx_incidents", "n_total")
-        .where(F.col("approx_incidents") * one_in >= n_total)
+        .agg(F.count("block").alias("n_total"), F.expr(f"approx_top_k_accumulate(block, {tracked}) AS sketch"))
+        .selectExpr("sum(n_total) AS n_total", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (block, approx_incidents)", "n_total")
+        .where(f"block IS NOT NULL AND approx_incidents * {one_in} >= n_total")
     )

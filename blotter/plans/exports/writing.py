@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import epoch_seconds
-from blotter.functions.csv_fields import field_at, normalized_name
+from blotter.functions.csv_fields import field_text, normalized_name
 from blotter.functions.draws import SEED
 from blotter.operators.columns import fill_missing, flags_to_numeric
 from blotter.operators.dictionaries import Dictionaries
@@ -13,7 +13,7 @@ from blotter.operators.prepare import with_time
 from blotter.operators.sampling import exact_sample_filter
 from blotter.schema import CSV_HEADERS, INCIDENT_TYPES, LINE_KEY, POSITION_COLUMNS
 from blotter.sources.csv_files import read_csv, write_csv
-from blotter.sources.export import Export, column_positions, header_names, open_export, with_values
+from blotter.sources.export import Export, open_export
 from blotter.sources.tables import read_incidents
 from blotter.workspace import materialize, scratch_folder
 
@@ -39,18 +39,17 @@ def sample_export(
 
     titles = _named_columns(export)
     listed = ("incident_id", "date_text", "primary_type")
-    positions = F.transform(
-        F.lit(list(titles)).cast("array<string>"),
-        lambda name: (F.array_position(header_names(), name) - 1).cast("int"),
-    )
-    body = export.body(positions=positions, **column_positions(listed))
-    values = F.transform("positions", lambda position: field_at(F.col("fields"), position)).alias("values")
-    drawn = with_values(body.where(in_sample & F.col("reason").isNull()), listed).select(*LINE_KEY, *listed, values)
+    # The names are data, so they go into the SQL text as hexadecimal literals.
+    names = ", ".join(f"string(X'{name.encode().hex()}')" for name in titles)
+    positions = f"transform(array({names}), name -> int(array_position(names, string(name))) - 1)"
+    records = export.body(listed, positions=positions).where(in_sample).where("reason IS NULL")
+    texts = f"transform(positions, at -> {field_text('get(fields, at)')})"
+    drawn = records.selectExpr(*LINE_KEY, *listed, f"{texts} AS texts")
     sample = with_row_index(materialize(drawn, "drawn"), LINE_KEY)
 
-    source_columns = [F.col("values")[index].alias(title) for index, title in enumerate(titles.values())]
+    source_columns = [F.expr(f"nullif(texts[{index}], '')").alias(title) for index, title in enumerate(titles.values())]
     write_csv(sample.select("row_index", *source_columns), f"{output}/sample")
-    return sample.drop("values")
+    return sample.drop("texts")
 
 
 def _named_columns(export: Export) -> dict[str, str]:
@@ -58,7 +57,7 @@ def _named_columns(export: Export) -> dict[str, str]:
     first_uses = (
         export.headers.select("file_id", F.posexplode("titles").alias("position", "title"))
         .where(F.col("title") != "")
-        .groupBy(normalized_name(F.col("title")).alias("name"))
+        .groupBy(F.expr(normalized_name("title")).alias("name"))
         .agg(F.min(F.struct("file_id", "position", "title")).alias("first_use"))
         .orderBy("first_use")
         .take(MAX_CSV_COLUMNS + 1)

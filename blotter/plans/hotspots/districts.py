@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.learning.centers import Centers, group_centers, refine_centers
+from blotter.learning.centers import Centers, group_centers
 from blotter.learning.clustering import MAX_ITERATIONS, weighted_points
 from blotter.learning.silhouette import silhouettes
 from blotter.operators.prepare import points
@@ -27,7 +27,7 @@ def nearest_district_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's nearest district center and the distance in feet, to fill in or question its district."""
     located = points(read_incidents(spark, data_dir)).select("incident_id", "district", "x", "y")
     return (
-        Centers(group_centers(located, "district"))
+        Centers.of(group_centers(located, "district"))
         .nearest(located)
         .select("incident_id", "district", F.col("nearest").alias("nearest_district"), F.sqrt("cost").alias("distance"))
     )
@@ -38,13 +38,13 @@ def kmeans_from_district_centers(
 ) -> DataFrame:
     """Run k-means from the district centers, to see where patrol centers would settle."""
     located = points(read_incidents(spark, data_dir))
-    start = Centers(group_centers(located, "district").drop("n_points", "spread"))
+    start = Centers.of(group_centers(located, "district").drop("n_points", "spread"))
     with weighted_points(located) as weighted:
-        centers = refine_centers(weighted, start, iterations)
+        centers = start.refined(weighted, iterations)
         measured = (
             centers.nearest(weighted)
             .groupBy(F.col("nearest").alias("cluster"))
             .agg(F.sum("weight").alias("n_points"), F.sum(F.col("weight") * F.col("cost")).alias("squared_error"))
         )
-        settled = centers.table.join(measured, "cluster", "left").fillna(0)
+        settled = centers.table().join(measured, "cluster", "left").fillna(0)
         return materialize(settled.withColumnRenamed("cluster", "start_district"), "centers")

@@ -39,7 +39,7 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name",
         "n_rows",
         F.when(is_missing, F.col("n_rows")).alias("n_missing"),
-        F.when(is_blank(category), F.col("n_rows")).alias("n_blank"),
+        F.when(F.expr(is_blank("category")), F.col("n_rows")).alias("n_blank"),
         F.when(is_zero, F.col("n_rows")).alias("n_zero"),
         F.when(~is_missing, 1).alias("n_distinct"),
     )
@@ -67,21 +67,18 @@ def check_offense_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases recorded under several ids, which reports count more than once, and how many contents each has."""
-    # Adding 0.0 turns -0.0 into 0.0, so that equal numbers are spelled alike.
-    content = [
-        (F.col(name) + 0.0).alias(name) if data_type == "double" else F.col(name)
-        for name, data_type in INCIDENT_TYPES.items()
-        if name not in ("incident_id", "case_number", "updated_on")
-    ]
-    # The shuffle carries a SHA-256 digest of each record instead of its text.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
+    compared = [name for name in INCIDENT_TYPES if name not in ("incident_id", "case_number", "updated_on")]
+    # The shuffle carries a 128-bit digest of each record instead of its text. Hashing skips nulls, so
+    # they are spelled out.
+    content = ", ".join(f"{name} IS NULL, {name}" for name in compared)
+    digest = (F.expr(f"xxhash64('{half}', {content})") for half in ("high", "low"))
     return (
         read_incidents(spark, data_dir)
         .where(F.col("case_number").isNotNull())
         .groupBy("case_number")
         .agg(
             F.count("*").alias("n_records"),
-            F.count_distinct(digest).alias("n_variants"),
+            F.count_distinct(*digest).alias("n_variants"),
             F.min("incident_id").alias("first_incident_id"),
         )
         .where(F.col("n_records") > 1)

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import year_label
 from blotter.operators.counting import count_by, largest_first
 from blotter.operators.prepare import prepared, reportable
 from blotter.sources.tables import read_incidents
@@ -59,11 +58,8 @@ def count_by_month_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrests_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents with and without an arrest, by year and then largest first."""
-    return (
-        _count_prepared(spark, data_dir, "year_start", "arrest")
-        .select("year_start", "arrest", year_label(F.col("year_start")).alias("year_label"), "n_incidents")
-        .orderBy("year_start", F.desc("n_incidents"), "arrest")
-    )
+    counts = _count_prepared(spark, data_dir, "year_start", "arrest", "year_label")
+    return counts.orderBy("year_start", F.desc("n_incidents"), "arrest")
 
 
 def compare_locations_by_hour(

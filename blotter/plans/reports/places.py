@@ -10,6 +10,7 @@ from blotter.operators.counting import commonest, count_by, roll_up, top_counts
 from blotter.operators.joins import join_null_safe
 from blotter.operators.prepare import points, prepared, reportable
 from blotter.sources.tables import read_incidents
+from blotter.workspace import materialize
 
 CELL_FEET = 500.0
 
@@ -39,7 +40,8 @@ def top_locations_per_type(spark: SparkSession, data_dir: str, *, n: int = 5) ->
 
     ``lift`` is the place's share of the type over its share of all incidents.
     """
-    counts = count_by(reportable(read_incidents(spark, data_dir)), "primary_type", "location_description")
+    incidents = reportable(read_incidents(spark, data_dir))
+    counts = materialize(count_by(incidents, "primary_type", "location_description"), "counts")
     overall_share = F.col("n_incidents") / roll_up(counts).scalar()
     overall = roll_up(counts, "location_description").select("location_description", overall_share.alias("overall"))
     leading = join_null_safe(top_counts(counts, ["primary_type"], n), overall, ["location_description"])

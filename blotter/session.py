@@ -10,10 +10,18 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs run many small queries. These settings cut the time to build and compile each, and change no result.
+LATENCY_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(name: str) -> SparkSession:
     """Start or join a session without a web page. State and shuffle settings given at submission win."""
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=LATENCY_SETTINGS)
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     context = spark.sparkContext
     defaults = dict(STATE_STORE_SETTINGS)
     if context.master.startswith("local"):

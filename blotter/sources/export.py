@@ -1,72 +1,80 @@
 """From the lines of CSV files with differing headers to typed records and rejected lines.
 
-A file's first line is its header. A later line is a record unless, in this order, the header is blank or
-badly quoted (``bad_header``), the line is blank (``blank``), equals the header (``repeated_header``), is
-badly quoted (``bad_quotes``) or has another number of fields than the header (``field_count``).
+Spark's CSV reader applies one header to all files and repairs bad quoting silently. Exports need the
+opposite on both counts, so their lines are split here. A file's first line is its header, and a later
+line is a record unless ``_REASON`` names a fault in it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import csv_fields
-from blotter.operators.columns import evaluate_once
-from blotter.operators.joins import lookup, measure_bytes
-from blotter.operators.prepare import with_time
+from blotter.operators.columns import evaluate_once, with_expressions
+from blotter.operators.joins import lookup
 from blotter.schema import INCIDENT_TYPES, LINE_KEY, export_name
 from blotter.sources.export_lines import read_lines
 from blotter.sources.tables import write_table
-from blotter.workspace import materialize
+from blotter.workspace import materialize, pin, use_all_cores
 
 REJECT_COLUMNS = (*LINE_KEY, "reason", "line_text")
 
+# The next field and its comma: wholly quoted with inner quotes doubled, or else free of quotes.
+_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+_REASON = f"""
+    CASE WHEN n_fields IS NULL THEN 'bad_header'
+         WHEN {csv_fields.is_blank("line_text")} THEN 'blank'
+         WHEN line_text = header_text THEN 'repeated_header'
+         WHEN fields IS NULL THEN 'bad_quotes'
+         WHEN size(fields) != n_fields THEN 'field_count'
+    END"""
+_MAX_LOCAL_HEADERS = 1_000
+
 
 class Export:
     """The lines of an export, together with the header of each file.
 
-    ``headers`` has one row per file: ``file_id``, ``header_line_no``, ``header_text`` and ``titles``, the
-    header's fields as written, which is null for a bad header. Headers are joined to the lines, so a
-    file of any size is parsed by as many tasks as it has splits.
+    ``headers`` has one row per ``file_id``. Its ``titles`` are the header's fields as written and its
+    ``names`` the same normalized; both are null if the header is blank or badly quoted. Headers are joined
+    to the lines, so a file of any size is parsed by as many tasks as it has splits.
 
     With ``skip_spaces``, spaces that open an unquoted field are not part of its value.
     """
 
     def __init__(self, lines: DataFrame, *, skip_spaces: bool = False):
-        self.lines = lines
+        self._lines = lines
         self._skip_spaces = skip_spaces
-        self.headers = materialize(self._find_headers(), "headers")
-        self._header_bytes = measure_bytes(self.headers)
+        headers = pin(self._find_headers(), _MAX_LOCAL_HEADERS)
+        self.headers, self._header_bytes = headers.table, headers.n_bytes
 
-    def body(self, **per_file: Column) -> DataFrame:
-        """The lines below the headers, with ``reason`` (null for a record) and ``fields`` (null otherwise).
+    def body(self, columns: Sequence[str] = (), **per_file: str) -> DataFrame:
+        """The lines below the headers, with a ``reason`` or else with ``fields`` and typed ``columns``.
 
-        ``per_file`` adds columns that are computed from ``headers``, once per file.
+        Columns are found by name, the first of equal names, and are null where absent, empty or unreadable.
+        ``per_file`` adds SQL expressions over ``headers``, which are computed once per file.
         """
-        layouts = self.headers.withColumns({"n_fields": F.array_size("titles"), **per_file}).drop("titles")
-        lines = lookup(self.lines, layouts, ["file_id"], n_bytes=self._header_bytes)
-        lines = self._with_fields(lines.where(F.col("line_no") > F.col("header_line_no")), "line_text")
-        reason = (
-            F.when(F.col("n_fields").isNull(), "bad_header")
-            .when(csv_fields.is_blank(F.col("line_text")), "blank")
-            .when(F.col("line_text") == F.col("header_text"), "repeated_header")
-            .when(F.col("fields").isNull(), "bad_quotes")
-            .when(F.array_size("fields") != F.col("n_fields"), "field_count")
-        )
-        fields = F.when(F.col("reason").isNull(), F.col("fields")).alias("fields")
-        return lines.withColumn("reason", reason).select(*REJECT_COLUMNS, fields, *per_file)
+        positions = {f"_at_{name}": f"int(array_position(names, '{export_name(name)}')) - 1" for name in columns}
+        layouts = with_expressions(self.headers, n_fields="array_size(titles)", **positions, **per_file)
+        layouts = layouts.drop("titles", "names")
+        lines = lookup(use_all_cores(self._lines), layouts, ["file_id"], n_bytes=self._header_bytes)
+        judged = with_expressions(split_fields(lines.where("line_no > header_line_no"), "line_text"), reason=_REASON)
+        judged = judged.withColumn("fields", F.expr("IF(reason IS NULL, fields, NULL)"))
+
+        texts = {f"_text_{name}": self._text(f"get(fields, _at_{name})") for name in columns}
+        values = {name: csv_fields.parse_value(f"_text_{name}", INCIDENT_TYPES[name]) for name in columns}
+        typed = evaluate_once(evaluate_once(judged, **texts), **values)
+        return typed.selectExpr(*REJECT_COLUMNS, "fields", *columns, *per_file)
 
     def parse(self, columns: Sequence[str], *, required: str | None = None) -> DataFrame:
-        """The lines below the headers: typed ``columns`` for records, ``reason`` and text for the others.
+        """``body`` cut down for storing: no ``fields``, and ``line_text`` only for rejected lines.
 
         A record without a value in the column ``required`` is rejected too, as ``missing_<column>``.
         """
-        lines = with_values(self.body(**column_positions(columns)), columns)
-        if required:
-            incomplete = F.when(F.col(required).isNull(), f"missing_{required}")
-            lines = lines.withColumn("reason", F.coalesce("reason", incomplete))
-        rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-        return lines.withColumn("line_text", rejected_text).select(*REJECT_COLUMNS, *columns)
+        reason = f"coalesce(reason, IF({required} IS NULL, 'missing_{required}', NULL))" if required else "reason"
+        return self.body(columns).selectExpr(
+            *LINE_KEY, f"{reason} AS reason", f"IF({reason} IS NULL, NULL, line_text) AS line_text", *columns
+        )
 
     def ingest(self, columns: Sequence[str], quarantine: str) -> DataFrame:
         """Parse every line once, write the rejected ones to ``quarantine`` and return the records."""
@@ -74,23 +82,37 @@ class Export:
         write_table(rejects_of(parsed), quarantine)
         return records_of(parsed)
 
+    def _text(self, field: str) -> str:
+        return csv_fields.field_text(field, self._skip_spaces)
+
     def _find_headers(self) -> DataFrame:
         # Bounding the line number first lets the scan skip nearly all text.
-        starts = self.lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+        starts = self._lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
         latest_start = starts.agg(F.max("line_no")).first()[0]
         first_lines = (
-            self.lines.where(F.col("line_no") <= F.lit(latest_start))
+            self._lines.where(F.col("line_no") <= F.lit(latest_start))
             .groupBy("file_id")
             .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header_text"))
         )
-        titles = F.when(~csv_fields.is_blank(F.col("header_text")), F.transform("fields", csv_fields.field_text))
-        return self._with_fields(first_lines, "header_text").select(*first_lines.columns, titles.alias("titles"))
+        titles = f"transform(fields, field -> {self._text('field')})"
+        titled = split_fields(first_lines, "header_text").selectExpr(
+            *first_lines.columns, f"IF({csv_fields.is_blank('header_text')}, NULL, {titles}) AS titles"
+        )
+        return with_expressions(titled, names=f"transform(titles, title -> {csv_fields.normalized_name('title')})")
+
 
-    def _with_fields(self, lines: DataFrame, text: str) -> DataFrame:
-        segments = F.col("segments")
-        fields = F.when(csv_fields.is_well_quoted(segments), csv_fields.split_fields(segments, self._skip_spaces))
-        cut = evaluate_once(lines, segments=csv_fields.quote_segments(F.col(text)))
-        return evaluate_once(cut, fields=fields)
+def split_fields(lines: DataFrame, text: str) -> DataFrame:
+    """Add ``fields``, the fields of the column ``text`` with their quotes; null if it is badly quoted."""
+    # Up to the first quote a plain split will do, and that is several times faster than the pattern.
+    halves = evaluate_once(lines, _halves=f"""split(concat({text}, ','), '"', 2)""")
+    parts = evaluate_once(
+        halves,
+        _head="split(_halves[0], ',')",
+        _tail=f"""coalesce(regexp_extract_all(concat('"', get(_halves, 1)), r'{_NEXT_FIELD}'), array())""",
+    )
+    found = evaluate_once(parts, _found="concat(slice(_head, 1, size(_head) - 1), _tail)")
+    checked = evaluate_once(found, fields=f"IF(concat_ws(',', _found) = {text}, _found, NULL)")
+    return checked.drop("_halves", "_head", "_tail", "_found")
 
 
 def open_export(spark: SparkSession, source: str, *, skip_spaces: bool = False) -> Export:
@@ -98,35 +120,11 @@ def open_export(spark: SparkSession, source: str, *, skip_spaces: bool = False)
     return Export(read_lines(spark, source), skip_spaces=skip_spaces)
 
 
-def header_names() -> Column:
-    """The normalized names in a row of ``Export.headers``."""
-    return F.transform("titles", csv_fields.normalized_name)
-
-
-def column_positions(columns: Sequence[str]) -> dict[str, Column]:
-    """Arguments for ``Export.body`` that locate ``columns`` in each file. The first of equal names counts."""
-    names = header_names()
-    return {f"_at_{name}": (F.array_position(names, export_name(name)) - 1).cast("int") for name in columns}
-
-
-def with_values(body: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the located ``columns`` in their declared types; null where absent, empty or unreadable."""
-    if not columns:
-        return body
-    times = [name for name in columns if INCIDENT_TYPES[name] == "timestamp_ntz"]
-    texts = {name: csv_fields.field_at(F.col("fields"), F.col(f"_at_{name}")) for name in columns}
-    values = {name: csv_fields.parse_value(F.col(name), INCIDENT_TYPES[name]) for name in columns if name not in times}
-    typed = body.withColumns(texts).withColumns(values)
-    for name in times:
-        typed = with_time(typed, text=name, into=name)
-    return typed
-
-
 def records_of(parsed: DataFrame) -> DataFrame:
     """The records among parsed lines."""
-    return parsed.where(F.col("reason").isNull()).drop("reason", "line_text")
+    return parsed.where("reason IS NULL").drop("reason", "line_text")
 
 
 def rejects_of(parsed: DataFrame) -> DataFrame:
     """The malformed lines among parsed lines, each with its place and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return parsed.where("reason IS NOT NULL").select(*REJECT_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter import files
 from blotter.operators.numbering import number_runs
-from blotter.sources.tables import has_table, read_table, stream_table
+from blotter.sources.tables import file_stream, has_table, read_table, stream_table
 
 _LANDED_TABLE = "export_lines"
 
@@ -26,8 +26,8 @@ def stream_lines(spark: SparkSession, source: str, files_per_batch: int) -> Data
     """The lines of files as they arrive, each file whole. Pass every batch to ``with_line_numbers``."""
     if has_table(spark, source, _LANDED_TABLE):
         # The lines of one export file may lie in any number of Parquet files, so a batch takes them all.
-        return stream_table(spark, source, _LANDED_TABLE, files_per_batch=2**31 - 1)
-    return _with_origin(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source), source)
+        return stream_table(spark, source, _LANDED_TABLE, files_per_batch=None)
+    return _with_origin(file_stream(spark, files_per_batch).text(source), source)
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from blotter import files
 from blotter.operators.joins import join_null_safe
@@ -105,9 +105,9 @@ class StoredTable:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{kind}")
-        rows = reader.parquet(*(self._folder(kind, version) for version in versions))
-        return rows.select(*self._fields().names, "version")
+        fields = StructType([*self._fields(), StructField("version", LongType())])
+        reader = self.spark.read.schema(fields).option("basePath", f"{self.path}/{kind}")
+        return reader.parquet(*(self._folder(kind, version) for version in versions)).select(fields.names)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         rows = rows.select(*self._fields().names)

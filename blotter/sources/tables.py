@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, and plain result tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from blotter import files
 from blotter.schema import INCIDENT_KEY, INCIDENT_TYPES, TABLE_TYPES, ddl
@@ -18,9 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file once, however old its time stamp; without a limit, in one batch."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
     """Read ``name.parquet`` as a stream of files, with its declared schema."""
-    reader = spark.readStream.schema(ddl(TABLE_TYPES[name])).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(ddl(TABLE_TYPES[name]))
     # Spark streams from a single file only if the path is a pattern, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 

@@ -77,6 +77,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits to occupy the cluster. A large one is left as it is."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() * 2 < n_cores else scan
+
+
 @dataclass(frozen=True)
 class Pinned:
     """A table without lineage. ``local`` holds its rows if they proved to be few."""
