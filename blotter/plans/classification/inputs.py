@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.draws import SEED
-from blotter.learning.features import FEATURES, LABEL, fit_ranks, labelled_vectors
+from blotter.learning.features import FEATURES, FORECAST_FEATURES, LABEL, fit_ranks, labelled_vectors
+from blotter.operators.columns import union_all
 from blotter.operators.counting import totals_per_column, value_counts
 from blotter.operators.prepare import prepared, usable
 from blotter.operators.sampling import with_split
 from blotter.schema import INCIDENT_KEY
-from blotter.sources.tables import read_incidents
+from blotter.sources.tables import read_incidents, read_table
 from blotter.workspace import materialize
 
 
@@ -85,3 +86,30 @@ def feature_label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_correct") / n).alias("lookup_accuracy"),
         F.greatest(information, F.lit(0.0)).alias("mutual_information"),
     )
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's features and labels have moved from the stored incidents, to tell when to retrain.
+
+    ``distance`` is the total variation distance between the two distributions, from 0 (equal) to 1
+    (disjoint). ``unseen_share`` is the share of usable messages whose value no stored incident has.
+    """
+    stored = usable(read_incidents(spark, data_dir))
+    compared = [*FORECAST_FEATURES, LABEL]
+    delivered = usable(read_table(spark, data_dir, "incident_feed")).select("delivery_id", *compared).distinct()
+    sides = [
+        value_counts(stored, compared).withColumns({"n_stored": F.col("n_rows"), "n_delivered": F.lit(0)}),
+        value_counts(delivered, compared).withColumns({"n_stored": F.lit(0), "n_delivered": F.col("n_rows")}),
+    ]
+    totals = [F.sum(name).alias(name) for name in ("n_stored", "n_delivered")]
+    counts = materialize(union_all(sides).groupBy("column_name", "category").agg(*totals), "counts")
+
+    n_stored, n_delivered = counts.where(F.col("column_name") == LABEL).agg(*totals).first()
+    old_share = F.try_divide("n_stored", F.lit(n_stored or 0))
+    new_share = F.try_divide("n_delivered", F.lit(n_delivered or 0))
+    is_unseen = F.col("n_stored") == 0
+    return counts.groupBy(F.col("column_name").alias("feature")).agg(
+        (F.sum(F.abs(new_share - old_share)) / 2).alias("distance"),
+        F.count_if(is_unseen).alias("n_unseen_values"),
+        F.sum(new_share * is_unseen.cast("int")).alias("unseen_share"),
+    )

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import CALENDAR_FEATURES, epoch_seconds
 from blotter.functions.draws import SEED, TEST_SHARE
+from blotter.functions.validity import all_present
 from blotter.operators.columns import fill_missing
+from blotter.operators.counting import commonest, count_by
 from blotter.operators.dictionaries import Dictionaries
+from blotter.operators.joins import lookup
 from blotter.operators.numbering import with_row_index
 from blotter.operators.prepare import prepared, with_time
 from blotter.operators.sampling import exact_sample, with_split
 from blotter.schema import INCIDENT_KEY
 from blotter.sources.tables import read_incidents
-from blotter.workspace import scratch_folder
+from blotter.workspace import materialize, scratch_folder
 
 CITY_ZONE = "America/Denver"
+AREA_COLUMNS = ("district", "ward", "community_area")
 
 _CODED = {"primary_type": "type_code", "location_description": "location_code", "block": "block_code"}
 
@@ -32,6 +36,22 @@ def epoch_seconds_in_zone(spark: SparkSession, data_dir: str, *, zone: str = CIT
     return with_time(read_incidents(spark, data_dir)).select("incident_id", "date_time", seconds)
 
 
+def suggest_missing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest each missing district, ward and community area from the other incidents on the same block.
+
+    Classifiers drop incidents with such gaps, which skews the early years. The suggestion is the block's
+    commonest value, the lowest on a tie, and ``agreement`` is its share of the block's known values.
+    """
+    areas = read_incidents(spark, data_dir).unpivot(["incident_id", "block"], AREA_COLUMNS, "column_name", "area")
+    key = ["column_name", "block"]
+    votes = count_by(areas.where(all_present(("block", "area"))), *key, "area")
+    suggestions = votes.groupBy(*key).agg(
+        commonest("area").alias("suggested"), (F.max("n_incidents") / F.sum("n_incidents")).alias("agreement")
+    )
+    gaps = lookup(areas.where("area IS NULL"), materialize(suggestions, "suggestions"), key)
+    return gaps.select("incident_id", *key, "suggested", "agreement")
+
+
 def dictionary_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace type, location and block by dense codes, and store their dictionaries in ``output/dictionaries``.
 

@@ -66,6 +66,24 @@ def merge_feed(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return table.read()
 
 
+def amendment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ``merge_feed``: per column, how many stored values it would fill in, clear or change."""
+    amendable = [name for name in INCIDENT_TYPES if name not in ("incident_id", "updated_on")]
+    stored = read_incidents(spark, data_dir).withColumn("delivery_id", F.lit(None).cast("bigint"))
+    delivered = latest(read_table(spark, data_dir, "incident_feed"), INCIDENT_KEY, FEED_VERSION)
+    amendments = newer(delivered, stored, INCIDENT_KEY, FEED_VERSION, carry=amendable).where("replaced IS NOT NULL")
+
+    def figures(name: str) -> str:
+        return f"""struct(
+            '{name}' AS column_name,
+            count(*) AS n_amended,
+            count_if(replaced.{name} IS NULL AND {name} IS NOT NULL) AS n_filled,
+            count_if(replaced.{name} IS NOT NULL AND {name} IS NULL) AS n_cleared,
+            count_if(replaced.{name} != {name}) AS n_changed)"""
+
+    return amendments.selectExpr(f"inline(array({', '.join(map(figures, amendable))}))")
+
+
 def extend_dictionaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give codes to the feed's new types and locations in ``output/dictionaries``. No stored code changes.
 

@@ -1,19 +1,16 @@
 """Where incidents happen: leading places and blocks, a drill-down cube and a density map."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.validity import all_present
 from blotter.operators.counting import commonest, count_by, roll_up, top_counts
+from blotter.operators.grid import CELL_FEET, CELL_KEY, with_cells, with_neighborhood_sum
 from blotter.operators.joins import join_null_safe
 from blotter.operators.prepare import points, prepared, reportable
 from blotter.sources.tables import read_incidents
 from blotter.workspace import materialize
 
-CELL_FEET = 500.0
-
 
 def type_location_hour_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and arrests for every combination of type, place and hour, with all subtotals.
@@ -60,26 +57,10 @@ def top_blocks_per_beat(spark: SparkSession, data_dir: str, *, n: int = 3) -> Da
 
 
 def point_density_grid(spark: SparkSession, data_dir: str, *, cell_feet: float = CELL_FEET) -> DataFrame:
-    """All points as a map of square cells: each cell's count and mean point, and the count with its neighbors.
-
-    Points so far out that their cell number does not fit an int are left out.
-    """
-    scaled = {axis: F.col(axis) / cell_feet for axis in ("x", "y")}
-    on_map = points(read_incidents(spark, data_dir))
-    for position in scaled.values():
-        on_map = on_map.where((position >= -(2**31)) & (position < 2**31))
-    cells = on_map.groupBy(*(F.floor(position).alias(axis) for axis, position in scaled.items())).agg(
-        F.count("*").alias("n_points"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y")
-    )
-
-    # Every cell lends its count to the nine cells around and including it.
-    steps = [F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in product((-1, 0, 1), repeat=2)]
-    is_own = (F.col("dx") == 0) & (F.col("dy") == 0)
-    own_figures = (F.max(F.when(is_own, F.col(name))).alias(name) for name in ("n_points", "mean_x", "mean_y"))
-    return (
-        cells.select("*", F.inline(F.array(*steps)))
-        .groupBy((F.col("x") + F.col("dx")).alias("cell_x"), (F.col("y") + F.col("dy")).alias("cell_y"))
-        .agg(*own_figures, F.sum("n_points").alias("n_around"))
-        .where(F.col("n_points").isNotNull())
-        .withColumns({name: F.col(name).cast("int") for name in ("cell_x", "cell_y")})
+    """All points as a map of square cells: each cell's count and mean point, and the count with its neighbors."""
+    cells = (
+        with_cells(points(read_incidents(spark, data_dir)), cell_feet)
+        .groupBy(*CELL_KEY)
+        .agg(F.count("*").alias("n_points"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
     )
+    return with_neighborhood_sum(cells, "n_points", "n_around")

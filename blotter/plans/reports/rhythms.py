@@ -4,6 +4,8 @@ These reports leave out incidents with an unreadable date. Each first reduces th
 per calendar unit, so its windows are bounded by the calendar and not by the data.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,45 @@ def daily_counts_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.withColumn("mean_28_days", F.avg("n_incidents").over(trailing))
 
 
+def unusual_days_by_district(spark: SparkSession, data_dir: str, *, min_score: float = 3.0) -> DataFrame:
+    """The days on which a district had far more incidents than in the four weeks before.
+
+    ``score`` is twice the gap between the square roots of the count and of its ``expected`` value. Square
+    roots even out the variance of counts, so it reads like a z-score in quiet and busy districts alike.
+    """
+    days = Window.partitionBy("district").orderBy("date_number")
+    expected = F.when(F.row_number().over(days) > TRAILING_DAYS, F.lag("mean_28_days").over(days))
+    return (
+        daily_counts_by_district(spark, data_dir)
+        .select("district", "incident_date", "n_incidents", expected.alias("expected"))
+        .withColumn("score", 2 * (F.sqrt("n_incidents") - F.sqrt("expected")))
+        .where(F.col("score") >= min_score)
+    )
+
+
+def repeat_rates_by_type(
+    spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = (0, 7, 30, 365)
+) -> DataFrame:
+    """How often an incident follows another of its type on the same block within each of ``horizons`` days.
+
+    Of a block's incidents on one day, all but one are repeats within 0 days.
+    """
+    incidents = dated(read_incidents(spark, data_dir).where(F.col("block").isNotNull()))
+    block_days = Window.partitionBy("primary_type", "block").orderBy("date_number")
+    opens_series = F.coalesce(F.col("gap") > F.col("within_days"), F.lit(True))
+    return (
+        count_by(incidents, "primary_type", "block", "date_number")
+        .withColumn("gap", F.col("date_number") - F.lag("date_number").over(block_days))
+        .withColumn("within_days", F.explode(F.lit(list(horizons))))
+        .groupBy("primary_type", "within_days")
+        .agg(
+            F.sum("n_incidents").alias("n_incidents"),
+            (F.sum("n_incidents") - F.count_if(opens_series)).alias("n_repeats"),
+        )
+        .withColumn("repeat_rate", F.col("n_repeats") / F.col("n_incidents"))
+    )
+
+
 def weekday_hour_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offense type's week as a full grid of 168 hours, with each hour's share and the peaks marked."""
     week_hour = ((F.col("week_day") - 1) * 24 + F.col("hour")).alias("week_hour")

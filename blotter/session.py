@@ -1,14 +1,9 @@
-"""The Spark session that the command line runs jobs in."""
+"""Starting a Spark session, and adapting to one that the caller has started."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-# Streams remember every delivery id, which outgrows the default store on the JVM heap.
-STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from pyspark.sql import SparkSession
 
 # Jobs run many small queries. These settings cut the time to build and compile each, and change no result.
 LATENCY_SETTINGS = {
@@ -19,14 +14,27 @@ LATENCY_SETTINGS = {
 
 
 def open_session(name: str) -> SparkSession:
-    """Start or join a session without a web page. State and shuffle settings given at submission win."""
+    """Start or join a session without a web page. Locally, shuffles default to one partition per core."""
     builder = SparkSession.builder.appName(name).config(map=LATENCY_SETTINGS)
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
-    context = spark.sparkContext
-    defaults = dict(STATE_STORE_SETTINGS)
-    if context.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for setting, value in defaults.items():
-        if not context.getConf().contains(setting):
-            spark.conf.set(setting, value)
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those of ``defaults`` that the session leaves unset."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

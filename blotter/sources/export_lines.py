@@ -2,7 +2,7 @@
 
 A source is a CSV file, a folder of them or a glob pattern. Then ``file_id`` is the file's path below
 the source, and large files are read in parallel splits. A source may also be a data folder in which
-the lines have already been landed as ``export_lines.parquet``, with a number for ``file_id``.
+``land_export`` has stored the lines as ``export_lines.parquet``, with a number for ``file_id``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -41,6 +41,7 @@ def stream_prepare_feed(
     # The copies of a message share its status, so each table's stream remembers only its own ids.
     is_ok = F.col("status") == "ok"
     run_streams(
+        spark,
         output,
         every,
         prepared=append_to(first_deliveries(rows.where(is_ok)), f"{output}/prepared"),
@@ -72,5 +73,5 @@ def stream_latest_versions(
         .select("incident_id", "version.*", "n_versions", "first_published_at")
     )
     table = StoredTable(spark, f"{output}/latest", current.schema, INCIDENT_KEY)
-    run_streams(output, every, latest=upsert_into(current, table))
+    run_streams(spark, output, every, latest=upsert_into(current, table))
     return table.read()

@@ -48,7 +48,7 @@ def stream_daily_counts(
         )
     )
     table = StoredTable(spark, f"{output}/daily_counts", counts.schema, group)
-    run_streams(output, every, daily_counts=upsert_into(counts, table))
+    run_streams(spark, output, every, daily_counts=upsert_into(counts, table))
     return table.read()
 
 
@@ -68,7 +68,7 @@ def stream_arrests_by_year(
     report = RunningReport(spark, output, {"incident_year": "int", "arrest": "boolean"})
     report.start(read_incidents(spark, data_dir))
     messages = feed_stream(spark, data_dir, files_per_batch)
-    run_streams(output, every, arrests=for_each_batch(messages, lambda batch, _: report.apply(batch)))
+    run_streams(spark, output, every, arrests=for_each_batch(messages, lambda batch, _: report.apply(batch)))
     return report.counts.read()
 
 
@@ -95,5 +95,5 @@ def stream_export_files(
             added = count_by(prepared(records), *group)
             table.replace(roll_up(added.unionByName(table.read()), *group), number)
 
-    run_streams(output, every, counts=for_each_batch(stream_lines(spark, source, files_per_batch), add_files))
+    run_streams(spark, output, every, counts=for_each_batch(stream_lines(spark, source, files_per_batch), add_files))
     return table.read()

@@ -50,7 +50,7 @@ def stream_classify_feed(
     messages = feed_stream(spark, data_dir, files_per_batch).select(*shown, "date_text", *CIRCUMSTANCE_COLUMNS)
     scored = TypeModel.load(spark, f"{output}/model").predict(with_calendar(messages))
     predictions = first_deliveries(scored.select(*shown, "predicted_type"))
-    run_streams(output, every, predictions=append_to(predictions, f"{output}/predictions"))
+    run_streams(spark, output, every, predictions=append_to(predictions, f"{output}/predictions"))
     return read_appended(predictions, f"{output}/predictions")
 
 
@@ -72,7 +72,7 @@ def stream_assign_hotspots(
     arrivals = points(feed_stream(spark, data_dir, files_per_batch)).select("delivery_id", "incident_id", "x", "y")
     assigned = Clustering.from_table(centers.read()).assign(first_deliveries(arrivals))
     assigned = assigned.withColumn("distance", F.sqrt("squared_distance")).drop("squared_distance")
-    run_streams(output, every, assigned=append_to(assigned, f"{output}/assigned"))
+    run_streams(spark, output, every, assigned=append_to(assigned, f"{output}/assigned"))
     return read_appended(assigned, f"{output}/assigned")
 
 
@@ -109,7 +109,7 @@ def stream_update_hotspots(
             centers.replace(_moved_centers(centers.read(), materialize(batch, "arrivals"), half_life_days), number + 1)
 
     arrivals = points(feed_stream(spark, data_dir, files_per_batch)).select("delivery_id", "published_at", "x", "y")
-    run_streams(output, every, centers=for_each_batch(first_deliveries(arrivals), follow))
+    run_streams(spark, output, every, centers=for_each_batch(first_deliveries(arrivals), follow))
     return centers.read()
 
 

@@ -5,7 +5,8 @@ Every streaming job keeps its checkpoint and tables under ``output``, so running
 ``every``, such as ``"1 minute"``, it keeps polling at that interval until it is stopped.
 
 No job sets a watermark: messages come months late and are repeated at any time, and none may be lost.
-State therefore grows with the delivery ids seen, and belongs in the RocksDB state store.
+State therefore grows with the delivery ids seen. On a cluster it is kept off the heap, in RocksDB,
+unless the session has chosen a state store.
 """
 
 from collections.abc import Callable
@@ -13,11 +14,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from blotter.session import default_settings, is_local
 from blotter.sources.stored_table import StoredTable
 from blotter.sources.tables import stream_table
 from blotter.workspace import scratch_scope
 
 FILES_PER_BATCH = 1000
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _POLL_SECONDS = 1
 
 
@@ -68,14 +76,15 @@ def discard(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def run_streams(output: str, every: str | None, **writers: DataStreamWriter) -> None:
+def run_streams(spark: SparkSession, output: str, every: str | None, **writers: DataStreamWriter) -> None:
     """Run the named streams side by side until all have ended. If one fails, the others are stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        for name, writer in writers.items():
-            checkpointed = writer.option("checkpointLocation", f"{output}/checkpoints/{name}")
-            queries.append(checkpointed.trigger(**trigger).start())
+        with default_settings(spark, {} if is_local(spark) else ROCKSDB_STATE):
+            for name, writer in writers.items():
+                checkpointed = writer.option("checkpointLocation", f"{output}/checkpoints/{name}")
+                queries.append(checkpointed.trigger(**trigger).start())
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

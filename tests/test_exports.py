@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from blotter.plans.exports.reading import export_rejects, read_export
+from blotter.plans.exports.reading import export_rejects, land_export, read_export
 from blotter.plans.exports.writing import clean_export, sample_export, write_incidents_csv
 from blotter.plans.reports.overview import REPORTS, incident_report
 from blotter.schema import CSV_HEADERS, normalize_name
@@ -66,6 +66,12 @@ def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
     assert sorted(tuples(records.select("incident_id", "beat"))) == [(1, 2), (4, 3)]
 
 
+def test_landed_lines_serve_as_a_source(spark, small_dir, tmp_path):
+    lines = table_rows(small_dir, "export_lines")
+    assert land_export(spark, write_csv_files(tmp_path / "in", lines), f"{tmp_path}/landed").count() == len(lines)
+    assert_matches_sql(incident_report(spark, f"{tmp_path}/landed"), "incident_report", small_dir)
+
+
 def test_each_reason_for_a_reject(spark, tmp_path):
     # Deliberately malformed lines, made up for the test.
     files = {1: [HEADER, record_line("junk id"), " ", HEADER, '1,"open', "1,2"], 2: ['"ID', "1"]}

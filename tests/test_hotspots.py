@@ -15,7 +15,7 @@ from blotter.learning import centers as center_tables
 from blotter.learning import grouped_kmeans
 from blotter.learning.clustering import Clustering
 from blotter.learning.selection import Candidate, best_per_algorithm, fit_clustering, sweep
-from blotter.plans.hotspots import districts, fitted, search
+from blotter.plans.hotspots import districts, fitted, search, stability
 from blotter.workspace import local_table
 from tests import brute_force
 from tests.brute_force import centers_of, is_a_fifth, nearest, possible_gain, squared_distances, view, xy
@@ -174,6 +174,16 @@ def test_hotspot_profiles(spark, folder):
         assert row["peak_hour"] == min(hours, key=lambda hour: (-hours[hour], hour), default=None)
 
 
+def test_hotspot_trends(spark, odd_dir):
+    rows, points = dicts(stability.hotspot_trends_by_year(spark, odd_dir)), view(odd_dir, "points WHERE hour >= 0")
+    clusters, years = nearest(xy(points), centers_of(rows)), np.array([point["incident_year"] for point in points])
+    assert sum(row["n_incidents"] for row in rows) == len(points)
+    for row in rows:
+        own = xy(points)[(clusters == row["cluster"]) & (years == row["incident_year"])]
+        assert (row["n_incidents"], row["share"]) == (len(own), len(own) / (years == row["incident_year"]).sum())
+        assert row["drift_feet"] == pytest.approx(math.dist(own.mean(axis=0), (row["center_x"], row["center_y"])))
+
+
 def test_hotspots_from_a_sample_are_measured_on_all_points(spark, small_dir):
     rows = sorted(dicts(fitted.hotspots_from_sample(spark, small_dir)), key=lambda row: row["cluster"])
     points = xy(view(small_dir, "points"))

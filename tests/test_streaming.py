@@ -8,9 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from blotter.session import STATE_STORE_SETTINGS
 from blotter.sources.stored_table import StoredTable
-from blotter.streaming import feed_tables, live_counts, live_models
+from blotter.streaming import feed_tables, live_counts, live_models, running
 from tests import odd_rows
 from tests.brute_force import centers_of, nearest, possible_gain, squared_distances, view, xy
 from tests.support import (
@@ -22,7 +21,6 @@ from tests.support import (
     lines_of,
     message,
     run_sql,
-    settings,
     stop_at,
     table_rows,
     write_csv_files,
@@ -63,14 +61,15 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, job):
     assert_matches_sql(result, job.__name__, data_dir)
 
 
-def test_a_stream_with_state_in_rocksdb_resumes_after_a_failed_batch(spark, tmp_path):
+def test_a_stream_on_a_cluster_resumes_from_rocksdb_after_a_failed_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "is_local", lambda spark: False)
     data_dir, output = write_tables(tmp_path / "in", incident_feed=odd_rows.feed()[:90]), str(tmp_path / "out")
     add_file(data_dir, "incident_feed", odd_rows.feed()[90:])
-    with settings(spark, STATE_STORE_SETTINGS):
-        with stop_at(StoredTable, "upsert", call=2), pytest.raises(StreamingQueryException, match="Stopped"):
-            feed_tables.stream_latest_versions(spark, data_dir, output, files_per_batch=1)
-        result = feed_tables.stream_latest_versions(spark, data_dir, output, files_per_batch=1)
+    with stop_at(StoredTable, "upsert", call=2), pytest.raises(StreamingQueryException, match="Stopped"):
+        feed_tables.stream_latest_versions(spark, data_dir, output, files_per_batch=1)
+    result = feed_tables.stream_latest_versions(spark, data_dir, output, files_per_batch=1)
     assert_matches_sql(result, "stream_latest_versions", data_dir)
+    assert list(Path(output).glob("checkpoints/latest/state/**/*.changelog"))
 
 
 def test_messages_go_to_the_table_of_their_status(spark, odd_dir, tmp_path):
