@@ -3,7 +3,10 @@
 import argparse
 import ast
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 from blotter.catalog import jobs
 from blotter.session import open_session
@@ -46,18 +49,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if chosen.job not in known:
         parser.error(f"there is no job {chosen.job!r}; --help lists them")
 
-    job, settings = known[chosen.job], dict(chosen.set)
-    parameters = inspect.signature(job).parameters
-    options = [name for name, parameter in parameters.items() if parameter.kind is parameter.KEYWORD_ONLY]
-    if unknown := sorted(set(settings) - set(options)):
-        parser.error(f"{chosen.job} has no option {', '.join(unknown)}; it takes: {', '.join(options) or 'none'}")
-
-    spark = open_session(f"blotter {chosen.job}")
-    if "output" in parameters:
-        result = job(spark, chosen.input, chosen.output, **settings)
-    else:
-        result = job(spark, chosen.input, **settings)
-        if chosen.output:
-            result = write_table(result, f"{chosen.output}/{chosen.job}")
+    job = known[chosen.job]
+    try:
+        options = _options(job, dict(chosen.set))
+    except LookupError as error:
+        parser.error(str(error))
+
+    try:
+        result = _run(job, chosen.input, chosen.output, options)
+    except (AnalysisException, FileNotFoundError) as error:
+        parser.exit(1, f"blotter: {error}\n")
     if chosen.show:
         result.show(chosen.show, truncate=40)
+
+
+def _options(job: Callable, given: dict[str, object]) -> dict[str, object]:
+    """Check ``given`` against the job's keyword arguments. A lone value may stand for a list of one."""
+    defaults = job.__kwdefaults__ or {}
+    if unknown := ", ".join(sorted(set(given) - set(defaults))):
+        raise LookupError(f"{job.__name__} has no option {unknown}; it takes: {', '.join(defaults) or 'none'}")
+    return {
+        name: (value,) if isinstance(defaults[name], tuple) and not isinstance(value, tuple | list) else value
+        for name, value in given.items()
+    }
+
+
+def _run(job: Callable, source: str, output: str | None, options: dict[str, object]) -> DataFrame:
+    spark = open_session(f"blotter {job.__name__}")
+    if "output" in inspect.signature(job).parameters:
+        return job(spark, source, output, **options)
+    result = job(spark, source, **options)
+    return write_table(result, f"{output}/{job.__name__}") if output else result

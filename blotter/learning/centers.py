@@ -2,8 +2,11 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import constant_array, position_of_least, squared_distance
@@ -11,12 +14,14 @@ from blotter.learning.clustering import MAX_ITERATIONS, weighted_mean, with_cost
 from blotter.operators.columns import evaluate_once
 from blotter.workspace import local_table, materialize
 
-# Up to this many centers are unrolled into generated code. More are compared in pages of bounded size.
-MAX_UNROLLED_CENTERS = 300
-CENTERS_PER_PAGE = 10_000
+# Up to this many centers are unrolled into generated code. More are compared by NumPy, in bounded pages.
+MAX_UNROLLED_CENTERS = 48
+CENTERS_PER_PAGE = 50_000
 
+_CHOICE = "struct<is_empty: boolean, cost: double, nearest: int>"
 
-def group_centers(points: DataFrame, group: str, by: tuple[str, ...] = ()) -> DataFrame:
+
+def group_centers(points: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
     """Per non-null ``group``: ``cluster``, ``n_points``, the mean point, and ``spread``, the total variance."""
     # Clamping keeps the mean of equal points exactly on them.
     means = (f"least(greatest(avg({axis}), min({axis})), max({axis})) AS center_{axis}" for axis in "xy")
@@ -103,21 +108,35 @@ class _ManyCenters(Centers):
         return self._stored
 
     def nearest(self, points: DataFrame, *, plus: str | None = None, other_than: str | None = None) -> DataFrame:
-        cost = f"pow(x - one.center_x, 2) + pow(y - one.center_y, 2) + {f'one.{plus}' if plus else 0}"
-        competes = f"one.cluster != {other_than}" if other_than else "true"
-        offers = f"transform(page, one -> IF({competes}, struct({cost} AS cost, one.cluster AS nearest), NULL))"
-
+        excluded = F.col(other_than) if other_than else F.lit(None).cast("int")
         n_pages = math.ceil(self._stored.count() / CENTERS_PER_PAGE)
-        chosen = points.withColumn("best", F.lit(None).cast("struct<cost: double, nearest: int>"))
+        chosen = points.withColumn("best", F.lit(None).cast(_CHOICE))
         for number in range(n_pages):
             page = self._stored.where(f"pmod(xxhash64(cluster), {n_pages}) = {number}")
-            offered = chosen.withColumn("page", page.agg(F.collect_list(F.struct("*"))).scalar())
-            compared = offered.withColumn("best", F.expr(f"least(best, array_min({offers}))"))
-            chosen = materialize(compared.drop("page"), "nearest")
-        return chosen.select(*points.columns, "best.nearest", "best.cost")
+            centers = page.selectExpr("cluster", "center_x", "center_y", plus or "0").collect()
+            offer = _best_among(sorted(map(tuple, centers)))("x", "y", excluded)
+            chosen = materialize(chosen.withColumn("best", F.least("best", offer)), "nearest")
+        cost = "IF(best.is_empty, NULL, best.cost) AS cost"
+        return chosen.selectExpr(*points.columns, "IF(best.is_empty, NULL, best.nearest) AS nearest", cost)
 
     def moved_to(self, means: DataFrame) -> Centers | None:
         targets = {f"center_{axis}": F.coalesce(f"mean_{axis}", f"center_{axis}") for axis in "xy"}
         moved = self._stored.join(means, "cluster", "left").withColumns(targets).select(self._stored.columns)
         stored = materialize(moved, "centers")
         return None if stored.exceptAll(self._stored).isEmpty() else _ManyCenters(stored)
+
+
+def _best_among(centers: Sequence[tuple[int, float, float, float]]) -> Callable[..., Column]:
+    """A function of x, y and an excluded cluster that picks among (cluster, x, y, extra cost) tuples."""
+
+    @F.pandas_udf(_CHOICE)
+    def best(x: pd.Series, y: pd.Series, excluded: pd.Series) -> pd.DataFrame:
+        xs, ys, barred = x.to_numpy(), y.to_numpy(), excluded.to_numpy()
+        is_empty, least, nearest = np.ones(len(xs), bool), np.zeros(len(xs)), np.zeros(len(xs), np.int32)
+        for cluster, center_x, center_y, extra in centers:
+            cost = (xs - center_x) ** 2 + (ys - center_y) ** 2 + extra
+            wins = np.flatnonzero((is_empty | (cost < least)) & (barred != cluster))
+            is_empty[wins], least[wins], nearest[wins] = False, cost[wins], cluster
+        return pd.DataFrame({"is_empty": is_empty, "cost": least, "nearest": nearest})
+
+    return best

@@ -21,6 +21,8 @@ CENTER_SCHEMA = "cluster int, center_x double, center_y double"
 _MIN_PARTITIONS = 8
 _POINTS_PER_PARTITION = 250_000
 _COSTS_PER_METHOD = 12
+# Fits pull corrupt coordinates in to this size, so that sums of their squares cannot overflow.
+_MAX_COORDINATE = 1e100
 
 Point = tuple[float, float]
 
@@ -33,9 +35,11 @@ def weighted_points(points: DataFrame, by: Sequence[str] = ()) -> Iterator[DataF
     holds a third of all rows becomes one row. Its layout depends only on its content, which makes
     seeded fits repeatable whatever the layout of the input.
     """
-    with cached(points.groupBy(*by, "x", "y").agg(F.count("*").alias("weight"))) as distinct:
+    key = [*by, "x", "y"]
+    bounded = (F.expr(f"least(greatest({axis}, -{_MAX_COORDINATE}), {_MAX_COORDINATE}) AS {axis}") for axis in "xy")
+    with cached(points.groupBy(*by, *bounded).agg(F.count("*").alias("weight"))) as distinct:
         n_partitions = max(_MIN_PARTITIONS, math.ceil(distinct.count() / _POINTS_PER_PARTITION))
-        with cached(distinct.repartition(n_partitions, *by, "x", "y").sortWithinPartitions(*by, "x", "y")) as laid_out:
+        with cached(distinct.repartition(n_partitions, *key).sortWithinPartitions(*key)) as laid_out:
             yield laid_out
 
 

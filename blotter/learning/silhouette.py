@@ -47,7 +47,7 @@ def mean_silhouettes(points: DataFrame, models: Sequence[Clustering]) -> list[fl
     with cached(labelled):
         members = labelled.select("x", "y", F.posexplode(F.array(*labelled.columns[2:])).alias("model", "cluster"))
         # One row per model and cluster, and then one per model with arrays that are indexed by cluster.
-        found = {(row.model, row.cluster): row for row in group_centers(members, "cluster", ("model",)).collect()}
+        found = {(row.model, row.cluster): row for row in group_centers(members, "cluster", ["model"]).collect()}
         arrays = {"centers_x": "center_x", "centers_y": "center_y", "spreads": "spread", "sizes": "n_points"}
 
         def by_cluster(model: int, figure: str) -> list[float | None]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import join_null_safe
@@ -18,41 +18,46 @@ def roll_up(counts: DataFrame, *keys: Column | str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("n_incidents").alias("n_incidents"))
 
 
-def _count_levels(counts: DataFrame, within: Sequence[str]) -> DataFrame:
-    """For each distinct count in a group: its ``count_rank`` and its ``share`` of the group's total.
+def largest_first(counts: DataFrame) -> DataFrame:
+    """Sort counts from large to small, ties by key, and add the ``count_rank`` that ties share.
 
-    Counts that add up to N take fewer than sqrt(2N) distinct values, so these windows stay small
-    however many rows there are to rank.
+    Only the distinct counts are ranked, in bands of equal magnitude. Every row is also tallied, under a
+    null count, at the top of all lower bands, which tells each band how many rows come before it.
     """
-    group = Window.partitionBy(*within)
-    at_least_as_large = F.sum("n_tied").over(group.orderBy(F.desc("n_incidents")))
-    total = F.sum(F.col("n_incidents") * F.col("n_tied")).over(group)
-    return (
-        counts.groupBy(*within, "n_incidents")
+    own_band = F.length(F.bin("n_incidents"))
+    in_band = Window.partitionBy("band").orderBy(F.desc_nulls_first("n_incidents"))
+    ranks = (
+        counts.withColumn("band", F.explode(F.sequence(F.lit(1), own_band)))
+        .groupBy("band", F.when(F.col("band") == own_band, F.col("n_incidents")).alias("n_incidents"))
         .agg(F.count("*").alias("n_tied"))
-        .select(
-            *within,
-            "n_incidents",
-            (at_least_as_large - F.col("n_tied") + 1).cast("int").alias("count_rank"),
-            (F.col("n_incidents") / total).alias("share"),
-        )
+        .select("n_incidents", _count_rank(in_band))
+        .where(F.col("n_incidents").isNotNull())
     )
-
-
-def largest_first(counts: DataFrame) -> DataFrame:
-    """Sort counts from large to small, ties by key, and add the ``count_rank`` that ties share."""
-    # Fewer than sqrt(2N) pairs of numbers: some 30 MB for a trillion incidents.
-    ranks = F.broadcast(_count_levels(counts, ()).drop("share"))
     keys = [name for name in counts.columns if name != "n_incidents"]
-    return join_null_safe(counts, ranks, ["n_incidents"]).orderBy("count_rank", *keys)
+    # Counts that add up to N take fewer than sqrt(2N) distinct values: 1.4 million for a trillion incidents.
+    return join_null_safe(counts, F.broadcast(ranks), ["n_incidents"]).orderBy("count_rank", *keys)
 
 
 def top_counts(counts: DataFrame, within: Sequence[str], n: int) -> DataFrame:
-    """The rows that rank among their group's ``n`` largest, ties included, with ``count_rank`` and ``share``."""
-    leading = _count_levels(counts, within).where(F.col("count_rank") <= n)
+    """The rows that rank among their group's ``n`` largest, ties included, with ``count_rank`` and ``share``.
+
+    The windows see only a group's distinct counts, which are few however many rows the group has.
+    """
+    group = Window.partitionBy(*within)
+    share = F.col("n_incidents") / F.sum(F.col("n_incidents") * F.col("n_tied")).over(group)
+    leading = (
+        counts.groupBy(*within, "n_incidents")
+        .agg(F.count("*").alias("n_tied"))
+        .select(*within, "n_incidents", _count_rank(group.orderBy(F.desc("n_incidents"))), share.alias("share"))
+        .where(F.col("count_rank") <= n)
+    )
     return join_null_safe(counts, leading, [*within, "n_incidents"])
 
 
+def _count_rank(larger_first: WindowSpec) -> Column:
+    return (F.sum("n_tied").over(larger_first) - F.col("n_tied") + 1).cast("int").alias("count_rank")
+
+
 def commonest(value: str, count: str = "n_incidents") -> Column:
     """Aggregate counted values to the commonest one that is not null; the lowest wins a tie."""
     return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col(count), F.col(value))))[value]

@@ -6,12 +6,13 @@ positions and the offsets in agreement when tasks are retried.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup
-from blotter.workspace import materialize
+from blotter.workspace import local_table, materialize
 
 
 def with_row_index(
@@ -32,16 +33,16 @@ def number_runs(rows: DataFrame, run: str, name: str, within: Sequence[str] = ()
     """
     stored = materialize(rows.withColumn("_position", F.monotonically_increasing_id()), "runs")
     run_key = [*within, run]
-    up_to_run = Window.partitionBy(*within).orderBy(run)
-    offsets = (
-        stored.groupBy(*run_key)
-        .agg(F.count("*").alias("size"), F.min("_position").alias("start"))
-        .select(*run_key, (F.sum("size").over(up_to_run) - F.col("size") - F.col("start")).alias("_offset"))
-    )
+    runs = stored.groupBy(*run_key).agg(F.count("*").alias("size"), F.min("_position").alias("start"))
     if within:
+        end = F.sum("size").over(Window.partitionBy(*within).orderBy(run))
+        offsets = runs.select(*run_key, (end - F.col("size") - F.col("start")).alias("_offset"))
         placed = lookup(stored, materialize(offsets, "offsets"), run_key)
     else:
-        # One offset per partition, whatever the number of rows.
-        placed = stored.join(F.broadcast(offsets), run)
+        # One run per partition, whatever the number of rows.
+        listed = sorted(runs.collect())
+        ends = accumulate(size for _, size, _ in listed)
+        shifts = [(number, end - size - start) for (number, size, start), end in zip(listed, ends)]
+        placed = stored.join(F.broadcast(local_table(rows.sparkSession, shifts, f"{run} int, _offset bigint")), run)
     kept = [column for column in rows.columns if column != run]
     return placed.select((F.col("_position") + F.col("_offset")).alias(name), *kept)

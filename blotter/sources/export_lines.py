@@ -41,13 +41,13 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 def _with_origin(text: DataFrame, source: str) -> DataFrame:
     root = files.uri(text.sparkSession, source)
     path = F.col("_metadata.file_path")
-    file_id = (
+    encoded_name = (
         F.when(path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 2)))
-        .when(path == root, F.col("_metadata.file_name"))
+        .when(path == root, F.substring_index(path, "/", -1))
         .otherwise(path)
     )
     return text.select(
-        file_id.alias("file_id"),
+        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )

@@ -27,6 +27,8 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
     """Read ``name.parquet`` as a stream of files, with its declared schema."""
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"There is no {name}.parquet in {data_dir}.")
     reader = file_stream(spark, files_per_batch).schema(ddl(TABLE_TYPES[name]))
     # Spark streams from a single file only if the path is a pattern, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -53,10 +53,10 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, odd_files):
 
 
 def test_a_compressed_file_with_byte_order_mark_and_windows_line_ends(spark, tmp_path):
-    path = tmp_path / "export.csv.gz"
+    path = tmp_path / "2019 + 5% é.csv.gz"
     path.write_bytes(gzip.compress("\ufeffID,Beat\r\n1,007\r\n2,8.0".encode()))
     records = read_export(spark, str(path)).select("file_id", "line_no", "incident_id", "beat", "ward")
-    assert sorted(tuples(records)) == [("export.csv.gz", 2, 1, 7, None), ("export.csv.gz", 3, 2, 8, None)]
+    assert sorted(tuples(records)) == [(path.name, 2, 1, 7, None), (path.name, 3, 2, 8, None)]
 
 
 def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):

@@ -91,6 +91,12 @@ def test_fewer_distinct_points_than_clusters(spark, algorithm, distinct):
     assert list(fit_clustering(points_table(spark, distinct * 3), 6, algorithm).centers) == distinct
 
 
+@pytest.mark.parametrize("algorithm", ["kmeans", "bisecting"])
+def test_coordinates_at_the_limit_of_doubles_do_not_break_a_fit(spark, algorithm):
+    points = points_table(spark, [(1.7e308, 1), (1.7e308, 2), (-1.7e308, 1), (10, 10), (20, 20)] * 2)
+    assert (15, 15) in fit_clustering(points, 3, algorithm).centers
+
+
 def test_kmeans_labels_every_point_with_its_nearest_center(spark, folder):
     rows = dicts(fitted.kmeans_clusters(spark, folder))
     centers = centers_of(rows)

@@ -19,7 +19,7 @@ def run(spark, monkeypatch):
 
 
 def test_a_report_is_stored_under_its_name(run, small_dir, tmp_path, capsys):
-    run("compare_locations_by_hour", small_dir, tmp_path, "--set", "locations=['STREET']")
+    run("compare_locations_by_hour", small_dir, tmp_path, "--set", "locations=STREET")
     stored = pq.read_table(tmp_path / "compare_locations_by_hour")
     assert set(stored["location_description"].to_pylist()) == {"STREET"}
     assert "n_incidents" in capsys.readouterr().out
@@ -32,7 +32,11 @@ def test_a_job_on_exports_takes_input_and_output_paths(run, tmp_path):
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["count_everything", "in"], "there is no job"), (["sample_exact", "in", "--set", "n=5"], "one_in, seed")],
+    [
+        (["count_everything", "in"], "there is no job"),
+        (["sample_exact", "in", "--set", "n=5"], "one_in, seed"),
+        (["count_by_type", "no-such-folder"], "no-such-folder/incidents.parquet"),
+    ],
 )
 def test_mistakes_are_explained(run, capsys, arguments, complaint):
     with pytest.raises(SystemExit):

@@ -72,6 +72,11 @@ def test_a_stream_on_a_cluster_resumes_from_rocksdb_after_a_failed_batch(spark,
     assert list(Path(output).glob("checkpoints/latest/state/**/*.changelog"))
 
 
+def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="incident_feed"):
+        feed_tables.stream_prepare_feed(spark, str(tmp_path))
+
+
 def test_messages_go_to_the_table_of_their_status(spark, odd_dir, tmp_path):
     feed_tables.stream_prepare_feed(spark, odd_dir, str(tmp_path))
     assert set(pq.read_table(tmp_path / "prepared")["status"].to_pylist()) == {"ok"}
