@@ -28,7 +28,7 @@ def held_out_predictions(
     in ``fits``, null on training rows. Values are ranked over all rows, before the split.
     """
     shown = [*key, *carry, LABEL, "is_test"]
-    table = TrainingTable.build(with_split(usable, key, seed=seed), features, shown)
+    table = TrainingTable.build(with_split(usable, key, seed=seed), features, shown).stored()
     train, test = table.rows.where(~F.col("is_test")), table.rows.where("is_test")
     models = concurrently(usable.sparkSession, lambda fit: table.fit(fit, train), fits.values())
     for name, model in zip(fits, models):

@@ -1,7 +1,7 @@
 """A classifier together with its rank dictionaries: everything needed to name the type of a raw record."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml import PipelineModel
@@ -20,7 +20,7 @@ _MANIFEST_SCHEMA = "features array<string>, labels array<int>"
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """Usable records as stored ``rows`` of ``features`` and ``label``, with the ``ranks`` that coded them."""
+    """Usable records as ``rows`` of ``features`` and ``label``, with the ``ranks`` that coded them."""
 
     rows: DataFrame
     ranks: Dictionaries
@@ -31,7 +31,11 @@ class TrainingTable:
         """Rank and code ``usable`` records, keeping their ``carry`` columns."""
         ranks = fit_ranks(usable, features)
         rows = labelled_vectors(usable, ranks, features).select(*carry, "features", "label")
-        return cls(materialize(rows, "training"), ranks, features)
+        return cls(rows, ranks, features)
+
+    def stored(self) -> Self:
+        """The same table computed once, for uses that read it several times."""
+        return replace(self, rows=materialize(self.rows, "training"))
 
     def fit(self, fit: Fit, train: DataFrame | None = None) -> "TypeModel":
         """Fit a classifier on all rows, or on the part of them given as ``train``."""

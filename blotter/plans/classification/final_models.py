@@ -17,7 +17,7 @@ from blotter.learning.classifiers import (
     label_totals,
     naive_bayes_from_totals,
 )
-from blotter.learning.features import FEATURES, FORECAST_FEATURES, LABEL, fit_ranks, labelled_vectors
+from blotter.learning.features import FEATURES, FORECAST_FEATURES, LABEL
 from blotter.learning.type_model import TrainingTable, TypeModel
 from blotter.operators.prepare import usable, with_calendar
 from blotter.schema import CIRCUMSTANCE_COLUMNS
@@ -29,10 +29,9 @@ def naive_bayes_model(
     spark: SparkSession, data_dir: str, output: str | None = None, *, smoothing: float = SMOOTHING
 ) -> DataFrame:
     """Fit and store naive Bayes. Returns each type's log prior and its log weight for each feature."""
-    rows = usable(read_incidents(spark, data_dir))
-    ranks = fit_ranks(rows)
-    totals = label_totals(labelled_vectors(rows, ranks), len(FEATURES), by=[LABEL])
-    TypeModel(naive_bayes_from_totals(totals, smoothing), ranks, FEATURES).save(_model_path(spark, output))
+    table = TrainingTable.build(usable(read_incidents(spark, data_dir)), carry=[LABEL])
+    totals = label_totals(table.rows, len(FEATURES), by=[LABEL])
+    TypeModel(naive_bayes_from_totals(totals, smoothing), table.ranks, FEATURES).save(_model_path(spark, output))
 
     smoothed_rows = F.col("n_rows") + smoothing
     smoothed_ranks = F.aggregate("rank_sums", F.lit(smoothing * len(FEATURES)).cast("double"), lambda a, b: a + b)
@@ -49,7 +48,7 @@ def naive_bayes_model(
 
 def logistic_regression_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store logistic regression. Returns each type's intercept and coefficients, and the log loss."""
-    table = TrainingTable.build(usable(read_incidents(spark, data_dir)))
+    table = TrainingTable.build(usable(read_incidents(spark, data_dir))).stored()
     model = table.fit(fit_logistic_regression)
     model.save(_model_path(spark, output))
 
@@ -83,7 +82,7 @@ def perceptron_model(
 
     Layers count from 1, and the units of the last one name the offense type that they stand for.
     """
-    table = TrainingTable.build(usable(read_incidents(spark, data_dir)))
+    table = TrainingTable.build(usable(read_incidents(spark, data_dir))).stored()
     model = table.fit(partial(fit_perceptron, hidden_layers=hidden_layers, seed=seed))
     model.save(_model_path(spark, output))
 
@@ -110,7 +109,7 @@ def score_feed_with_saved_model(spark: SparkSession, data_dir: str, output: str
     The suggestions go to ``output/scored``. ``n_unseen`` counts a record's values that are new to the model.
     """
     output = output or scratch_folder(spark, "model")
-    table = TrainingTable.build(usable(read_incidents(spark, data_dir)), FORECAST_FEATURES)
+    table = TrainingTable.build(usable(read_incidents(spark, data_dir)), FORECAST_FEATURES).stored()
     table.fit(fit_logistic_regression).save(_model_path(spark, output))
 
     shown = ("delivery_id", "incident_id", LABEL)

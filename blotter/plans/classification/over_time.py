@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.learning.classifiers import fit_naive_bayes, label_totals, naive_bayes_from_totals
+from blotter.learning.classifiers import Classifier, fit_naive_bayes, label_totals, naive_bayes_from_totals
 from blotter.learning.features import FEATURES, FORECAST_FEATURES, LABEL
 from blotter.learning.type_model import TrainingTable
 from blotter.operators.columns import union_all
@@ -38,11 +38,11 @@ def tune_naive_bayes(
     other folds, and each fold is scored by all its models together.
     """
     rows = usable(read_incidents(spark, data_dir)).withColumn("fold", F.col("incident_year") % n_folds)
-    vectors = TrainingTable.build(rows, carry=["fold"]).rows
+    vectors = TrainingTable.build(rows, carry=["fold"]).stored().rows
     totals = label_totals(vectors, len(FEATURES), by=["fold"])
     folds = totals.agg(F.array_sort(F.collect_set("fold"))).first()[0]
 
-    def fit(trial: tuple[int, float]):
+    def fit(trial: tuple[int, float]) -> Classifier:
         fold, smoothing = trial
         return naive_bayes_from_totals(totals.where(F.col("fold") != fold), smoothing)
 

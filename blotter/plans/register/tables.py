@@ -1,4 +1,4 @@
-"""Build the stored incident table and its dictionaries, and apply new deliveries to them.
+"""Apply the feed to the stored incident table and to its dictionaries.
 
 Each job adds to what ``output`` already holds. A write becomes visible all at once and holds only rows
 that beat the stored ones, so a job can be stopped, rerun or given the same input twice.
@@ -9,42 +9,15 @@ from pyspark.sql import functions as F
 
 from blotter.operators.columns import fill_missing
 from blotter.operators.dictionaries import DICTIONARY_SCHEMA, Dictionaries
-from blotter.operators.prepare import with_time
 from blotter.operators.versions import FEED_VERSION, latest, newer
-from blotter.schema import INCIDENT_KEY, INCIDENT_TYPES, LINE_KEY, ddl
-from blotter.sources.export import open_export, records_of, rejects_of
+from blotter.schema import INCIDENT_KEY, INCIDENT_TYPES, ddl
 from blotter.sources.stored_table import StoredTable
 from blotter.sources.tables import read_incidents, read_table
 from blotter.workspace import materialize, scratch_folder
 
-EXPORT_VERSION = ("updated_on", *LINE_KEY)
 DICTIONARY_COLUMNS = ("primary_type", "location_description")
 
 
-def load_export_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load an export into ``output/incidents``, divided by year, with one current row per incident.
-
-    Of several records with one id the most recently updated wins, then the one from the later file and
-    line. Malformed lines and records without an id accumulate in ``output/quarantine``.
-    """
-    output = output or scratch_folder(spark, "load")
-    parsed = materialize(open_export(spark, source).parse(list(INCIDENT_TYPES), required="incident_id"), "parsed")
-
-    rejects = rejects_of(parsed)
-    StoredTable(spark, f"{output}/quarantine", rejects.schema, LINE_KEY).upsert(rejects)
-
-    records = with_time(latest(records_of(parsed), INCIDENT_KEY, EXPORT_VERSION))
-    records = records.withColumn("incident_year", F.year("date_time"))
-    table = StoredTable(spark, f"{output}/incidents", records.schema, INCIDENT_KEY, ["incident_year"])
-    if table.exists():
-        records = materialize(records, "loaded")
-        records = newer(records, table.read(keys=records), INCIDENT_KEY, EXPORT_VERSION)
-    table.upsert(records)
-
-    shown = ("date_time", "incident_year", "primary_type", "location_description", "arrest")
-    return table.read().select("incident_id", *LINE_KEY, *shown)
-
-
 def merge_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the feed into ``output/incidents``, which the first run fills with the incident table.
 
@@ -58,8 +31,7 @@ def merge_feed(spark: SparkSession, data_dir: str, output: str | None = None) ->
         untouched = {"delivery_id": F.lit(None).cast("bigint"), "outcome": F.lit("kept")}
         table.replace(read_incidents(spark, data_dir).withColumns(untouched))
 
-    feed = read_table(spark, data_dir, "incident_feed").drop("published_at")
-    delivered = materialize(latest(feed, INCIDENT_KEY, FEED_VERSION), "delivered")
+    delivered = _latest_deliveries(read_table(spark, data_dir, "incident_feed"))
     changes = newer(delivered, table.read(keys=delivered), INCIDENT_KEY, FEED_VERSION, carry=["outcome"])
     was_stored_first = F.col("replaced.outcome").isin("kept", "updated")
     table.upsert(changes.withColumn("outcome", F.when(was_stored_first, "updated").otherwise("inserted")))
@@ -70,7 +42,7 @@ def amendment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of ``merge_feed``: per column, how many stored values it would fill in, clear or change."""
     amendable = [name for name in INCIDENT_TYPES if name not in ("incident_id", "updated_on")]
     stored = read_incidents(spark, data_dir).withColumn("delivery_id", F.lit(None).cast("bigint"))
-    delivered = latest(read_table(spark, data_dir, "incident_feed"), INCIDENT_KEY, FEED_VERSION)
+    delivered = _latest_deliveries(read_table(spark, data_dir, "incident_feed"))
     amendments = newer(delivered, stored, INCIDENT_KEY, FEED_VERSION, carry=amendable).where("replaced IS NOT NULL")
 
     def figures(name: str) -> str:
@@ -100,3 +72,8 @@ def extend_dictionaries(spark: SparkSession, data_dir: str, output: str | None =
     additions = Dictionaries(table.read()).additions(feed, DICTIONARY_COLUMNS)
     table.upsert(additions.withColumn("is_new", F.lit(True)))
     return table.read().select("column_name", "category", "code", "is_new")
+
+
+def _latest_deliveries(feed: DataFrame) -> DataFrame:
+    """One row per incident, stored so that Spark knows its size when it chooses how to join."""
+    return materialize(latest(feed.drop("published_at"), INCIDENT_KEY, FEED_VERSION), "delivered")

@@ -21,7 +21,6 @@ _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
 
 # Changes are folded into a new snapshot once they outweigh the last one, or are too many to list cheaply.
-MIN_CHANGES_TO_FOLD = 8
 MAX_UNFOLDED_CHANGES = 256
 
 
@@ -80,8 +79,6 @@ class StoredTable:
 
     def _should_fold(self) -> bool:
         base, pending = self._current_versions()
-        if len(pending) < MIN_CHANGES_TO_FOLD:
-            return False
         pending_bytes = sum(files.total_bytes(self.spark, self._folder(_CHANGES, n)) for n in pending)
         base_bytes = files.total_bytes(self.spark, self._folder(_SNAPSHOTS, base))
         return pending_bytes >= base_bytes or len(pending) >= MAX_UNFOLDED_CHANGES

@@ -11,7 +11,14 @@ from blotter.sources.export import Export
 from blotter.sources.export_lines import stream_lines, with_line_numbers
 from blotter.sources.stored_table import StoredTable
 from blotter.sources.tables import read_incidents
-from blotter.streaming.running import FILES_PER_BATCH, feed_stream, for_each_batch, run_streams, upsert_into
+from blotter.streaming.running import (
+    FILES_PER_BATCH,
+    feed_stream,
+    first_of_each,
+    for_each_batch,
+    run_streams,
+    upsert_into,
+)
 from blotter.workspace import scratch_folder
 
 LATE_AFTER_DAYS = 7
@@ -39,7 +46,7 @@ def stream_daily_counts(
     )
     is_message = F.col("kind") == 0
     counts = (
-        mentions.dropDuplicates([*group, "kind", "id"])
+        first_of_each(mentions, [*group, "kind", "id"])
         .groupBy(*group)
         .agg(
             F.count_if(is_message).alias("n_messages"),

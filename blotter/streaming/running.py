@@ -9,8 +9,10 @@ State therefore grows with the delivery ids seen. On a cluster it is kept off th
 unless the session has chosen a state store.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,9 +36,25 @@ def feed_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
     return stream_table(spark, folder, "incident_feed", files_per_batch)
 
 
+def first_of_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop every row whose ``key`` has been seen before, in this batch or an earlier one.
+
+    On streams Spark drops duplicates only after the shuffle, where all copies of a hot key would meet
+    in one task. So each task first thins out its own copies.
+    """
+    columns = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions = pa.table(batch.select(columns)).append_column("at", [np.arange(batch.num_rows)])
+            yield batch.take(positions.group_by(columns).aggregate([("at", "min")])["at_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(columns)
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Drop every message whose delivery id has been seen before."""
-    return messages.dropDuplicates(["delivery_id"])
+    """Drop every repeated message."""
+    return first_of_each(messages, ["delivery_id"])
 
 
 def append_to(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -3,18 +3,35 @@
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.plans.register.loading import load_export_table
 from blotter.plans.register.running_report import RunningReport, refresh_report_counts
-from blotter.plans.register.tables import extend_dictionaries, load_export_table, merge_feed
+from blotter.plans.register.tables import extend_dictionaries, merge_feed
 from blotter.plans.reports.counts import count_by_type
-from blotter.sources import stored_table
+from blotter.sources.export import Export
 from blotter.sources.stored_table import StoredTable
 from blotter.workspace import local_table
 from tests import odd_rows
-from tests.support import Stopped, assert_matches_sql, dicts, incident, message, stop_at, tuples, write_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    dicts,
+    incident,
+    lines_of,
+    message,
+    stop_at,
+    tuples,
+    write_csv_files,
+    write_tables,
+)
 
 SCHEMA = "id int, year int, note string"
 
 
+@pytest.fixture
+def never_fold(monkeypatch):
+    monkeypatch.setattr(StoredTable, "_should_fold", lambda table: False)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path), SCHEMA, ["id"], ["year"])
@@ -24,7 +41,7 @@ def upsert(table, *rows):
     table.upsert(local_table(table.spark, rows, SCHEMA))
 
 
-def test_upserts_replace_rows_by_key_even_across_partitions(spark, table):
+def test_upserts_replace_rows_by_key_even_across_partitions(spark, table, never_fold):
     assert tuples(table.read()) == []
     upsert(table, (1, 2001, "first"), (2, 2002, "first"), (None, None, "first"))
     upsert(table, (1, 2005, "second"), (3, 2001, "second"), (None, 2001, "second"))
@@ -35,7 +52,7 @@ def test_upserts_replace_rows_by_key_even_across_partitions(spark, table):
     assert tuples(table.read(keys=local_table(spark, [(3,), (9,)], "id int"))) == [(3, None, None)]
 
 
-def test_an_unfinished_write_is_invisible_and_is_replaced(table, tmp_path):
+def test_an_unfinished_write_is_invisible_and_is_replaced(table, tmp_path, never_fold):
     upsert(table, (1, 2001, "stored"))
     upsert(table, (1, 2002, "unfinished"), (2, 2002, "unfinished"))
     (tmp_path / "changes" / "version=1" / "_SUCCESS").unlink()
@@ -44,11 +61,10 @@ def test_an_unfinished_write_is_invisible_and_is_replaced(table, tmp_path):
     assert tuples(table.read()) == [(1, 2003, "retried")]
 
 
-def test_changes_are_folded_into_a_snapshot(table, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MIN_CHANGES_TO_FOLD", 2)
+def test_changes_are_folded_into_a_snapshot(table, tmp_path):
     for n in range(4):
         upsert(table, (0, 2001, f"write {n}"), (n + 1, 2001, "once"))
-    assert (tmp_path / "snapshots" / "version=2" / "_SUCCESS").exists()
+    assert len(list(tmp_path.glob("snapshots/*/_SUCCESS"))) > 1
     assert sorted(tuples(table.read())) == [(0, 2001, "write 3"), *((n, 2001, "once") for n in (1, 2, 3, 4))]
 
 
@@ -68,6 +84,22 @@ def test_loading_files_in_any_order_and_twice_gives_one_table(spark, odd_dir, tm
     assert {"missing_incident_id", "bad_quotes", "bad_header"} <= {reason for _, _, reason in rejects}
 
 
+def test_a_stopped_load_resumes_with_the_files_that_are_left(spark, odd_dir, tmp_path):
+    with stop_at(Export, "parse", call=2), pytest.raises(Stopped):
+        load_export_table(spark, odd_dir, str(tmp_path), files_per_step=5)
+    with stop_at(Export, "parse", call=2):
+        load_export_table(spark, odd_dir, str(tmp_path), files_per_step=5)
+    with stop_at(StoredTable, "upsert"):
+        assert_matches_sql(load_export_table(spark, odd_dir, str(tmp_path)), "load_export_table", odd_dir)
+
+
+def test_a_file_that_has_changed_is_loaded_again(spark, tmp_path):
+    for n_records in (1, 2):
+        lines = lines_of({1: [odd_rows.HEADER, *map(odd_rows.record_line, range(n_records))]})
+        source = write_csv_files(tmp_path / "in", lines)
+        assert load_export_table(spark, source, f"{tmp_path}/out").count() == n_records
+
+
 @pytest.fixture
 def half_feed_dir(tmp_path):
     return write_tables(tmp_path / "half", incidents=odd_rows.incidents(), incident_feed=odd_rows.feed()[::2])

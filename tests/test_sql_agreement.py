@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from blotter.catalog import jobs
@@ -8,8 +10,23 @@ from tests.support import STATEMENTS, assert_matches_sql
 JOBS = jobs()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, started a few at a time, because one small job cannot keep the cores busy."""
+
+    def compare(name, folder):
+        assert_matches_sql(JOBS[name](spark, folder), name, folder)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, folder), name, folder)
+def test_job_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
