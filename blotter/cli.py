@@ -6,10 +6,10 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.catalog import jobs
-from blotter.session import open_session
+from blotter.session import open_session, suitable_defaults
 from blotter.sources.tables import write_table
 
 
@@ -55,12 +55,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except LookupError as error:
         parser.error(str(error))
 
-    try:
-        result = _run(job, chosen.input, chosen.output, options)
-    except (AnalysisException, FileNotFoundError) as error:
-        parser.exit(1, f"blotter: {error}\n")
-    if chosen.show:
-        result.show(chosen.show, truncate=40)
+    spark = open_session(f"blotter {chosen.job}")
+    with suitable_defaults(spark):
+        try:
+            result = _run(spark, job, chosen.input, chosen.output, options)
+        except (AnalysisException, FileNotFoundError) as error:
+            parser.exit(1, f"blotter: {error}\n")
+        if chosen.show:
+            result.show(chosen.show, truncate=40)
 
 
 def _options(job: Callable, given: dict[str, object]) -> dict[str, object]:
@@ -74,8 +76,7 @@ def _options(job: Callable, given: dict[str, object]) -> dict[str, object]:
     }
 
 
-def _run(job: Callable, source: str, output: str | None, options: dict[str, object]) -> DataFrame:
-    spark = open_session(f"blotter {job.__name__}")
+def _run(spark: SparkSession, job: Callable, source: str, output: str | None, options: dict) -> DataFrame:
     if "output" in inspect.signature(job).parameters:
         return job(spark, source, output, **options)
     result = job(spark, source, **options)

@@ -9,7 +9,7 @@ from blotter.functions.validity import all_present
 from blotter.workspace import materialize
 
 BROADCAST_SETTING = "spark.blotter.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
 

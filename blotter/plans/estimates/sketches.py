@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.counting import totals_per_column
 from blotter.operators.prepare import dated, points, reportable
 from blotter.sources.tables import read_incidents
 from blotter.workspace import local_table
@@ -29,13 +30,15 @@ PERCENTILES = (1, 25, 50, 75, 99)
 _SKETCH_BITS = 14
 # A percentile's position is off by at most one in this many rows.
 _PERCENTILE_ACCURACY = 2_000
-# Frequent-item sketches are merged in this many groups first, so no task merges one from every partition.
+# No task may have to merge a sketch from every input split. Sketches of the whole table are merged in
+# groups first, and sketches per group are built by a bounded number of tasks.
 _MERGE_GROUPS = 256
+_MAX_SKETCHING_TASKS = 10_000
 
 
-def _hashed(column: str) -> Column:
+def _hashed(column: str) -> str:
     """Sketches skip empty text, so they are fed a hash of every value that is not null."""
-    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return f"IF({column} IS NULL, NULL, xxhash64({column}))"
 
 
 def approx_level_counts(
@@ -45,23 +48,34 @@ def approx_level_counts(
 
     Theta sketches keep the lowest hashes, so an estimate depends only on the set of values.
     """
-    figures = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_filled"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(_hashed(name), _SKETCH_BITS)).alias("approx_levels"),
-        )
+    sketches = ", ".join(
+        f"struct('{name}' AS column_name, count({name}) AS n_filled, "
+        f"theta_sketch_agg({_hashed(name)}, {_SKETCH_BITS}) AS sketch)"
         for name in columns
-    ]
-    return read_incidents(spark, data_dir).agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    )
+    return (
+        read_incidents(spark, data_dir)
+        .select(*columns)
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr(f"array({sketches})").alias("sketches"))
+        .select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_filled").alias("n_filled"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("approx_levels"),
+        )
+        .transform(totals_per_column, columns)
+    )
 
 
 def approx_blocks_by_type_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many blocks each offense type touches in a year, and in all years up to it."""
     yearly = (
         dated(read_incidents(spark, data_dir).where(F.col("block").isNotNull()))
+        .select("primary_type", "incident_year", F.expr(_hashed("block")).alias("block"))
+        .coalesce(_MAX_SKETCHING_TASKS)
         .groupBy("primary_type", "incident_year")
-        .agg(F.count("*").alias("n_incidents"), F.hll_sketch_agg(_hashed("block"), _SKETCH_BITS).alias("blocks"))
+        .agg(F.count("*").alias("n_incidents"), F.hll_sketch_agg("block", _SKETCH_BITS).alias("blocks"))
     )
     to_date = F.hll_union_agg("blocks").over(Window.partitionBy("primary_type").orderBy("incident_year"))
     estimates = {
@@ -78,6 +92,8 @@ def approx_coordinate_quantiles(
     fractions = [percentile / 100 for percentile in percentiles]
     return (
         points(read_incidents(spark, data_dir))
+        .select("district", "x", "y")
+        .coalesce(_MAX_SKETCHING_TASKS)
         .groupBy("district")
         .agg(
             F.count("*").alias("n_points"),

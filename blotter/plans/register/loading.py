@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup
 from blotter.operators.prepare import with_time
 from blotter.operators.versions import latest, newer
 from blotter.schema import INCIDENT_KEY, INCIDENT_TYPES, LINE_KEY, ddl
@@ -39,13 +38,14 @@ def load_export_table(
     waiting = materialize(found.join(loaded.read(), found.columns, "left_anti"), "files")
 
     while not waiting.isEmpty():
-        next_ids = waiting.orderBy("file_id").limit(files_per_step)
-        in_step = F.col("file_id").between(*next_ids.agg(F.min("file_id"), F.max("file_id")).first())
+        step = waiting.orderBy("file_id").limit(files_per_step)
+        first, last = step.agg(F.min("file_id"), F.max("file_id")).first()
+        # The range lets the scan skip the lines of other steps, and the limit above bounds the broadcast.
+        in_range = lines.where(F.col("file_id").between(first, last))
         with scratch_scope():
-            chosen = lookup(lines.where(in_step), waiting.where(in_step), ["file_id"]).where("checksum IS NOT NULL")
-            _load(Export(chosen.drop("checksum")), incidents, quarantine)
-        loaded.upsert(waiting.where(in_step))
-        waiting = waiting.where(~in_step)
+            _load(Export(in_range.join(F.broadcast(step), "file_id", "left_semi")), incidents, quarantine)
+        loaded.upsert(step)
+        waiting = waiting.where(F.col("file_id") > last)
 
     shown = ("date_time", "incident_year", "primary_type", "location_description", "arrest")
     return incidents.read().select("incident_id", *LINE_KEY, *shown)

@@ -1,6 +1,6 @@
 """Starting a Spark session, and adapting to one that the caller has started."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -11,15 +11,19 @@ LATENCY_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Streams remember every delivery id, which on a cluster outgrows the default store on the JVM heap.
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def open_session(name: str) -> SparkSession:
-    """Start or join a session without a web page. Locally, shuffles default to one partition per core."""
+    """Start or join a session without a web page."""
     builder = SparkSession.builder.appName(name).config(map=LATENCY_SETTINGS)
-    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return spark
+    return builder.config("spark.ui.enabled", "false").getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -28,8 +32,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """For the length of the block, apply those of ``defaults`` that the session leaves unset."""
+def suitable_defaults(spark: SparkSession) -> Iterator[None]:
+    """For the length of the block, fill in settings that the session leaves unset.
+
+    One machine gets one shuffle partition per core, and a cluster keeps stream state in RocksDB.
+    """
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = one_per_core if is_local(spark) else _ROCKSDB_STATE
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

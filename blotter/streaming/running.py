@@ -16,18 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from blotter.session import default_settings, is_local
+from blotter.session import suitable_defaults
 from blotter.sources.stored_table import StoredTable
 from blotter.sources.tables import stream_table
 from blotter.workspace import scratch_scope
 
 FILES_PER_BATCH = 1000
-ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _POLL_SECONDS = 1
 
 
@@ -99,7 +93,7 @@ def run_streams(spark: SparkSession, output: str, every: str | None, **writers:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        with default_settings(spark, {} if is_local(spark) else ROCKSDB_STATE):
+        with suitable_defaults(spark):
             for name, writer in writers.items():
                 checkpointed = writer.option("checkpointLocation", f"{output}/checkpoints/{name}")
                 queries.append(checkpointed.trigger(**trigger).start())

@@ -22,6 +22,7 @@ from blotter.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+_MIN_BYTES_PER_CORE = 2 * 2**20
 
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -79,9 +80,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits to occupy the cluster. A large one is left as it is."""
+    """Spread a scan that is too small for Spark to split among the cores. A larger one is left as it is."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() * 2 < n_cores else scan
+    n_bytes = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return scan.repartition(n_cores) if n_bytes < n_cores * _MIN_BYTES_PER_CORE else scan
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ def folder(request):
 def test_level_counts(spark, folder):
     incidents = table_rows(folder, "incidents")
     estimates = tuples(sketches.approx_level_counts(spark, folder))
-    assert [name for name, _, _ in estimates] == list(sketches.CATEGORY_COLUMNS)
+    assert sorted(name for name, _, _ in estimates) == sorted(sketches.CATEGORY_COLUMNS)
     for name, n_filled, estimate in estimates:
         values = [row[name] for row in incidents if row[name] is not None]
         assert n_filled == len(values)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -215,6 +216,18 @@ def test_hotspots_per_type(spark, folder):
     assert_hotspots_per_type(spark, folder)
 
 
+def test_a_center_that_loses_all_its_points_starts_again(spark):
+    # From the centers 5, 11 and 46, which some of the groups will draw, the middle cluster runs empty.
+    weights = {5.0: 6, 11.0: 5, 28.0: 3, 29.0: 3, 46.0: 3}
+    rows = [(part, x, 0.0, weight) for part in range(200) for x, weight in weights.items()]
+    weighted = local_table(spark, rows, "part int, x double, y double, weight int")
+    fit = grouped_kmeans.GroupedKMeans(weighted, "part", 3)
+    with patch.object(fit, "_add_center", wraps=fit._add_center) as add_center:
+        sizes = Counter(row["part"] for row in dicts(fit.fit().where("n_points > 0")))
+    assert add_center.call_count > 3
+    assert sizes == dict.fromkeys(range(200), 3)
+
+
 def test_hotspots_for_more_types_than_fit_in_memory(spark, tmp_path, monkeypatch, no_broadcast):
     monkeypatch.setattr(grouped_kmeans, "MAX_LOCAL_GROUPS", 1)
     places = [{"primary_type": "ABC"[n % 3], "x_coordinate": 1000.0 * (n % 4) + n + 1} for n in range(24)]

@@ -56,6 +56,13 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
     assert "primary_type" not in plan
 
 
+@pytest.mark.parametrize("name", [name for name in SINGLE_SCAN_JOBS if name not in STORED_COUNT_JOBS])
+def test_reports_do_not_read_whole_rows(spark, small_dir, name):
+    plan = JOBS[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in plan
+    assert "updated_on" not in plan
+
+
 def test_density_grid_at_the_edges_of_the_cell_numbers(spark, tmp_path):
     edge = 500.0 * 2**31
     xs = [edge - 1, edge - 501, edge, -edge, -edge - 1, 1e300, -0.001]

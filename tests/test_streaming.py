@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blotter import session
 from blotter.sources.stored_table import StoredTable
-from blotter.streaming import feed_tables, live_counts, live_models, running
+from blotter.streaming import feed_tables, live_counts, live_models
 from tests import odd_rows
 from tests.brute_force import centers_of, nearest, possible_gain, squared_distances, view, xy
 from tests.support import (
@@ -62,7 +63,7 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, job):
 
 
 def test_a_stream_on_a_cluster_resumes_from_rocksdb_after_a_failed_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(running, "is_local", lambda spark: False)
+    monkeypatch.setattr(session, "is_local", lambda spark: False)
     data_dir, output = write_tables(tmp_path / "in", incident_feed=odd_rows.feed()[:90]), str(tmp_path / "out")
     add_file(data_dir, "incident_feed", odd_rows.feed()[90:])
     with stop_at(StoredTable, "upsert", call=2), pytest.raises(StreamingQueryException, match="Stopped"):
