@@ -24,7 +24,9 @@ SMOOTHING = 1.0
 HIDDEN_LAYERS = (128, 96, 64)
 BLOCK_SIZE = 128
 
-_MIN_ROWS_PER_TASK = 1_000
+# With fewer rows than these, a task costs more to schedule than to run.
+_MIN_REGRESSION_ROWS_PER_TASK = 12_000
+_MIN_NETWORK_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -67,7 +69,7 @@ Fit = Callable[[DataFrame, Shape], Classifier]
 def fit_logistic_regression(train: DataFrame, shape: Shape, *, max_iterations: int = MAX_ITERATIONS) -> Classifier:
     """Multinomial logistic regression with intercepts and no penalty."""
     regression = LogisticRegression(featuresCol="vector", family="multinomial", maxIter=max_iterations)
-    return _fit_iteratively(train, shape, [regression])
+    return _fit_iteratively(train, shape, [regression], _MIN_REGRESSION_ROWS_PER_TASK)
 
 
 def fit_perceptron(
@@ -92,16 +94,16 @@ def fit_perceptron(
         blockSize=BLOCK_SIZE,
         seed=seed,
     )
-    return _fit_iteratively(train, shape, [scaler, network] if standardize else [network])
+    return _fit_iteratively(train, shape, [scaler, network] if standardize else [network], _MIN_NETWORK_ROWS_PER_TASK)
 
 
-def _fit_iteratively(train: DataFrame, shape: Shape, stages: list[Estimator]) -> Classifier:
+def _fit_iteratively(train: DataFrame, shape: Shape, stages: list[Estimator], min_rows_per_task: int) -> Classifier:
     n_rows, lowest, highest = train.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return Classifier(None, [lowest] if n_rows else [])
     # MLlib caches its input, so this one shuffle evens out the load of all passes.
     n_cores = train.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    n_tasks = max(min(n_cores, math.ceil(n_rows / min_rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     spread = train.select("features", "label").repartition(n_tasks)
     vectors = spread.select(array_to_vector(F.col("features")).alias("vector"), "label")
     return Classifier(Pipeline(stages=stages).fit(vectors), list(range(shape.n_labels)))
