@@ -31,8 +31,8 @@ def _parser(known: dict) -> argparse.ArgumentParser:
         epilog="jobs:\n" + "\n".join(summaries).replace("%", "%%"),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", help="one of the jobs listed below")
-    parser.add_argument("input", help="a data folder or, for jobs on exports, a CSV file, folder or pattern")
+    parser.add_argument("job", help="one of the jobs listed below; given alone, it is described")
+    parser.add_argument("input", nargs="?", help="a data folder or, for jobs on exports, a CSV file, folder or pattern")
     parser.add_argument("output", nargs="?", help="the folder to store results in; without it they are only shown")
     parser.add_argument(
         "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
@@ -50,6 +50,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"there is no job {chosen.job!r}; --help lists them")
 
     job = known[chosen.job]
+    if chosen.input is None:
+        defaults = (f"--set {name}={value!r}" for name, value in (job.__kwdefaults__ or {}).items())
+        print(inspect.getdoc(job), *defaults, sep="\n")
+        return
     try:
         options = _options(job, dict(chosen.set))
     except LookupError as error:

@@ -11,6 +11,7 @@ from blotter.workspace import materialize
 BROADCAST_SETTING = "spark.blotter.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _ROW_OVERHEAD_BYTES = 32
+_PIECES_PER_PARTITION = 8
 
 
 def row_bytes(columns: Sequence[str]) -> Column:
@@ -57,13 +58,14 @@ def lookup(
     return _salted_join(rows, table, list(on), _hot_keys(key_counts, on))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _n_pieces(rows: DataFrame) -> int:
+    """Hot keys are cut into pieces well below a partition's size, because pieces may hash to the same one."""
+    return _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_keys(key_counts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more than one shuffle partition's share of the rows, hence fewer keys than partitions."""
-    fair_share = key_counts.agg(F.sum("n_rows")).scalar() / _shuffle_partitions(key_counts)
+    """The keys with more than one piece's share of the rows. There are fewer such keys than pieces."""
+    fair_share = key_counts.agg(F.sum("n_rows")).scalar() / _n_pieces(key_counts)
     spread = key_counts.select(*on, F.ceil(F.col("n_rows") / fair_share).alias("_n_salts"))
     return F.broadcast(materialize(spread.where(F.col("_n_salts") > 1), "hot-keys"))
 
@@ -71,7 +73,7 @@ def _hot_keys(key_counts: DataFrame, on: Sequence[str]) -> DataFrame:
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], hot_keys: DataFrame) -> DataFrame:
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # A null key matches nothing, so such rows may go to any task.
-    n_row_salts = F.when(all_present(on), n_salts).otherwise(_shuffle_partitions(rows))
+    n_row_salts = F.when(all_present(on), n_salts).otherwise(_n_pieces(rows))
     salted = rows.join(hot_keys, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_row_salts))
     copies = table.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.drop("_n_salts").join(copies.drop("_n_salts"), [*on, "_salt"], "left").drop("_salt")

@@ -1,4 +1,4 @@
-"""Well-formed CSV folders whose files share one header, such as those this library writes."""
+"""Well-formed CSV folders whose files share one header and end lines with a line feed, as this library writes them."""
 
 from collections.abc import Mapping
 

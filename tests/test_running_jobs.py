@@ -30,6 +30,11 @@ def test_a_job_on_exports_takes_input_and_output_paths(run, tmp_path):
     assert pq.read_table(tmp_path / "out" / "rejects")["line_text"].to_pylist() == ["2,3"]
 
 
+def test_a_job_without_input_is_described(run, capsys):
+    run("sample_exact")
+    assert "--set one_in=20" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
