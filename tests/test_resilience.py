@@ -5,19 +5,11 @@ from unittest.mock import patch
 import pytest
 
 from blotter.catalog import jobs
-from tests.support import assert_matches_sql, assert_same_rows, dicts
+from tests.support import assert_matches_sql, assert_same_rows, dicts, lose_executor_data
 
 JOBS = jobs()
 
 
-def lose_executor_data(spark):
-    """Forget all shuffle output and cached blocks, as Spark does when their executor dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-
-
 @pytest.mark.parametrize("name", ["clean_export", "sample_exact", "kmeans_clusters", "district_silhouettes"])
 def test_losing_all_executor_data_after_every_collected_step(spark, small_dir, name):
     expected = dicts(JOBS[name](spark, small_dir))
