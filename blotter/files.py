@@ -1,6 +1,7 @@
 """File lookups through Hadoop, so that every path may be on HDFS or an object store."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -22,10 +23,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files under ``path``."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another job has written {path}.")
 
 
 def uri(spark: SparkSession, path: str) -> str:
@@ -35,14 +47,15 @@ def uri(spark: SparkSession, path: str) -> str:
     return qualified.toUri().toString()
 
 
-class TemporaryFolder:
-    """A uniquely named folder that this object creates, and that goes when the application ends."""
+class OwnFolder:
+    """A uniquely named folder that this object creates. If ``temporary``, it goes when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, *, temporary: bool = False):
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        if temporary:
+            self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""

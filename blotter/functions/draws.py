@@ -20,9 +20,14 @@ def uniform(key: Sequence[str], purpose: str, seed: int = SEED) -> Column:
     return (ticket(key, purpose, seed) + 0.5) / float(2**TICKET_BITS)
 
 
+def sample_draw(key: Sequence[str], seed: int = SEED) -> Column:
+    """The share above which a sample includes the row."""
+    return uniform(key, "sample", seed)
+
+
 def is_drawn(key: Sequence[str], share: float, seed: int = SEED) -> Column:
     """The row belongs to a sample that takes each row with chance ``share``."""
-    return uniform(key, "sample", seed) < share
+    return sample_draw(key, seed) < share
 
 
 def is_held_out(key: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED) -> Column:

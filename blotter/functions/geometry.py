@@ -4,8 +4,11 @@ The centers come as the array columns ``centers_x`` and ``centers_y``, and the a
 their positions. That keeps it in generated code, which is compiled once however often the centers move.
 """
 
+import math
 from collections.abc import Iterable
 
+_MAX_EXPONENT = 480
+
 
 def constant_array(values: Iterable[float], data_type: str = "double") -> str:
     """An array of numbers. They pass through text, which keeps every digit and any infinity."""
@@ -13,9 +16,19 @@ def constant_array(values: Iterable[float], data_type: str = "double") -> str:
     return f"CAST(array({quoted}) AS array<{data_type}>)"
 
 
-def squared_distance(index: int | str) -> str:
-    """The squared distance to the center at ``index``; null if there is no such center."""
-    return f"(pow(x - get(centers_x, {index}), 2) + pow(y - get(centers_y, {index}), 2))"
+def squared_distance(index: int | str, unit: float = 1.0) -> str:
+    """The squared distance to the center at ``index``, measured in ``unit``; null if there is no such center."""
+    dx, dy = (f"({axis} - get(centers_{axis}, {index})) * {1 / unit!r}D" for axis in "xy")
+    return f"(pow({dx}, 2) + pow({dy}, 2))"
+
+
+def safe_unit(coordinates: Iterable[float]) -> float:
+    """A power of two in which sums of squared distances cannot overflow; 1 for coordinates up to 1e144.
+
+    Dividing by a power of two changes no digit, so a fit in this unit finds the same centers.
+    """
+    _, exponent = math.frexp(max(map(abs, coordinates), default=0.0))
+    return 2.0 ** max(exponent - _MAX_EXPONENT, 0)
 
 
 def position_of_least(values: str) -> str:

@@ -8,19 +8,18 @@ splits are the model for any smaller k. All splits of a level share each pass ov
 import math
 import random
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from itertools import chain
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.draws import SEED
-from blotter.functions.geometry import squared_distance
+from blotter.functions.geometry import safe_unit, squared_distance
 from blotter.learning.clustering import MAX_ITERATIONS, Clustering, Point, weighted_mean, with_center_arrays
 from blotter.operators.columns import evaluate_once
 
-# A split has settled once its centers move by less than this share of the distance between them.
-_TOLERANCE = 1e-3
 _ROOT = 1
 
 # The center of each node, in order of creation. Node n has the children 2n and 2n + 1.
@@ -39,6 +38,10 @@ class _TreeClustering(Clustering):
 
     tree: Tree
 
+    def scaled(self, factor: float) -> Self:
+        tree = {node: (x * factor, y * factor) for node, (x, y) in self.tree.items()}
+        return replace(super().scaled(factor), tree=tree)
+
     def _with_cluster(self, points: DataFrame) -> DataFrame:
         return _with_leaf(points, self.tree)
 
@@ -72,10 +75,7 @@ def _settle(weighted: DataFrame, tree: Tree, children: Sequence[int]) -> dict[in
     """Move the new ``children`` in ``tree`` to the means of their points, and return their last summaries."""
     for _ in range(MAX_ITERATIONS):
         leaves = {node: leaf for node, leaf in _summarize(weighted, tree).items() if node in children}
-        is_settled = all(
-            math.dist(leaf.mean, tree[node]) <= _TOLERANCE * math.dist(tree[node], tree[node ^ 1])
-            for node, leaf in leaves.items()
-        )
+        is_settled = all(leaf.mean == tree[node] for node, leaf in leaves.items())
         tree.update({node: leaf.mean for node, leaf in leaves.items()})
         if is_settled:
             break
@@ -92,16 +92,17 @@ def _summarize(weighted: DataFrame, tree: Tree) -> dict[int, _Leaf]:
 
 def _with_leaf(points: DataFrame, tree: Tree) -> DataFrame:
     """Add ``cluster``, the position in ``tree`` of each point's leaf."""
-    return evaluate_once(with_center_arrays(points, list(tree.values())), cluster=_descend(list(tree)))
+    leaf = _descend(list(tree), safe_unit(chain(*tree.values())))
+    return evaluate_once(with_center_arrays(points, list(tree.values())), cluster=leaf)
 
 
-def _descend(nodes: list[int], node: int = _ROOT) -> str:
+def _descend(nodes: list[int], unit: float, node: int = _ROOT) -> str:
     """SQL for the position in ``nodes`` of the leaf that a point reaches from ``node``."""
     left, right = 2 * node, 2 * node + 1
     if left not in nodes:
         return str(nodes.index(node))
-    goes_left = f"{squared_distance(nodes.index(left))} <= {squared_distance(nodes.index(right))}"
-    return f"IF({goes_left}, {_descend(nodes, left)}, {_descend(nodes, right)})"
+    goes_left = f"{squared_distance(nodes.index(left), unit)} <= {squared_distance(nodes.index(right), unit)}"
+    return f"IF({goes_left}, {_descend(nodes, unit, left)}, {_descend(nodes, unit, right)})"
 
 
 def _as_clustering(tree: Tree) -> Clustering:

@@ -1,142 +1,90 @@
 """Centers that come from the data, such as one per district, so that their number is not known beforehand."""
 
 import math
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import constant_array, position_of_least, squared_distance
-from blotter.learning.clustering import MAX_ITERATIONS, weighted_mean, with_costs
+from blotter.functions.geometry import position_of_least
+from blotter.learning.clustering import MAX_ITERATIONS, weighted_mean
 from blotter.operators.columns import evaluate_once
-from blotter.workspace import local_table, materialize
+from blotter.operators.joins import lookup
+from blotter.workspace import Pinned, pin
 
-# Up to this many centers are unrolled into generated code. More are compared by NumPy, in bounded pages.
-MAX_UNROLLED_CENTERS = 48
 CENTERS_PER_PAGE = 50_000
+_BYTES_PER_CENTER = 128
 
-_CHOICE = "struct<is_empty: boolean, cost: double, nearest: int>"
 
-
-def group_centers(points: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
+def group_centers(points: DataFrame, group: str) -> DataFrame:
     """Per non-null ``group``: ``cluster``, ``n_points``, the mean point, and ``spread``, the total variance."""
-    # Clamping keeps the mean of equal points exactly on them.
+    # Rounding must not move the mean of equal points off them.
     means = (f"least(greatest(avg({axis}), min({axis})), max({axis})) AS center_{axis}" for axis in "xy")
     figures = ("count(*) AS n_points", *means, "var_pop(x) + var_pop(y) AS spread")
-    grouped = points.where(f"{group} IS NOT NULL").groupBy(*by, F.col(group).alias("cluster"))
+    grouped = points.where(f"{group} IS NOT NULL").groupBy(F.col(group).alias("cluster"))
     return grouped.agg(*map(F.expr, figures))
 
 
-class Centers(ABC):
-    """Computed centers, each with an integer ``cluster``, ``center_x``, ``center_y`` and any further figures."""
+@dataclass(frozen=True)
+class Centers:
+    """Computed centers, each with an integer ``cluster``, ``center_x``, ``center_y`` and any further figures.
+
+    They reach the points as arrays of about ``CENTERS_PER_PAGE`` at most, so the points stay where they are.
+    """
+
+    state: Pinned
+    count: int
 
-    @staticmethod
-    def of(table: DataFrame) -> "Centers":
-        """Compute ``table``, and hold it in memory only if it proves to be small."""
-        rows = table.limit(MAX_UNROLLED_CENTERS + 1).toArrow().to_pylist()
-        if len(rows) > MAX_UNROLLED_CENTERS:
-            return _ManyCenters(materialize(table, "centers"))
-        return _FewCenters(table.sparkSession, sorted(rows, key=lambda row: row["cluster"]), table.schema.toDDL())
+    @classmethod
+    def of(cls, table: DataFrame) -> Self:
+        """Compute ``table`` once."""
+        state = pin(table, CENTERS_PER_PAGE)
+        return cls(state, state.count())
 
-    @abstractmethod
     def table(self) -> DataFrame:
         """The centers, one per row."""
+        return self.state.table.drop("has_moved")
 
-    @abstractmethod
-    def nearest(self, points: DataFrame, *, plus: str | None = None, other_than: str | None = None) -> DataFrame:
+    def joined_to(self, points: DataFrame) -> DataFrame:
+        """Add the figures of the center that each point names as its ``cluster``."""
+        return lookup(points, self.table(), ["cluster"], n_bytes=self.count * _BYTES_PER_CENTER)
+
+    def nearest(self, points: DataFrame, *, plus: str = "0D", other_than: str | None = None) -> DataFrame:
         """Add ``nearest``, the cluster with the least ``cost``; the lowest on a tie, null if there is none.
 
         The cost is the squared distance, plus the center's figure ``plus`` if one is named. The cluster
         in the points' column ``other_than`` does not compete.
         """
-
-    @abstractmethod
-    def moved_to(self, means: DataFrame) -> "Centers | None":
-        """The centers at the ``mean_x`` and ``mean_y`` of their clusters, if any; None if that moves none."""
+        cost = "pow(x - one.center_x, 2) + pow(y - one.center_y, 2) + one.extra"
+        if other_than:
+            cost = f"IF(one.cluster = {other_than}, NULL, {cost})"
+        listed = F.expr(f"sort_array(collect_list(struct(cluster, center_x, center_y, {plus} AS extra))) AS centers")
+        offer = f"struct(array_min(costs) AS cost, get(centers, {position_of_least('costs')}).cluster AS nearest)"
+        better = f"least(best, IF(array_min(costs) IS NULL, NULL, {offer})) AS best"
+
+        n_pages = max(math.ceil(self.count / CENTERS_PER_PAGE), 1)
+        pages = self.table().groupBy(F.expr(f"pmod(hash(cluster), {n_pages}) AS page")).agg(listed)
+        chosen = points.withColumn("best", F.lit(None))
+        for number in map(str, range(n_pages)):
+            page, n_bytes = pages.where(f"page = {number}"), self.count * _BYTES_PER_CENTER
+            offered = lookup(evaluate_once(chosen, page=number), page, ["page"], n_bytes=n_bytes)
+            compared = offered.withColumn("costs", F.expr(f"transform(centers, one -> {cost})"))
+            chosen = compared.selectExpr(*points.columns, better)
+        return chosen.select(*points.columns, "best.nearest", "best.cost")
 
     def refined(self, weighted: DataFrame, iterations: int = MAX_ITERATIONS) -> "Centers":
         """Run k-means from these centers, which MLlib's estimator cannot. A center without points stays put."""
         centers = self
-        cluster = F.col("nearest").alias("cluster")
-        means = [weighted_mean(axis).alias(f"mean_{axis}") for axis in "xy"]
         for _ in range(iterations):
-            moved = centers.moved_to(centers.nearest(weighted).groupBy(cluster).agg(*means))
-            if moved is None:
+            assigned = centers.nearest(weighted).groupBy(F.col("nearest").alias("cluster"))
+            means = assigned.agg(*(weighted_mean(axis).alias(f"mean_{axis}") for axis in "xy"))
+            moved = centers.table().join(means, "cluster", "left").selectExpr(
+                "cluster",
+                *(f"coalesce(mean_{axis}, center_{axis}) AS center_{axis}" for axis in "xy"),
+                "mean_x != center_x OR mean_y != center_y AS has_moved",
+            )
+            centers = Centers(centers.state.followed_by(moved), self.count)
+            if centers.state.table.where("has_moved").isEmpty():
                 break
-            centers = moved
         return centers
-
-
-class _FewCenters(Centers):
-    def __init__(self, spark: SparkSession, rows: list[dict], schema: str):
-        self._spark, self._rows, self._schema = spark, rows, schema
-
-    def table(self) -> DataFrame:
-        return local_table(self._spark, [tuple(row.values()) for row in self._rows], self._schema)
-
-    def nearest(self, points: DataFrame, *, plus: str | None = None, other_than: str | None = None) -> DataFrame:
-        located = evaluate_once(
-            points,
-            clusters=constant_array([row["cluster"] for row in self._rows], "int"),
-            centers_x=constant_array([row["center_x"] for row in self._rows]),
-            centers_y=constant_array([row["center_y"] for row in self._rows]),
-            extras=constant_array([row[plus] for row in self._rows if plus]),
-        )
-
-        def cost(at: int) -> str:
-            total = f"{squared_distance(at)} + get(extras, {at})" if plus else squared_distance(at)
-            return f"IF({other_than} = get(clusters, {at}), NULL, {total})" if other_than else total
-
-        return with_costs(located, [cost(at) for at in range(len(self._rows))]).selectExpr(
-            *points.columns, f"get(clusters, {position_of_least('costs')}) AS nearest", "array_min(costs) AS cost"
-        )
-
-    def moved_to(self, means: DataFrame) -> Centers | None:
-        targets = {cluster: {"center_x": x, "center_y": y} for cluster, x, y in means.collect()}
-        rows = [row | targets.get(row["cluster"], {}) for row in self._rows]
-        return None if rows == self._rows else _FewCenters(self._spark, rows, self._schema)
-
-
-class _ManyCenters(Centers):
-    def __init__(self, stored: DataFrame):
-        self._stored = stored
-
-    def table(self) -> DataFrame:
-        return self._stored
-
-    def nearest(self, points: DataFrame, *, plus: str | None = None, other_than: str | None = None) -> DataFrame:
-        excluded = F.col(other_than) if other_than else F.lit(None).cast("int")
-        n_pages = math.ceil(self._stored.count() / CENTERS_PER_PAGE)
-        chosen = points.withColumn("best", F.lit(None).cast(_CHOICE))
-        for number in range(n_pages):
-            page = self._stored.where(f"pmod(xxhash64(cluster), {n_pages}) = {number}")
-            centers = page.selectExpr("cluster", "center_x", "center_y", plus or "0").collect()
-            offer = _best_among(sorted(map(tuple, centers)))("x", "y", excluded)
-            chosen = materialize(chosen.withColumn("best", F.least("best", offer)), "nearest")
-        cost = "IF(best.is_empty, NULL, best.cost) AS cost"
-        return chosen.selectExpr(*points.columns, "IF(best.is_empty, NULL, best.nearest) AS nearest", cost)
-
-    def moved_to(self, means: DataFrame) -> Centers | None:
-        targets = {f"center_{axis}": F.coalesce(f"mean_{axis}", f"center_{axis}") for axis in "xy"}
-        moved = self._stored.join(means, "cluster", "left").withColumns(targets).select(self._stored.columns)
-        stored = materialize(moved, "centers")
-        return None if stored.exceptAll(self._stored).isEmpty() else _ManyCenters(stored)
-
-
-def _best_among(centers: Sequence[tuple[int, float, float, float]]) -> Callable[..., Column]:
-    """A function of x, y and an excluded cluster that picks among (cluster, x, y, extra cost) tuples."""
-
-    @F.pandas_udf(_CHOICE)
-    def best(x: pd.Series, y: pd.Series, excluded: pd.Series) -> pd.DataFrame:
-        xs, ys, barred = x.to_numpy(), y.to_numpy(), excluded.to_numpy()
-        is_empty, least, nearest = np.ones(len(xs), bool), np.zeros(len(xs)), np.zeros(len(xs), np.int32)
-        for cluster, center_x, center_y, extra in centers:
-            cost = (xs - center_x) ** 2 + (ys - center_y) ** 2 + extra
-            wins = np.flatnonzero((is_empty | (cost < least)) & (barred != cluster))
-            is_empty[wins], least[wins], nearest[wins] = False, cost[wins], cluster
-        return pd.DataFrame({"is_empty": is_empty, "cost": least, "nearest": nearest})
-
-    return best

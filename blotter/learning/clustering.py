@@ -3,16 +3,17 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import batched
+from dataclasses import dataclass, replace
+from itertools import batched, chain
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import constant_array, position_of_least, squared_distance
+from blotter.functions.geometry import constant_array, position_of_least, safe_unit, squared_distance
 from blotter.operators.columns import evaluate_once, with_expressions
-from blotter.workspace import cached, local_table, pin
+from blotter.schema import ddl
+from blotter.workspace import cached, local_table
 
 MAX_ITERATIONS = 20
 HOTSPOT_COUNT = 6
@@ -21,31 +22,44 @@ CENTER_SCHEMA = "cluster int, center_x double, center_y double"
 _MIN_PARTITIONS = 8
 _POINTS_PER_PARTITION = 250_000
 _COSTS_PER_METHOD = 12
-# Fits pull corrupt coordinates in to this size, so that sums of their squares cannot overflow.
-_MAX_COORDINATE = 1e100
 
 Point = tuple[float, float]
 
 
+@dataclass(frozen=True)
+class WeightedPoints:
+    """Distinct points with their number of rows as ``weight``. Their ``x`` and ``y`` are in units of ``unit`` feet."""
+
+    rows: DataFrame
+    unit: float
+
+    def in_feet(self, table: DataFrame) -> DataFrame:
+        """Convert whichever points, centers and squared errors ``table`` has."""
+        lengths = {name: F.col(name) * self.unit for name in ("x", "y", "center_x", "center_y")}
+        converted = lengths | {"squared_error": F.col("squared_error") * self.unit * self.unit}
+        return table.withColumns({name: value for name, value in converted.items() if name in table.columns})
+
+
 @contextmanager
-def weighted_points(points: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """The distinct points, each with its number of rows as ``weight``, cached for an iterative fit.
+def weighted_points(points: DataFrame, by: Sequence[str] = ()) -> Iterator[WeightedPoints]:
+    """The distinct points, cached for an iterative fit.
 
     Incidents pile up on the same addresses, so this is far smaller than ``points``, and a point that
     holds a third of all rows becomes one row. Its layout depends only on its content, which makes
     seeded fits repeatable whatever the layout of the input.
     """
     key = [*by, "x", "y"]
-    bounded = (F.expr(f"least(greatest({axis}, -{_MAX_COORDINATE}), {_MAX_COORDINATE}) AS {axis}") for axis in "xy")
-    with cached(points.groupBy(*by, *bounded).agg(F.count("*").alias("weight"))) as distinct:
-        n_partitions = max(_MIN_PARTITIONS, math.ceil(distinct.count() / _POINTS_PER_PARTITION))
-        with cached(distinct.repartition(n_partitions, *key).sortWithinPartitions(*key)) as laid_out:
-            yield laid_out
+    with cached(points.groupBy(*key).agg(F.count("*").alias("weight"))) as distinct:
+        n_points, largest = distinct.selectExpr("count(*)", "coalesce(max(greatest(abs(x), abs(y))), 0)").first()
+        n_partitions, unit = max(_MIN_PARTITIONS, math.ceil(n_points / _POINTS_PER_PARTITION)), safe_unit([largest])
+        scaled = distinct.withColumns({axis: F.col(axis) / unit for axis in "xy"})
+        with cached(scaled.repartition(n_partitions, *key).sortWithinPartitions(*key)) as laid_out:
+            yield WeightedPoints(laid_out, unit)
 
 
 def weighted_mean(axis: str) -> Column:
-    """Aggregate weighted points to the mean of one coordinate."""
-    return F.expr(f"sum(weight * {axis}) / sum(weight)")
+    """Aggregate weighted points to the mean of one coordinate, which rounding cannot push outside their range."""
+    return F.expr(f"least(greatest(sum(weight * {axis}) / sum(weight), min({axis})), max({axis}))")
 
 
 def with_center_arrays(points: DataFrame, centers: Sequence[Point]) -> DataFrame:
@@ -75,6 +89,10 @@ class Clustering:
         rows = centers.select("cluster", "center_x", "center_y").collect()
         return cls([(x, y) for _, x, y in sorted(rows)])
 
+    def scaled(self, factor: float) -> Self:
+        """The same clustering for points whose coordinates are ``factor`` times as large."""
+        return replace(self, centers=[(x * factor, y * factor) for x, y in self.centers])
+
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster``, ``center_x``, ``center_y`` and ``squared_distance``, without a shuffle."""
         return self._with_cluster(points).selectExpr(
@@ -91,11 +109,22 @@ class Clustering:
 
     def measure(self, points: DataFrame, **figures: Column) -> DataFrame:
         """Compute aggregates of the assigned ``points`` for every center; 0 for one that has no points."""
-        spark = points.sparkSession
         measured = self.assign(points).groupBy("cluster").agg(*(value.alias(name) for name, value in figures.items()))
-        return pin(self.table(spark).join(measured, "cluster", "left").fillna(0), len(self.centers)).table
+        found, zeros = {cluster: values for cluster, *values in measured.collect()}, [0] * len(figures)
+        rows = [(cluster, *center, *found.get(cluster, zeros)) for cluster, center in enumerate(self.centers)]
+        return local_table(points.sparkSession, rows, f"{CENTER_SCHEMA}, {ddl(dict(measured.dtypes[1:]))}")
 
     def _with_cluster(self, points: DataFrame) -> DataFrame:
-        distances = [squared_distance(at) for at in range(len(self.centers))]
+        unit = safe_unit(chain(*self.centers))
+        distances = [squared_distance(at, unit) for at in range(len(self.centers))]
         compared = with_costs(with_center_arrays(points, self.centers), distances)
         return with_expressions(compared, cluster=position_of_least("costs"))
+
+
+def assign_to_all(points: DataFrame, models: Sequence[Clustering]) -> DataFrame:
+    """In one scan, a row per point and ``model`` number, with its ``cluster``, ``center_x`` and ``center_y``."""
+    labelled = points
+    for number, model in enumerate(models):
+        choice = f"struct({number} AS model, cluster, center_x, center_y) AS _choice_{number}"
+        labelled = model.assign(labelled).selectExpr(*labelled.columns, choice)
+    return labelled.select(*points.columns, F.inline(F.array(*labelled.columns[len(points.columns) :])))

@@ -17,10 +17,7 @@ from blotter.workspace import Pinned, pin
 
 MAX_LOCAL_GROUPS = 10_000
 
-# A cluster has settled once moving its center to its mean gains less than this share of its squared error.
-_TOLERANCE = 1e-3
-_GAIN = "one.n_points * (pow(one.mean_x - one.center_x, 2) + pow(one.mean_y - one.center_y, 2))"
-_IS_MOVING = f"exists(clusters, one -> {_GAIN} > {_TOLERANCE} * one.squared_error)"
+_IS_MOVING = "exists(clusters, one -> one.mean_x != one.center_x OR one.mean_y != one.center_y)"
 
 
 class GroupedKMeans:
@@ -28,6 +25,7 @@ class GroupedKMeans:
 
     def __init__(self, weighted: DataFrame, group: str, k: int, seed: int = SEED):
         self._points, self._group, self._k, self._seed = weighted, group, k, seed
+        self._last: Pinned | None = None
 
     def fit(self) -> DataFrame:
         """One row per group and ``cluster``: ``center_x``, ``center_y``, ``n_points`` and ``squared_error``.
@@ -82,7 +80,9 @@ class GroupedKMeans:
         return self._per_group(assigned, "count(*) AS n_distinct", f"{occupied} AS clusters")
 
     def _per_group(self, rows: DataFrame, *aggregates: str) -> Pinned:
-        return pin(rows.groupBy(self._group).agg(*map(F.expr, aggregates)), MAX_LOCAL_GROUPS)
+        state = rows.groupBy(self._group).agg(*map(F.expr, aggregates))
+        self._last = self._last.followed_by(state) if self._last else pin(state, MAX_LOCAL_GROUPS)
+        return self._last
 
 
 def _center(axis: str, at: int) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.draws import SEED
 from blotter.learning.bisecting import fit_bisecting
-from blotter.learning.clustering import Clustering, weighted_points
+from blotter.learning.clustering import Clustering, WeightedPoints, weighted_points
 from blotter.learning.kmeans import fit_kmeans
 from blotter.learning.silhouette import mean_silhouettes
 from blotter.workspace import concurrently
@@ -30,17 +30,16 @@ class Candidate(NamedTuple):
 def fit_clustering(points: DataFrame, k: int, algorithm: str = "kmeans", seed: int = SEED) -> Clustering:
     """Fit ``k`` clusters to the ``x`` and ``y`` of ``points``."""
     with weighted_points(points) as weighted:
-        return ALGORITHMS[algorithm](weighted, [k], seed)[0]
+        return ALGORITHMS[algorithm](weighted.rows, [k], seed)[0].scaled(weighted.unit)
 
 
-def sweep(points: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS, seed: int = SEED) -> list[Candidate]:
+def sweep(weighted: WeightedPoints, ks: Sequence[int] = CLUSTER_COUNTS, seed: int = SEED) -> list[Candidate]:
     """Fit both algorithms for all ``ks`` on the training points, and score them on those marked ``is_test``."""
-    spark = points.sparkSession
-    with weighted_points(points.where(~F.col("is_test"))) as training:
-        models = concurrently(spark, lambda fit: fit(training, ks, seed), ALGORITHMS.values())
+    training = weighted.rows.where(~F.col("is_test"))
+    models = concurrently(training.sparkSession, lambda fit: fit(training, ks, seed), ALGORITHMS.values())
     fitted = [(name, k, model) for name, per_k in zip(ALGORITHMS, models) for k, model in zip(ks, per_k)]
-    scores = mean_silhouettes(points.where("is_test"), [model for _, _, model in fitted])
-    return [Candidate(*entry, score) for entry, score in zip(fitted, scores)]
+    scores = mean_silhouettes(weighted.rows.where("is_test"), [model for _, _, model in fitted])
+    return [Candidate(name, k, model.scaled(weighted.unit), score) for (name, k, model), score in zip(fitted, scores)]
 
 
 def best_per_algorithm(candidates: Sequence[Candidate]) -> list[Candidate]:

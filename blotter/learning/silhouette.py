@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geometry import squared_distance
 from blotter.learning.centers import Centers, group_centers
-from blotter.learning.clustering import Clustering, with_costs
+from blotter.learning.clustering import Clustering, assign_to_all, weighted_mean, with_costs
 from blotter.operators.columns import with_expressions
-from blotter.operators.joins import lookup
-from blotter.workspace import cached, local_table
+from blotter.workspace import local_table
 
 # The mean squared distance to the other points of the own cluster.
 _OWN = "try_divide((pow(x - center_x, 2) + pow(y - center_y, 2) + spread) * n_points, n_points - 1)"
@@ -34,39 +33,46 @@ def silhouettes(points: DataFrame, group: str) -> DataFrame:
     centers = Centers.of(group_centers(points, group))
     members = points.selectExpr(f"{group} AS cluster", "x", "y").where("cluster IS NOT NULL")
     compared = centers.nearest(members, plus="spread", other_than="cluster")
-    return _scored(lookup(compared, centers.table(), ["cluster"])).select("cluster", "silhouette")
-
-
-def mean_silhouettes(points: DataFrame, models: Sequence[Clustering]) -> list[float | None]:
-    """The mean silhouette of ``points`` under each model; None with fewer than two occupied clusters."""
-    labelled = points.select("x", "y")
-    for index, model in enumerate(models):
-        labelled = model.assign(labelled).selectExpr(*labelled.columns, f"cluster AS cluster_{index}")
-    k = max(len(model.centers) for model in models)
-
-    with cached(labelled):
-        members = labelled.select("x", "y", F.posexplode(F.array(*labelled.columns[2:])).alias("model", "cluster"))
-        # One row per model and cluster, and then one per model with arrays that are indexed by cluster.
-        found = {(row.model, row.cluster): row for row in group_centers(members, "cluster", ["model"]).collect()}
-        arrays = {"centers_x": "center_x", "centers_y": "center_y", "spreads": "spread", "sizes": "n_points"}
-
-        def by_cluster(model: int, figure: str) -> list[float | None]:
-            return [found[model, at][figure] if (model, at) in found else None for at in range(k)]
-
-        figures = local_table(
-            points.sparkSession,
-            [(model, *(by_cluster(model, figure) for figure in arrays.values())) for model in range(len(models))],
-            "model int, " + ", ".join(f"{name} array<double>" for name in arrays),
-        )
-        others = [f"IF(cluster = {at}, NULL, {squared_distance(at)} + get(spreads, {at}))" for at in range(k)]
-        compared = with_expressions(
-            with_costs(members.join(F.broadcast(figures), "model"), others),
-            cost="array_min(costs)",
-            **{figure: f"get({name}, cluster)" for name, figure in arrays.items()},
-        )
-        means = dict(_scored(compared).groupBy("model").agg(F.avg("silhouette")).collect())
+    return _scored(centers.joined_to(compared)).select("cluster", "silhouette")
+
+
+def mean_silhouettes(weighted: DataFrame, models: Sequence[Clustering]) -> list[float | None]:
+    """The mean silhouette of weighted points under each model; None with fewer than two occupied clusters."""
+    members, k = assign_to_all(weighted, models), max(len(model.centers) for model in models)
+    # One row per model and cluster, and then one per model with arrays that are indexed by cluster.
+    found = {(row.model, row.cluster): row for row in _cluster_figures(members).collect()}
+    arrays = {"centers_x": "center_x", "centers_y": "center_y", "spreads": "spread", "sizes": "n_points"}
+
+    def by_cluster(model: int, figure: str) -> list[float | None]:
+        return [found[model, at][figure] if (model, at) in found else None for at in range(k)]
+
+    figures = local_table(
+        weighted.sparkSession,
+        [(model, *(by_cluster(model, figure) for figure in arrays.values())) for model in range(len(models))],
+        "model int, " + ", ".join(f"{name} array<double>" for name in arrays),
+    )
+    others = [f"IF(cluster = {at}, NULL, {squared_distance(at)} + get(spreads, {at}))" for at in range(k)]
+    compared = with_expressions(
+        with_costs(members.drop("center_x", "center_y").join(F.broadcast(figures), "model"), others),
+        cost="array_min(costs)",
+        **{figure: f"get({name}, cluster)" for name, figure in arrays.items()},
+    )
+    means = dict(_scored(compared).groupBy("model").agg(F.expr("sum(weight * silhouette) / sum(weight)")).collect())
     return [means.get(model) for model in range(len(models))]
 
 
+def _cluster_figures(members: DataFrame) -> DataFrame:
+    """Each cluster's size, mean and variance. The variance is taken about the fitted center, to keep its digits."""
+    sums = members.groupBy("model", "cluster", "center_x", "center_y").agg(
+        F.sum("weight").alias("n_points"),
+        *(weighted_mean(axis).alias(f"mean_{axis}") for axis in "xy"),
+        F.expr("sum(weight * (pow(x - center_x, 2) + pow(y - center_y, 2))) / sum(weight) AS error"),
+        F.expr("min(x) = max(x) AND min(y) = max(y) AS is_one_point"),
+    )
+    spread = "IF(is_one_point, 0, greatest(error - pow(mean_x - center_x, 2) - pow(mean_y - center_y, 2), 0))"
+    means = (f"mean_{axis} AS center_{axis}" for axis in "xy")
+    return sums.selectExpr("model", "cluster", "n_points", f"{spread} AS spread", *means)
+
+
 def _scored(compared: DataFrame) -> DataFrame:
     return with_expressions(with_expressions(compared, own=_OWN), silhouette=_SILHOUETTE)

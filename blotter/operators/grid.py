@@ -5,17 +5,16 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.validity import all_present
+
 CELL_FEET = 500.0
 CELL_KEY = ("cell_x", "cell_y")
 
 
 def with_cells(points: DataFrame, cell_feet: float = CELL_FEET) -> DataFrame:
-    """Add each point's ``cell_x`` and ``cell_y``. Points so far out that these overflow an int are left out."""
-    for axis, cell in zip("xy", CELL_KEY):
-        position = F.col(axis) / cell_feet
-        on_map = points.where((position >= -(2**31)) & (position < 2**31))
-        points = on_map.withColumn(cell, F.floor(position).try_cast("int"))
-    return points
+    """Add each point's ``cell_x`` and ``cell_y``, and ``is_on_grid``: false so far out that they overflow an int."""
+    cells = {cell: F.floor(F.col(axis) / cell_feet).try_cast("int") for axis, cell in zip("xy", CELL_KEY)}
+    return points.withColumns(cells).withColumn("is_on_grid", all_present(CELL_KEY))
 
 
 def with_neighborhood_sum(cells: DataFrame, column: str, into: str) -> DataFrame:

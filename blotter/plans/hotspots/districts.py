@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.learning.centers import Centers, group_centers
-from blotter.learning.clustering import MAX_ITERATIONS, weighted_points
+from blotter.learning.clustering import MAX_ITERATIONS, weighted_mean, weighted_points
 from blotter.learning.silhouette import silhouettes
 from blotter.operators.prepare import points
 from blotter.sources.tables import read_incidents
@@ -37,14 +37,14 @@ def kmeans_from_district_centers(
     spark: SparkSession, data_dir: str, *, iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """Run k-means from the district centers, to see where patrol centers would settle."""
-    located = points(read_incidents(spark, data_dir))
-    start = Centers.of(group_centers(located, "district").drop("n_points", "spread"))
-    with weighted_points(located) as weighted:
-        centers = start.refined(weighted, iterations)
+    with weighted_points(points(read_incidents(spark, data_dir)), by=["district"]) as weighted:
+        districts = weighted.rows.where("district IS NOT NULL").groupBy(F.col("district").alias("cluster"))
+        start = Centers.of(districts.agg(*(weighted_mean(axis).alias(f"center_{axis}") for axis in "xy")))
+        centers = start.refined(weighted.rows, iterations)
         measured = (
-            centers.nearest(weighted)
+            centers.nearest(weighted.rows)
             .groupBy(F.col("nearest").alias("cluster"))
             .agg(F.sum("weight").alias("n_points"), F.sum(F.col("weight") * F.col("cost")).alias("squared_error"))
         )
-        settled = centers.table().join(measured, "cluster", "left").fillna(0)
+        settled = weighted.in_feet(centers.table().join(measured, "cluster", "left").fillna(0))
         return materialize(settled.withColumnRenamed("cluster", "start_district"), "centers")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.draws import SEED, is_drawn
+from blotter.functions.draws import SEED, sample_draw
 from blotter.learning.clustering import HOTSPOT_COUNT, weighted_points
 from blotter.learning.grouped_kmeans import GroupedKMeans
 from blotter.learning.selection import fit_clustering
@@ -72,8 +72,10 @@ def hotspot_profiles(spark: SparkSession, data_dir: str, *, k: int = HOTSPOT_COU
 def hotspots_from_sample(
     spark: SparkSession, data_dir: str, *, k: int = HOTSPOT_COUNT, one_in: int = 10, seed: int = SEED
 ) -> DataFrame:
-    """Fit k-means on about one in ``one_in`` points, then measure each hotspot on all points."""
-    located = points(read_incidents(spark, data_dir)).withColumn("is_drawn", is_drawn(INCIDENT_KEY, 1 / one_in, seed))
+    """Fit k-means on about one in ``one_in`` points, at least one, then measure each hotspot on all points."""
+    located, draw = points(read_incidents(spark, data_dir)), sample_draw(INCIDENT_KEY, seed)
+    lowest = located.agg(F.min(draw)).first()[0] or 0.0
+    located = located.withColumn("is_drawn", draw <= max(1 / one_in, lowest))
     model = fit_clustering(located.where("is_drawn"), k, seed=seed)
     measured = model.measure(
         located,
@@ -89,4 +91,4 @@ def hotspots_per_type(spark: SparkSession, data_dir: str, *, k: int = 4, seed: i
     """Fit ``k`` k-means hotspots for every offense type, from the commonest to the rarest, in shared passes."""
     typed = points(read_incidents(spark, data_dir)).where(F.col("primary_type").isNotNull())
     with weighted_points(typed, by=["primary_type"]) as weighted:
-        return GroupedKMeans(weighted, "primary_type", k, seed).fit()
+        return weighted.in_feet(GroupedKMeans(weighted.rows, "primary_type", k, seed).fit())

@@ -6,12 +6,13 @@ cells AS (
         try_cast(floor(y / 500) AS INT) AS cell_y,
         count(*) AS n
     FROM points
-    WHERE date_time IS NOT NULL AND cell_x IS NOT NULL AND cell_y IS NOT NULL
+    WHERE date_time IS NOT NULL
     GROUP BY ALL
 ),
 marked AS (
     SELECT incident_year + 1 AS incident_year, top_percent, cell_x, cell_y
     FROM cells, unnest([1, 5, 10]) AS budgets(top_percent)
+    WHERE cell_x IS NOT NULL AND cell_y IS NOT NULL
     WINDOW in_year AS (PARTITION BY cells.incident_year, top_percent)
     QUALIFY rank() OVER (in_year ORDER BY n DESC) <= ceil(count(*) OVER in_year * top_percent / 100)
 )

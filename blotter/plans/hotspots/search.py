@@ -1,11 +1,13 @@
 """Search for the number of hotspots that separates the held-out points best."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.draws import SEED
+from blotter.learning.clustering import assign_to_all, weighted_points
 from blotter.learning.selection import CLUSTER_COUNTS, Candidate, best_per_algorithm, sweep
 from blotter.operators.columns import union_all
 from blotter.operators.prepare import points
@@ -22,9 +24,10 @@ def sweep_cluster_counts(
 ) -> DataFrame:
     """Score k-means and bisecting k-means for each of ``ks`` on one split, and mark each one's best count."""
     split = with_split(points(read_incidents(spark, data_dir)), INCIDENT_KEY, seed=seed)
-    n_points, n_test = split.agg(F.count("*"), F.count_if("is_test")).first()
-    sizes = (F.lit(n_points).cast("bigint").alias("n_points"), F.lit(n_test).cast("bigint").alias("n_test"))
-    scores = _score_table(spark, sweep(split, ks, seed))
+    with weighted_points(split, by=["is_test"]) as weighted:
+        totals = weighted.rows.selectExpr("sum(weight) AS n_points", "sum(weight * int(is_test)) AS n_test").first()
+        scores = _score_table(spark, sweep(weighted, ks, seed))
+    sizes = (F.lit(total or 0).cast("bigint").alias(name) for name, total in totals.asDict().items())
     return scores.select("algorithm", "k", *sizes, "centers_x", "centers_y", "silhouette", "is_best")
 
 
@@ -44,29 +47,34 @@ def find_hotspots(
     output = output or scratch_folder(spark, "hotspots")
     records = open_export(spark, source).ingest(POSITION_COLUMNS, f"{output}/rejects")
     split = with_split(points(records).select(*LINE_KEY, "x", "y"), LINE_KEY, seed=seed)
-    candidates = sweep(split, ks, seed)
+    with weighted_points(split, by=["is_test"]) as weighted:
+        candidates = sweep(weighted, ks, seed)
+        chosen = best_per_algorithm(candidates)
+        hotspots = concurrently(spark, partial(_hotspots, weighted.in_feet(weighted.rows), candidates), chosen)
 
-    def hotspots(best: Candidate) -> DataFrame:
-        sizes = best.model.measure(split, n_train=F.count_if(~F.col("is_test")), n_test=F.count_if("is_test"))
-        scores = [one.silhouette for one in candidates if one.algorithm == best.algorithm]
-        return sizes.select(
-            F.lit(best.algorithm).alias("algorithm"),
-            "cluster",
-            F.lit(best.k).alias("k"),
-            F.lit(scores).cast("array<double>").alias("silhouettes"),
-            *sizes.columns[1:],
-            sizes.agg(F.sum("n_train") + F.sum("n_test")).scalar().alias("n_points"),
-        )
+    held_out = assign_to_all(split.where("is_test"), [best.model for best in chosen])
+    drawn = sample_per_group(held_out, ["model", "cluster"], LINE_KEY, EXAMPLES_PER_CLUSTER, seed)
+    algorithm = F.get(F.lit([best.algorithm for best in chosen]), "model").alias("algorithm")
+    tables = {
+        "hotspots": union_all(hotspots),
+        "silhouettes": _score_table(spark, candidates),
+        "examples": drawn.select(algorithm, "cluster", *LINE_KEY, "x", "y"),
+    }
+    return concurrently(spark, lambda name: write_table(tables[name], f"{output}/{name}"), tables)[0]
 
-    def examples(best: Candidate) -> DataFrame:
-        held_out = best.model.assign(split.where("is_test"))
-        drawn = sample_per_group(held_out, ["cluster"], LINE_KEY, EXAMPLES_PER_CLUSTER, seed)
-        return drawn.select(F.lit(best.algorithm).alias("algorithm"), "cluster", *LINE_KEY, "x", "y")
 
-    chosen = best_per_algorithm(candidates)
-    write_table(_score_table(spark, candidates), f"{output}/silhouettes")
-    write_table(union_all(map(examples, chosen)), f"{output}/examples")
-    return write_table(union_all(concurrently(spark, hotspots, chosen)), f"{output}/hotspots")
+def _hotspots(weighted: DataFrame, candidates: Sequence[Candidate], best: Candidate) -> DataFrame:
+    n_train, n_test = (F.expr(f"sum(weight * int({side}))") for side in ("NOT is_test", "is_test"))
+    sizes = best.model.measure(weighted, n_train=n_train, n_test=n_test)
+    scores = [one.silhouette for one in candidates if one.algorithm == best.algorithm]
+    return sizes.select(
+        F.lit(best.algorithm).alias("algorithm"),
+        "cluster",
+        F.lit(best.k).alias("k"),
+        F.lit(scores).cast("array<double>").alias("silhouettes"),
+        *sizes.columns[1:],
+        sizes.agg(F.sum("n_train") + F.sum("n_test")).scalar().alias("n_points"),
+    )
 
 
 def _score_table(spark: SparkSession, candidates: Sequence[Candidate]) -> DataFrame:

@@ -35,13 +35,14 @@ def hotspot_hit_rates(
 ) -> DataFrame:
     """The share of each year's points that fell in the busiest map cells of the year before.
 
-    ``top_percent`` of the cells that had points in the year before are marked, ties included.
+    ``top_percent`` of the cells that had points in the year before are marked, ties included. A point
+    too far out to have a cell counts as a miss.
     """
     located = with_calendar(points(read_incidents(spark, data_dir))).where("date_time IS NOT NULL")
     # A cell's count serves twice: as the outcome of its own year, and as the history of the next.
-    roles = "stack(2, incident_year, 0L, n_incidents, incident_year + 1, n_incidents, 0L)"
+    roles = "stack(2, incident_year, 0L, n_incidents, incident_year + 1, IF(is_on_grid, n_incidents, 0L), 0L)"
     levels = (
-        count_by(with_cells(located, cell_feet), *CELL_KEY, "incident_year")
+        count_by(with_cells(located, cell_feet), *CELL_KEY, "is_on_grid", "incident_year")
         .selectExpr(*CELL_KEY, f"{roles} AS (incident_year, n_before, n_now)")
         .groupBy(*CELL_KEY, "incident_year")
         .agg(F.sum("n_before").alias("n_before"), F.sum("n_now").alias("n_now"))

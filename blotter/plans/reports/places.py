@@ -60,6 +60,7 @@ def point_density_grid(spark: SparkSession, data_dir: str, *, cell_feet: float =
     """All points as a map of square cells: each cell's count and mean point, and the count with its neighbors."""
     cells = (
         with_cells(points(read_incidents(spark, data_dir)), cell_feet)
+        .where("is_on_grid")
         .groupBy(*CELL_KEY)
         .agg(F.count("*").alias("n_points"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
     )

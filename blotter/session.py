@@ -27,8 +27,8 @@ def open_session(name: str) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

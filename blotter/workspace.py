@@ -8,8 +8,9 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,31 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blotter.files import TemporaryFolder
+from blotter.files import OwnFolder
 from blotter.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
-_MIN_BYTES_PER_CORE = 2 * 2**20
 
-_scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    """The session's checkpoint folder. Only a local session may leave it unset, and then gets the system's own."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
-    return context.getCheckpointDir()
+    return f"file://{Path(tempfile.gettempdir()).resolve()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts until the application, or the enclosing ``scratch_scope``, ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark), f"blotter-{purpose}")
+    folder = OwnFolder(spark, shared_folder(spark), f"blotter-{purpose}", temporary=True)
     scope = _scoped_folders.get()
     if scope is not None:
         scope.append(folder)
@@ -51,7 +49,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, as long-running streams must."""
-    folders: list[TemporaryFolder] = []
+    folders: list[OwnFolder] = []
     token = _scoped_folders.set(folders)
     try:
         yield
@@ -79,13 +77,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that is too small for Spark to split among the cores. A larger one is left as it is."""
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return scan.repartition(n_cores) if n_bytes < n_cores * _MIN_BYTES_PER_CORE else scan
-
-
 @dataclass(frozen=True)
 class Pinned:
     """A table without lineage. ``local`` holds its rows if they proved to be few."""
@@ -98,13 +89,28 @@ class Pinned:
         """The table's size, if that is known without a scan."""
         return None if self.local is None else self.local.nbytes
 
+    def count(self) -> int:
+        """The number of rows."""
+        return self.table.count() if self.local is None else self.local.num_rows
+
+    def followed_by(self, rows: DataFrame) -> "Pinned":
+        """Compute the next state of an iteration, which has no more rows than this one."""
+        return _stored(rows) if self.local is None else _held(rows, rows.toArrow())
+
 
 def pin(rows: DataFrame, max_local_rows: int) -> Pinned:
-    """Compute the state of an iteration: in memory up to ``max_local_rows``, as a scratch table beyond."""
-    head = rows.limit(max_local_rows + 1).toArrow()
-    if head.num_rows > max_local_rows:
-        return Pinned(materialize(rows, "state"), None)
-    return Pinned(rows.sparkSession.createDataFrame(head, rows.schema), head)
+    """Compute ``rows`` once, and keep them in memory up to ``max_local_rows`` or as a scratch table beyond."""
+    with cached(rows):
+        head = rows.limit(max_local_rows + 1).toArrow()
+        return _stored(rows) if head.num_rows > max_local_rows else _held(rows, head)
+
+
+def _stored(rows: DataFrame) -> Pinned:
+    return Pinned(materialize(rows, "state"), None)
+
+
+def _held(rows: DataFrame, content: pa.Table) -> Pinned:
+    return Pinned(rows.sparkSession.createDataFrame(content, rows.schema), content)
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -117,5 +123,5 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply ``action`` to all items at once, so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

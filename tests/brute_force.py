@@ -51,6 +51,26 @@ def possible_gain(points, centers, clusters=None):
     return steps[clusters].mean() / (points.var(axis=0).sum() or 1.0)
 
 
+def bisected_twice(points, angles):
+    """The four centers of two levels of bisecting k-means, each split starting at the next of the random angles."""
+    groups = [points]
+    for _ in range(2):
+        splits = [_bisected(group, angles.uniform(0, math.pi)) for group in groups]
+        halves = sorted((half for split in splits for half in split), key=lambda half: -half[0])
+        groups = [members for _, _, members in halves]
+    return sorted(center.tolist() for _, center, _ in halves)
+
+
+def _bisected(points, angle):
+    """Each half's size in the last of 20 iterations, its center, and its points."""
+    step = np.ptp(points, axis=0).max() / 4 * np.array([math.cos(angle), math.sin(angle)])
+    centers = points.mean(axis=0) + np.array([-step, step])
+    for _ in range(20):
+        sides = nearest(points, centers)
+        centers = means(points, centers, sides)
+    return [((sides == side).sum(), centers[side], points[nearest(points, centers) == side]) for side in (0, 1)]
+
+
 def silhouettes(points, clusters):
     """Each point's silhouette under squared distance, from all pairs of points."""
     clusters, distances, scores = np.array(clusters), squared_distances(points, points), []

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from blotter import workspace
 from blotter.catalog import sql_statements
 from blotter.schema import TABLE_TYPES
 
@@ -167,6 +168,37 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 
+@contextmanager
+def executed_plans(spark):
+    """List the physical plans of what the block collects or writes."""
+    plans, frame = [], type(spark.range(0))
+
+    def noting(action):
+        def run(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return run
+
+    noted = {"collect": noting(frame.collect), "toArrow": noting(frame.toArrow)}
+    with patch.multiple(frame, write=property(noting(frame.write.fget)), **noted):
+        yield plans
+
+
+@contextmanager
+def scratch_tables():
+    """List, once the block has ended, the scratch tables that it wrote, as Arrow tables."""
+    tables, folders, make = [], [], workspace.scratch_folder
+
+    def note(spark, purpose):
+        folders.append(make(spark, purpose))
+        return folders[-1]
+
+    with patch.object(workspace, "scratch_folder", note):
+        yield tables
+    tables.extend(pq.read_table(f"{folder}/rows") for folder in folders)
+
+
 def lose_executor_data(spark):
     """Forget all shuffle output and cached blocks, as Spark does when their executor dies."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

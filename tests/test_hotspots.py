@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from unittest.mock import patch
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.learning import centers as center_tables
 from blotter.learning import grouped_kmeans
-from blotter.learning.clustering import Clustering
+from blotter.learning.clustering import Clustering, weighted_points
 from blotter.learning.selection import Candidate, best_per_algorithm, fit_clustering, sweep
 from blotter.plans.hotspots import districts, fitted, search, stability
 from blotter.workspace import local_table
@@ -24,7 +25,9 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     dicts,
+    executed_plans,
     incident,
+    scratch_tables,
     table_rows,
     tuples,
     write_csv_files,
@@ -39,13 +42,6 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def many_centers(monkeypatch, no_broadcast):
-    """Treat even a few centers as too many to unroll or to compare in one page."""
-    monkeypatch.setattr(center_tables, "MAX_UNROLLED_CENTERS", 1)
-    monkeypatch.setattr(center_tables, "CENTERS_PER_PAGE", 2)
-
-
 def points_table(spark, points):
     return local_table(spark, [(float(x), float(y)) for x, y in points], "x double, y double")
 
@@ -61,7 +57,8 @@ def test_both_algorithms_recover_planted_clusters(spark):
     rng = random.Random(3)
     scattered = [(x + rng.uniform(-3000, 3000), y + rng.uniform(-3000, 3000)) for x, y in PLANTED * 100]
     points = points_table(spark, scattered).withColumn("is_test", F.xxhash64("x") % 4 == 0)
-    candidates = sweep(points)
+    with weighted_points(points, by=["is_test"]) as weighted:
+        candidates = sweep(weighted)
     for best in best_per_algorithm(candidates):
         assert best.k == 5
         assert np.allclose(best.model.centers, PLANTED, atol=800)
@@ -95,7 +92,25 @@ def test_fewer_distinct_points_than_clusters(spark, algorithm, distinct):
 @pytest.mark.parametrize("algorithm", ["kmeans", "bisecting"])
 def test_coordinates_at_the_limit_of_doubles_do_not_break_a_fit(spark, algorithm):
     points = points_table(spark, [(1.7e308, 1), (1.7e308, 2), (-1.7e308, 1), (10, 10), (20, 20)] * 2)
-    assert (15, 15) in fit_clustering(points, 3, algorithm).centers
+    model = fit_clustering(points, 3, algorithm)
+    assert list(model.centers) == [(-1.7e308, 1), (15, 15), (1.7e308, 1.5)]
+    assert [row["cluster"] for row in dicts(model.assign(points_table(spark, [(1e308, 0), (-1e308, 0)])))] == [2, 0]
+
+
+def test_huge_coordinates_are_fitted_as_they_are(spark, tmp_path):
+    xs = [10.0, 1e120, 3e120]
+    folder = write_tables(tmp_path, incidents=[incident(n, district=n, x_coordinate=x) for n, x in enumerate(xs)])
+    for job in (districts.kmeans_from_district_centers, fitted.hotspots_per_type):
+        found = tuples(job(spark, folder).select("center_x", "n_points", "squared_error"))
+        assert sorted(found) == [(x, 1, 0) for x in xs]
+    assert sorted(row["center_x"] for row in dicts(fitted.hotspot_profiles(spark, folder))) == xs
+
+
+def test_bisecting_equals_twenty_plain_iterations_per_split(spark):
+    # A nearly round cloud, in which the dividing line keeps turning for many iterations.
+    points = np.random.default_rng(1).normal(0, [1000, 1030], (20_000, 2))
+    model = fit_clustering(points_table(spark, points), 4, "bisecting", seed=5)
+    assert np.allclose(model.centers, brute_force.bisected_twice(points, random.Random(5)), rtol=1e-9)
 
 
 def test_kmeans_labels_every_point_with_its_nearest_center(spark, folder):
@@ -161,6 +176,14 @@ def test_find_hotspots_in_csv_files(spark, medium_dir, tmp_path):
         assert all(examples[algorithm, row["cluster"]] == min(200, row["n_test"]) for row in own)
 
 
+def test_find_hotspots_scans_the_parsed_records_three_times(spark, small_dir):
+    with executed_plans(spark) as plans:
+        search.find_hotspots(spark, small_dir, ks=[2])
+    uncached = [plan for plan in plans if "blotter-parsed" in plan and "InMemoryRelation" not in plan]
+    # The rejects and the examples; everything else reads the cached distinct points.
+    assert len(uncached) == 2
+
+
 def test_one_occupied_cluster_has_no_silhouette(spark, tmp_path):
     folder = write_tables(tmp_path, incidents=[incident(n) for n in range(30)])
     rows = dicts(search.sweep_cluster_counts(spark, folder))
@@ -200,6 +223,11 @@ def test_hotspots_from_a_sample_are_measured_on_all_points(spark, small_dir):
     assert possible_gain(points, centers_of(rows)) < 0.03
 
 
+def test_a_sample_of_few_points_is_never_empty(spark, tmp_path):
+    folder = write_tables(tmp_path, incidents=[incident(n, x_coordinate=float(n)) for n in range(1, 6)])
+    assert tuples(fitted.hotspots_from_sample(spark, folder).select("n_sampled", "n_points")) == [(1, 5)]
+
+
 def assert_hotspots_per_type(spark, folder):
     rows = sorted(dicts(fitted.hotspots_per_type(spark, folder)), key=lambda row: row["cluster"])
     typed = view(folder, "points WHERE primary_type IS NOT NULL")
@@ -275,7 +303,21 @@ def test_kmeans_from_district_centers(spark, folder):
     assert_kmeans_from_districts(spark, folder, iterations=20)
 
 
-def test_more_districts_than_can_be_unrolled(spark, odd_dir, many_centers):
+@pytest.mark.parametrize("n_districts", [19, 49, 5000])
+def test_any_number_of_districts_is_compared_in_the_jvm_without_moving_a_point(spark, tmp_path, n_districts):
+    points = np.random.default_rng(n_districts).integers(1, 10_000, (n_districts + 20, 2)).astype(float)
+    own = np.arange(len(points)) % n_districts
+    rows = [incident(n, district=own[n], x_coordinate=x, y_coordinate=y) for n, (x, y) in enumerate(points)]
+    with scratch_tables() as stored, executed_plans(spark) as plans:
+        found = sorted(tuples(districts.nearest_district_center(spark, write_tables(tmp_path, incidents=rows))))
+    centers = np.array([points[own == district].mean(axis=0) for district in range(n_districts)])
+    assert [row[2] for row in found] == [nearest(point[None], centers)[0] for point in points]
+    assert not stored
+    assert not re.search(r"Python|NestedLoop|hashpartitioning\((?!pmod|_grouping|page)", plans[-1])
+
+
+def test_more_districts_than_fit_on_a_page_or_in_a_broadcast(spark, odd_dir, monkeypatch, no_broadcast):
+    monkeypatch.setattr(center_tables, "CENTERS_PER_PAGE", 3)
     assert_matches_sql(districts.nearest_district_center(spark, odd_dir), "nearest_district_center", odd_dir)
     assert_matches_sql(districts.district_silhouettes(spark, odd_dir), "district_silhouettes", odd_dir)
     assert_kmeans_from_districts(spark, odd_dir, iterations=2)

@@ -1,5 +1,6 @@
 """The command line, and where jobs keep their intermediate results."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,14 @@ import pytest
 
 from blotter import cli
 from blotter.plans.hotspots.fitted import kmeans_clusters
-from blotter.workspace import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
+from blotter.workspace import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support import lines_of, write_csv_files
 
 
@@ -64,10 +72,10 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_scope_removes_only_the_folders_made_inside_it(spark):
     outside = scratch_folder(spark, "outside")
     with scratch_scope():
-        inside = scratch_folder(spark, "inside")
-        assert Path(inside).is_dir()
+        inside = [scratch_folder(spark, "inside"), *concurrently(spark, partial(scratch_folder, spark), ["thread"])]
+        assert all(Path(folder).is_dir() for folder in inside)
     assert Path(outside).is_dir()
-    assert not Path(inside).exists()
+    assert not any(Path(folder).exists() for folder in inside)
 
 
 def test_a_fit_leaves_nothing_cached(spark, small_dir):
