@@ -4,6 +4,7 @@ from blotter.functions.calendar import parse_timestamp
 
 _WHOLE_NUMBER = r"r'^ *[+-]?\d+(?:\.0+)? *\z'"
 _DECIMAL_NUMBER = r"r'^ *[+-]?\d+(?:\.\d+)? *\z'"
+_EXPONENT_NUMBER = r"r'^ *[+-]?\d+(?:\.\d+)?[eE][+-]?\d+ *\z'"
 
 
 def is_blank(text: str) -> str:
@@ -33,6 +34,11 @@ def is_number(text: str) -> str:
     return f"{text} RLIKE {_DECIMAL_NUMBER}"
 
 
+def has_exponent(text: str) -> str:
+    """The text is a number such as ``1.17e6``, which ``parse_value`` does not take."""
+    return f"{text} RLIKE {_EXPONENT_NUMBER}"
+
+
 def parse_value(text: str, data_type: str) -> str:
     """Read text as ``data_type``; null if it is empty, junk or out of range. ``007`` and ``7.0`` are integers."""
     match data_type:

@@ -1,8 +1,8 @@
 """Gap-free row numbers, without gathering a table or a group in one task.
 
-Rows are stored in ordered runs, each with consecutive positions. A row's number is its position plus
-an offset that depends only on the sizes of the earlier runs. Storing the runs first is what keeps the
-positions and the offsets in agreement when tasks are retried.
+Rows lie in ordered runs of a bounded size. A row's number is its position in its run plus an offset that depends
+only on the sizes of the earlier runs. Positions are stored or follow from the rows' content, which keeps them in
+agreement with the offsets when tasks are retried.
 """
 
 from collections.abc import Sequence
@@ -12,37 +12,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup
-from blotter.workspace import local_table, materialize
+from blotter.workspace import local_table, materialize, pin
+
+MAX_LOCAL_RUNS = 1_000_000
 
 
 def with_row_index(
     rows: DataFrame, order_by: Sequence[Column | str], name: str = "row_index", within: Sequence[str] = ()
 ) -> DataFrame:
-    """Prepend a number from 0 in the order of ``order_by``, which must be free of ties.
+    """Sort the rows and prepend a number from 0 in the order of ``order_by``, which must be free of ties.
 
     With ``within``, whose columns must not be null, each group is numbered by itself.
     """
-    runs = rows.orderBy(*within, *order_by).withColumn("_run", F.spark_partition_id())
-    return number_runs(runs, "_run", name, within)
+    place = {"_run": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    stored = materialize(rows.orderBy(*within, *order_by).withColumns(place), "runs")
+    runs = _runs(stored, [*within, "_run"])
+    if within:
+        offset = F.sum("size").over(Window.partitionBy(*within).orderBy("_run")) - F.col("size") - F.col("start")
+        offsets = materialize(runs.select(*within, "_run", offset.alias("_offset")), "offsets")
+        placed = lookup(stored, offsets, [*within, "_run"])
+    else:
+        placed = stored.join(_partition_offsets(runs), "_run")
+    return placed.select((F.col("_position") + F.col("_offset")).alias(name), *rows.columns)
 
 
-def number_runs(rows: DataFrame, run: str, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Prepend a number from 0, by the column ``run`` and then by position, and drop ``run``.
+def number_runs(stored: DataFrame, run: Sequence[str], name: str = "row_index") -> DataFrame:
+    """Prepend a number from 0 by ``run`` and then by ``_position``, which is consecutive in a run. No shuffle."""
+    return _offset_positions(stored, _runs(stored, run), run, name)
 
-    The rows of one run and group must lie next to each other, in order, in one partition.
-    """
-    stored = materialize(rows.withColumn("_position", F.monotonically_increasing_id()), "runs")
-    run_key = [*within, run]
-    runs = stored.groupBy(*run_key).agg(F.count("*").alias("size"), F.min("_position").alias("start"))
-    if within:
-        end = F.sum("size").over(Window.partitionBy(*within).orderBy(run))
-        offsets = runs.select(*run_key, (end - F.col("size") - F.col("start")).alias("_offset"))
-        placed = lookup(stored, materialize(offsets, "offsets"), run_key)
+
+def number_buckets(rows: DataFrame, bucket: Sequence[str], order_by: str, name: str = "row_index") -> DataFrame:
+    """Prepend a number from 0 by ``bucket``, whose groups are of a bounded size, and then by ``order_by``."""
+    sizes = rows.groupBy(*bucket).agg(F.count("*").alias("size"), F.lit(1).alias("start"))
+    position = F.row_number().over(Window.partitionBy(*bucket).orderBy(order_by))
+    return _offset_positions(rows.withColumn("_position", position), sizes, bucket, name)
+
+
+def _runs(rows: DataFrame, run: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*run).agg(F.count("*").alias("size"), F.min("_position").alias("start"))
+
+
+def _partition_offsets(runs: DataFrame) -> DataFrame:
+    """The ``_offset`` of each ``_run``, of which there is one per partition whatever the number of rows."""
+    listed = sorted(runs.collect())
+    ends = accumulate(size for _, size, _ in listed)
+    offsets = [(number, end - size - start) for (number, size, start), end in zip(listed, ends)]
+    return F.broadcast(local_table(runs.sparkSession, offsets, "_run int, _offset bigint"))
+
+
+def _offset_positions(rows: DataFrame, runs: DataFrame, run: Sequence[str], name: str) -> DataFrame:
+    """Total the ``size`` of the earlier runs: in one task if they are few, and otherwise per sorted partition."""
+    pinned = pin(runs, MAX_LOCAL_RUNS)
+    if pinned.local is None:
+        parts = materialize(pinned.table.orderBy(*run).withColumn("_run", F.spark_partition_id()), "run-sizes")
+        parts = parts.join(_partition_offsets(parts.groupBy("_run").agg(F.sum("size"), F.lit(0))), "_run")
     else:
-        # One run per partition, whatever the number of rows.
-        listed = sorted(runs.collect())
-        ends = accumulate(size for _, size, _ in listed)
-        shifts = [(number, end - size - start) for (number, size, start), end in zip(listed, ends)]
-        placed = stored.join(F.broadcast(local_table(rows.sparkSession, shifts, f"{run} int, _offset bigint")), run)
-    kept = [column for column in rows.columns if column != run]
-    return placed.select((F.col("_position") + F.col("_offset")).alias(name), *kept)
+        parts = pinned.table.coalesce(1).withColumns({"_run": F.spark_partition_id(), "_offset": F.lit(0)})
+    end = F.col("_offset") + F.sum("size").over(Window.partitionBy("_run").orderBy(*run))
+    offsets = parts.select(*run, (end - F.col("size") - F.col("start")).alias("_offset"))
+    placed = lookup(rows, offsets, run, n_bytes=pinned.n_bytes)
+    return placed.select((F.col("_position") + F.col("_offset")).alias(name), *rows.drop("_position").columns)

@@ -1,13 +1,15 @@
 """Uniform samples of an exact size, and the split into training and test rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.draws import SEED, TEST_SHARE, TICKET_BITS, is_held_out, ticket
+from blotter.functions.draws import SEED, TEST_SHARE, TICKET_BITS, is_held_out, ticket, uniform
 
 _BUCKET_BITS = 13
+_PURPOSE = "exact sample"
 MAX_RANKED_ROWS = 100_000
 
 
@@ -19,7 +21,7 @@ def exact_sample_filter(rows: DataFrame, key: Sequence[str], n: int, seed: int =
     """
     if n <= 0:
         return F.lit(False)
-    drawn = ticket(key, "exact sample", seed)
+    drawn = ticket(key, _PURPOSE, seed)
     rank = F.struct(drawn.alias("ticket"), *key)
     candidates, wanted = rows.select(*key), n
     for shift in range(TICKET_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
@@ -42,6 +44,14 @@ def exact_sample(rows: DataFrame, key: Sequence[str], n: int, seed: int = SEED)
     return rows.where(exact_sample_filter(rows, key, n, seed))
 
 
+def is_shortlisted(key: Sequence[str], n: int, n_rows: int, seed: int = SEED) -> Column:
+    """A test on the key alone that slightly more than ``n`` of ``n_rows`` pass, the ``exact_sample`` among them.
+
+    The chance that fewer than ``n`` pass is below 1e-30.
+    """
+    return uniform(key, _PURPOSE, seed) < (n + 12 * math.sqrt(n) + 150) / max(n_rows, 1)
+
+
 def with_split(
     rows: DataFrame, key: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:

@@ -10,12 +10,12 @@ from blotter.operators.columns import fill_missing, flags_to_numeric
 from blotter.operators.dictionaries import Dictionaries
 from blotter.operators.numbering import with_row_index
 from blotter.operators.prepare import with_time
-from blotter.operators.sampling import exact_sample_filter
+from blotter.operators.sampling import exact_sample, is_shortlisted
 from blotter.schema import CSV_HEADERS, INCIDENT_TYPES, LINE_KEY, POSITION_COLUMNS
 from blotter.sources.csv_files import read_csv, write_csv
-from blotter.sources.export import Export, open_export
-from blotter.sources.tables import read_incidents
-from blotter.workspace import materialize, scratch_folder
+from blotter.sources.export import Export, number_records, open_export, rejects_of
+from blotter.sources.tables import read_incidents, write_table
+from blotter.workspace import cached, scratch_folder
 
 SAMPLE_SIZE = 300_000
 # Spark's CSV reader takes no wider files.
@@ -35,17 +35,19 @@ def sample_export(
     """
     output = output or scratch_folder(spark, "sample")
     export = open_export(spark, source)
-    in_sample = exact_sample_filter(export.ingest([], f"{output}/rejects"), LINE_KEY, n, seed)
+    rejects = write_table(rejects_of(export.body()), f"{output}/rejects")
+    n_records = export.n_body_lines() - rejects.count()
 
     titles = _named_columns(export)
     listed = ("incident_id", "date_text", "primary_type")
     # The names are data, so they go into the SQL text as hexadecimal literals.
     names = ", ".join(f"string(X'{name.encode().hex()}')" for name in titles)
     positions = f"transform(array({names}), name -> int(array_position(names, string(name))) - 1)"
-    records = export.body(listed, positions=positions).where(in_sample).where("reason IS NULL")
     texts = f"transform(positions, at -> {field_text('get(fields, at)')})"
-    drawn = records.selectExpr(*LINE_KEY, *listed, f"{texts} AS texts")
-    sample = with_row_index(materialize(drawn, "drawn"), LINE_KEY)
+    # Only lines whose key gives them a chance are parsed again, and only the drawn ones are stored.
+    records = export.body(listed, only=is_shortlisted(LINE_KEY, n, n_records, seed), positions=positions)
+    with cached(records.where("reason IS NULL").selectExpr(*LINE_KEY, *listed, f"{texts} AS texts")) as shortlist:
+        sample = with_row_index(exact_sample(shortlist, LINE_KEY, n, seed), LINE_KEY)
 
     source_columns = [F.expr(f"nullif(texts[{index}], '')").alias(title) for index, title in enumerate(titles.values())]
     write_csv(sample.select("row_index", *source_columns), f"{output}/sample")
@@ -81,17 +83,17 @@ def clean_export(spark: SparkSession, source: str, output: str | None = None, *,
     """
     output = output or scratch_folder(spark, "clean")
     filled = ("iucr", *_CODED, *_NUMERIC)
-    records = open_export(spark, source, skip_spaces=True).ingest(["date_text", *filled], f"{output}/rejects")
-    records = fill_missing(records, filled)
+    export = open_export(spark, source, skip_spaces=True)
+    records = fill_missing(export.ingest(["date_text", *filled], f"{output}/rejects", to_number=True), filled)
 
     dictionaries = Dictionaries.build(records, list(_CODED))
     dictionaries.save(f"{output}/dictionaries")
+    records = number_records(records)
     for column, code in _CODED.items():
         records = dictionaries.encode(records, column, code)
 
     seconds = epoch_seconds(F.col("date_time"), zone).alias("epoch_seconds")
-    numeric = flags_to_numeric(with_time(records).select(*LINE_KEY, seconds, "iucr", *_CODED.values(), *_NUMERIC))
-    clean = with_row_index(numeric, LINE_KEY).drop(*LINE_KEY)
+    clean = flags_to_numeric(with_time(records).select("row_index", seconds, "iucr", *_CODED.values(), *_NUMERIC))
     write_csv(clean, f"{output}/clean")
     return clean
 

@@ -6,17 +6,19 @@ line is a record unless ``_REASON`` names a fault in it.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import csv_fields
 from blotter.operators.columns import evaluate_once, with_expressions
 from blotter.operators.joins import lookup
+from blotter.operators.numbering import number_buckets, number_runs
 from blotter.schema import INCIDENT_TYPES, LINE_KEY, export_name
-from blotter.sources.export_lines import read_lines
+from blotter.sources.export_lines import MAX_LOCAL_FILES, Lines, read_lines
 from blotter.sources.tables import write_table
-from blotter.workspace import materialize, pin, use_all_cores
+from blotter.workspace import materialize, pin
 
 REJECT_COLUMNS = (*LINE_KEY, "reason", "line_text")
 
@@ -29,42 +31,57 @@ _REASON = f"""
          WHEN fields IS NULL THEN 'bad_quotes'
          WHEN size(fields) != n_fields THEN 'field_count'
     END"""
-_MAX_LOCAL_HEADERS = 1_000
+_LAYOUT = "xxhash64(header_text)"
+_LINES_PER_BUCKET = 2**20
 
 
 class Export:
     """The lines of an export, together with the header of each file.
 
     ``headers`` has one row per ``file_id``. Its ``titles`` are the header's fields as written and its
-    ``names`` the same normalized; both are null if the header is blank or badly quoted. Headers are joined
-    to the lines, so a file of any size is parsed by as many tasks as it has splits.
+    ``names`` the same normalized; both are null if the header is blank or badly quoted. A line looks up its
+    file's layout, and that layout among the few distinct ones, so any split of any file can be parsed by itself.
 
     With ``skip_spaces``, spaces that open an unquoted field are not part of its value.
     """
 
-    def __init__(self, lines: DataFrame, *, skip_spaces: bool = False):
-        self._lines = lines
+    def __init__(self, lines: Lines, *, skip_spaces: bool = False):
+        self._lines, self._n_lines = lines.table, lines.n_lines
         self._skip_spaces = skip_spaces
-        headers = pin(self._find_headers(), _MAX_LOCAL_HEADERS)
-        self.headers, self._header_bytes = headers.table, headers.n_bytes
+        self._first_lines = pin(lines.first_lines.toDF("file_id", "header_line_no", "header_text"), MAX_LOCAL_FILES)
 
-    def body(self, columns: Sequence[str] = (), **per_file: str) -> DataFrame:
-        """The lines below the headers, with a ``reason`` or else with ``fields`` and typed ``columns``.
+    @cached_property
+    def headers(self) -> DataFrame:
+        """Each file's ``header_text``, ``titles`` and ``names``."""
+        return self._with_titles(self._first_lines.table)
+
+    def n_body_lines(self) -> int:
+        """The number of lines below the headers."""
+        return self._n_lines - self._first_lines.count()
+
+    def body(self, columns: Sequence[str] = (), *, only: Column | None = None, **per_layout: str) -> DataFrame:
+        """The lines below the headers, with a ``reason`` or else with ``fields``, typed ``columns`` and their ``raw``.
 
         Columns are found by name, the first of equal names, and are null where absent, empty or unreadable.
-        ``per_file`` adds SQL expressions over ``headers``, which are computed once per file.
+        ``only`` picks lines before they are parsed. ``per_layout`` adds SQL expressions over ``titles`` and
+        ``names``, which are computed once per distinct header.
         """
+        headers, n_bytes = self._first_lines.table, self._first_lines.n_bytes
         positions = {f"_at_{name}": f"int(array_position(names, '{export_name(name)}')) - 1" for name in columns}
-        layouts = with_expressions(self.headers, n_fields="array_size(titles)", **positions, **per_file)
-        layouts = layouts.drop("titles", "names")
-        lines = lookup(use_all_cores(self._lines), layouts, ["file_id"], n_bytes=self._header_bytes)
+        layouts = self._with_titles(headers.select("header_text").distinct())
+        layouts = with_expressions(layouts, layout=_LAYOUT, n_fields="array_size(titles)", **positions, **per_layout)
+        files = headers.selectExpr("file_id", "header_line_no", f"{_LAYOUT} AS layout")
+
+        lines = lookup(self._lines if only is None else self._lines.where(only), files, ["file_id"], n_bytes=n_bytes)
+        lines = lookup(lines, layouts.drop("titles", "names"), ["layout"], n_bytes=n_bytes)
         judged = with_expressions(split_fields(lines.where("line_no > header_line_no"), "line_text"), reason=_REASON)
         judged = judged.withColumn("fields", F.expr("IF(reason IS NULL, fields, NULL)"))
 
         texts = {f"_text_{name}": self._text(f"get(fields, _at_{name})") for name in columns}
         values = {name: csv_fields.parse_value(f"_text_{name}", INCIDENT_TYPES[name]) for name in columns}
         typed = evaluate_once(evaluate_once(judged, **texts), **values)
-        return typed.selectExpr(*REJECT_COLUMNS, "fields", *columns, *per_file)
+        raw = f"struct({', '.join(f'_text_{name} AS {name}' for name in columns)}) AS raw"
+        return typed.selectExpr(*self._lines.columns, "reason", "fields", raw, *columns, *per_layout)
 
     def parse(self, columns: Sequence[str], *, required: str | None = None) -> DataFrame:
         """``body`` cut down for storing: no ``fields``, and ``line_text`` only for rejected lines.
@@ -72,35 +89,46 @@ class Export:
         A record without a value in the column ``required`` is rejected too, as ``missing_<column>``.
         """
         reason = f"coalesce(reason, IF({required} IS NULL, 'missing_{required}', NULL))" if required else "reason"
+        place = self._lines.drop("line_text").columns
         return self.body(columns).selectExpr(
-            *LINE_KEY, f"{reason} AS reason", f"IF({reason} IS NULL, NULL, line_text) AS line_text", *columns
+            *place, f"{reason} AS reason", f"IF({reason} IS NULL, NULL, line_text) AS line_text", *columns
         )
 
-    def ingest(self, columns: Sequence[str], quarantine: str) -> DataFrame:
-        """Parse every line once, write the rejected ones to ``quarantine`` and return the records."""
-        parsed = materialize(self.parse(columns), "parsed")
+    def ingest(self, columns: Sequence[str], quarantine: str, *, to_number: bool = False) -> DataFrame:
+        """Parse every line once, write the rejected ones to ``quarantine`` and return the records.
+
+        With ``to_number``, the records have the further columns that ``number_records`` needs.
+        """
+        parsed = self.parse(columns)
+        if to_number and "split_start" in parsed.columns:
+            # The counter advances only where it is evaluated, so the records of a split get consecutive positions.
+            parsed = parsed.withColumn("_position", F.expr("IF(reason IS NULL, monotonically_increasing_id(), NULL)"))
+        parsed = materialize(parsed if to_number else parsed.drop("split_start"), "parsed")
         write_table(rejects_of(parsed), quarantine)
         return records_of(parsed)
 
     def _text(self, field: str) -> str:
         return csv_fields.field_text(field, self._skip_spaces)
 
-    def _find_headers(self) -> DataFrame:
-        # Bounding the line number first lets the scan skip nearly all text.
-        starts = self._lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-        latest_start = starts.agg(F.max("line_no")).first()[0]
-        first_lines = (
-            self._lines.where(F.col("line_no") <= F.lit(latest_start))
-            .groupBy("file_id")
-            .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header_text"))
-        )
+    def _with_titles(self, headers: DataFrame) -> DataFrame:
         titles = f"transform(fields, field -> {self._text('field')})"
-        titled = split_fields(first_lines, "header_text").selectExpr(
-            *first_lines.columns, f"IF({csv_fields.is_blank('header_text')}, NULL, {titles}) AS titles"
+        titled = split_fields(headers, "header_text").selectExpr(
+            *headers.columns, f"IF({csv_fields.is_blank('header_text')}, NULL, {titles}) AS titles"
         )
         return with_expressions(titled, names=f"transform(titles, title -> {csv_fields.normalized_name('title')})")
 
 
+def number_records(records: DataFrame) -> DataFrame:
+    """Prepend ``row_index``, from 0 by file and line, to ingested records without sorting the table.
+
+    Records from files still lie in order within their splits. Landed ones are ordered within fixed ranges of lines.
+    """
+    if "_position" in records.columns:
+        return number_runs(records, ["file_id", "split_start"]).drop("split_start")
+    bucketed = records.withColumn("_bucket", F.expr(f"line_no div {_LINES_PER_BUCKET}"))
+    return number_buckets(bucketed, ["file_id", "_bucket"], "line_no").drop("_bucket")
+
+
 def split_fields(lines: DataFrame, text: str) -> DataFrame:
     """Add ``fields``, the fields of the column ``text`` with their quotes; null if it is badly quoted."""
     # Up to the first quote a plain split will do, and that is several times faster than the pattern.

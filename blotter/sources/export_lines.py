@@ -1,53 +1,126 @@
-"""The lines of a CSV export, as ``file_id``, ``line_no`` and ``line_text``.
+"""The numbered lines of a CSV export.
 
-A source is a CSV file, a folder of them or a glob pattern. Then ``file_id`` is the file's path below
-the source, and large files are read in parallel splits. A source may also be a data folder in which
-``land_export`` has stored the lines as ``export_lines.parquet``, with a number for ``file_id``.
+A source is a CSV file, a folder of them at any depth, or a glob pattern. Then ``file_id`` is the file's path below
+the source, and large files are read in parallel splits. One survey finds the headers and counts the lines of each
+split. After it any scan can number its lines as they pass, so the text is never copied or shuffled.
+
+A source may also be a data folder in which ``land_export`` has stored the lines as ``export_lines.parquet``, with
+a number for ``file_id``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter import files
-from blotter.operators.numbering import number_runs
+from blotter.operators.joins import lookup
 from blotter.sources.tables import file_stream, has_table, read_table, stream_table
+from blotter.workspace import local_table, pin
 
+FILES_PER_BATCH = 1000
+MAX_LOCAL_FILES = 10_000
 _LANDED_TABLE = "export_lines"
+_SPLIT = ("file_id", "split_start")
+_SUBFOLDERS = {"recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """All lines of the export at ``source``."""
-    if has_table(spark, source, _LANDED_TABLE):
-        return read_table(spark, source, _LANDED_TABLE)
-    return with_line_numbers(_with_origin(spark.read.text(source), source))
+@dataclass(frozen=True)
+class Lines:
+    """The ``table`` of ``file_id``, ``line_no`` and ``line_text``, its ``n_lines``, and each file's ``first_lines``.
+
+    Lines that come straight from files also have ``split_start``; those of one split lie together and in order.
+    """
+
+    table: DataFrame
+    n_lines: int
+    first_lines: DataFrame
 
 
-def stream_lines(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    """The lines of files as they arrive, each file whole. Pass every batch to ``with_line_numbers``."""
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """Each ``file_id`` at ``source``, its ``path`` unless it is landed, and a ``checksum`` that shows a change."""
     if has_table(spark, source, _LANDED_TABLE):
-        # The lines of one export file may lie in any number of Parquet files, so a batch takes them all.
-        return stream_table(spark, source, _LANDED_TABLE, files_per_batch=None)
-    return _with_origin(file_stream(spark, files_per_batch).text(source), source)
+        checksum = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum")
+        return read_table(spark, source, _LANDED_TABLE).groupBy("file_id").agg(checksum)
+    listing = spark.read.format("binaryFile").options(**_SUBFOLDERS).load(source)
+    return listing.select(_file_id(spark, source), F.xxhash64("length", "modificationTime").alias("checksum"), "path")
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Number raw lines from 1 within their files. Landed lines already have their numbers."""
+def read_lines(spark: SparkSession, source: str, only: DataFrame | None = None) -> Lines:
+    """All lines of the export at ``source``, or ``only`` those of a bounded number of rows of ``list_files``."""
+    if not has_table(spark, source, _LANDED_TABLE):
+        paths = source if only is None else [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in only.collect()]
+        return numbered(_scan_in_fixed_splits(spark, source, paths))
+    lines = read_table(spark, source, _LANDED_TABLE)
+    if only is not None:
+        wanted = [row.file_id for row in only.collect()]
+        lines = lines.where(f"file_id BETWEEN {min(wanted)} AND {max(wanted)} AND file_id IN ({str(wanted)[1:-1]})")
+    return numbered(lines)
+
+
+def stream_lines(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    """The lines of files as they arrive, each file whole. Pass every batch to ``numbered``."""
+    if not has_table(spark, source, _LANDED_TABLE):
+        reader = file_stream(spark, files_per_batch or FILES_PER_BATCH).options(**_SUBFOLDERS)
+        return _with_origin(reader.text(source), source)
+    if files_per_batch:
+        raise ValueError("Landed lines take no files_per_batch: one export file may lie in many Parquet files.")
+    return stream_table(spark, source, _LANDED_TABLE, files_per_batch=None)
+
+
+def numbered(lines: DataFrame) -> Lines:
+    """Number raw lines from 1 within their files, unless they are landed, and find each file's first line."""
     if "line_no" in lines.columns:
-        return lines
-    numbered = number_runs(lines, "split_start", "line_index", within=["file_id"])
-    return numbered.select("file_id", (F.col("line_index") + 1).alias("line_no"), "line_text")
+        return _landed(lines)
+    placed = lines.withColumn("position", F.monotonically_increasing_id())
+    first_text = F.min_by(F.when(F.col("split_start") == 0, F.col("line_text")), "position").alias("line_text")
+    surveyed = placed.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("position").alias("start"), first_text)
+    splits = pin(surveyed, MAX_LOCAL_FILES)
+
+    end = F.sum("size").over(Window.partitionBy("file_id").orderBy("split_start"))
+    offsets = splits.table.select(*_SPLIT, (end - F.col("size") - F.col("start") + 1).alias("offset"))
+    table = lookup(placed, offsets, _SPLIT, n_bytes=splits.n_bytes)
+    return Lines(
+        table.selectExpr("file_id", "position + offset AS line_no", "line_text", "split_start"),
+        splits.table.agg(F.sum("size")).first()[0] or 0,
+        splits.table.where("split_start = 0").selectExpr("file_id", "1L AS line_no", "line_text"),
+    )
+
+
+def _landed(lines: DataFrame) -> Lines:
+    # Bounding the line number first lets the search for the headers skip nearly all text.
+    per_file = lines.groupBy("file_id").agg(F.min("line_no").alias("start"), F.count("*").alias("size"))
+    latest_start, n_lines = per_file.agg(F.max("start"), F.sum("size")).first()
+    early = lines.where(F.col("line_no") <= F.lit(latest_start)).groupBy("file_id")
+    first = (F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("line_text"))
+    return Lines(lines, n_lines or 0, early.agg(*first))
+
+
+def _scan_in_fixed_splits(spark: SparkSession, source: str, paths: str | list[str]) -> DataFrame:
+    """A scan that is divided among tasks in the same way every time, as positions from the survey require.
+
+    Spark sizes splits by the settings and the momentary core count of the session that opened the files. So
+    they are opened in a private copy of the session in which these cannot change.
+    """
+    frozen = spark.newSession()
+    cores = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (cores | spark.conf.getAll).items() - frozen.conf.getAll.items():
+        frozen.conf.set(name, value)
+    lines = _with_origin(frozen.read.options(**_SUBFOLDERS).text(paths), source)
+    return local_table(spark, [], lines.schema.toNullable().toDDL()).union(lines)
 
 
 def _with_origin(text: DataFrame, source: str) -> DataFrame:
-    root = files.uri(text.sparkSession, source)
-    path = F.col("_metadata.file_path")
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return text.select(_file_id(text.sparkSession, source), split_start, F.col("value").alias("line_text"))
+
+
+def _file_id(spark: SparkSession, source: str) -> Column:
+    root, path = files.uri(spark, source), F.col("_metadata.file_path")
     encoded_name = (
         F.when(path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 2)))
         .when(path == root, F.substring_index(path, "/", -1))
         .otherwise(path)
     )
-    return text.select(
-        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+    return F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_id")

@@ -8,7 +8,7 @@ from blotter.operators.prepare import dated, prepared
 from blotter.plans.register.running_report import RunningReport
 from blotter.schema import POSITION_COLUMNS
 from blotter.sources.export import Export
-from blotter.sources.export_lines import stream_lines, with_line_numbers
+from blotter.sources.export_lines import numbered, stream_lines
 from blotter.sources.stored_table import StoredTable
 from blotter.sources.tables import read_incidents
 from blotter.streaming.running import (
@@ -85,11 +85,12 @@ def stream_export_files(
     output: str | None = None,
     *,
     every: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Watch ``source`` for CSV export files and keep their counts by type and hour in ``output/counts``.
 
-    Files must appear whole, for instance by a rename. Malformed lines go to ``output/rejects``.
+    Files must appear whole, for instance by a rename. Malformed lines go to ``output/rejects``. A batch takes
+    ``files_per_batch`` CSV files, 1,000 by default, or all landed lines that have arrived.
     """
     output = output or scratch_folder(spark, "stream")
     group = ("primary_type", "hour")
@@ -98,7 +99,7 @@ def stream_export_files(
 
     def add_files(lines: DataFrame, number: int) -> None:
         if number > table.version():
-            records = Export(with_line_numbers(lines)).ingest(columns, f"{output}/rejects/batch={number}")
+            records = Export(numbered(lines)).ingest(columns, f"{output}/rejects/batch={number}")
             added = count_by(prepared(records), *group)
             table.replace(roll_up(added.unionByName(table.read()), *group), number)
 

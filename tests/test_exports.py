@@ -2,15 +2,19 @@
 
 import csv
 import gzip
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from blotter.plans.exports.reading import export_rejects, land_export, read_export
+from blotter.operators import numbering
+from blotter.operators.sampling import exact_sample
+from blotter.plans.exports.reading import export_lost_values, export_rejects, land_export, read_export
 from blotter.plans.exports.writing import clean_export, sample_export, write_incidents_csv
 from blotter.plans.reports.overview import REPORTS, incident_report
-from blotter.schema import CSV_HEADERS, normalize_name
+from blotter.schema import CSV_HEADERS, LINE_KEY, normalize_name
+from blotter.sources import export, export_lines
 from blotter.sources.csv_files import read_csv
 from blotter.sources.export_lines import read_lines
 from tests.brute_force import export_records
@@ -18,7 +22,9 @@ from tests.odd_rows import HEADER, export_files, record_line
 from tests.support import (
     assert_matches_sql,
     dicts,
+    executed_plans,
     lines_of,
+    scratch_tables,
     settings,
     table_rows,
     tuples,
@@ -26,6 +32,8 @@ from tests.support import (
     write_tables,
 )
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
+
 
 def csv_rows(folder):
     rows = []
@@ -45,11 +53,12 @@ def odd_lines(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("lines"), export_lines=lines_of(export_files()))
 
 
-def test_lines_keep_their_numbers_when_files_are_split(spark, odd_files):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
-        lines = read_lines(spark, odd_files)
+def test_lines_keep_their_numbers_when_files_are_split_and_settings_change(spark, odd_files):
+    with settings(spark, SMALL_SPLITS):
+        lines = read_lines(spark, odd_files).table
+    assert lines.select("split_start").distinct().count() > 2
     expected = [(f"{line['file_id']:05}.csv", line["line_no"], line["line_text"]) for line in lines_of(export_files())]
-    assert sorted(tuples(lines)) == expected
+    assert sorted(tuples(lines.drop("split_start"))) == expected
 
 
 def test_a_compressed_file_with_byte_order_mark_and_windows_line_ends(spark, tmp_path):
@@ -66,6 +75,40 @@ def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
     assert sorted(tuples(records.select("incident_id", "beat"))) == [(1, 2), (4, 3)]
 
 
+def test_files_in_subfolders_are_read(spark, tmp_path):
+    write_csv_files(tmp_path, lines_of({1: ["ID", "1"]}))
+    write_csv_files(tmp_path / "2019", lines_of({2: ["ID", "2"]}))
+    records = read_export(spark, str(tmp_path)).select("file_id", "incident_id")
+    assert sorted(tuples(records)) == [("00001.csv", 1), ("2019/00002.csv", 2)]
+
+
+def test_many_files_are_surveyed_once_and_parsed_once_without_a_shuffle(spark, tmp_path, monkeypatch):
+    for module in (export, export_lines):
+        monkeypatch.setattr(module, "MAX_LOCAL_FILES", 1000)
+    source = write_csv_files(tmp_path, lines_of({n: [("ID,Beat", "Beat,ID")[n % 2], f"{n},{n}"] for n in range(1100)}))
+    few_listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "8"}
+    with settings(spark, few_listing_tasks), scratch_tables() as stored, executed_plans(spark) as plans:
+        records = read_export(spark, source)
+    assert sorted(tuples(records.select("incident_id", "line_no"))) == [(n, 2) for n in range(1100)]
+    assert [table["line_text"].null_count for table in stored if "line_no" in table.column_names] == [1100]
+    (parsing,) = (plan for plan in plans if "FileScan text" in plan and "InMemoryRelation" not in plan)
+    assert "Exchange" not in parsing[: parsing.index("FileScan text")]
+
+
+def test_lost_values_and_their_counts(spark, tmp_path):
+    # Deliberately corrupted values, made up for the test.
+    lines = ["ID,Arrest,X Coordinate,Date", '1e3,yes," 1.17e6",02/30/2020 01:00:00 AM', '2, ,"",', "3,true,.5,", "4,?"]
+    lost = export_lost_values(spark, write_csv_files(tmp_path / "in", lines_of({1: lines})), str(tmp_path))
+    assert sorted(tuples(lost.drop("file_id"))) == [
+        (2, "arrest", "yes", "bad_flag"),
+        (2, "date_text", "02/30/2020 01:00:00 AM", "bad_time"),
+        (2, "incident_id", "1e3", "exponent"),
+        (2, "x_coordinate", " 1.17e6", "exponent"),
+        (4, "x_coordinate", ".5", "bad_number"),
+    ]
+    assert pq.read_table(tmp_path / "lost_counts")["n_values"].to_pylist() == [1] * 5
+
+
 def test_landed_lines_serve_as_a_source(spark, small_dir, tmp_path):
     lines = table_rows(small_dir, "export_lines")
     assert land_export(spark, write_csv_files(tmp_path / "in", lines), f"{tmp_path}/landed").count() == len(lines)
@@ -117,8 +160,26 @@ def test_sample_has_the_asked_size_and_replaces_earlier_output(spark, small_dir,
     assert list(again[0])[:2] == ["row_index", "source_row_index"]
 
 
-def test_clean_export_writes_what_it_returns(spark, odd_files, odd_lines, tmp_path):
-    clean = clean_export(spark, odd_files, str(tmp_path))
+def test_sampling_files_stores_only_the_drawn_records(spark, medium_dir, tmp_path):
+    source = write_csv_files(tmp_path / "in", table_rows(medium_dir, "export_lines"))
+    with scratch_tables() as stored:
+        drawn = sample_export(spark, source, str(tmp_path), n=50).select(*LINE_KEY)
+    assert [table.num_rows for table in stored] == [50]
+    keys = read_export(spark, source).select(*LINE_KEY)
+    assert sorted(tuples(drawn)) == sorted(tuples(exact_sample(keys, LINE_KEY, 50)))
+
+
+def test_clean_export_with_more_files_than_one_task_may_total(spark, odd_lines, monkeypatch):
+    monkeypatch.setattr(numbering, "MAX_LOCAL_RUNS", 1)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_matches_sql(clean_export(spark, odd_lines), "clean_export", odd_lines)
+
+
+def test_clean_export_writes_what_it_returns_from_one_copy_and_without_a_sort(spark, odd_files, odd_lines, tmp_path):
+    with settings(spark, SMALL_SPLITS), scratch_tables() as stored, executed_plans(spark) as plans:
+        clean = clean_export(spark, odd_files, str(tmp_path))
+    assert sum("iucr" in table.column_names for table in stored) == 1
+    assert not re.search(r"Exchange (range|hash)partitioning", plans[-1])
     assert_matches_sql(read_csv(spark, f"{tmp_path}/clean", dict(clean.dtypes)), "clean_export", odd_lines)
     assert list(csv_rows(tmp_path / "clean")[0]) == clean.columns
 
