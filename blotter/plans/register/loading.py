@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.prepare import with_time
-from blotter.operators.versions import latest, newer
-from blotter.schema import INCIDENT_KEY, INCIDENT_TYPES, LINE_KEY, ddl
+from blotter import files
+from blotter.operators.prepare import prepared, with_time
+from blotter.operators.versions import latest
+from blotter.plans.reports.overview import publish_reports
+from blotter.schema import INCIDENT_TYPES, LINE_KEY
 from blotter.sources.export import Export, records_of, rejects_of
-from blotter.sources.export_lines import read_lines
+from blotter.sources.export_lines import list_files, read_lines
+from blotter.sources.register import Origin, Register, file_column
 from blotter.sources.stored_table import StoredTable
+from blotter.sources.tables import read_table
 from blotter.workspace import materialize, scratch_folder, scratch_scope
 
-EXPORT_VERSION = ("updated_on", *LINE_KEY)
 FILES_PER_STEP = 10_000
+_QUARANTINE_SCHEMA = "file_id string, line_no bigint, reason string, line_text string"
 
 
 def load_export_table(
@@ -22,42 +26,77 @@ def load_export_table(
 
     Of several records with one id the most recently updated wins, then the one from the later file and
     line, so the order of loading does not matter. Malformed lines and records without an id accumulate in
-    ``output/quarantine``. After each step its files are noted, with a checksum, in ``output/loaded_files``,
-    and a later run skips them unless they have changed.
+    ``output/quarantine``. Files are parsed in steps that are noted in ``output/steps``, and a later run skips
+    them unless they have changed. The winners of all steps are chosen together.
     """
     output = output or scratch_folder(spark, "load")
-    lines = read_lines(spark, source)
-    line_types = dict(lines.dtypes)
-    place = {name: line_types[name] for name in LINE_KEY}
-    columns = INCIDENT_TYPES | place | {"date_time": "timestamp_ntz", "incident_year": "int"}
-    incidents = StoredTable(spark, f"{output}/incidents", ddl(columns), INCIDENT_KEY, ["incident_year"])
-    quarantine = StoredTable(spark, f"{output}/quarantine", ddl(line_types | {"reason": "string"}), LINE_KEY)
+    register = Register(spark, output)
+    register.start_from(output)
+    file_id = F.col(_load(spark, source, output, register, files_per_step)).alias("file_id")
+    shown = ("line_no", "date_time", "incident_year", "primary_type", "location_description", "arrest")
+    return with_time(register.read()).select("incident_id", file_id, *shown)
 
-    found = lines.groupBy("file_id").agg(F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum"))
-    loaded = StoredTable(spark, f"{output}/loaded_files", found.schema, ["file_id"])
-    waiting = materialize(found.join(loaded.read(), found.columns, "left_anti"), "files")
 
+def load_merge_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    exports: str | None = None,
+    files_per_step: int = FILES_PER_STEP,
+) -> DataFrame:
+    """Keep ``output/incidents`` current from the incident table, the exports and the feed, and report on it.
+
+    ``exports`` is a source of CSV files; by default the data folder's landed lines. On equal update times the feed
+    beats an export, and an export the incident table. The eight standard reports go to ``output/reports``, and
+    each count says how many of its incidents have their current version from an export and from the feed.
+    """
+    output = output or scratch_folder(spark, "register")
+    register = Register(spark, output)
+    register.start_from(data_dir)
+    _load(spark, exports or data_dir, output, register, files_per_step)
+    register.apply(read_table(spark, data_dir, "incident_feed"), Origin.FEED)
+    return publish_reports(
+        prepared(register.read().drop("incident_year")),
+        f"{output}/reports",
+        n_from_export=F.count_if(F.col("origin") == Origin.EXPORT.value),
+        n_from_feed=F.count_if(F.col("origin") == Origin.FEED.value),
+    )
+
+
+def _load(spark: SparkSession, source: str, output: str, register: Register, files_per_step: int) -> str:
+    """Stage the new files, apply all steps that are still pending, and name the register's column for these files.
+
+    A step's folder gets its parsed ``rows``, then the list of its ``files``, and finally the mark ``applied``.
+    """
+    found = list_files(spark, source)
+    steps = f"{output}/steps/by_{file_column(found)}"
+    if earlier := _steps(spark, steps, "files/_SUCCESS"):
+        staged = spark.read.parquet(*(f"{step}/files" for step in earlier))
+        found = found.join(staged, ["file_id", "checksum"], "left_anti")
+
+    waiting, own_rows = materialize(found, "files"), []
     while not waiting.isEmpty():
-        step = waiting.orderBy("file_id").limit(files_per_step)
-        first, last = step.agg(F.min("file_id"), F.max("file_id")).first()
-        # The range lets the scan skip the lines of other steps, and the limit above bounds the broadcast.
-        in_range = lines.where(F.col("file_id").between(first, last))
+        step, chosen = files.OwnFolder(spark, steps, "step").path, waiting.orderBy("file_id").limit(files_per_step)
+        own_rows.append(files.OwnFolder(spark, step, "rows"))
         with scratch_scope():
-            _load(Export(in_range.join(F.broadcast(step), "file_id", "left_semi")), incidents, quarantine)
-        loaded.upsert(step)
-        waiting = waiting.where(F.col("file_id") > last)
-
-    shown = ("date_time", "incident_year", "primary_type", "location_description", "arrest")
-    return incidents.read().select("incident_id", *LINE_KEY, *shown)
+            parsed = Export(read_lines(spark, source, chosen)).parse(list(INCIDENT_TYPES), required="incident_id")
+            parsed.write.parquet(own_rows[-1].path, mode="append")
+        chosen.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{step}/files")
+        waiting = waiting.where(F.col("file_id") > chosen.agg(F.max("file_id")).first()[0])
 
+    if pending := _steps(spark, steps, "files/_SUCCESS") - _steps(spark, steps, "applied"):
+        parsed = spark.read.parquet(*(f"{step}/rows-*" for step in pending))
+        rejects = latest(rejects_of(parsed), LINE_KEY, ["line_text"]).withColumn("file_id", F.expr("string(file_id)"))
+        with scratch_scope():
+            StoredTable(spark, f"{output}/quarantine", _QUARANTINE_SCHEMA, LINE_KEY).upsert(rejects)
+            register.apply(records_of(parsed), Origin.EXPORT)
+        for step in pending:
+            files.publish_text(spark, f"{step}/applied", "")
+    for rows in own_rows:
+        rows.remove()
+    return file_column(found)
 
-def _load(export: Export, incidents: StoredTable, quarantine: StoredTable) -> None:
-    """Upsert the records that beat the stored ones. Doing so twice changes nothing."""
-    parsed = materialize(export.parse(list(INCIDENT_TYPES), required="incident_id"), "parsed")
-    quarantine.upsert(rejects_of(parsed))
 
-    records = latest(records_of(parsed), INCIDENT_KEY, EXPORT_VERSION)
-    if incidents.exists():
-        records = materialize(records, "records")
-        records = newer(records, incidents.read(keys=records), INCIDENT_KEY, EXPORT_VERSION)
-    incidents.upsert(with_time(records).withColumn("incident_year", F.year("date_time")))
+def _steps(spark: SparkSession, folder: str, having: str) -> set[str]:
+    return {path.removesuffix(f"/{having}") for path in files.matching(spark, f"{folder}/*/{having}")}

@@ -18,23 +18,23 @@ from blotter.workspace import materialize, scratch_folder
 class RunningReport:
     """Counts of the current version of every incident by ``groups``, a mapping of column to type.
 
-    ``folder/ledger`` records which ``cell`` of the report each incident counts in, if any, and the cell
-    it has ``left``. Version N of ``folder/counts`` is version N - 1 plus the moves in version N of the
-    ledger. The ledger is written first, so after a stop between the two the counts can catch up.
+    ``folder/ledger`` records which ``cell`` of the report each incident counts in, if any, the cell it has
+    ``left``, and the version it ``moved_in``. Version N of ``folder/counts`` is version N - 1 plus the moves in
+    version N of the ledger. The ledger is written first, so after a stop between the two the counts catch up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, groups: Mapping[str, str]):
         self._groups = list(groups)
         cell = f"struct<{ddl(groups)}>"
         entry = f"incident_id bigint, updated_on timestamp_ntz, delivery_id bigint, cell {cell}, left {cell}"
-        self._ledger = StoredTable(spark, f"{folder}/ledger", entry, INCIDENT_KEY)
+        self._ledger = StoredTable(spark, f"{folder}/ledger", f"{entry}, moved_in bigint", INCIDENT_KEY)
         self.counts = StoredTable(spark, f"{folder}/counts", f"{ddl(groups)}, n_incidents bigint", self._groups)
 
     def start(self, incidents: DataFrame) -> None:
         """Count ``incidents`` as version 0, unless an earlier run has done so."""
         if not self._ledger.exists():
             entries = self._entries(incidents.withColumn("delivery_id", F.lit(None).cast("bigint")))
-            self._ledger.replace(entries.withColumn("left", F.lit(None).cast(entries.schema["cell"].dataType)))
+            self._ledger.replace(entries.withColumns({"left": F.lit(None), "moved_in": F.lit(0)}))
         if not self.counts.exists():
             self.counts.replace(self._count(self._ledger.read(as_of=0), "cell"))
 
@@ -42,12 +42,13 @@ class RunningReport:
         """Move every incident of which ``messages`` holds a newer version. Old and repeated ones do nothing."""
         delivered = materialize(latest(self._entries(messages), INCIDENT_KEY, FEED_VERSION), "delivered")
         moves = newer(delivered, self._ledger.read(keys=delivered), INCIDENT_KEY, FEED_VERSION, carry=["cell"])
-        self._ledger.upsert(moves.withColumn("left", F.col("replaced.cell")))
+        marks = {"left": F.col("replaced.cell"), "moved_in": F.lit(self._ledger.version() + 1)}
+        self._ledger.upsert(moves.withColumns(marks))
         for version in range(self.counts.version() + 1, self._ledger.version() + 1):
             self._add_moves(version)
 
     def _add_moves(self, version: int) -> None:
-        moves = self._ledger.changes(version)
+        moves = self._ledger.rewritten_in(version).where(F.col("moved_in") == version)
         withdrawn = self._count(moves, "left").withColumn("n_incidents", -F.col("n_incidents"))
         parts = self.counts.read().unionByName(self._count(moves, "cell")).unionByName(withdrawn)
         self.counts.replace(roll_up(parts, *self._groups).where(F.col("n_incidents") > 0), version)

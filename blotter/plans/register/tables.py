@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from blotter.operators.columns import fill_missing
 from blotter.operators.dictionaries import DICTIONARY_SCHEMA, Dictionaries
 from blotter.operators.versions import FEED_VERSION, latest, newer
-from blotter.schema import INCIDENT_KEY, INCIDENT_TYPES, ddl
+from blotter.schema import INCIDENT_KEY, INCIDENT_TYPES
+from blotter.sources.register import Origin, Register
 from blotter.sources.stored_table import StoredTable
 from blotter.sources.tables import read_incidents, read_table
 from blotter.workspace import materialize, scratch_folder
@@ -19,23 +20,16 @@ DICTIONARY_COLUMNS = ("primary_type", "location_description")
 
 
 def merge_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert the feed into ``output/incidents``, which the first run fills with the incident table.
+    """Upsert the feed into ``output/incidents``, which first takes in the data folder's incidents.
 
+    That is the table which ``load_export_table`` fills, so both jobs may share a folder, also the data folder.
     The most recently updated version of an incident wins, then the later delivery. ``outcome`` says
     whether the feed has ``inserted`` a row, ``updated`` it or ``kept`` it as it was.
     """
-    output = output or scratch_folder(spark, "merge")
-    schema = ddl(INCIDENT_TYPES | {"delivery_id": "bigint", "outcome": "string"})
-    table = StoredTable(spark, f"{output}/incidents", schema, INCIDENT_KEY)
-    if not table.exists():
-        untouched = {"delivery_id": F.lit(None).cast("bigint"), "outcome": F.lit("kept")}
-        table.replace(read_incidents(spark, data_dir).withColumns(untouched))
-
-    delivered = _latest_deliveries(read_table(spark, data_dir, "incident_feed"))
-    changes = newer(delivered, table.read(keys=delivered), INCIDENT_KEY, FEED_VERSION, carry=["outcome"])
-    was_stored_first = F.col("replaced.outcome").isin("kept", "updated")
-    table.upsert(changes.withColumn("outcome", F.when(was_stored_first, "updated").otherwise("inserted")))
-    return table.read()
+    register = Register(spark, output or scratch_folder(spark, "merge"))
+    register.start_from(data_dir)
+    register.apply(read_table(spark, data_dir, "incident_feed"), Origin.FEED)
+    return register.read().select(*INCIDENT_TYPES, "delivery_id", "outcome")
 
 
 def amendment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

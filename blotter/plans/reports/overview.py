@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.counting import count_by
 from blotter.operators.prepare import prepared
 from blotter.plans.reports.counts import COMPARED_LOCATIONS
 from blotter.schema import POSITION_COLUMNS
@@ -37,8 +36,8 @@ REPORTS = (
 )
 
 
-def stacked_counts(records: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """Count prepared records for all ``reports`` in one aggregation. Series and buckets come as text."""
+def stacked_counts(records: DataFrame, reports: Sequence[Report], **figures: Column) -> DataFrame:
+    """Count prepared records, and aggregate any ``figures``, for all ``reports``. Series and buckets come as text."""
     cells = []
     for report in reports:
         series = F.col(report.series) if report.series else F.lit(None)
@@ -48,8 +47,9 @@ def stacked_counts(records: DataFrame, reports: Sequence[Report]) -> DataFrame:
             F.col(report.bucket).cast("string").alias("bucket"),
         )
         cells.append(F.when(series.isin(*report.only_series), cell) if report.only_series else cell)
-    counted = records.select(F.inline(F.array(*cells))).where(F.col("report").isNotNull())
-    return count_by(counted, "report", "series", "bucket")
+    counted = records.select("*", F.inline(F.array(*cells))).where(F.col("report").isNotNull())
+    aggregates = (value.alias(name) for name, value in ({"n_incidents": F.count("*")} | figures).items())
+    return counted.groupBy("report", "series", "bucket").agg(*aggregates)
 
 
 def incident_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -57,16 +57,21 @@ def incident_report(spark: SparkSession, source: str, output: str | None = None)
     output = output or scratch_folder(spark, "report")
     columns = ("date_text", "primary_type", "location_description", "arrest", *POSITION_COLUMNS)
     records = prepared(open_export(spark, source).ingest(columns, f"{output}/rejects"))
-    counts = materialize(stacked_counts(records, REPORTS), "counts")
+    return publish_reports(records, f"{output}/reports")
+
+
+def publish_reports(records: DataFrame, folder: str, **figures: Column) -> DataFrame:
+    """Write each standard report on prepared records as an ordered table in ``folder``, and return them stacked."""
+    counts = materialize(stacked_counts(records, REPORTS, **figures), "counts")
     types = dict(records.dtypes)
 
     def publish(report: Report) -> None:
         names = {"bucket": report.bucket} | ({"series": report.series} if report.series else {})
         keys = [F.col(role).try_cast(types[name]).alias(name) for role, name in names.items()]
-        table = counts.where(F.col("report") == report.name).select(*keys, "n_incidents")
+        table = counts.where(F.col("report") == report.name).select(*keys, "n_incidents", *figures)
         by_size, by_bucket = F.desc("n_incidents"), F.asc(report.bucket)
         order = (by_size, by_bucket) if report.largest_first else (by_bucket, by_size)
-        write_table(table.orderBy(*order), f"{output}/reports/{report.name}")
+        write_table(table.orderBy(*order), f"{folder}/{report.name}")
 
-    concurrently(spark, publish, REPORTS)
+    concurrently(records.sparkSession, publish, REPORTS)
     return counts

@@ -1,32 +1,49 @@
 """A keyed Parquet table that takes upserts and stays readable while it is written.
 
-Every write goes to a new folder, ``snapshots/version=N`` for all rows or ``changes/version=N`` for
-changed rows, and counts only once Spark has marked it with ``_SUCCESS``. So an upsert costs as much as
-its rows, a stopped write is invisible, and the next attempt takes its place. One job writes at a time.
+Rows are sorted into files that each cover a range of keys. A manifest per version lists the current files and
+their ranges, so a read is a plain scan, and a lookup or an upsert touches only the files that may hold its keys.
+Files are never changed, and a version exists only once its manifest does. One job writes at a time.
 """
 
+import json
 import re
+import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter import files
 from blotter.operators.joins import join_null_safe
-from blotter.operators.versions import latest
-from blotter.workspace import local_table
+from blotter.schema import ddl
+from blotter.workspace import local_table, materialize
 
-_SNAPSHOTS = "snapshots"
-_CHANGES = "changes"
+ROWS_PER_FILE = 2_000_000
+# Files of under an eighth of that size are merged once there are more than this many.
+MAX_SMALL_FILES = 256
+_MAX_LISTED_KEYS = 100_000
 
-# Changes are folded into a new snapshot once they outweigh the last one, or are too many to list cheaply.
-MAX_UNFOLDED_CHANGES = 256
+
+class _File(NamedTuple):
+    """A data file below ``data``, with the range of its first key column."""
+
+    name: str
+    low: int | str
+    high: int | str
+    n_rows: int
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at ``path``, with one row per ``key``. It is empty until it is first written."""
+    """The table at ``path``, with one row per ``key``. It is empty until it is first written.
+
+    A reader may name only some of the stored columns in ``schema``; a writer must name them all.
+    """
 
     spark: SparkSession
     path: str
@@ -36,84 +53,108 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the last complete write, or -1 if there is none."""
-        return max([-1, *self._versions(_SNAPSHOTS), *self._versions(_CHANGES)])
+        manifests = files.matching(self.spark, self._manifest("*"))
+        return max((int(re.search(r"(\d+)\.json$", path)[1]) for path in manifests), default=-1)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._versions(_SNAPSHOTS))
+        return self.version() >= 0
 
     def read(self, *, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of version ``as_of``. With ``keys``, only rows whose key is in it."""
-        base, pending = self._current_versions(as_of)
-        if base < 0:
-            return local_table(self.spark, [], self._fields().toNullable().toDDL())
-
-        def scan(kind: str, versions: list[int]) -> DataFrame:
-            rows = self._scan(kind, versions)
-            return rows if keys is None else join_null_safe(rows, keys.select(*self.key), self.key, "left_semi")
-
-        snapshot = scan(_SNAPSHOTS, [base])
-        if not pending:
-            return snapshot.drop("version")
-        changes = scan(_CHANGES, pending)
-        unchanged = join_null_safe(snapshot, changes.select(*self.key), self.key, "left_anti")
-        changed = latest(changes, self.key, ["version"]) if len(pending) > 1 else changes
-        return unchanged.unionByName(changed).drop("version")
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one upsert wrote."""
-        return self._scan(_CHANGES, [version]).drop("version")
+        listed = self._files(self.version() if as_of is None else as_of)
+        if keys is None:
+            return self._scan(listed)
+        return self._matching(self._scan(self._in_range(listed, keys)), keys, "left_semi")
+
+    def rewritten_in(self, version: int) -> DataFrame:
+        """The rows of the files that ``version`` added to the one before: its changes and their neighbors."""
+        return self._scan(sorted(set(self._files(version)) - set(self._files(version - 1))))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _SNAPSHOTS, version)
+        self._files(self.version(), to_write=True)
+        self._commit(self._write(rows), version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows``, one per key, in place of any stored rows with the same keys."""
-        if not self.exists():
-            self.replace(rows, version)
-            return
-        self._write(rows, _CHANGES, version)
-        if self._should_fold():
-            self.replace(self.read(), self.version())
-
-    def _should_fold(self) -> bool:
-        base, pending = self._current_versions()
-        pending_bytes = sum(files.total_bytes(self.spark, self._folder(_CHANGES, n)) for n in pending)
-        base_bytes = files.total_bytes(self.spark, self._folder(_SNAPSHOTS, base))
-        return pending_bytes >= base_bytes or len(pending) >= MAX_UNFOLDED_CHANGES
-
-    def _current_versions(self, as_of: int | None = None) -> tuple[int, list[int]]:
-        """The last snapshot and the upserts since."""
-        snapshots, changes = (
-            [n for n in self._versions(kind) if as_of is None or n <= as_of] for kind in (_SNAPSHOTS, _CHANGES)
-        )
-        base = max(snapshots, default=-1)
-        return base, [n for n in changes if n > base]
-
-    def _folder(self, kind: str, version: int | str) -> str:
-        return f"{self.path}/{kind}/version={version}"
-
-    def _versions(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, f"{self._folder(kind, '*')}/_SUCCESS")
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        fields = StructType([*self._fields(), StructField("version", LongType())])
-        reader = self.spark.read.schema(fields).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, version) for version in versions)).select(fields.names)
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        rows = rows.select(*self._fields().names)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(self._folder(kind, self.version() + 1 if version is None else version))
-        )
+        """Add ``rows``, one per key, and rewrite the files that hold the rows which they replace."""
+        listed = self._files(self.version(), to_write=True)
+        rows = materialize(rows.select(*self._types), "upserted")
+        touched = self._holding(self._in_range(listed, rows), rows)
+        small = {file for file in listed if 8 * file.n_rows < ROWS_PER_FILE}
+        if len(small - touched) > MAX_SMALL_FILES:
+            touched |= small
+        if touched:
+            rows = self._matching(self._scan(sorted(touched)), rows, "left_anti").unionByName(rows)
+        self._commit([file for file in listed if file not in touched] + self._write(rows), version)
+
+    @cached_property
+    def _types(self) -> dict[str, str]:
+        fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return {field.name: field.dataType.simpleString() for field in fields}
+
+    def _manifest(self, version: int | str) -> str:
+        return f"{self.path}/versions/{version}.json"
+
+    def _files(self, version: int, *, to_write: bool = False) -> list[_File]:
+        if version < 0:
+            return []
+        manifest = json.loads(files.read_text(self.spark, self._manifest(version)))
+        stored = manifest["columns"]
+        if not (self._types == stored if to_write else self._types.items() <= stored.items()):
+            raise ValueError(f"{self.path} holds another table, with the columns {ddl(stored)}.")
+        return [_File(*entry) for entry in manifest["files"]]
+
+    def _commit(self, listed: list[_File], version: int | None) -> None:
+        manifest = self._manifest(self.version() + 1 if version is None else version)
+        files.publish_text(self.spark, manifest, json.dumps({"columns": self._types, "files": listed}))
+
+    def _scan(self, listed: Sequence[_File], *extra: Column) -> DataFrame:
+        if not listed:
+            return local_table(self.spark, [], ddl(self._types))
+        return self._open(*(file.name for file in listed)).select(*self._types, *extra)
+
+    def _open(self, *names: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self._types)).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in names))
+
+    def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(rows, keys.select(*self.key), self.key, how)
+
+    def _ordinal(self) -> Column:
+        """The first key column as a value that is never null, and that Spark and Python order alike."""
+        first = F.col(self.key[0]) if self.key else F.lit(None)
+        if self.key and self._types[self.key[0]] in ("int", "bigint"):
+            return F.coalesce(first, F.lit(0))
+        return F.coalesce(first.cast("string"), F.lit(""))
+
+    def _file_name(self) -> Column:
+        return F.substring_index("_metadata.file_path", "/", -2 - len(self.partition_by)).alias("_file")
+
+    def _in_range(self, listed: list[_File], keys: DataFrame) -> list[_File]:
+        """The files whose range holds one of few ``keys``, or overlaps the range of many."""
+        if not listed:
+            return []
+        ordinals = keys.select(self._ordinal().alias("ordinal"))
+        few = sorted(ordinals.limit(_MAX_LISTED_KEYS + 1).toArrow()["ordinal"].to_pylist())
+        if len(few) <= _MAX_LISTED_KEYS:
+            return [file for file in listed if bisect_left(few, file.low) < bisect_right(few, file.high)]
+        low, high = ordinals.agg(F.min("ordinal"), F.max("ordinal")).first()
+        return [file for file in listed if file.low <= high and low <= file.high]
+
+    def _holding(self, listed: list[_File], keys: DataFrame) -> set[_File]:
+        """The files that hold one of ``keys``, found by a scan of their key columns."""
+        if not listed:
+            return set()
+        found = self._matching(self._scan(listed, self._file_name()), keys, "left_semi").select("_file").distinct()
+        names = {name for (name,) in found.collect()}
+        return {file for file in listed if file.name in names}
+
+    def _write(self, rows: DataFrame) -> list[_File]:
+        folder, order = f"write=w{uuid.uuid4().hex}", [*self.partition_by, *self.key]
+        typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()))
+        writer = (typed.orderBy(*order) if order else typed).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
+        per_file = self._open(folder).groupBy(self._file_name())
+        ranges = per_file.agg(F.min(self._ordinal()), F.max(self._ordinal()), F.count("*"))
+        return sorted(_File(*row) for row in ranges.collect())

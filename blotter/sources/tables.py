@@ -35,11 +35,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incident table: ``incidents.parquet``, or else the table that a load or merge stored there."""
+    """The incident table: the one that loads and merges keep in the folder, or else ``incidents.parquet``."""
     stored = StoredTable(spark, f"{data_dir}/incidents", ddl(INCIDENT_TYPES), INCIDENT_KEY)
-    if not has_table(spark, data_dir, "incidents") and stored.exists():
-        return stored.read()
-    return read_table(spark, data_dir, "incidents")
+    return stored.read() if stored.exists() else read_table(spark, data_dir, "incidents")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """Stored tables under reruns, partial deliveries and stops."""
 
+from datetime import datetime
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans.register.loading import load_export_table
+from blotter.plans.register.history import incident_history
+from blotter.plans.register.loading import load_export_table, load_merge_report
 from blotter.plans.register.running_report import RunningReport, refresh_report_counts
 from blotter.plans.register.tables import extend_dictionaries, merge_feed
 from blotter.plans.reports.counts import count_by_type
+from blotter.sources import stored_table
 from blotter.sources.export import Export
 from blotter.sources.stored_table import StoredTable
 from blotter.workspace import local_table
@@ -15,6 +21,7 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     dicts,
+    final_plan,
     incident,
     lines_of,
     message,
@@ -27,11 +34,6 @@ from tests.support import (
 SCHEMA = "id int, year int, note string"
 
 
-@pytest.fixture
-def never_fold(monkeypatch):
-    monkeypatch.setattr(StoredTable, "_should_fold", lambda table: False)
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path), SCHEMA, ["id"], ["year"])
@@ -41,7 +43,7 @@ def upsert(table, *rows):
     table.upsert(local_table(table.spark, rows, SCHEMA))
 
 
-def test_upserts_replace_rows_by_key_even_across_partitions(spark, table, never_fold):
+def test_upserts_replace_rows_by_key_even_across_partitions(spark, table):
     assert tuples(table.read()) == []
     upsert(table, (1, 2001, "first"), (2, 2002, "first"), (None, None, "first"))
     upsert(table, (1, 2005, "second"), (3, 2001, "second"), (None, 2001, "second"))
@@ -52,20 +54,40 @@ def test_upserts_replace_rows_by_key_even_across_partitions(spark, table, never_
     assert tuples(table.read(keys=local_table(spark, [(3,), (9,)], "id int"))) == [(3, None, None)]
 
 
-def test_an_unfinished_write_is_invisible_and_is_replaced(table, tmp_path, never_fold):
+def test_an_unfinished_write_is_invisible(table):
     upsert(table, (1, 2001, "stored"))
-    upsert(table, (1, 2002, "unfinished"), (2, 2002, "unfinished"))
-    (tmp_path / "changes" / "version=1" / "_SUCCESS").unlink()
+    with stop_at(StoredTable, "_commit"), pytest.raises(Stopped):
+        upsert(table, (1, 2002, "unfinished"), (2, 2002, "unfinished"))
     assert tuples(table.read()) == [(1, 2001, "stored")]
     upsert(table, (1, 2003, "retried"))
     assert tuples(table.read()) == [(1, 2003, "retried")]
 
 
-def test_changes_are_folded_into_a_snapshot(table, tmp_path):
+@pytest.mark.parametrize("max_listed_keys", [1, 100])
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table, monkeypatch, max_listed_keys):
+    monkeypatch.setattr(stored_table, "ROWS_PER_FILE", 10)
+    monkeypatch.setattr(stored_table, "_MAX_LISTED_KEYS", max_listed_keys)
+    upsert(table, *((n, 2001 + n % 2, "old") for n in range(200)))
+    before = set(table.read().inputFiles())
+    upsert(table, (0, 2001, "new"), (77, 2001, "new"), (500, 2001, "new"))
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (20, 2)
+    assert dict(tuples(table.read().groupBy("note").count())) == {"old": 198, "new": 3}
+
+
+def test_small_files_are_merged(table, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_SMALL_FILES", 2)
     for n in range(4):
-        upsert(table, (0, 2001, f"write {n}"), (n + 1, 2001, "once"))
-    assert len(list(tmp_path.glob("snapshots/*/_SUCCESS"))) > 1
-    assert sorted(tuples(table.read())) == [(0, 2001, "write 3"), *((n, 2001, "once") for n in (1, 2, 3, 4))]
+        upsert(table, (n, 2001, "once"))
+    assert len(table.read().inputFiles()) == 1
+    assert sorted(tuples(table.read())) == [(n, 2001, "once") for n in range(4)]
+
+
+def test_a_folder_that_holds_another_table_is_refused(spark, table):
+    upsert(table, (1, 2001, "stored"))
+    with pytest.raises(ValueError, match="another table"):
+        StoredTable(spark, table.path, "id string", ["id"]).read()
+    with pytest.raises(ValueError, match="another table"):
+        StoredTable(spark, table.path, "id int", ["id"]).replace(table.read())
 
 
 def test_loading_files_in_any_order_and_twice_gives_one_table(spark, odd_dir, tmp_path):
@@ -76,9 +98,9 @@ def test_loading_files_in_any_order_and_twice_gives_one_table(spark, odd_dir, tm
         load_export_table(spark, odd_dir, output)
     assert_matches_sql(load_export_table(spark, odd_dir, output), "load_export_table", odd_dir)
 
-    assert (tmp_path / "out/incidents/snapshots/version=0/incident_year=2010").is_dir()
+    assert list(tmp_path.glob("out/incidents/data/*/incident_year=2010"))
     key = ["file_id", "line_no"]
-    quarantine = StoredTable(spark, f"{output}/quarantine", "file_id bigint, line_no bigint, reason string", key)
+    quarantine = StoredTable(spark, f"{output}/quarantine", "file_id string, line_no bigint, reason string", key)
     rejects = tuples(quarantine.read())
     assert len(rejects) == len(set(rejects))
     assert {"missing_incident_id", "bad_quotes", "bad_header"} <= {reason for _, _, reason in rejects}
@@ -118,6 +140,63 @@ def test_reports_read_the_merged_table(spark, tmp_path):
     assert tuples(count_by_type(spark, f"{tmp_path}/out")) == [("FRAUD", 2, 1), ("THEFT", 1, 2)]
 
 
+def test_loads_merges_and_reports_share_one_folder(spark, tmp_path, no_broadcast):
+    def load(file_id, *records):
+        header = "ID,Primary Type,Updated On,Location Description,X Coordinate,Y Coordinate,Latitude,Longitude"
+        lines = [f"{key},{kind},01/01/{year} 12:00:00 AM,STREET,1,1,1,1" for key, kind, year in records]
+        load_export_table(spark, write_csv_files(tmp_path / "in", lines_of({file_id: [header, *lines]})), city)
+
+    feed = [message(key, key, primary_type="FRAUD") for key in (1, 3, 5, 6)]
+    city = write_tables(tmp_path / "city", incidents=[incident(1), incident(2)], incident_feed=feed)
+    load(1, (3, "ARSON", 2019), (4, "ARSON", 2019), (5, "ARSON", 2020))
+    outcomes = dict(tuples(merge_feed(spark, city, city).select("incident_id", "outcome")))
+    assert outcomes == {1: "updated", 2: "kept", 3: "updated", 4: "kept", 5: "kept", 6: "inserted"}
+    load(2, (1, "ARSON", 2018), (6, "ARSON", 2021), (7, "ARSON", 2018))
+
+    report = count_by_type(spark, city)
+    assert tuples(report) == [("ARSON", 4, 1), ("FRAUD", 2, 2), ("THEFT", 1, 3)]
+    assert "incident_id" not in final_plan(report)
+    assert not list(tmp_path.glob("city/steps/*/*/rows-*"))
+
+
+def test_a_load_of_many_steps_looks_up_the_stored_keys_once(spark, odd_dir, tmp_path):
+    merge_feed(spark, odd_dir, str(tmp_path))
+    with patch.object(StoredTable, "read", autospec=True, side_effect=StoredTable.read) as read:
+        load_export_table(spark, odd_dir, str(tmp_path), files_per_step=4)
+    assert sum("keys" in call.kwargs for call in read.call_args_list) == 1
+
+    assert_matches_sql(load_merge_report(spark, odd_dir, str(tmp_path)), "load_merge_report", odd_dir)
+    assert pq.read_table(tmp_path / "reports/type").column_names[1:] == ["n_incidents", "n_from_export", "n_from_feed"]
+
+
+def test_a_small_batch_reads_only_part_of_the_ledger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "ROWS_PER_FILE", 10)
+    feed = [message(1, 55, primary_type="FRAUD")]
+    city = write_tables(tmp_path, incidents=[incident(n) for n in range(100)], incident_feed=feed)
+    with patch.object(StoredTable, "_scan", autospec=True, side_effect=StoredTable._scan) as scan:
+        counts = refresh_report_counts(spark, city)
+    assert sorted(tuples(counts)) == [("FRAUD", 9, 0, 1, 1), ("THEFT", 9, 100, 99, -1)]
+    first_count, *later = (len(call.args[1]) for call in scan.call_args_list if call.args[0].path.endswith("ledger"))
+    assert (first_count, set(later)) == (10, {1})
+
+
+def test_a_late_version_takes_its_place_in_the_history(spark, tmp_path):
+    def history(name, *feed):
+        city = write_tables(tmp_path / name, incidents=[incident(1, latitude=0.0)], incident_feed=feed)
+        rows = incident_history(spark, city, f"{tmp_path}/out")
+        return sorted(tuples(rows.selectExpr("version_no", "delivery_id", "year(valid_to)", "is_current")))
+
+    unchanged = message(8, 1, latitude=-0.0, updated_on=datetime(2021, 1, 1))
+    late = message(9, 1, arrest=True, updated_on=datetime(2020, 1, 1))
+    assert history("first", unchanged, unchanged) == [(1, None, None, True)]
+    with stop_at(StoredTable, "_commit"), pytest.raises(Stopped):
+        history("stopped", late)
+    expected = [(1, None, 2020, False), (2, 9, 2021, False), (3, 8, None, True)]
+    assert history("second", late) == expected
+    with stop_at(StoredTable, "upsert"):
+        assert history("again", late, unchanged) == expected
+
+
 def test_counts_catch_up_after_a_stop_between_ledger_and_counts(spark, odd_dir, half_feed_dir, tmp_path):
     with stop_at(RunningReport, "_add_moves"), pytest.raises(Stopped):
         refresh_report_counts(spark, half_feed_dir, f"{tmp_path}/out")
