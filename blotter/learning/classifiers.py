@@ -27,7 +27,9 @@ BLOCK_SIZE = 128
 # With fewer rows than these, a task costs more to schedule than to run.
 _MIN_REGRESSION_ROWS_PER_TASK = 12_000
 _MIN_NETWORK_ROWS_PER_TASK = 1_000
-_MAX_ROWS_PER_TASK = 1_000_000
+_MAX_ROWS_PER_TASK = 250_000
+_SMALL_FIT_TASKS = 8
+_ROWS_PER_LOT = 1_000
 
 
 class Shape(NamedTuple):
@@ -101,14 +103,25 @@ def _fit_iteratively(train: DataFrame, shape: Shape, stages: list[Estimator], mi
     n_rows, lowest, highest = train.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return Classifier(None, [lowest] if n_rows else [])
-    # MLlib caches its input, so this one shuffle evens out the load of all passes.
-    n_cores = train.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_cores, math.ceil(n_rows / min_rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    spread = train.select("features", "label").repartition(n_tasks)
-    vectors = spread.select(array_to_vector(F.col("features")).alias("vector"), "label")
+    n_tasks = max(min(_SMALL_FIT_TASKS, math.ceil(n_rows / min_rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    vectors = laid_out(train, n_tasks).select(array_to_vector(F.col("features")).alias("vector"), "label")
     return Classifier(Pipeline(stages=stages).fit(vectors), list(range(shape.n_labels)))
 
 
+def laid_out(train: DataFrame, n_tasks: int) -> DataFrame:
+    """Spread ``features`` and ``label`` evenly, in a layout that depends only on their content.
+
+    MLlib caches its input, so this serves all passes. Equal rows travel as counts, in lots that spread a hot one.
+    """
+    lots = train.groupBy("features", "label").count().selectExpr(
+        "features", "label", f"explode(sequence(count, 1, -{_ROWS_PER_LOT})) AS n_left"
+    )
+    ticketed = lots.withColumn("ticket", F.xxhash64(*lots.columns))
+    spread = ticketed.repartition(n_tasks, "ticket").sortWithinPartitions("ticket")
+    copies = F.explode(F.expr(f"sequence(1, least(n_left, {_ROWS_PER_LOT}))"))
+    return spread.withColumn("copy", copies).select("features", "label")
+
+
 def label_totals(train: DataFrame, n_features: int, by: Sequence[str] = ()) -> DataFrame:
     """Compute all that naive Bayes needs to know: per label, ``n_rows`` and the array ``rank_sums``."""
     sums = F.expr(f"array({', '.join(f'sum(bigint(features[{index}]))' for index in range(n_features))})")

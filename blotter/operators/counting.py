@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import join_null_safe
 
+_TIE_SALTS = 4096
+
 
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of rows in each group, as ``n_incidents``. Null is a group of its own."""
@@ -41,17 +43,21 @@ def largest_first(counts: DataFrame) -> DataFrame:
 def top_counts(counts: DataFrame, within: Sequence[str], n: int) -> DataFrame:
     """The rows that rank among their group's ``n`` largest, ties included, with ``count_rank`` and ``share``.
 
-    The windows see only a group's distinct counts, which are few however many rows the group has.
+    The windows see only a group's distinct counts, which are few however many rows the group has. Its long tail
+    shares one count, so ranks are joined back under a salt, and each rank is sent only to the salts in use.
     """
+    salted = counts.withColumn("_salt", F.pmod(F.hash(*counts.columns), F.lit(_TIE_SALTS)))
     group = Window.partitionBy(*within)
+    rank = _count_rank(group.orderBy(F.desc("n_incidents")))
     share = F.col("n_incidents") / F.sum(F.col("n_incidents") * F.col("n_tied")).over(group)
     leading = (
-        counts.groupBy(*within, "n_incidents")
-        .agg(F.count("*").alias("n_tied"))
-        .select(*within, "n_incidents", _count_rank(group.orderBy(F.desc("n_incidents"))), share.alias("share"))
+        salted.groupBy(*within, "n_incidents")
+        .agg(F.count("*").alias("n_tied"), F.collect_set("_salt").alias("_salt"))
+        .select(*within, "n_incidents", "_salt", rank, share.alias("share"))
         .where(F.col("count_rank") <= n)
+        .withColumn("_salt", F.explode("_salt"))
     )
-    return join_null_safe(counts, leading, [*within, "n_incidents"])
+    return join_null_safe(salted, leading, [*within, "n_incidents", "_salt"]).drop("_salt")
 
 
 def _count_rank(larger_first: WindowSpec) -> Column:

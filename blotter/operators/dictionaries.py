@@ -1,7 +1,7 @@
 """Dictionaries that map the distinct values of columns to dense integer codes, and back.
 
 All dictionaries of a table are built in one scan and stay a distributed table. None is collected, and
-each is broadcast only if it measures small.
+they are broadcast, smallest first, only as long as they measure small together.
 """
 
 from collections.abc import Sequence
@@ -91,5 +91,7 @@ class Dictionaries:
     def _join(self, rows: DataFrame, column: str, key: tuple[str, str], found: tuple[str, str]) -> DataFrame:
         """``key`` and ``found`` are each an expression over the entries and its name in ``rows``."""
         table = self.of(column).selectExpr(" AS ".join(key), " AS ".join(found), "n_rows")
-        n_bytes = self._sizes.get(column, _Size()).n_bytes
+        # A query may join all dictionaries, so each is charged together with those that are no larger.
+        own = self._sizes.get(column, _Size()).n_bytes
+        n_bytes = sum(size.n_bytes for size in self._sizes.values() if size.n_bytes <= own)
         return lookup(rows, table.drop("n_rows"), [key[1]], n_bytes=n_bytes, key_counts=table)

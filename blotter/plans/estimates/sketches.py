@@ -28,12 +28,10 @@ PERCENTILES = (1, 25, 50, 75, 99)
 
 # 2**14 entries give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
-# A percentile's position is off by at most one in this many rows.
-_PERCENTILE_ACCURACY = 2_000
-# No task may have to merge a sketch from every input split. Sketches of the whole table are merged in
-# groups first, and sketches per group are built by a bounded number of tasks.
+# With this many values per level, a percentile's position is off by about 0.07% at most.
+_QUANTILE_SKETCH_SIZE = 4_096
+# No task may have to merge a sketch from every input split, so sketches are merged in groups first.
 _MERGE_GROUPS = 256
-_MAX_SKETCHING_TASKS = 10_000
 
 
 def _hashed(column: str) -> str:
@@ -73,9 +71,10 @@ def approx_blocks_by_type_year(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = (
         dated(read_incidents(spark, data_dir).where(F.col("block").isNotNull()))
         .select("primary_type", "incident_year", F.expr(_hashed("block")).alias("block"))
-        .coalesce(_MAX_SKETCHING_TASKS)
-        .groupBy("primary_type", "incident_year")
+        .groupBy("primary_type", "incident_year", F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("n_incidents"), F.hll_sketch_agg("block", _SKETCH_BITS).alias("blocks"))
+        .groupBy("primary_type", "incident_year")
+        .agg(F.sum("n_incidents").alias("n_incidents"), F.hll_union_agg("blocks").alias("blocks"))
     )
     to_date = F.hll_union_agg("blocks").over(Window.partitionBy("primary_type").orderBy("incident_year"))
     estimates = {
@@ -89,15 +88,18 @@ def approx_coordinate_quantiles(
     spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Estimate percentiles of each district's x and y: its median point and its extent without strays."""
-    fractions = [percentile / 100 for percentile in percentiles]
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    sketches = (F.kll_sketch_agg_double(axis, _QUANTILE_SKETCH_SIZE).alias(axis) for axis in "xy")
+    merged = {axis: F.kll_merge_agg_double(axis, _QUANTILE_SKETCH_SIZE) for axis in "xy"}
     return (
         points(read_incidents(spark, data_dir))
         .select("district", "x", "y")
-        .coalesce(_MAX_SKETCHING_TASKS)
+        .groupBy("district", F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("n_points"), *sketches)
         .groupBy("district")
         .agg(
-            F.count("*").alias("n_points"),
-            *(F.percentile_approx(axis, fractions, _PERCENTILE_ACCURACY).alias(axis) for axis in ("x", "y")),
+            F.sum("n_points").alias("n_points"),
+            *(F.kll_sketch_get_quantile_double(merged[axis], fractions).alias(axis) for axis in "xy"),
         )
         .withColumn("pct", F.lit(list(percentiles)))
         .select("district", "n_points", F.inline(F.arrays_zip("pct", "x", "y")))

@@ -29,25 +29,21 @@ def stream_prepare_feed(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append each message once, with its calendar columns, to ``output/prepared`` or ``output/quarantine``.
+    """Append each message once, whole and with its calendar columns, to ``output/messages``.
 
+    That is divided into ``table=prepared`` and ``table=quarantine``; read it from the top and filter on ``table``.
     ``status`` is ``ok``, or says why the message is quarantined: ``no_point`` or ``no_location``.
     """
     output = output or scratch_folder(spark, "stream")
     status = F.when(is_reportable(), "ok").when(is_placed(), "no_location").otherwise("no_point")
-    rows = with_calendar(feed_stream(spark, data_dir, files_per_batch)).select(
-        "delivery_id", "incident_id", status.alias("status"), "primary_type", "date_time", *CALENDAR_FEATURES
+    table = F.when(is_reportable(), "prepared").otherwise("quarantine")
+    messages, calendar = feed_stream(spark, data_dir, files_per_batch), ("date_time", *CALENDAR_FEATURES)
+    rows = with_calendar(first_deliveries(messages)).select(
+        *messages.columns, *calendar, status.alias("status"), table.alias("table")
     )
-    # The copies of a message share its status, so each table's stream remembers only its own ids.
-    is_ok = F.col("status") == "ok"
-    run_streams(
-        spark,
-        output,
-        every,
-        prepared=append_to(first_deliveries(rows.where(is_ok)), f"{output}/prepared"),
-        quarantine=append_to(first_deliveries(rows.where(~is_ok)), f"{output}/quarantine"),
-    )
-    return read_appended(rows, f"{output}/prepared").union(read_appended(rows, f"{output}/quarantine"))
+    run_streams(spark, output, every, messages=append_to(rows, f"{output}/messages").partitionBy("table"))
+    stored = read_appended(rows, f"{output}/messages")
+    return stored.select("delivery_id", "incident_id", "status", "primary_type", *calendar)
 
 
 def stream_latest_versions(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import epoch_seconds
 from blotter.learning.classifiers import fit_naive_bayes
-from blotter.learning.clustering import CENTER_SCHEMA, HOTSPOT_COUNT, Clustering, weighted_mean
+from blotter.learning.clustering import CENTER_SCHEMA, HOTSPOT_COUNT, Clustering
 from blotter.learning.features import FORECAST_FEATURES, LABEL
 from blotter.learning.selection import fit_clustering
 from blotter.learning.type_model import TrainingTable, TypeModel
@@ -48,8 +48,8 @@ def stream_classify_feed(
 
     shown = ("delivery_id", "incident_id", LABEL)
     messages = feed_stream(spark, data_dir, files_per_batch).select(*shown, "date_text", *CIRCUMSTANCE_COLUMNS)
-    scored = TypeModel.load(spark, f"{output}/model").predict(with_calendar(messages))
-    predictions = first_deliveries(scored.select(*shown, "predicted_type"))
+    scored = TypeModel.load(spark, f"{output}/model").predict(with_calendar(first_deliveries(messages)))
+    predictions = scored.select(*shown, "predicted_type")
     run_streams(spark, output, every, predictions=append_to(predictions, f"{output}/predictions"))
     return read_appended(predictions, f"{output}/predictions")
 
@@ -118,6 +118,8 @@ def _moved_centers(centers: DataFrame, arrivals: DataFrame, half_life_days: floa
     first_arrival = arrivals.agg(F.min("published_at")).scalar()
     old = centers.select(
         "cluster",
+        "center_x",
+        "center_y",
         F.col("center_x").alias("x"),
         F.col("center_y").alias("y"),
         "weight",
@@ -129,16 +131,17 @@ def _moved_centers(centers: DataFrame, arrivals: DataFrame, half_life_days: floa
 
     now = F.greatest(centers.agg(F.max("as_of")).scalar(), arrivals.agg(F.max("published_at")).scalar())
     age_days = F.coalesce((epoch_seconds(F.col("as_of")) - epoch_seconds(F.col("published_at"))) / 86400, F.lit(0.0))
-    # The floor keeps a center in place, rather than undefined, when everything near it has faded.
-    faded = F.greatest(F.col("weight") * F.pow(0.5, age_days / half_life_days), F.lit(1e-200))
+    faded = F.col("weight") * F.pow(0.5, age_days / half_life_days)
+    # A center stays in place when everything near it has faded to nothing.
+    shifts = (f"coalesce(try_divide(sum(weight * ({axis} - center_{axis})), sum(weight)), 0)" for axis in "xy")
     return (
         members.withColumn("as_of", now)
         .withColumn("weight", faded)
-        .groupBy("cluster", "as_of")
+        .groupBy("cluster", "center_x", "center_y", "as_of")
         .agg(
-            weighted_mean("x").alias("center_x"),
-            weighted_mean("y").alias("center_y"),
+            F.array(*map(F.expr, shifts)).alias("shift"),
             F.sum("weight").alias("weight"),
             F.sum("n_arrived").alias("n_arrived"),
         )
+        .withColumns({"center_x": F.expr("center_x + shift[0]"), "center_y": F.expr("center_y + shift[1]")})
     )

@@ -1,16 +1,20 @@
 """The distributed building blocks, including the paths that they take only on large or skewed data."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
+from blotter.learning.classifiers import laid_out
+from blotter.learning.features import with_features
 from blotter.operators import sampling
 from blotter.operators.columns import fill_missing, flags_to_numeric, normalize_names
+from blotter.operators.counting import top_counts
 from blotter.operators.dictionaries import Dictionaries
-from blotter.operators.joins import lookup
+from blotter.operators.joins import BROADCAST_SETTING, lookup
 from blotter.operators.numbering import with_row_index
 from blotter.operators.sampling import exact_sample, sample_per_group
 from blotter.plans.preparation.shaping import sample_exact, train_test_split
@@ -127,6 +131,30 @@ def test_dictionaries_too_large_to_broadcast_give_the_same_codes(spark, categori
         assert_codes_equal_string_indexer(categories)
 
 
+def test_dictionaries_share_one_broadcast_budget(spark):
+    rows = spark.range(100).selectExpr("id AS a", "id + 100 AS b", "id % 2 AS c")
+    with settings(spark, {BROADCAST_SETTING: "8000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(with_features(rows, Dictionaries.build(rows, rows.columns), rows.columns))
+    assert re.findall(r"SortMergeJoin \[(\w)#", plan) == ["b"]
+
+
+def test_the_long_tail_of_one_group_is_ranked_in_many_tasks(spark, no_broadcast):
+    counts = spark.range(6000).selectExpr("0 AS beat", "id AS block", "IF(id = 0, 5L, 1L) AS n_incidents")
+    with settings(spark, UNCOALESCED):
+        rows = dicts(top_counts(counts, ["beat"], 2).withColumn("task", F.spark_partition_id()))
+    assert Counter(row["count_rank"] for row in rows) == {1: 1, 2: 5999}
+    assert max(Counter(row["task"] for row in rows).values()) < len(rows) / 4
+
+
+def test_training_rows_are_laid_out_by_content_and_a_hot_row_is_spread(spark):
+    rows = spark.range(30_000).selectExpr("array(double(IF(id % 3 = 0, 0, id))) AS features", "1 AS label")
+    layouts = (laid_out(own, 8).withColumn("task", F.spark_partition_id()) for own in (rows, rows.repartition(3)))
+    first, second = map(tuples, layouts)
+    assert first == second
+    assert sorted(row[:2] for row in first) == sorted(tuples(rows))
+    assert len({task for features, _, task in first if features == [0]}) > 3
+
+
 def test_names_gaps_and_flags(spark):
     rows = local_table(spark, [(None,) * 5], "`A b` int, `X Y` double, Text string, flag boolean, kept string")
     cleaned = flags_to_numeric(fill_missing(normalize_names(rows), ["a_b", "x_y", "text", "flag"]))

@@ -78,10 +78,18 @@ def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         feed_tables.stream_prepare_feed(spark, str(tmp_path))
 
 
-def test_messages_go_to_the_table_of_their_status(spark, odd_dir, tmp_path):
+def test_whole_messages_go_to_the_table_of_their_status_in_one_stream(spark, odd_dir, tmp_path):
     feed_tables.stream_prepare_feed(spark, odd_dir, str(tmp_path))
-    assert set(pq.read_table(tmp_path / "prepared")["status"].to_pylist()) == {"ok"}
-    assert set(pq.read_table(tmp_path / "quarantine")["status"].to_pylist()) == {"no_point", "no_location"}
+    assert len(list(tmp_path.glob("checkpoints/*"))) == 1
+    for name, statuses in (("prepared", {"ok"}), ("quarantine", {"no_point", "no_location"})):
+        table = pq.read_table(tmp_path / "messages" / f"table={name}")
+        assert set(table["status"].to_pylist()) == statuses
+        assert set(table.column_names) > set(message(1, 1))
+
+
+def test_landed_lines_refuse_a_batch_size(spark, odd_dir):
+    with pytest.raises(ValueError, match="files_per_batch"):
+        live_counts.stream_export_files(spark, odd_dir, files_per_batch=1)
 
 
 def test_csv_files_count_once_as_they_arrive(spark, tmp_path):
@@ -124,3 +132,11 @@ def test_centers_follow_arrivals_while_older_points_fade(spark, tmp_path):
     assert moved["center_x"] == pytest.approx((4 * 1000 / 4 + 2000 / 4 + 4000) / 2.25)
     assert (moved["weight"], moved["n_arrived"], moved["as_of"]) == (2.25, 2, datetime(2020, 1, 21))
     assert (unmoved["center_x"], unmoved["weight"], unmoved["n_arrived"]) == (90_000, 2, 0)
+
+
+def test_a_center_whose_points_have_faded_away_stays_in_place(spark, tmp_path):
+    incidents = [incident(1), incident(2, x_coordinate=90_000.0)]
+    feed = [message(1, 1), message(2, 2, x_coordinate=4000.0) | {"published_at": datetime(2030, 1, 1)}]
+    folder = write_tables(tmp_path, incidents=incidents, incident_feed=feed)
+    centers = dicts(live_models.stream_update_hotspots(spark, folder, k=2, half_life_days=1).orderBy("cluster"))
+    assert [(row["center_x"], row["weight"]) for row in centers] == [(4000, 1), (90_000, 0)]
