@@ -42,7 +42,8 @@ def test_the_query_equals_its_sql(spark, medium_dir):
 
 
 def test_odd_rows_on_both_sides_without_broadcasts(spark, no_broadcast):
-    benchmark = [(10, ITEM), (9, ITEM), (9, ITEM), (2, "Él"), (3, None), (4, "?!"), (5, "ba ba"), (None, prose(907, 12))]
+    benchmark = [(10, ITEM), (9, ITEM), (9, ITEM), (2, "Él"), (3, None), (4, "?!"), (5, "ba ba")]
+    benchmark.append((None, prose(907, 12)))
     rows = [
         *odd_rows(),
         (1, f"Before: {ITEM.upper().replace(' ', '_')}, after"),

@@ -19,7 +19,8 @@ TRAINING = [("ba", prose(1, 300)), ("ba", prose(2, 50)), ("zw", prose(3, 200, OT
 
 
 def trained(spark, rows=TRAINING, **options):
-    return train_languages(local_table(spark, [*rows, (None, "no language"), ("xx", None)], "lang string, text string"), **options)
+    docs = local_table(spark, [*rows, (None, "no language"), ("xx", None)], "lang string, text string")
+    return train_languages(docs, **options)
 
 
 def ppm_bits(training, text, order):

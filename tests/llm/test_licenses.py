@@ -6,7 +6,7 @@ import re
 import pytest
 
 from blotter.llm.license_texts import LICENSE_TEMPLATES
-from blotter.llm.licenses import BAND_ROWS, bands_needed, scan_licenses, standard_templates
+from blotter.llm.licenses import BAND_ROWS, bands_needed, scan_licenses
 from blotter.llm.queries import license_findings
 from blotter.workspace import local_table
 from tests.llm.support import by_repr, corpus, odd_rows, prose
@@ -22,9 +22,9 @@ def containment(template, text_shingles):
     return len(shingles(template) & text_shingles) / len(shingles(template))
 
 
-def scanned(spark, rows, templates=None):
-    table = standard_templates(spark) if templates is None else local_table(spark, templates, "license string, text string")
-    return by_repr((doc_id, [tuple(one.values()) for one in matches]) for doc_id, matches in tuples(scan_licenses(corpus(spark, rows), table)))
+def scanned(spark, rows, templates=LICENSE_TEMPLATES):
+    found = scan_licenses(corpus(spark, rows), local_table(spark, templates, "license string, text string"))
+    return by_repr((doc_id, [tuple(one.values()) for one in matches]) for doc_id, matches in tuples(found))
 
 
 def test_the_query_equals_brute_force(spark, small_dir):
@@ -37,7 +37,8 @@ def test_the_query_equals_brute_force(spark, small_dir):
 
 
 def test_every_standard_template_is_found_as_itself_at_any_offset(spark):
-    rows = [(number, f"{prose(0, number)} {text.upper()} {prose(1, 40)}") for number, (_, text) in enumerate(LICENSE_TEMPLATES)]
+    texts = [text.upper() for _, text in LICENSE_TEMPLATES]
+    rows = [(number, f"{prose(0, number)} {text} {prose(1, 40)}") for number, text in enumerate(texts)]
     expected = [
         (number, [(number, number + len(re.findall(r"\w+", text)), name, 1.0)])
         for number, (name, text) in enumerate(LICENSE_TEMPLATES)
@@ -50,7 +51,8 @@ def test_edited_copies_match_exactly_from_the_threshold_on(spark, no_broadcast):
     templates = [(f"made-up-{size}", prose(size, size)) for size in (7, 12, 20, 33, 150)]
     for doc_id in range(200):
         name, template = draw.choice(templates)
-        text = " ".join([prose(-doc_id, draw.randint(0, 40)), *("edit" if draw.random() < 0.07 else word for word in template.split())])
+        opening = prose(-doc_id, draw.randint(0, 40))
+        text = " ".join([opening, *("edit" if draw.random() < 0.07 else word for word in template.split())])
         rows.append((doc_id, text))
         share = containment(template, shingles(text))
         expected.append((doc_id, [(name, share)] * (share >= 0.8)))

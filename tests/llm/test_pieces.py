@@ -18,8 +18,8 @@ from blotter.workspace import local_table
 from tests.llm.support import corpus, odd_rows
 from tests.support import table_rows, tuples
 
-FRAGMENTS = st.sampled_from([" ", " " * 17, "▁", "\n", "the", "ing", "a" * 40, "<s>", "<0x41>", "é", "日本", "\U0001f9ea"])
-TEXTS = st.lists(FRAGMENTS | st.text(max_size=4), max_size=25).map("".join)
+FRAGMENTS = [" ", " " * 17, "▁", "\n", "the", "ing", "a" * 40, "<s>", "<0x41>", "é", "日本", "\U0001f9ea"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=25).map("".join)
 IDS = st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([0, 1, 2, 172, 198, 28705]), max_size=8)
 
 
@@ -37,8 +37,8 @@ def test_the_query_equals_the_library(spark, medium_dir, library):
     expected = []
     for row in table_rows(medium_dir, "documents"):
         ids = library.encode(row["text"], add_bos=True, add_eos=True)
-        digests = (sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()))
-        expected.append((row["doc_id"], len(ids), *digests))
+        packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
+        expected.append((row["doc_id"], len(ids), sha256(packed).hexdigest(), sha256(decoded).hexdigest()))
     assert sorted(tuples(token_digests(spark, medium_dir))) == sorted(expected)
 
 
@@ -52,7 +52,8 @@ def test_any_texts_encode_like_the_library(codec, library, texts):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(lists=st.lists(IDS, max_size=6))
 def test_any_ids_decode_like_the_library(codec, library, lists):
-    assert codec.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) or "" for ids in lists]
+    expected = [library.decode(ids) or "" for ids in lists]
+    assert codec.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == expected
 
 
 def test_odd_rows_make_an_exact_round_trip(spark, library):
@@ -69,7 +70,8 @@ def test_null_ids_decode_to_nothing(spark):
 
 
 def test_wrong_merges_and_unknown_ids_are_refused(codec):
-    with patch.object(MergeTable, "merge", lambda _, symbols, lengths: symbols), pytest.raises(ValueError, match="library"):
+    merging_nothing = patch.object(MergeTable, "merge", lambda _, symbols, lengths: symbols)
+    with merging_nothing, pytest.raises(ValueError, match="library"):
         codec.encode(pa.array(["unmerged"]))
     with pytest.raises(ValueError, match="between 0 and"):
         codec.decode(pa.array([[32_000]]))

@@ -49,7 +49,8 @@ def test_metadata_teaches_content_the_words_that_no_label_covers(spark):
 
 def test_odd_rows_and_labels(spark):
     docs = corpus(spark, [*mixed_rows(), *odd_rows(), (None, shouting(1))])
-    labels = [*((doc_id, doc_id % 2) for doc_id in range(60)), (1, 1), (2, 1), (61, None), (None, 0), (5000, 1), (900, 1)]
+    labels = [(doc_id, doc_id % 2) for doc_id in range(60)]
+    labels += [(1, 1), (2, 1), (61, None), (None, 0), (5000, 1), (900, 1)]
     scores = tuples(score_quality(docs, labels_of(spark, labels), ONE_ROUND).select("doc_id", "score"))
     assert by_repr(doc_id for doc_id, _ in scores) == by_repr(row[0] for row in tuples(docs))
     assert [score for doc_id, score in scores if doc_id in (900, 901, 902)] == [0, 0, 0]
@@ -58,7 +59,8 @@ def test_odd_rows_and_labels(spark):
     assert kept.dtypes == docs.dtypes
     ids = by_repr(row[0] for row in tuples(kept))
     assert ids == by_repr(doc_id for doc_id, score in scores if score >= 0.5)
-    assert [doc_id for doc_id in ids if doc_id not in (903, 904, 905)] == by_repr([*range(1, 120, 2), 906, 906, 907, 907, None])
+    ordinary = [doc_id for doc_id in ids if doc_id not in (903, 904, 905)]
+    assert ordinary == by_repr([*range(1, 120, 2), 906, 906, 907, 907, None])
 
 
 def test_without_both_classes_nothing_with_words_is_rejected(spark):

@@ -36,7 +36,8 @@ def groups(nodes, links):
 
 
 def close_groups(values, distance):
-    return groups(values, (pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance))
+    pairs = combinations(values, 2)
+    return groups(values, ((left, right) for left, right in pairs if ((left ^ right) % 2**64).bit_count() <= distance))
 
 
 def expected_components(rows):

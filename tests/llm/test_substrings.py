@@ -26,8 +26,9 @@ def brute_force(rows, window):
             if passage in seen:
                 removed.update(range(start, start + window))
             seen.add(passage)
-        results[doc_id, text] = doc_id, [word for place, word in enumerate(words) if place not in removed], len(words), removed
-    return by_repr((*results[row][:3], sorted(results[row][3])) for row in rows)
+        kept = [word for place, word in enumerate(words) if place not in removed]
+        results[doc_id, text] = doc_id, kept, len(words), sorted(removed)
+    return by_repr(results[row] for row in rows)
 
 
 def found(docs, **options):
@@ -63,7 +64,7 @@ def test_odd_rows(spark):
 def test_split_buckets_and_tiny_vocabularies(spark, no_broadcast, window, bucket_runs):
     draw = random.Random(window)
     rows = [
-        (doc_id, " ".join([prose(doc_id, draw.randint(0, 90), ["a", "b"]), PASSAGE * (doc_id % 3 == 0), prose(-doc_id, 9)]))
+        (doc_id, f"{prose(doc_id, draw.randint(0, 90), 'ab')} {PASSAGE * (doc_id % 3 == 0)} {prose(-doc_id, 9)}")
         for doc_id in draw.sample(range(1000), 150)
     ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):

@@ -42,7 +42,8 @@ def test_trees_are_nested_covering_and_separated():
     tree = build_tree(np.arange(2000), clustered(2000), leaf_size=8)
     assert sorted(tree.ids) == list(range(2000))
     for start, size, radius, first, count in zip(tree.start, tree.size, tree.radius, tree.first_child, tree.n_children):
-        assert np.linalg.norm(tree.points[start : start + size] - tree.points[start], axis=1).max() == pytest.approx(radius)
+        members = tree.points[start : start + size]
+        assert np.linalg.norm(members - members[0], axis=1).max() == pytest.approx(radius)
         children = slice(first, first + count)
         assert not count or (tree.start[first], tree.size[children].sum()) == (start, size)
         for left, right in combinations(tree.points[tree.start[children]], 2):

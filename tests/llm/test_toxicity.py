@@ -61,7 +61,7 @@ def test_empty_tables(spark, network):
 def test_windows_overlap_and_cover_every_word():
     sizes = [0, 1, 32, 33, 56, 57, 500]
     passages = Passages(pa.array([prose(size, size) for size in sizes] + ["x" * 65]))
-    covered = {word for start, length in zip(passages.starts, passages.lengths) for word in range(start, start + length)}
+    covered = set().union(*map(range, passages.starts, passages.starts + passages.lengths))
     assert covered == set(range(sum(sizes) + 3))
     assert np.diff(passages.starts[passages.texts == 6]).max() < WINDOW_WORDS
 
@@ -69,7 +69,8 @@ def test_windows_overlap_and_cover_every_word():
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     weights = {name: random.normal(0, 0.5, array.shape) for name, array in initial_weights(3, 2, random).items()}
-    inputs, is_real, d_logits = random.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 1, 3, 5], random.normal(size=4)
+    inputs, d_logits = random.normal(size=(5, 3, 4)), random.normal(size=4)
+    is_real = np.arange(5)[:, None] < [5, 1, 3, 5]
     gradients, d_inputs = Pass(weights, inputs, is_real, for_training=True).gradients(d_logits)
     for array, gradient in [(inputs, d_inputs), *((weights[name], gradients[name]) for name in weights)]:
         for place in np.ndindex(array.shape):

@@ -12,7 +12,8 @@ from tests.support import settings, tuples
 
 
 def judged(spark, pages, rules, **options):
-    pages = local_table(spark, [(*page, "a", "b") for page in pages], "page_id long, url string, host string, key string")
+    rows = [(*page, "clash", "clash") for page in pages]
+    pages = local_table(spark, rows, "page_id long, url string, host string, key string")
     return tuples(judge_urls(pages, local_table(spark, rules, "host string, path string, verdict string"), **options))
 
 
@@ -45,7 +46,8 @@ def test_nested_rules_across_ranges_and_a_hot_url(spark, n_ranges):
     draw = random.Random(1)
 
     def place():
-        return ".".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 4))), "/" + "".join(draw.choices("x/", k=draw.randint(0, 4)))
+        host = ".".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 4)))
+        return host, "/" + "".join(draw.choices("x/", k=draw.randint(0, 4)))
 
     rules = {place(): draw.choice(["allow", "block"]) for _ in range(150)}
     places = [place() for _ in range(800)] + [("a.b", "/x")] * 400
@@ -55,7 +57,8 @@ def test_nested_rules_across_ranges_and_a_hot_url(spark, n_ranges):
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         expected.append((page_id, host, path, best and "".join(best), rules.get(best, "block")))
     pages = [(page_id, f"https://{host}{path}") for page_id, (host, path) in enumerate(places)]
-    with settings(spark, {"spark.sql.shuffle.partitions": n_ranges, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+    layout = {"spark.sql.shuffle.partitions": n_ranges, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}
+    with settings(spark, layout):
         assert sorted(judged(spark, pages, [(*rule, rules[rule]) for rule in rules], default="block")) == expected
 
 
