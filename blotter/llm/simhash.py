@@ -41,7 +41,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     id links too, but names no component: ``component_id`` is null only if no member has an id.
     """
     labelled = _with_components(_fingerprints(docs, shingle_words), max_distance)
-    return labelled.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    return labelled.select("doc_id", "fingerprint", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -53,7 +53,7 @@ def drop_near_duplicates(
     """
     labelled = _with_components(_fingerprints(docs, shingle_words), max_distance)
     is_first = (F.col("doc") == F.col("first.doc")) & (F.col("variant") == F.col("first.variant"))
-    counted = labelled.groupBy(*KEY, is_first.alias("is_first")).count()
+    counted = labelled.where("first IS NOT NULL").groupBy(*KEY, is_first.alias("is_first")).count()
     surplus = materialize(counted.where(~F.col("is_first") | (F.col("count") > 1)), "near-duplicates")
     return without_keys(docs, surplus).union(_one_row_each(docs, surplus.where("is_first")))
 
@@ -89,9 +89,9 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 
 
 def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add ``first``: the key and the id of the first document in each row's component."""
-    own = F.struct(*KEY, "doc_id")
-    copies = prints.groupBy("fingerprint").agg(F.min(own).alias("first"), F.count("*").alias("n_rows"))
+    """Add ``first``: the key and the id of the first document in the row's component; null if it is alone."""
+    first = F.min(F.struct(*KEY, "doc_id")).alias("first")
+    copies = prints.groupBy("fingerprint").agg(first, F.count("*").alias("n_rows"))
     copies = materialize(copies, "distinct-fingerprints")
     stars = connected_components(fingerprint_links(copies, max_distance))
 
@@ -100,7 +100,7 @@ def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
     groups = copies.join(stars, F.col("fingerprint") == F.col("node"), "left").groupBy(root)
     firsts = groups.agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
     shared = materialize(firsts.where(F.col("n_rows") > 1).drop("n_rows"), "components")
-    return lookup(rooted.select("*", root), shared, ["root"]).withColumn("first", F.coalesce("first", own))
+    return lookup(rooted.select("*", root), shared, ["root"])
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE) -> DataFrame:
