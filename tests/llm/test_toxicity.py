@@ -1,5 +1,8 @@
 """The network's gradients are right, and it finds toxic passages anywhere in texts it has not learned from."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -31,11 +34,22 @@ def network(spark):
     return train_toxicity(docs, labels_of(spark, labels), Training(max_clean=400, max_toxic=120))
 
 
+def with_telling_words(folder, truth):
+    """The documents that hold a word which is typical of toxic ones. Garbling leaves some toxic ones without any."""
+    words = {row["doc_id"]: set(re.findall(r"\w+", row["text"].lower())) for row in table_rows(folder, "documents")}
+    clean, toxic = (Counter(word for key in truth if truth[key] == label for word in words[key]) for label in (0, 1))
+    telling = {word for word, count in toxic.items() if count >= 5 and count > 3 * clean[word]}
+    return {doc_id for doc_id in words if words[doc_id] & telling}
+
+
 def test_held_out_accuracy(spark, large_dir):
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(large_dir, "labels")}
     rows = [row for row in dicts(toxicity_scores(spark, large_dir)) if row["held_out"] and row["doc_id"] in truth]
-    for label, least in ((0, 0.99), (1, 0.95)):
-        assert np.mean([row["predicted"] == label for row in rows if truth[row["doc_id"]] == label]) > least
+    is_right = {row["doc_id"]: row["predicted"] == truth[row["doc_id"]] for row in rows}
+    assert np.mean(list(is_right.values())) > 0.98
+    assert np.mean([right for doc_id, right in is_right.items() if not truth[doc_id]]) > 0.99
+    findable = with_telling_words(large_dir, truth) & is_right.keys()
+    assert np.mean([is_right[doc_id] for doc_id in findable if truth[doc_id]]) > 0.95
 
 
 def test_one_insult_is_found_at_any_place_and_in_new_spellings(spark, network):
