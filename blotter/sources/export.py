@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions import csv_fields
 from blotter.operators.columns import evaluate_once, with_expressions
-from blotter.operators.joins import lookup
+from blotter.operators.joins import lookup, measure_bytes
 from blotter.operators.numbering import number_buckets, number_runs
 from blotter.schema import INCIDENT_TYPES, LINE_KEY, export_name
-from blotter.sources.export_lines import MAX_LOCAL_FILES, Lines, read_lines
+from blotter.sources.export_lines import MAX_LOCAL_FILES, Lines, after_lookup, read_lines
 from blotter.sources.tables import write_table
 from blotter.workspace import materialize, pin
 
@@ -46,9 +46,13 @@ class Export:
     """
 
     def __init__(self, lines: Lines, *, skip_spaces: bool = False):
-        self._lines, self._n_lines = lines.table, lines.n_lines
-        self._skip_spaces = skip_spaces
+        self._n_lines, self._skip_spaces = lines.n_lines, skip_spaces
         self._first_lines = pin(lines.first_lines.toDF("file_id", "header_line_no", "header_text"), MAX_LOCAL_FILES)
+        self._files = self._first_lines.table.selectExpr("file_id", "header_line_no", f"{_LAYOUT} AS layout")
+        self._layouts = self._first_lines.table.select("header_text").distinct()
+        self._files_bytes = self._first_lines.n_bytes or measure_bytes(self._files)
+        self._layouts_bytes = self._first_lines.n_bytes or measure_bytes(self._layouts)
+        self._lines = after_lookup(lines.table, max(self._files_bytes, self._layouts_bytes))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -66,14 +70,13 @@ class Export:
         ``only`` picks lines before they are parsed. ``per_layout`` adds SQL expressions over ``titles`` and
         ``names``, which are computed once per distinct header.
         """
-        headers, n_bytes = self._first_lines.table, self._first_lines.n_bytes
         positions = {f"_at_{name}": f"int(array_position(names, '{export_name(name)}')) - 1" for name in columns}
-        layouts = self._with_titles(headers.select("header_text").distinct())
+        layouts = self._with_titles(self._layouts)
         layouts = with_expressions(layouts, layout=_LAYOUT, n_fields="array_size(titles)", **positions, **per_layout)
-        files = headers.selectExpr("file_id", "header_line_no", f"{_LAYOUT} AS layout")
 
-        lines = lookup(self._lines if only is None else self._lines.where(only), files, ["file_id"], n_bytes=n_bytes)
-        lines = lookup(lines, layouts.drop("titles", "names"), ["layout"], n_bytes=n_bytes)
+        lines = self._lines if only is None else self._lines.where(only)
+        lines = lookup(lines, self._files, ["file_id"], n_bytes=self._files_bytes)
+        lines = lookup(lines, layouts.drop("titles", "names"), ["layout"], n_bytes=self._layouts_bytes)
         judged = with_expressions(split_fields(lines.where("line_no > header_line_no"), "line_text"), reason=_REASON)
         judged = judged.withColumn("fields", F.expr("IF(reason IS NULL, fields, NULL)"))
 

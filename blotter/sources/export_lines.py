@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter import files
-from blotter.operators.joins import lookup
+from blotter.operators.joins import fits_broadcast, lookup, measure_bytes
 from blotter.sources.tables import file_stream, has_table, read_table, stream_table
 from blotter.workspace import local_table, pin
 
@@ -30,7 +30,7 @@ _SUBFOLDERS = {"recursiveFileLookup": "true"}
 class Lines:
     """The ``table`` of ``file_id``, ``line_no`` and ``line_text``, its ``n_lines``, and each file's ``first_lines``.
 
-    Lines that come straight from files also have ``split_start``; those of one split lie together and in order.
+    Lines from files also have ``split_start``, as long as those of one split lie together and in order.
     """
 
     table: DataFrame
@@ -80,14 +80,21 @@ def numbered(lines: DataFrame) -> Lines:
 
     end = F.sum("size").over(Window.partitionBy("file_id").orderBy("split_start"))
     offsets = splits.table.select(*_SPLIT, (end - F.col("size") - F.col("start") + 1).alias("offset"))
-    table = lookup(placed, offsets, _SPLIT, n_bytes=splits.n_bytes)
+    n_bytes = splits.n_bytes or measure_bytes(offsets)
+    line_no = "position + coalesce(offset, raise_error(concat(file_id, ' was split anew while it was read.')))"
+    table = lookup(placed, offsets, _SPLIT, n_bytes=n_bytes)
     return Lines(
-        table.selectExpr("file_id", "position + offset AS line_no", "line_text", "split_start"),
+        after_lookup(table.selectExpr("file_id", f"{line_no} AS line_no", "line_text", "split_start"), n_bytes),
         splits.table.agg(F.sum("size")).first()[0] or 0,
         splits.table.where("split_start = 0").selectExpr("file_id", "1L AS line_no", "line_text"),
     )
 
 
+def after_lookup(lines: DataFrame, n_bytes: int) -> DataFrame:
+    """Drop ``split_start`` if a lookup in a table of this size shuffles the lines out of their order."""
+    return lines if fits_broadcast(lines.sparkSession, n_bytes) else lines.drop("split_start")
+
+
 def _landed(lines: DataFrame) -> Lines:
     # Bounding the line number first lets the search for the headers skip nearly all text.
     per_file = lines.groupBy("file_id").agg(F.min("line_no").alias("start"), F.count("*").alias("size"))

@@ -6,6 +6,7 @@ Files are never changed, and a version exists only once its manifest does. One j
 """
 
 import json
+import math
 import re
 import uuid
 from bisect import bisect_left, bisect_right
@@ -80,13 +81,15 @@ class StoredTable:
         """Add ``rows``, one per key, and rewrite the files that hold the rows which they replace."""
         listed = self._files(self.version(), to_write=True)
         rows = materialize(rows.select(*self._types), "upserted")
-        touched = self._holding(self._in_range(listed, rows), rows)
+        replaced = self._holding(self._in_range(listed, rows), rows)
+        touched = set(replaced)
         small = {file for file in listed if 8 * file.n_rows < ROWS_PER_FILE}
         if len(small - touched) > MAX_SMALL_FILES:
             touched |= small
+        n_rows = rows.count() + sum(file.n_rows for file in touched) - sum(replaced.values())
         if touched:
             rows = self._matching(self._scan(sorted(touched)), rows, "left_anti").unionByName(rows)
-        self._commit([file for file in listed if file not in touched] + self._write(rows), version)
+        self._commit([file for file in listed if file not in touched] + self._write(rows, n_rows), version)
 
     @cached_property
     def _types(self) -> dict[str, str]:
@@ -142,18 +145,24 @@ class StoredTable:
         low, high = ordinals.agg(F.min("ordinal"), F.max("ordinal")).first()
         return [file for file in listed if file.low <= high and low <= file.high]
 
-    def _holding(self, listed: list[_File], keys: DataFrame) -> set[_File]:
-        """The files that hold one of ``keys``, found by a scan of their key columns."""
+    def _holding(self, listed: list[_File], keys: DataFrame) -> dict[_File, int]:
+        """The files that hold some of ``keys``, and how many, found by a scan of their key columns."""
         if not listed:
-            return set()
-        found = self._matching(self._scan(listed, self._file_name()), keys, "left_semi").select("_file").distinct()
-        names = {name for (name,) in found.collect()}
-        return {file for file in listed if file.name in names}
+            return {}
+        found = self._matching(self._scan(listed, self._file_name()), keys, "left_semi")
+        counts = dict(found.groupBy("_file").count().collect())
+        return {file: counts[file.name] for file in listed if file.name in counts}
 
-    def _write(self, rows: DataFrame) -> list[_File]:
+    def _write(self, rows: DataFrame, n_rows: int | None = None) -> list[_File]:
+        """Sort ``rows`` into new files. If ``n_rows`` is known, most files are at least half full."""
         folder, order = f"write=w{uuid.uuid4().hex}", [*self.partition_by, *self.key]
         typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()))
-        writer = (typed.orderBy(*order) if order else typed).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        if n_rows is not None:
+            n_files = max(math.ceil(n_rows / ROWS_PER_FILE), 1)
+            typed = typed.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+        elif order:
+            typed = typed.orderBy(*order)
+        writer = typed.write.option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         per_file = self._open(folder).groupBy(self._file_name())
         ranges = per_file.agg(F.min(self._ordinal()), F.max(self._ordinal()), F.count("*"))

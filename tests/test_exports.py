@@ -169,10 +169,10 @@ def test_sampling_files_stores_only_the_drawn_records(spark, medium_dir, tmp_pat
     assert sorted(tuples(drawn)) == sorted(tuples(exact_sample(keys, LINE_KEY, 50)))
 
 
-def test_clean_export_with_more_files_than_one_task_may_total(spark, odd_lines, monkeypatch):
+def test_clean_export_with_too_many_files_to_broadcast(spark, odd_files, odd_lines, monkeypatch, no_broadcast):
     monkeypatch.setattr(numbering, "MAX_LOCAL_RUNS", 1)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_matches_sql(clean_export(spark, odd_lines), "clean_export", odd_lines)
+    with settings(spark, SMALL_SPLITS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_matches_sql(clean_export(spark, odd_files), "clean_export", odd_lines)
 
 
 def test_clean_export_writes_what_it_returns_from_one_copy_and_without_a_sort(spark, odd_files, odd_lines, tmp_path):
