@@ -7,6 +7,7 @@ from functools import cache
 from importlib import import_module
 from pathlib import Path
 from string import Template
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +17,22 @@ _PACKAGE_FOLDER = Path(__file__).parent
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``plans`` and ``streaming`` that takes a session and an input path."""
+    """The jobs of all modules in ``plans`` and ``streaming``."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                leading = tuple(inspect.signature(function).parameters)[:2]
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and leading in (("spark", "data_dir"), ("spark", "source")):
-                    found[name] = function
+            found |= jobs_in(import_module(module.name))
+    return found
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``module`` that takes a session and an input path."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        leading = tuple(inspect.signature(function).parameters)[:2]
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and leading in (("spark", "data_dir"), ("spark", "source")):
+            found[name] = function
     return found
 
 

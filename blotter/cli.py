@@ -27,7 +27,7 @@ def _parser(known: dict) -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(known.items()))
     parser = argparse.ArgumentParser(
         prog="blotter",
-        description="Load, report on, cluster and classify police incident records.",
+        description="Run one job on Spark, and show or store its result.",
         epilog="jobs:\n" + "\n".join(summaries).replace("%", "%%"),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -41,9 +41,9 @@ def _parser(known: dict) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. A job that stores nothing itself has its result written to ``OUTPUT/<job>``."""
-    known = jobs()
+def main(arguments: Sequence[str] | None = None, known: dict[str, Callable] | None = None) -> None:
+    """Run one of the ``known`` jobs. A job that stores nothing itself has its result written to ``OUTPUT/<job>``."""
+    known = known or jobs()
     parser = _parser(known)
     chosen = parser.parse_args(arguments)
     if chosen.job not in known:
