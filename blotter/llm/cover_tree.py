@@ -77,19 +77,13 @@ def search_trees(queries: CoverTree, data: CoverTree, k: int) -> Iterator[Matche
     A query node carries the data nodes that may still matter to it, and a ``floor`` that the kth score of all its
     queries is known to reach. A data node whose best possible score is below the floor is dropped for all of them.
     """
+    kind = _exact_type(queries, data)
+    queries, data = (tree._replace(points=tree.points.astype(kind)) for tree in (queries, data))
     pending = [(0, np.zeros(1, int), -np.inf)]
     while pending:
         node, rivals, floor = pending.pop()
-        assured, possible = _score_bounds(queries, node, data, rivals)
-        if len(rivals) > k:
-            floor = max(floor, np.partition(assured, -k - 1)[-k - 1])
-        rivals, possible = rivals[possible >= floor], possible[possible >= floor]
-        n_children = queries.n_children[node]
-        is_wider = (data.n_children[rivals] > 0) & ((data.radius[rivals] >= queries.radius[node]) | (n_children == 0))
-        if is_wider.any():
-            children = ranges(data.first_child[rivals[is_wider]], data.n_children[rivals[is_wider]])
-            pending.append((node, np.concatenate([rivals[~is_wider], children]), floor))
-        elif n_children:
+        rivals, possible, floor = _descend(queries, node, data, rivals, floor, k)
+        if n_children := queries.n_children[node]:
             pending.extend((queries.first_child[node] + child, rivals, floor) for child in range(n_children))
         else:
             order, stop = np.argsort(-possible), queries.start[node] + queries.size[node]
@@ -98,7 +92,28 @@ def search_trees(queries: CoverTree, data: CoverTree, k: int) -> Iterator[Matche
                 yield _scan_leaves(queries.ids[group], queries.points[group], data, rivals[order], possible[order], k)
 
 
-def _score_bounds(queries: CoverTree, node: int, data: CoverTree, rivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _descend(
+    queries: CoverTree, node: int, data: CoverTree, rivals: np.ndarray, floor: float, k: int
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Prune and open the rivals of a query node down to its own radius, or to their leaves if it is a leaf.
+
+    Returns those that are left, their best possible scores, and the floor as their centers have raised it.
+    """
+    bounds = _score_bounds(queries, node, data, rivals)
+    radius = queries.radius[node] if queries.n_children[node] else 0
+    while True:
+        if len(rivals) > k:
+            floor = max(floor, np.partition(bounds[0], -k - 1)[-k - 1])
+        is_alive = bounds[1] >= floor
+        is_opened = is_alive & (data.n_children[rivals] > 0) & (data.radius[rivals] >= radius)
+        children = ranges(data.first_child[rivals[is_opened]], data.n_children[rivals[is_opened]])
+        rivals, bounds = rivals[is_alive & ~is_opened], bounds[:, is_alive & ~is_opened]
+        if not len(children):
+            return rivals, bounds[1], floor
+        rivals, bounds = np.append(rivals, children), np.hstack([bounds, _score_bounds(queries, node, data, children)])
+
+
+def _score_bounds(queries: CoverTree, node: int, data: CoverTree, rivals: np.ndarray) -> np.ndarray:
     """For each rival: a score that its center reaches with every query of ``node``, and one that no pair exceeds."""
     center, centers = queries.points[queries.start[node]].astype(float), data.points[data.start[rivals]].astype(float)
     radius, radii, top, tops = queries.radius[node], data.radius[rivals], queries.top_norm[node], data.top_norm[rivals]
@@ -106,25 +121,26 @@ def _score_bounds(queries: CoverTree, node: int, data: CoverTree, rivals: np.nda
     gaps = np.maximum(np.linalg.norm(centers - center, axis=1) - radius - radii, 0)
     possible = np.minimum.reduce([products + sway + radii * top, (top**2 + tops**2 - gaps**2) / 2, top * tops])
     error = _ROUNDING * (top + tops) ** 2
-    return np.clip(products - sway - error, _LONG.min, _LONG.max), np.clip(possible + error, _LONG.min, _LONG.max)
+    return np.clip([products - sway - error, possible + error], _LONG.min, _LONG.max)
 
 
 def _scan_leaves(
     ids: np.ndarray, points: np.ndarray, data: CoverTree, leaves: np.ndarray, possible: np.ndarray, k: int
 ) -> Matches:
     """Score the most promising leaves in waves of growing size, until the rest cannot reach the worst kth score."""
-    best, floor, done = Matches(*np.empty((3, 0), np.int64)), -np.inf, 0
-    while len(wave := leaves[done : 2 * done + 1][possible[done : 2 * done + 1] >= floor]):
+    best, kth_scores, done = Matches(*np.empty((3, 0), np.int64)), None, 0
+    while len(wave := leaves[done : 2 * done + 1]):
         members = ranges(data.start[wave], data.size[wave])
-        scores = exact_products(points, data.points[members])
-        # One more than k, since a query may meet itself.
-        cut = max(len(members) - k - 1, 0)
-        is_good = (scores >= np.partition(scores, cut, axis=1)[:, [cut]]) & (ids[:, None] != data.ids[members])
-        rows, columns = np.nonzero(is_good)
-        found = Matches(ids[rows], data.ids[members[columns]], scores[is_good])
-        best = _best_of(Matches(*map(np.concatenate, zip(best, found))), k)
+        scores, least = exact_products(points, data.points.take(members, axis=0)), kth_scores
+        if least is None:
+            # One more than k, since a query may meet itself.
+            least = np.sort(scores, axis=1)[:, [max(len(members) - k - 1, 0)]]
+        rows, columns = np.divmod(np.flatnonzero(scores >= least), len(members))
+        found = np.stack([ids[rows], data.ids[members[columns]], scores[rows, columns].astype(np.int64)])
+        best = _best_of(Matches(*np.hstack([best, found[:, found[0] != found[1]]])), k)
         if len(best.scores) == k * len(ids):
-            floor = float(best.scores.min())
+            kth_scores = best.scores[np.searchsorted(best.queries, ids) + k - 1, None].astype(scores.dtype)
+            leaves = leaves[: np.count_nonzero(possible >= float(kth_scores.min()))]
         done += len(wave)
     return best
 
@@ -136,9 +152,13 @@ def _best_of(matches: Matches, k: int) -> Matches:
     return Matches(*(column[kept] for column in matches))
 
 
+def _exact_type(queries: CoverTree, data: CoverTree) -> type:
+    """The fastest number type that holds every partial sum of every inner product exactly."""
+    largest = queries.top_norm[0] * data.top_norm[0]
+    return next((kind for kind in (np.float32, np.float64) if largest < 2 ** np.finfo(kind).nmant), object)
+
+
 def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products of two sets of integer vectors; one that no long can hold counts as the nearest long."""
-    left_floats, right_floats = left.astype(float), right.astype(float)
-    if np.abs(left_floats).sum(axis=1).max() * np.abs(right_floats).max(initial=0) < 2**53:
-        return (left_floats @ right_floats.T).astype(np.int64)
-    return np.clip(left.astype(object) @ right.astype(object).T, _LONG.min, _LONG.max).astype(np.int64)
+    """All inner products of two sets of vectors; one that no long can hold counts as the nearest long."""
+    products = left @ right.T
+    return np.clip(products, _LONG.min, _LONG.max) if products.dtype == object else products
