@@ -153,8 +153,8 @@ def _best_of(matches: Matches, k: int) -> Matches:
 
 
 def _exact_type(queries: CoverTree, data: CoverTree) -> type:
-    """The fastest number type that holds every partial sum of every inner product exactly."""
-    largest = queries.top_norm[0] * data.top_norm[0]
+    """The fastest number type that holds every component, and every partial sum of a product, exactly."""
+    largest = max(queries.top_norm[0], 1) * max(data.top_norm[0], 1)
     return next((kind for kind in (np.float32, np.float64) if largest < 2 ** np.finfo(kind).nmant), object)
 
 
