@@ -63,5 +63,5 @@ class _Windows:
         windows = benchmark.select("item_id", words.alias("words")).select("item_id", cut.alias("terms"))
         distinct = windows.where(F.size("terms") > 0).select("terms").distinct()
         self.phrases = materialize(distinct.withColumn("phrase", F.monotonically_increasing_id()), "windows")
-        self.items = windows.distinct().join(self.phrases, "terms").drop("terms")
+        self.items = match(windows.distinct(), self.phrases, ["terms"]).drop("terms")
         self.vocabulary = self.phrases.select(F.explode("terms").alias("term"))

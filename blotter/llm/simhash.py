@@ -127,7 +127,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, til
     is_new = F.expr("wildcard != 0 OR left_tile < right_tile OR (left_tile = right_tile AND left_mixed != 0)")
     least_distance = F.expr("bit_count((left_ones ^ right_ones) & ~(left_mixed | right_mixed))")
     candidates = pairs.where(is_new & (least_distance <= max_distance)).select("left_members", "right_members")
-    return candidates.mapInArrow(partial(_verify, max_distance), LINK_SCHEMA)
+    # A retried task may pick other stars. Storing them keeps a shuffle from mixing the links of two attempts.
+    return materialize(candidates.mapInArrow(partial(_verify, max_distance), LINK_SCHEMA), "links")
 
 
 def _variants(distinct: DataFrame, n_segments: int, tile_size: int) -> DataFrame:
