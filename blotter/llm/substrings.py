@@ -10,12 +10,13 @@ bucket is split: each part settles its own repeats and sends only its first occu
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,7 @@ MINIMISER_WORDS = 8
 BUCKET_RUNS = 512
 _RUN_WINDOWS = 64
 _MASK_BITS = 64
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start long, stop long>>"
 
 
@@ -108,12 +110,24 @@ def _count_minimisers(texts: DataFrame, window: int, bucket_runs: int) -> tuple[
         )
         .agg(F.expr(f"bit_or(shiftleft(1L, int(number % {_MASK_BITS})))").alias("mask"))
     )
-    notes = materialize(notes, "minimiser-counts")
+    with _releasing_shuffles(notes.sparkSession):
+        notes = materialize(notes, "minimiser-counts")
     masks = F.collect_list(F.struct("block", "mask")).alias("lone")
     lone = notes.where("n_rows IS NULL").groupBy(*KEY).agg(masks)
     return lone, notes.where("n_rows IS NOT NULL").select("minimiser", "n_rows")
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, and not at some later garbage collection."""
+    earlier = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, earlier)
+
+
 class _Runs:
     """The runs of some texts, in order: each one's ``text``, ``first`` word, ``n_windows`` and ``minimiser``.
 
