@@ -81,7 +81,8 @@ def _rewrite(docs: DataFrame, window: int, bucket_runs: int) -> DataFrame:
         lookup(runs, crowded, ["minimiser"], key_counts=crowded)
         .select(*runs.columns, F.coalesce(F.pmod(F.xxhash64(*KEY, "start"), n_parts), F.lit(-1)).alias("part"))
         .repartition("minimiser", "part")
-        .sortWithinPartitions("minimiser", "part")
+        # A full order makes a retried task settle the same windows, and pass on the same ones, as its first attempt.
+        .sortWithinPartitions("minimiser", "part", *KEY, "start")
         .mapInArrow(partial(_settle_buckets, window), "doc long, variant int, start long, stop long, open binary")
     )
     spread = F.when(F.col("open").isNull(), F.xxhash64(*KEY, "start"))
