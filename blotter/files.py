@@ -51,7 +51,8 @@ class OwnFolder:
     """A uniquely named folder that this object creates. If ``temporary``, it goes when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str, *, temporary: bool = False):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         if temporary:

@@ -8,10 +8,9 @@ Files are never changed, and a version exists only once its manifest does. One j
 import json
 import math
 import re
-import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
@@ -27,6 +26,8 @@ from blotter.workspace import local_table, materialize
 ROWS_PER_FILE = 2_000_000
 # Files of under an eighth of that size are merged once there are more than this many.
 MAX_SMALL_FILES = 256
+# A long-running writer removes its own files once they have been out of use for this many versions.
+KEPT_VERSIONS = 100
 _MAX_LISTED_KEYS = 100_000
 
 
@@ -51,6 +52,7 @@ class StoredTable:
     schema: StructType | str
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    _last_used: dict[files.OwnFolder, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """The number of the last complete write, or -1 if there is none."""
@@ -94,7 +96,7 @@ class StoredTable:
     @cached_property
     def _types(self) -> dict[str, str]:
         fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        return {field.name: field.dataType.simpleString() for field in fields}
+        return {column.name: column.dataType.simpleString() for column in fields}
 
     def _manifest(self, version: int | str) -> str:
         return f"{self.path}/versions/{version}.json"
@@ -109,8 +111,20 @@ class StoredTable:
         return [_File(*entry) for entry in manifest["files"]]
 
     def _commit(self, listed: list[_File], version: int | None) -> None:
-        manifest = self._manifest(self.version() + 1 if version is None else version)
-        files.publish_text(self.spark, manifest, json.dumps({"columns": self._types, "files": listed}))
+        version = self.version() + 1 if version is None else version
+        files.publish_text(self.spark, self._manifest(version), json.dumps({"columns": self._types, "files": listed}))
+        self._tidy(version, {file.name.partition("/")[0] for file in listed})
+
+    def _tidy(self, version: int, in_use: set[str]) -> None:
+        """Remove the folders that this object wrote and that no recent version lists. Version 0 always stays."""
+        if version == 0:
+            self._last_used.clear()
+        for folder, last_used in list(self._last_used.items()):
+            if folder.name in in_use:
+                self._last_used[folder] = version
+            elif last_used <= version - KEPT_VERSIONS:
+                folder.remove()
+                del self._last_used[folder]
 
     def _scan(self, listed: Sequence[_File], *extra: Column) -> DataFrame:
         if not listed:
@@ -155,7 +169,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, n_rows: int | None = None) -> list[_File]:
         """Sort ``rows`` into new files. If ``n_rows`` is known, most files are at least half full."""
-        folder, order = f"write=w{uuid.uuid4().hex}", [*self.partition_by, *self.key]
+        folder, order = files.OwnFolder(self.spark, f"{self.path}/data", "write=w"), [*self.partition_by, *self.key]
+        self._last_used[folder] = 0
         typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()))
         if n_rows is not None:
             n_files = max(math.ceil(n_rows / ROWS_PER_FILE), 1)
@@ -163,7 +178,7 @@ class StoredTable:
         elif order:
             typed = typed.orderBy(*order)
         writer = typed.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
-        per_file = self._open(folder).groupBy(self._file_name())
+        writer.partitionBy(*self.partition_by).parquet(folder.path, mode="append")
+        per_file = self._open(folder.name).groupBy(self._file_name())
         ranges = per_file.agg(F.min(self._ordinal()), F.max(self._ordinal()), F.count("*"))
         return sorted(_File(*row) for row in ranges.collect())

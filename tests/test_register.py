@@ -82,6 +82,15 @@ def test_small_files_are_merged(table, monkeypatch):
     assert sorted(tuples(table.read())) == [(n, 2001, "once") for n in range(4)]
 
 
+def test_a_writer_removes_only_its_own_files_that_are_long_out_of_use(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "KEPT_VERSIONS", 2)
+    later = StoredTable(spark, table.path, SCHEMA, ["id"], ["year"])
+    for version, writer in enumerate([table, table, later, later, later]):
+        writer.replace(local_table(spark, [(version, 2001, None)], SCHEMA))
+    assert len(list(tmp_path.glob("data/*"))) == 4
+    assert [tuples(table.read(as_of=version))[0][0] for version in (0, 1, 3, 4)] == [0, 1, 3, 4]
+
+
 def test_a_folder_that_holds_another_table_is_refused(spark, table):
     upsert(table, (1, 2001, "stored"))
     with pytest.raises(ValueError, match="another table"):
