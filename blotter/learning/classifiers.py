@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.draws import SEED
 from blotter.functions.geometry import constant_array
-from blotter.workspace import materialize
+from blotter.workspace import cached, materialize
 
 MAX_ITERATIONS = 50
 SMOOTHING = 1.0
@@ -104,14 +104,15 @@ def _fit_iteratively(train: DataFrame, shape: Shape, stages: list[Estimator], mi
     if lowest == highest:
         return Classifier(None, [lowest] if n_rows else [])
     n_tasks = max(min(_SMALL_FIT_TASKS, math.ceil(n_rows / min_rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    vectors = laid_out(train, n_tasks).select(array_to_vector(F.col("features")).alias("vector"), "label")
-    return Classifier(Pipeline(stages=stages).fit(vectors), list(range(shape.n_labels)))
+    with cached(laid_out(train, n_tasks)) as spread:
+        vectors = spread.select(array_to_vector(F.col("features")).alias("vector"), "label")
+        return Classifier(Pipeline(stages=stages).fit(vectors), list(range(shape.n_labels)))
 
 
 def laid_out(train: DataFrame, n_tasks: int) -> DataFrame:
     """Spread ``features`` and ``label`` evenly, in a layout that depends only on their content.
 
-    MLlib caches its input, so this serves all passes. Equal rows travel as counts, in lots that spread a hot one.
+    Equal rows travel as counts, in lots that spread a hot one.
     """
     lots = train.groupBy("features", "label").count().selectExpr(
         "features", "label", f"explode(sequence(count, 1, -{_ROWS_PER_LOT})) AS n_left"

@@ -1,5 +1,7 @@
 """Jobs that produce CSV: a sample of an export, a numeric version of it, and the incident table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from blotter.schema import CSV_HEADERS, INCIDENT_TYPES, LINE_KEY, POSITION_COLUM
 from blotter.sources.csv_files import read_csv, write_csv
 from blotter.sources.export import Export, number_records, open_export, rejects_of
 from blotter.sources.tables import read_incidents, write_table
-from blotter.workspace import cached, scratch_folder
+from blotter.workspace import cached, concurrently, scratch_folder
 
 SAMPLE_SIZE = 300_000
 # Spark's CSV reader takes no wider files.
@@ -35,10 +37,9 @@ def sample_export(
     """
     output = output or scratch_folder(spark, "sample")
     export = open_export(spark, source)
-    rejects = write_table(rejects_of(export.body()), f"{output}/rejects")
-    n_records = export.n_body_lines() - rejects.count()
+    surveys = [partial(_count_records, quarantine=f"{output}/rejects"), _named_columns]
+    n_records, titles = concurrently(spark, lambda survey: survey(export), surveys)
 
-    titles = _named_columns(export)
     listed = ("incident_id", "date_text", "primary_type")
     # The names are data, so they go into the SQL text as hexadecimal literals.
     names = ", ".join(f"string(X'{name.encode().hex()}')" for name in titles)
@@ -54,6 +55,11 @@ def sample_export(
     return sample.drop("texts")
 
 
+def _count_records(export: Export, quarantine: str) -> int:
+    """Write the rejected lines to ``quarantine``, and count the others without storing them."""
+    return export.n_body_lines() - write_table(rejects_of(export.body()), quarantine).count()
+
+
 def _named_columns(export: Export) -> dict[str, str]:
     """Each normalized column name in the export, with its first spelling, in order of first appearance."""
     first_uses = (

@@ -29,6 +29,7 @@ MAX_SMALL_FILES = 256
 # A long-running writer removes its own files once they have been out of use for this many versions.
 KEPT_VERSIONS = 100
 _MAX_LISTED_KEYS = 100_000
+_SMALL_WRITE_TASKS = 8
 
 
 class _File(NamedTuple):
@@ -89,9 +90,10 @@ class StoredTable:
         if len(small - touched) > MAX_SMALL_FILES:
             touched |= small
         n_rows = rows.count() + sum(file.n_rows for file in touched) - sum(replaced.values())
+        n_tasks = max(math.ceil(n_rows / ROWS_PER_FILE), min(len(replaced), _SMALL_WRITE_TASKS), 1)
         if touched:
             rows = self._matching(self._scan(sorted(touched)), rows, "left_anti").unionByName(rows)
-        self._commit([file for file in listed if file not in touched] + self._write(rows, n_rows), version)
+        self._commit([file for file in listed if file not in touched] + self._write(rows, n_tasks), version)
 
     @cached_property
     def _types(self) -> dict[str, str]:
@@ -167,14 +169,13 @@ class StoredTable:
         counts = dict(found.groupBy("_file").count().collect())
         return {file: counts[file.name] for file in listed if file.name in counts}
 
-    def _write(self, rows: DataFrame, n_rows: int | None = None) -> list[_File]:
-        """Sort ``rows`` into new files. If ``n_rows`` is known, most files are at least half full."""
+    def _write(self, rows: DataFrame, n_tasks: int | None = None) -> list[_File]:
+        """Sort ``rows`` into new files, in ``n_tasks`` key ranges or as many as Spark sees fit."""
         folder, order = files.OwnFolder(self.spark, f"{self.path}/data", "write=w"), [*self.partition_by, *self.key]
         self._last_used[folder] = 0
         typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()))
-        if n_rows is not None:
-            n_files = max(math.ceil(n_rows / ROWS_PER_FILE), 1)
-            typed = typed.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+        if n_tasks:
+            typed = typed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
         elif order:
             typed = typed.orderBy(*order)
         writer = typed.write.option("maxRecordsPerFile", ROWS_PER_FILE)
