@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.draws import SEED
-from blotter.llm.arrays import SLICE_BYTES, owners, run_heads, slices
+from blotter.llm.arrays import owners, run_heads, slices
 from blotter.llm.corpus import KEY, binary_labels, key_columns
 from blotter.llm.logistic import sigmoid
 from blotter.llm.toxicity_network import Passages, ToxicityNetwork
@@ -73,7 +73,7 @@ def _worst_windows(texts: DataFrame, network: ToxicityNetwork | None) -> DataFra
 
 
 def _score_batches(network: ToxicityNetwork | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 2 * SLICE_BYTES):
+    for batch in slices(batches, "text"):
         passages = Passages(batch["text"])
         scores, wording = np.zeros(len(batch)), pa.nulls(len(batch), pa.binary())
         if network:
@@ -125,7 +125,7 @@ def _vocabulary(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each class, count a word once per text that has it, and an n-gram as often as the words that have it."""
-    for batch in slices(batches, "text", 2 * SLICE_BYTES):
+    for batch in slices(batches, "text"):
         passages = Passages(batch["text"])
         pairs = np.sort(owners(passages.n_words) << 32 | passages.numbers)
         texts, words = np.divmod(pairs[run_heads(pairs)], 2**32)
