@@ -1,5 +1,7 @@
 """The tables of a corpus folder, and the key under which operators follow a document through their shuffles."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ def key_columns() -> list[Column]:
     return [F.coalesce(doc_id, F.lit(_LAST_ID)).alias("doc"), F.hash("text", doc_id.isNull()).alias("variant")]
 
 
+def ascii_lower(word: Column) -> Column:
+    """A word with A-Z, and no other letter, in lower case. Null becomes empty."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    folded = F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+    return F.coalesce(folded, F.lit(""))
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """One ``(doc_id, label)`` per id. Values other than 0 and 1, and ids with both, count as no label."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(column).cast("double").isin(0, 1))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.corpus import KEY, match, without_keys
-from blotter.llm.positional_index import WORD, PositionalIndex, term
+from blotter.llm.corpus import KEY, ascii_lower, match, without_keys
+from blotter.llm.positional_index import WORD, PositionalIndex
 from blotter.workspace import materialize
 
 WINDOW_WORDS = 10
@@ -57,7 +57,7 @@ class _Windows:
     def __init__(self, benchmark: DataFrame, window: int):
         if window < 1:
             raise ValueError("A window needs at least one word.")
-        words = F.transform(F.regexp_extract_all("text", F.lit(WORD), 0), term)
+        words = F.transform(F.regexp_extract_all("text", F.lit(WORD), 0), ascii_lower)
         starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
         cut = F.explode(F.transform(starts, lambda start: F.slice("words", start, window)))
         windows = benchmark.select("item_id", words.alias("words")).select("item_id", cut.alias("terms"))

@@ -79,7 +79,8 @@ class Pass:
 
     def _run_back(self, name: str, d_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         from_state = self._weights[f"{name}_state"]
-        d_fed, d_from_state, d_state = np.empty_like(np.tile(d_states, (3, 1))), np.zeros_like(from_state), 0
+        d_fed = np.empty((len(d_states), len(from_state), d_states.shape[2]), d_states.dtype)
+        d_from_state, d_state = np.zeros_like(from_state), 0
         for step, previous, reset, update, candidate, recalled in reversed(self._traces[name]):
             d_state = d_state + d_states[step]
             d_candidate = d_state * (1 - update) * (1 - candidate**2)

@@ -1,12 +1,11 @@
 """A distributed positional inverted index with phrase and proximity search, in DataFrame operations alone."""
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.corpus import KEY, key_columns, match
+from blotter.llm.corpus import KEY, ascii_lower, key_columns, match
 from blotter.operators.joins import fits_broadcast, measure_bytes
 from blotter.workspace import local_table, materialize
 
@@ -16,13 +15,6 @@ WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).i
 _END = ""
 
 
-def term(word: Column) -> Column:
-    """A word with A-Z, and no other letter, in lower case."""
-    is_ascii = F.octet_length(word) == F.length(word)
-    folded = F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
-    return F.coalesce(folded, F.lit(_END))
-
-
 @dataclass(frozen=True)
 class PositionalIndex:
     """Stored postings ``(term, doc_id, KEY, position)``, with positions counted in words from 0."""
@@ -39,7 +31,7 @@ class PositionalIndex:
         postings = (
             docs.select("doc_id", *key_columns(), "text")
             .select("doc_id", *KEY, F.posexplode(words).alias("position", "word"))
-            .select(term(F.col("word")).alias("term"), "doc_id", *KEY, "position")
+            .select(ascii_lower(F.col("word")).alias("term"), "doc_id", *KEY, "position")
         )
         if vocabulary is not None:
             wanted = vocabulary.select("term").union(local_table(docs.sparkSession, [(_END,)], "term string"))

@@ -98,6 +98,7 @@ def _count_minimisers(texts: DataFrame, window: int, bucket_runs: int) -> tuple[
     runs = texts.drop("row").mapInArrow(
         partial(_list_runs, window), "doc long, variant int, minimiser long, number long, n_places long"
     )
+    # For a minimiser that occurs once, the minima name its run.
     counts = runs.groupBy("minimiser").agg(
         F.sum("n_places").alias("n_rows"), *(F.min(name).alias(name) for name in (*KEY, "number"))
     )

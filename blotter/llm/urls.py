@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.draws import is_drawn
-from blotter.llm.positional_index import term
+from blotter.llm.corpus import ascii_lower
 
 _OPENS, _PROBES, _CLOSES = 0, 1, 2
 _SAMPLES_PER_RANGE = 64
@@ -60,7 +60,7 @@ def _key(host: Column) -> Column:
 
 def _probes(pages: DataFrame, deepest: int) -> DataFrame:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    parsed = pages.select(F.col("page_id").cast("long"), term(host).alias("host"), path.alias("path"))
+    parsed = pages.select(F.col("page_id").cast("long"), ascii_lower(host).alias("host"), path.alias("path"))
     depths = F.explode(F.sequence(F.lit(1), F.least(F.size(_labels(F.col("host"))), F.lit(deepest))))
     return parsed.withColumn("depth", depths).withColumn("key", _key(F.expr("substring_index(host, '.', -depth)")))
 
@@ -69,7 +69,7 @@ def _intervals(rules: DataFrame) -> DataFrame:
     """Each distinct rule from ``key`` up to ``end``, which no text reaches because UTF-8 has no byte 0xFF."""
     host = F.col("host")
     named = rules.dropna(subset=["host", "verdict"]).groupBy(
-        term(host).alias("host"), F.coalesce("path", F.lit("")).alias("path")
+        ascii_lower(host).alias("host"), F.coalesce("path", F.lit("")).alias("path")
     )
     return named.agg(F.max("verdict").alias("verdict")).select(
         _key(host).alias("key"),
