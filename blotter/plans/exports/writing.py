@@ -37,8 +37,8 @@ def sample_export(
     """
     output = output or scratch_folder(spark, "sample")
     export = open_export(spark, source)
-    surveys = [partial(_count_records, quarantine=f"{output}/rejects"), _named_columns]
-    n_records, titles = concurrently(spark, lambda survey: survey(export), surveys)
+    steps = [partial(_count_records, quarantine=f"{output}/rejects"), _named_columns]
+    n_records, titles = concurrently(spark, lambda step: step(export), steps)
 
     listed = ("incident_id", "date_text", "primary_type")
     # The names are data, so they go into the SQL text as hexadecimal literals.

@@ -1,7 +1,7 @@
 """The numbered lines of a CSV export.
 
 A source is a CSV file, a folder of them at any depth, or a glob pattern. Then ``file_id`` is the file's path below
-the source, and large files are read in parallel splits. One survey finds the headers and counts the lines of each
+the source, and large files are read in parallel splits. A first pass finds the headers and counts the lines of each
 split. After it any scan can number its lines as they pass, so the text is never copied or shuffled.
 
 A source may also be a data folder in which ``land_export`` has stored the lines as ``export_lines.parquet``, with
@@ -75,8 +75,8 @@ def numbered(lines: DataFrame) -> Lines:
         return _landed(lines)
     placed = lines.withColumn("position", F.monotonically_increasing_id())
     first_text = F.min_by(F.when(F.col("split_start") == 0, F.col("line_text")), "position").alias("line_text")
-    surveyed = placed.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("position").alias("start"), first_text)
-    splits = pin(surveyed, MAX_LOCAL_FILES)
+    counted = placed.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("position").alias("start"), first_text)
+    splits = pin(counted, MAX_LOCAL_FILES)
 
     end = F.sum("size").over(Window.partitionBy("file_id").orderBy("split_start"))
     offsets = splits.table.select(*_SPLIT, (end - F.col("size") - F.col("start") + 1).alias("offset"))
@@ -105,7 +105,7 @@ def _landed(lines: DataFrame) -> Lines:
 
 
 def _scan_in_fixed_splits(spark: SparkSession, source: str, paths: str | list[str]) -> DataFrame:
-    """A scan that is divided among tasks in the same way every time, as positions from the survey require.
+    """A scan that is divided among tasks in the same way every time, as positions from the first pass require.
 
     Spark sizes splits by the settings and the momentary core count of the session that opened the files. So
     they are opened in a private copy of the session in which these cannot change.

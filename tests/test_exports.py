@@ -82,7 +82,7 @@ def test_files_in_subfolders_are_read(spark, tmp_path):
     assert sorted(tuples(records)) == [("00001.csv", 1), ("2019/00002.csv", 2)]
 
 
-def test_many_files_are_surveyed_once_and_parsed_once_without_a_shuffle(spark, tmp_path, monkeypatch):
+def test_many_files_are_counted_once_and_parsed_once_without_a_shuffle(spark, tmp_path, monkeypatch):
     for module in (export, export_lines):
         monkeypatch.setattr(module, "MAX_LOCAL_FILES", 1000)
     source = write_csv_files(tmp_path, lines_of({n: [("ID,Beat", "Beat,ID")[n % 2], f"{n},{n}"] for n in range(1100)}))
