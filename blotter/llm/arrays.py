@@ -27,6 +27,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
         for start, stop in cuts(sizes, limit):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -1,14 +1,17 @@
 """The tables of a corpus folder, and the key under which operators follow a document through their shuffles."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.operators.joins import fits_broadcast, lookup, measure_bytes
 
 KEY = ["doc", "variant"]
 _LAST_ID = 2**63 - 1
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +47,16 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return votes.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows. Unless the session has chosen a batch size, this gives it one of 8 MiB.
+
+    A batch is held several times over, by the JVM and by Python, and all of that lies outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, "8m")
+    return rows.mapInArrow(function, schema)
+
+
 def match(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
     """An inner join that broadcasts ``table`` if it measures small, and otherwise salts the hot keys of ``rows``."""
     return lookup(rows, table.withColumn("_found", F.lit(True)), on).where(F.col("_found")).drop("_found")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import SLICE_BYTES, factorize, flat_bytes, slices
+from blotter.llm.corpus import map_texts
 from blotter.workspace import materialize
 
 ORDER = 3
@@ -78,9 +79,7 @@ def train_languages(docs: DataFrame, order: int = ORDER, max_cells: int = MAX_CE
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {_MAX_ORDER}.")
     longest = (
-        docs.select("lang", "text")
-        .dropna()
-        .mapInArrow(partial(_count_grams, order), "lang string, gram long, n long")
+        map_texts(docs.select("lang", "text").dropna(), partial(_count_grams, order), "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
@@ -102,7 +101,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     or repeated. Other columns are ignored.
     """
     schema = "doc_id long, lang_pred string, score double, bits_per_byte double"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_identify, model), schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), partial(_identify, model), schema)
 
 
 def _identify(model: LanguageModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

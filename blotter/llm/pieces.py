@@ -31,6 +31,7 @@ from blotter.llm.arrays import (
     offsets_of,
     slices,
 )
+from blotter.llm.corpus import map_texts
 from blotter.llm.merges import NO_SYMBOL, MergeTable
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -68,7 +69,7 @@ def tokenize(docs: DataFrame, model_path: str, packed: bool = False) -> DataFram
             )
 
     schema = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}, decoded string"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode_all, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), encode_all, schema)
 
 
 def detokenize(rows: DataFrame, model_path: str) -> DataFrame:

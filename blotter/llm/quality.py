@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import binary_array, flat_bytes, slices
-from blotter.llm.corpus import KEY, binary_labels, key_columns, without_keys
+from blotter.llm.corpus import KEY, binary_labels, key_columns, map_texts, without_keys
 from blotter.llm.logistic import Linear, calibrated, fit_logistic, sigmoid
 from blotter.llm.page_views import TAG_BUCKETS, content_view, metadata_view, page_measures
 from blotter.operators.sampling import exact_sample
@@ -99,7 +99,7 @@ def _stored_views(docs: DataFrame, tags: Sequence[str]) -> DataFrame:
     hashed = F.array(*buckets).cast("array<int>").alias("tags")
     texts = docs.select(F.col("doc_id").cast("long"), *key_columns(), hashed, "text")
     schema = "doc_id long, doc long, variant int, tags array<int>, has_words boolean, content binary, measures binary"
-    return materialize(texts.mapInArrow(_extract_views, schema), "page-views")
+    return materialize(map_texts(texts, _extract_views, schema), "page-views")
 
 
 def _extract_views(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

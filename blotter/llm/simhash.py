@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from blotter.llm.arrays import as_bytes, flat_lists, offsets_of, slices
 from blotter.llm.components import LINK_SCHEMA, connected_components, contract
-from blotter.llm.corpus import KEY, key_columns, without_keys
+from blotter.llm.corpus import KEY, key_columns, map_texts, without_keys
 from blotter.operators.joins import lookup, measure_bytes
 from blotter.workspace import materialize
 
@@ -76,7 +76,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), *key_columns(), "text")
     schema = "doc_id long, doc long, variant int, fingerprint long"
-    return materialize(texts.mapInArrow(fingerprint_all, schema), "fingerprints")
+    return materialize(map_texts(texts, fingerprint_all, schema), "fingerprints")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -33,7 +33,7 @@ from blotter.llm.arrays import (
     run_heads,
     slices,
 )
-from blotter.llm.corpus import KEY, key_columns
+from blotter.llm.corpus import KEY, key_columns, map_texts
 from blotter.operators.joins import lookup
 from blotter.workspace import materialize
 
@@ -43,6 +43,7 @@ BUCKET_RUNS = 512
 _RUN_WINDOWS = 64
 _MASK_BITS = 64
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RUN = "doc long, variant int, minimiser long"
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start long, stop long>>"
 
 
@@ -73,9 +74,7 @@ def _rewrite(docs: DataFrame, window: int, bucket_runs: int) -> DataFrame:
     texts = docs.select(*key_columns(), "text", F.struct("*").dropFields("text").alias("row"))
     lone, crowded = _count_minimisers(texts, window, bucket_runs)
 
-    runs = texts.join(lone, KEY, "left").mapInArrow(
-        partial(_pack_runs, window), "doc long, variant int, minimiser long, start long, packed binary"
-    )
+    runs = map_texts(texts.join(lone, KEY, "left"), partial(_pack_runs, window), f"{_RUN}, start long, packed binary")
     n_parts = F.ceil(F.col("n_rows") / F.greatest(F.sqrt("n_rows"), F.lit(bucket_runs)))
     settled = (
         lookup(runs, crowded, ["minimiser"], key_counts=crowded)
@@ -90,14 +89,12 @@ def _rewrite(docs: DataFrame, window: int, bucket_runs: int) -> DataFrame:
     repeats = settled.withColumn("place", F.rank().over(rivals)).where("open IS NULL OR place > 1")
     spans = repeats.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     schema = StructType([texts.schema["row"], *StructType.fromDDL(_RESULT)])
-    return texts.join(spans, KEY, "left").mapInArrow(_cut_spans, schema)
+    return map_texts(texts.join(spans, KEY, "left"), _cut_spans, schema)
 
 
 def _count_minimisers(texts: DataFrame, window: int, bucket_runs: int) -> tuple[DataFrame, DataFrame]:
     """Bit masks of each document's ``lone`` runs, and the minimisers that occur over ``bucket_runs`` times."""
-    runs = texts.drop("row").mapInArrow(
-        partial(_list_runs, window), "doc long, variant int, minimiser long, number long, n_places long"
-    )
+    runs = map_texts(texts.drop("row"), partial(_list_runs, window), f"{_RUN}, number long, n_places long")
     # For a minimiser that occurs once, the minima name its run.
     counts = runs.groupBy("minimiser").agg(
         F.sum("n_places").alias("n_rows"), *(F.min(name).alias(name) for name in (*KEY, "number"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.draws import SEED
 from blotter.llm.arrays import owners, run_heads, slices
-from blotter.llm.corpus import KEY, binary_labels, key_columns
+from blotter.llm.corpus import KEY, binary_labels, key_columns, map_texts
 from blotter.llm.logistic import sigmoid
 from blotter.llm.toxicity_network import Passages, ToxicityNetwork
 from blotter.operators.sampling import exact_sample
@@ -69,7 +69,7 @@ def score_toxicity(docs: DataFrame, network: ToxicityNetwork | None) -> DataFram
 def _worst_windows(texts: DataFrame, network: ToxicityNetwork | None) -> DataFrame:
     """Replace the column ``text`` by the ``score`` and ``passage`` of its worst window, and ``n_windows``."""
     schema = f"{texts.drop('text').schema.toDDL()}, score double, n_windows long, passage binary"
-    return texts.mapInArrow(partial(_score_batches, network), schema)
+    return map_texts(texts, partial(_score_batches, network), schema)
 
 
 def _score_batches(network: ToxicityNetwork | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +106,7 @@ def _vocabulary(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     Evidence is the log of how much more often a feature occurs in toxic texts than their share would suggest,
     smoothed so that a rare feature has next to none.
     """
-    counts = sample.mapInArrow(_count_features, "feature long, clean double, toxic double")
+    counts = map_texts(sample, _count_features, "feature long, clean double, toxic double")
     counts = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts = materialize(counts.where(F.col("clean") + F.col("toxic") >= _MIN_COUNT), "toxicity-counts")
     all_clean, all_toxic = (total or 1 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first())
