@@ -4,20 +4,27 @@ Spark counts, for every language and all its training texts, which byte follows
 bytes. A context predicts a byte it has seen with probability count / (total + distinct bytes). For any other byte
 it escapes to the next shorter context, which leaves out the bytes already ruled out, and finally to all 256 bytes.
 The statistics are frozen, and a text belongs to the language that codes it in the fewest bits.
+
+No count is dropped. The code length of a byte is 8 bits plus a weight for each of its contexts and grams that the
+language has seen, so a text's length is a sum that can be taken in any grouping. A model too large for one task is
+therefore divided into shards, which each take one pass over the texts.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import SLICE_BYTES, factorize, flat_bytes, slices
+from blotter.llm.arrays import SLICE_BYTES, factorize, flat_bytes, list_array, run_heads, slices
 from blotter.llm.corpus import map_texts
+from blotter.operators.joins import lookup
 from blotter.workspace import materialize
 
 ORDER = 3
@@ -27,57 +34,83 @@ _MAX_ORDER = 6
 _ALPHABET = 256
 # UTF-8 has no such byte, so it can stand for the context before a text's start.
 _PAD = 0xFF
+# A gram is a context and a byte, packed with that byte lowest. A feature is either, with its kind and depth on top.
+_KIND = _ALPHABET ** (_MAX_ORDER + 1)
+_VERDICT_SCHEMA = "doc_id long, lang_pred string, score double, bits_per_byte double"
 
 
-class _Level(NamedTuple):
-    """One depth of all languages' context trees. A gram is a context and a byte, packed with that byte lowest.
-
-    ``bits`` holds each gram's whole code length in each language, and ``escapes`` what leaving a context adds.
-    """
+class _Shard(NamedTuple):
+    """The weights that a task holds at once, in parts that end at ``bounds``. ``rows`` point into ``features``."""
 
-    grams: np.ndarray
+    order: int
+    features: np.ndarray
+    rows: np.ndarray
     bits: np.ndarray
-    contexts: np.ndarray
-    escapes: np.ndarray
+    bounds: list[int]
+
+    def sums(self, texts: pa.Array) -> np.ndarray:
+        """The bits that each part adds to each whole text, as an array of shape (texts, parts)."""
+        grams, offsets = _grams(texts, self.order)
+        numbers, distinct = factorize(pa.array(grams))
+        found = [_find(self.features, features) for features in _features(distinct.to_numpy(), self.order)]
+        sums, weights = np.zeros((len(texts), len(self.bounds) - 1)), np.zeros(len(self.features) + 1)
+        filled = np.flatnonzero(np.diff(offsets))
+        for part, (start, stop) in enumerate(pairwise(self.bounds)):
+            weights[self.rows[start:stop]] = self.bits[start:stop]
+            gram_bits = sum(weights.take(rows) for rows in found)
+            sums[filled, part] = np.add.reduceat(gram_bits.take(numbers), offsets[filled])
+            weights[self.rows[start:stop]] = 0
+        return sums
 
 
 class LanguageModel(NamedTuple):
-    """The frozen context trees of some ``languages``, from the empty context to the longest."""
+    """The frozen context trees of some languages, as a scratch table ``weights(lang, part, feature, bits)``.
+
+    ``shards`` lists every ``(lang, part)`` in order, in groups that fit a task.
+    """
 
-    languages: list[str]
-    levels: list[_Level]
+    order: int
+    weights: DataFrame
+    shards: list[list[tuple[str, int]]]
+
+    @property
+    def part_languages(self) -> list[str]:
+        """The language of each part, through all shards."""
+        return [language for parts in self.shards for language, _ in parts]
+
+    @property
+    def languages(self) -> list[str]:
+        """The languages in sorted order."""
+        return list(dict.fromkeys(self.part_languages))
+
+    def shard(self, number: int) -> _Shard:
+        """Load the weights of one shard."""
+        first, last = (
+            F.struct(F.lit(language).alias("lang"), F.lit(part).alias("part"))
+            for language, part in (self.shards[number][0], self.shards[number][-1])
+        )
+        own = self.weights.where(F.struct("lang", "part").between(first, last)).toArrow()
+        own = own.sort_by([(name, "ascending") for name in ("lang", "part", "feature")])
+        heads = run_heads(factorize(own["lang"].combine_chunks())[0], own["part"].to_numpy())
+        features, rows = np.unique(own["feature"].to_numpy(), return_inverse=True)
+        return _Shard(self.order, features, rows.astype(np.int32), own["bits"].to_numpy(), [*heads, len(own)])
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each language needs for each whole text, as an array of shape (texts, languages)."""
-        grams, offsets = _grams(texts, len(self.levels) - 1)
-        numbers, distinct = factorize(pa.array(grams))
-        lengths = np.zeros((len(texts), len(self.languages)))
-        filled = np.flatnonzero(np.diff(offsets))
-        for language, bits in enumerate(self._gram_bits(distinct.to_numpy()).T.copy()):
-            lengths[filled, language] = np.add.reduceat(bits.take(numbers), offsets[filled])
-        return lengths
-
-    def _gram_bits(self, grams: np.ndarray) -> np.ndarray:
-        bits, pending = np.zeros((len(grams), len(self.languages))), np.argsort(grams)
-        for order, level in reversed(list(enumerate(self.levels))):
-            shortened = _last_bytes(grams[pending], order + 1)
-            is_known, rows = _find(level.grams, shortened)
-            bits[pending[is_known]] += level.bits[rows]
-            pending = pending[~is_known]
-            has_context, rows = _find(level.contexts, shortened[~is_known] >> 8)
-            bits[pending[has_context]] += level.escapes[rows]
-        bits[pending] += np.log2(_ALPHABET)
-        return bits
+        sums = [np.zeros((len(texts), 0)), *(self.shard(number).sums(texts) for number in range(len(self.shards)))]
+        return _lengths(self.part_languages, np.hstack(sums), pc.binary_length(texts).fill_null(0).to_numpy())
 
 
 def train_languages(docs: DataFrame, order: int = ORDER, max_cells: int = MAX_CELLS) -> LanguageModel:
     """Learn from the whole texts of all rows of ``docs(text, lang)`` that have both.
 
-    The model is copied to every task, so its table of grams by languages is held to ``max_cells``: if the trees
-    are larger, their rarest branches are cut off and count as escapes.
+    ``max_cells`` is the number of weights that a task holds at once. It decides how many passes scoring takes,
+    and changes no code length.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {_MAX_ORDER}.")
+    if max_cells < _ALPHABET:
+        raise ValueError(f"max_cells must be at least {_ALPHABET}.")
     longest = (
         map_texts(docs.select("lang", "text").dropna(), partial(_count_grams, order), "lang string, gram long, n long")
         .groupBy("lang", "gram")
@@ -89,7 +122,8 @@ def train_languages(docs: DataFrame, order: int = ORDER, max_cells: int = MAX_CE
         .agg(F.sum("n").alias("n"))
         .withColumn("mass", F.sum(F.col("n") + 1).over(Window.partitionBy(F.shiftright("gram", 8), "depth", "lang")))
     )
-    return _freeze(_commonest(materialize(counts, "context-counts"), max_cells).toArrow(), order)
+    weights = _in_parts(materialize(_weights(materialize(counts, "context-counts")), "context-weights"), max_cells)
+    return LanguageModel(order, weights, _packed(weights.groupBy("lang", "part").count().collect(), max_cells))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -100,27 +134,77 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``und`` with the score 0. Texts of any length are coded whole. Rows are judged one by one, so ids may be null
     or repeated. Other columns are ignored.
     """
-    schema = "doc_id long, lang_pred string, score double, bits_per_byte double"
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), partial(_identify, model), schema)
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    if not model.shards:
+        unjudged = f"'{UNDETERMINED}' AS lang_pred", "0D AS score", "double(NULL) AS bits_per_byte"
+        return texts.selectExpr("doc_id", *unjudged)
+    if len(model.shards) == 1:
+        return map_texts(texts, partial(_identify, model.part_languages, model.shard(0)), _VERDICT_SCHEMA)
+
+    keyed = texts.withColumn("key", F.expr("unhex(sha2(concat(coalesce(string(doc_id), ''), ':', text), 256))"))
+    passes = [_one_pass(keyed, model, number) for number in range(len(model.shards))]
+    sums = (
+        reduce(DataFrame.unionByName, passes)
+        .dropDuplicates(["key", "shard"])
+        .groupBy("key")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("shard", "sums")))["sums"]).alias("sums"))
+    )
+    measured = passes[0].drop("shard", "sums").join(sums, "key")
+    return map_texts(measured, partial(_judge, model.part_languages), _VERDICT_SCHEMA)
+
+
+def _one_pass(keyed: DataFrame, model: LanguageModel, number: int) -> DataFrame:
+    """Store what one shard adds to each text, and free the shard before the next is loaded."""
+    shard = keyed.sparkSession.sparkContext.broadcast(model.shard(number))
+    schema = "doc_id long, key binary, n_bytes int, has_letter boolean, sums array<double>"
+    try:
+        measured = materialize(map_texts(keyed, partial(_measure_shared, shard), schema), "shard-sums")
+    finally:
+        shard.destroy()
+    return measured.withColumn("shard", F.lit(number))
+
+
+def _identify(part_languages: list[str], shard: _Shard, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _judge(part_languages, _measure(shard, batches))
+
 
+def _measure_shared(shard: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _measure(shard.value, batches)
 
-def _identify(model: LanguageModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = pa.array([*model.languages, UNDETERMINED])
+
+def _measure(shard: _Shard, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        texts = batch["text"].fill_null("")
-        is_judged = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(model.languages)
-        lengths = model.code_lengths(texts) if model.languages else np.zeros((len(texts), 1))
+        sums = shard.sums(batch["text"])
+        yield (
+            batch.drop_columns("text")
+            .append_column("n_bytes", pc.binary_length(batch["text"]).cast(pa.int32()))
+            .append_column("has_letter", pc.match_substring_regex(batch["text"], r"\pL"))
+            .append_column("sums", list_array(sums.ravel(), np.full(len(sums), sums.shape[1])))
+        )
+
+
+def _judge(part_languages: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = pa.array([*dict.fromkeys(part_languages), UNDETERMINED])
+    for batch in batches:
+        n_bytes, is_judged = batch["n_bytes"].to_numpy(), batch["has_letter"].to_numpy(zero_copy_only=False)
+        lengths = _lengths(part_languages, batch["sums"].flatten().to_numpy().reshape(-1, len(part_languages)), n_bytes)
         shortest = lengths.min(axis=1)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "lang_pred": names.take(np.where(is_judged, lengths.argmin(axis=1), len(model.languages))),
+                "lang_pred": names.take(np.where(is_judged, lengths.argmin(axis=1), len(names) - 1)),
                 "score": is_judged / np.exp2(shortest[:, None] - lengths).sum(axis=1),
-                "bits_per_byte": pa.array(shortest / np.maximum(pc.binary_length(texts), 1), mask=~is_judged),
+                "bits_per_byte": pa.array(shortest / np.maximum(n_bytes, 1), mask=~is_judged),
             }
         )
 
 
+def _lengths(part_languages: list[str], sums: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+    """Add the sums of each language's parts to the 8 bits that a byte takes without a model."""
+    heads = run_heads(np.array(part_languages, object))
+    return np.add.reduceat(sums, heads, axis=1) + np.log2(_ALPHABET) * n_bytes[:, None]
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the texts packed with the ``order`` bytes before it, and where each text starts."""
     data, offsets = flat_bytes(texts, before=bytes([_PAD]) * order)
@@ -136,12 +220,19 @@ def _last_bytes(grams: np.ndarray, n: int) -> np.ndarray:
     return grams & (_ALPHABET**n - 1)
 
 
-def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``values`` are in the sorted array, and where those are."""
-    rows = np.searchsorted(ordered, values)
-    is_found = rows < len(ordered)
-    is_found[is_found] = ordered[rows[is_found]] == values[is_found]
-    return is_found, rows[is_found]
+def _features(grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For every depth, the features of the grams' contexts and then those of the grams themselves."""
+    for depth in range(order + 1):
+        shortened = _last_bytes(grams, depth + 1)
+        yield 2 * depth * _KIND + (shortened >> 8)
+        yield (2 * depth + 1) * _KIND + shortened
+
+
+def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where ``values`` are in the sorted array, and its length for those that are not in it."""
+    numbers, distinct = factorize(pa.array(values))
+    rows = np.searchsorted(ordered, distinct.to_numpy())
+    return np.where(ordered.take(rows, mode="clip") == distinct.to_numpy(), rows, len(ordered)).take(numbers)
 
 
 def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,42 +243,45 @@ def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
 
-def _commonest(counts: DataFrame, max_cells: int) -> DataFrame:
-    """All single bytes, and as many of the commonest longer grams as fit. A kept gram's suffixes are kept too."""
-    n_languages = counts.select("lang").distinct().count()
-    room = max_cells // max(n_languages, 1) - _ALPHABET
-    if room < 0:
-        raise ValueError(f"{n_languages} languages need max_cells of at least {n_languages * _ALPHABET}.")
-    is_single, grade = F.col("depth") == 0, F.floor(4 * F.log2("n"))
-    for level, size in sorted(counts.where(~is_single).groupBy(grade).count().collect(), reverse=True):
-        room -= size
-        if room < 0:
-            return counts.where(is_single | (grade > level))
-    return counts
-
-
-def _freeze(counts: pa.Table, order: int) -> LanguageModel:
-    """Work out every known gram's code length in every language, so that scoring needs one lookup per byte.
+def _weights(counts: DataFrame) -> DataFrame:
+    """The ``bits`` that each context and gram of a language adds to the code length under the next shorter context.
 
+    A context adds its escape. A gram takes back that escape and the shorter code length, and adds its own.
     Exclusion rescales the shorter context by the probability that it gives to bytes the longer one has not seen.
     That factor depends on the longer context alone, and is therefore made part of its escape.
     """
-    languages, levels = sorted(counts["lang"].unique().to_pylist()), []
-    for depth in range(order + 1):
-        seen = counts.filter(pc.equal(counts["depth"], depth)).sort_by("gram")
-        language = pc.index_in(seen["lang"], pa.array(languages, pa.string())).to_numpy()
-        chance = seen["n"].to_numpy() / seen["mass"].to_numpy()
-        grams, gram = np.unique(seen["gram"].to_numpy(), return_inverse=True)
-        contexts, context = np.unique(grams >> 8, return_inverse=True)
-        if depth:
-            shorter = levels[-1].bits[np.searchsorted(levels[-1].grams, _last_bytes(grams, depth))]
-        else:
-            shorter = np.full((len(grams), len(languages)), np.log2(_ALPHABET))
-        escape, not_excluded = np.ones((2, len(contexts), len(languages)))
-        np.subtract.at(escape, (context[gram], language), chance)
-        np.subtract.at(not_excluded, (context[gram], language), np.exp2(-shorter[gram, language]))
-        escapes = np.log2(np.maximum(not_excluded, np.finfo(float).eps) / np.maximum(escape, np.finfo(float).eps))
-        bits = escapes[context] + shorter
-        bits[gram, language] = -np.log2(chance)
-        levels.append(_Level(grams, bits, contexts, escapes))
-    return LanguageModel(languages, levels)
+    shorter = counts.selectExpr("lang", "depth + 1 AS depth", "gram AS suffix", "n AS short_n", "mass AS short_mass")
+    linked = (
+        counts.withColumn("suffix", F.expr("gram & (shiftleft(1L, 8 * depth) - 1)"))
+        .join(shorter, ["lang", "depth", "suffix"], "left")
+        .fillna({"short_n": 1, "short_mass": _ALPHABET})
+        .withColumn("context", F.shiftright("gram", 8))
+    )
+    context = Window.partitionBy("lang", "depth", "context")
+    not_excluded = F.greatest(F.col("short_mass") - F.sum("short_n").over(context), F.lit(1)) / F.col("short_mass")
+    escape = F.log2(not_excluded * F.col("mass") / F.count("*").over(context))
+    grams = linked.withColumns({"escape": escape, "is_first": F.col("gram") == F.min("gram").over(context)})
+    gain = F.log2(F.col("short_n") / F.col("short_mass") * F.col("mass") / F.col("n")) - F.col("escape")
+    kind = 2 * F.col("depth") * _KIND
+    of_context = F.when(F.col("is_first"), kind + F.col("context"))
+    both = F.stack(F.lit(2), of_context, F.col("escape"), kind + _KIND + F.col("gram"), gain)
+    return grams.select("lang", both.alias("feature", "bits")).where(F.col("feature").isNotNull())
+
+
+def _in_parts(weights: DataFrame, max_cells: int) -> DataFrame:
+    """Deal each language's weights into parts of half a shard at most on average, since hashes deal unevenly."""
+    sizes = weights.groupBy("lang").agg(F.ceil(2 * F.count("*") / max_cells).alias("n_parts"))
+    sized = lookup(weights, materialize(sizes, "language-sizes"), ["lang"])
+    return sized.select("lang", F.pmod(F.xxhash64("feature"), "n_parts").cast("int").alias("part"), "feature", "bits")
+
+
+def _packed(sizes: list[tuple[str, int, int]], max_cells: int) -> list[list[tuple[str, int]]]:
+    """Fill shards with consecutive parts, given each part's language, number and size."""
+    shards, room = [], 0
+    for language, part, size in sorted(sizes):
+        if size > room:
+            shards.append([])
+            room = max_cells
+        shards[-1].append((language, part))
+        room -= size
+    return shards

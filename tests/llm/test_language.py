@@ -10,7 +10,7 @@ import pytest
 from blotter.llm.language import identify_languages, train_languages
 from blotter.llm.queries import predicted_languages
 from blotter.workspace import local_table
-from tests.llm.support import corpus, odd_rows, prose
+from tests.llm.support import VOCABULARY, by_repr, corpus, odd_rows, prose
 from tests.support import dicts, table_rows, tuples
 
 # Two made-up languages.
@@ -61,13 +61,37 @@ def test_code_lengths_are_exact(spark, order):
     assert trained(spark, order=order).code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_pruned_trees_fit_their_bound_and_still_sum_to_one(spark):
+def test_shards_fit_their_bound_and_still_sum_to_one(spark):
     model = trained(spark, max_cells=800)
-    assert sum(level.bits.size for level in model.levels) <= 800
+    assert max(model.shard(number).bits.size for number in range(len(model.shards))) <= 800
     lengths = model.code_lengths(pa.array([b"bade", *(b"bade" + bytes([byte]) for byte in range(256))]))
     assert np.exp2(lengths[0] - lengths[1:]).sum(axis=0) == pytest.approx([1, 1])
 
 
+def test_a_tiny_bound_changes_nothing_for_a_rare_language_beside_a_similar_hot_one(spark):
+    # Made-up languages: the rare one uses a few of the hot one's words.
+    rare_words = VOCABULARY[200::150]
+    training = [("hot", prose(1, 20_000)), ("rare", prose(2, 60, rare_words))]
+    texts = [prose(3, 40), prose(4, 40, rare_words), prose(5, 40, rare_words) + " Ünseen"]
+    expected = np.array([[ppm_bits([own], text, 3) for _, own in training] for text in texts])
+    for model in (trained(spark, training), trained(spark, training, max_cells=800)):
+        found = sorted(tuples(identify_languages(corpus(spark, list(enumerate(texts))), model)))
+        assert [row[1] for row in found] == ["hot", "rare", "rare"]
+        bits = [row[3] * len(text.encode()) for row, text in zip(found, texts)]
+        assert bits == pytest.approx(expected.min(axis=1), rel=1e-12)
+        assert model.code_lengths(pa.array(texts)) == pytest.approx(expected, rel=1e-12)
+
+
+def test_shards_keep_odd_rows_and_ties(spark):
+    training, docs = [("b", prose(1, 40)), ("a", prose(1, 40))], corpus(spark, odd_rows())
+    whole, sharded = trained(spark, training), trained(spark, training, max_cells=512)
+    expected, found = (by_repr(tuples(identify_languages(docs, model))) for model in (whole, sharded))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
+    assert {row[1:3] for row in found} == {("a", 0.5), ("und", 0.0)}
+    assert len(whole.shards) == 1 < len(sharded.shards)
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (1, "123 ?!"), (2, prose(5, 300) + " " + prose(6, 3000, OTHER_WORDS))]
     found = tuples(identify_languages(corpus(spark, rows), trained(spark)))
