@@ -11,7 +11,7 @@ raise the similarity of a window and a piece, and leaves ordinary prose with emp
 
 from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import KEY, key_columns, match
@@ -23,6 +23,7 @@ MIN_CONTAINMENT = 0.8
 MISS_CHANCE = 0.001
 BAND_ROWS = 2
 _LARGEST_SCALE = 16
+_BLOCK_WORDS = 64
 _ROUNDING = 1e-9
 
 
@@ -55,7 +56,8 @@ def scan_licenses(
 
     A match has the ``start`` and ``stop`` of its words (from 0, ``stop`` excluded), the ``license`` and the
     ``containment``: the share of the template's distinct shingles that occur there, whatever their case and
-    punctuation. A template is reported at its best place, the first on ties, unless a better match spans that place.
+    punctuation. Every occurrence of a template counts unless a better match spans it, and the template is reported
+    at the best of those that count, the first on ties.
 
     Null and empty texts, and texts or templates shorter than a shingle, match nothing; long texts are scanned
     whole. Templates without a license are ignored. Repeated rows and rows with a missing or shared id each get
@@ -73,13 +75,14 @@ def scan_licenses(
     piece_bands = materialize(_bands(_pieces(catalogue), ["template", "length", "offset"], n_bands), "license-bands")
     retrieved = materialize(match(signed, piece_bands, ["band"]).drop("band").distinct(), "retrieved-templates")
 
-    verified = _containments(match(windows, retrieved, ["content"]), known, catalogue)
-    best = F.max(F.struct("n_shared", (-F.col("start")).alias("earliness"), "start", "stop", "license", "containment"))
-    contained = verified.where(F.col("containment") >= min_containment)
-    per_template = contained.groupBy(*KEY, "template").agg(best.alias("best"))
-    found = per_template.groupBy(*KEY).agg(F.collect_list("best").alias("found"))
-    matches = F.coalesce(_unbeaten(F.col("found")), F.array())
-    return keyed.join(found, KEY, "left").select("doc_id", matches.alias("matches"))
+    counted = _containments(match(windows, retrieved, ["content"]), known, catalogue)
+    verified = materialize(counted.where(F.col("containment") >= min_containment).distinct(), "license-places")
+    merit = F.struct("place.n_shared", (-F.col("place.start")).alias("earliness"), "place.stop")
+    unbeaten = _unbeaten(materialize(_occurrences(verified), "license-occurrences"))
+    per_template = unbeaten.groupBy(*KEY, "template").agg(F.max_by("place", merit).alias("best"))
+    reported = F.struct("best.start", "best.stop", "best.license", "best.containment")
+    found = per_template.groupBy(*KEY).agg(F.sort_array(F.collect_set(reported)).alias("found"))
+    return keyed.join(found, KEY, "left").select("doc_id", F.coalesce("found", F.array()).alias("matches"))
 
 
 def _shingles(texts: DataFrame, keep: list[str]) -> DataFrame:
@@ -134,29 +137,54 @@ def _containments(candidates: DataFrame, known: DataFrame, catalogue: DataFrame)
     """Count a template's shingles around each place where a retrieved piece says that it starts.
 
     Places are rounded to the template's length, so that all pieces of one copy ask for the same few regions.
+    A region may hold several copies, so it is counted both as a whole and by runs of shingles that follow the
+    template ``in_order``. The ``place`` to report is the run's own, unless its region holds more of the template.
     """
     region = (F.floor((F.col("start") - F.col("offset")) / F.col("length")) * F.col("length")).cast("int")
     regions = candidates.select(*KEY, "template", "length", region.alias("region")).distinct()
     places = regions.withColumn("position", F.explode(F.expr("sequence(region - length, region + 4 * length - 1)")))
-    members = catalogue.select("template", "shingle", "license", "n_distinct").distinct()
+    members = catalogue.groupBy("template", "shingle", "license", "n_distinct").agg(
+        F.min("position").alias("first_offset"), F.max("position").alias("last_offset")
+    )
     shared = match(places.join(known, [*KEY, "position"]), members, ["template", "shingle"])
-    counted = shared.groupBy(*KEY, "template", "license", "n_distinct", "region").agg(
+    in_region = Window.partitionBy(*KEY, "template", "region")
+    by_position = in_region.orderBy("position")
+    steps = shared.withColumn("steps_back", F.col("last_offset") <= F.lag("first_offset").over(by_position))
+    runs = steps.withColumn("run", F.count_if("steps_back").over(by_position))
+    runs_and_wholes = runs.withColumn("run", F.explode(F.array("run", F.lit(None))))
+    counted = runs_and_wholes.groupBy(*KEY, "template", "license", "n_distinct", "region", "run").agg(
         F.size(F.collect_set("shingle")).alias("n_shared"),
         F.min("position").alias("start"),
         (F.max("position") + SHINGLE_WORDS).alias("stop"),
     )
-    return counted.withColumn("containment", F.col("n_shared") / F.col("n_distinct"))
+    figures, in_order = ["n_shared", "start", "stop", "license", "containment"], F.col("run").isNotNull()
+    rated = counted.withColumn("containment", F.col("n_shared") / F.col("n_distinct"))
+    compared = rated.withColumn("whole", F.max(F.when(~in_order, F.struct(*figures))).over(in_region))
+    place = F.when(F.col("whole.n_shared") > F.col("n_shared"), F.col("whole")).otherwise(F.struct(*figures))
+    return compared.select(*KEY, "template", *figures, in_order.alias("in_order"), place.alias("place"))
+
+
+def _occurrences(verified: DataFrame) -> DataFrame:
+    """All runs, and the whole regions that neither such a run nor a better match explains: rearranged copies."""
+    has_run = F.expr("rival.in_order AND rival.template = template AND rival.start < stop AND start < rival.stop")
+    return _without_rival(verified, ~F.col("in_order") & (has_run | _is_beaten()))
+
 
+def _unbeaten(occurrences: DataFrame) -> DataFrame:
+    """Drop each occurrence inside a better one, such as the two-clause BSD license inside the three-clause one."""
+    return _without_rival(occurrences, _is_beaten())
 
-def _unbeaten(found: Column) -> Column:
-    """Drop each match inside a better one, such as the two-clause BSD license inside the three-clause one."""
 
-    def beats(one: Column, other: Column) -> Column:
-        merit, other_merit = (F.struct(side["n_shared"], side["containment"]) for side in (one, other))
-        return (one["start"] <= other["start"]) & (one["stop"] >= other["stop"]) & (merit > other_merit)
+def _is_beaten() -> Column:
+    is_inside = F.expr("rival.start <= start AND stop <= rival.stop")
+    return is_inside & F.expr("(rival.n_shared, rival.containment) > (n_shared, containment)")
 
-    def reported(one: Column) -> Column:
-        return F.struct(*(one[name].alias(name) for name in ("start", "stop", "license", "containment")))
 
-    unbeaten = F.filter(found, lambda other: ~F.exists(found, lambda one: beats(one, other)))
-    return F.sort_array(F.array_distinct(F.transform(unbeaten, reported)))
+def _without_rival(spans: DataFrame, condition: Column) -> DataFrame:
+    """The ``spans`` for which no ``rival`` that touches one of their blocks of words meets the ``condition``."""
+    blocks = F.expr(f"sequence(start div {_BLOCK_WORDS}, (stop - 1) div {_BLOCK_WORDS})")
+    placed = spans.withColumn("block", F.explode(blocks))
+    rivals = placed.select(*KEY, "block", F.struct(*spans.columns).alias("rival"))
+    identity = [*KEY, "template", "start", "stop", "in_order"]
+    dropped = placed.join(rivals, [*KEY, "block"]).where(condition).select(*identity)
+    return spans.join(dropped, identity, "left_anti")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -60,6 +61,33 @@ def test_edited_copies_match_exactly_from_the_threshold_on(spark, no_broadcast):
     assert found == by_repr(expected)
 
 
+def test_a_nested_occurrence_does_not_hide_a_free_standing_one(spark):
+    grants = dict(reversed(LICENSE_TEMPLATES))
+    pairs = [
+        (("BSD-3-Clause", grants["BSD-3-Clause"]), ("BSD-2-Clause", grants["BSD-2-Clause"])),
+        (("GPL-3.0", "GNU General Public License, version 3"), ("GPL", "GNU General Public License")),
+    ]
+    # Notice pages made up for the test.
+    rows, expected = [], []
+    for (outer, inner), gap in product(pairs, (0, 1, 3, 30, 150, 280, 2000)):
+        for page in ([outer, inner], [inner, outer], [outer, inner, outer], [outer, outer]):
+            text, firsts = prose(0, len(rows)), {}
+            for name, notice in page:
+                start = len(re.findall(r"\w+", text))
+                firsts.setdefault(name, (start, start + len(re.findall(r"\w+", notice)), name, 1.0))
+                text += f" {notice} {prose(1, gap)}"
+            expected.append((len(rows), list(firsts.values())))
+            rows.append((len(rows), text))
+    assert scanned(spark, rows) == by_repr(expected)
+
+
+def test_rearranged_copies_keep_their_containment(spark):
+    words = prose(1, 60).split()
+    rows = [(cut, " ".join(words[cut:] + words[:cut])) for cut in (5, 30)]
+    expected = [(cut, [(0, 60, "made-up", 56 / 58)]) for cut, _ in rows]
+    assert scanned(spark, rows, [("made-up", " ".join(words))]) == by_repr(expected)
+
+
 def test_odd_rows(spark):
     notice, halves = "alpha beta gamma delta epsilon zeta", ["alpha beta gamma delta", "gamma delta epsilon zeta"]
     templates = [("A", notice), ("A", notice), ("B", "too short"), ("C", None), (None, prose(906, 9))]
