@@ -123,7 +123,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, til
     # A wildcard pairs the tiles that have a 0 under it with those that have a 1.
     left = side(variants.where(bit == 0), "left", "tile", "other_tile")
     right = side(variants.where(bit == wildcard), "right", "other_tile", "tile")
-    pairs = left.join(right, ["signature", "wildcard", "segment", "left_tile", "right_tile"])
+    # Spark sizes both sides by the fingerprints, not by their many variants, and would broadcast millions of rows.
+    pairs = left.join(right.hint("merge"), ["signature", "wildcard", "segment", "left_tile", "right_tile"])
     is_new = F.expr("wildcard != 0 OR left_tile < right_tile OR (left_tile = right_tile AND left_mixed != 0)")
     least_distance = F.expr("bit_count((left_ones ^ right_ones) & ~(left_mixed | right_mixed))")
     candidates = pairs.where(is_new & (least_distance <= max_distance)).select("left_members", "right_members")

@@ -13,7 +13,7 @@ from blotter.llm.queries import simhash_components
 from blotter.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
 from blotter.workspace import local_table
 from tests.llm.support import by_repr, corpus, odd_rows, prose
-from tests.support import settings, table_rows, tuples
+from tests.support import executed_plans, settings, table_rows, tuples
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -103,5 +103,17 @@ def test_one_row_of_each_component_stays(spark):
     assert by_repr(row[0] for row in tuples(kept)) == [3, 900, 903, 904, 905, 906, 907, 907, None]
 
 
+def variant_joins(spark, operator):
+    """How the variants are joined in a session that would broadcast any table."""
+    docs = corpus(spark, edited_copies()[:5])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(2**63 - 1)}), executed_plans(spark) as plans:
+        operator(docs)
+    return set(re.findall(r"(\w+Join) \[signature", "".join(plans)))
+
+
+def test_dropping_near_duplicates_never_broadcasts_the_variants(spark):
+    assert variant_joins(spark, drop_near_duplicates) == {"SortMergeJoin"}
+
+
 def test_an_empty_table(spark):
     assert not tuples(near_duplicates(corpus(spark, [])))
