@@ -115,5 +115,9 @@ def test_dropping_near_duplicates_never_broadcasts_the_variants(spark):
     assert variant_joins(spark, drop_near_duplicates) == {"SortMergeJoin"}
 
 
+def test_labelling_components_never_broadcasts_the_variants(spark):
+    assert variant_joins(spark, near_duplicates) == {"SortMergeJoin"}
+
+
 def test_an_empty_table(spark):
     assert not tuples(near_duplicates(corpus(spark, [])))
