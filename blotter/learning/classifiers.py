@@ -1,28 +1,36 @@
-"""The three MLlib classifiers behind one interface: ``fit(train, shape) -> Classifier``.
+"""Three classifiers behind one interface: ``fit(train, shape) -> Classifier``.
 
-Training rows have an array of doubles, ``features``, and an integer ``label``.
+Training rows have an array of doubles, ``features``, and an integer ``label``. MLlib fits naive Bayes, and stores
+and applies all three. The other two take their gradients from ``network``, which is several times faster per row.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes
-from pyspark.ml.feature import StandardScaler
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import (
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+    NaiveBayes,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.draws import SEED
 from blotter.functions.geometry import constant_array
-from blotter.workspace import cached, materialize
+from blotter.learning.lbfgs import minimize
+from blotter.learning.network import for_raw_features, loss_and_gradient, packed
+from blotter.workspace import local_table, materialize
 
 MAX_ITERATIONS = 50
 SMOOTHING = 1.0
 HIDDEN_LAYERS = (128, 96, 64)
-BLOCK_SIZE = 128
 
 # With fewer rows than these, a task costs more to schedule than to run.
 _MIN_REGRESSION_ROWS_PER_TASK = 12_000
@@ -43,11 +51,13 @@ class Shape(NamedTuple):
 class Classifier:
     """A ``fitted`` MLlib model, and the label that each of its outputs stands for.
 
-    With fewer than two labels there is nothing to learn, and ``fitted`` is None.
+    With fewer than two labels there is nothing to learn, and ``fitted`` is None. An iterative fit also gives
+    the mean ``log_loss`` of its training rows.
     """
 
     fitted: PipelineModel | None
     labels: Sequence[int]
+    log_loss: float | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_label``, the most probable one, and its ``probability``; null if none was learned."""
@@ -69,9 +79,14 @@ Fit = Callable[[DataFrame, Shape], Classifier]
 
 
 def fit_logistic_regression(train: DataFrame, shape: Shape, *, max_iterations: int = MAX_ITERATIONS) -> Classifier:
-    """Multinomial logistic regression with intercepts and no penalty."""
-    regression = LogisticRegression(featuresCol="vector", family="multinomial", maxIter=max_iterations)
-    return _fit_iteratively(train, shape, [regression], _MIN_REGRESSION_ROWS_PER_TASK)
+    """Multinomial logistic regression with intercepts and no penalty, kept as a network without hidden layers."""
+    counts = _label_counts(train)
+    if len(counts) < 2:
+        return Classifier(None, list(counts))
+    priors = np.log1p([counts.get(label, 0) for label in range(max(counts) + 1)])
+    start = np.append(np.zeros(shape.n_features * len(priors)), priors - priors.mean())
+    layers = [shape.n_features, len(priors)]
+    return _fit_iteratively(train, shape, counts, layers, start, max_iterations, standardize=True)
 
 
 def fit_perceptron(
@@ -88,25 +103,48 @@ def fit_perceptron(
     Unscaled ranks saturate the first layer. With ``standardize`` each feature is first scaled to mean 0
     and standard deviation 1 over the training rows.
     """
-    scaler = StandardScaler(inputCol="vector", outputCol="scaled", withMean=True, withStd=True)
-    network = MultilayerPerceptronClassifier(
-        featuresCol="scaled" if standardize else "vector",
-        layers=[shape.n_features, *hidden_layers, shape.n_labels],
-        maxIter=max_iterations,
-        blockSize=BLOCK_SIZE,
-        seed=seed,
-    )
-    return _fit_iteratively(train, shape, [scaler, network] if standardize else [network], _MIN_NETWORK_ROWS_PER_TASK)
+    counts = _label_counts(train)
+    if len(counts) < 2:
+        return Classifier(None, list(counts))
+    layers = [shape.n_features, *hidden_layers, shape.n_labels]
+    start = _untrained(train.sparkSession, layers, seed=seed).weights.toArray()
+    return _fit_iteratively(train, shape, counts, layers, start, max_iterations, standardize=standardize)
+
 
+def _label_counts(train: DataFrame) -> dict[int, int]:
+    return dict(train.groupBy("label").count().collect())
 
-def _fit_iteratively(train: DataFrame, shape: Shape, stages: list[Estimator], min_rows_per_task: int) -> Classifier:
-    n_rows, lowest, highest = train.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return Classifier(None, [lowest] if n_rows else [])
+
+def _fit_iteratively(
+    train: DataFrame,
+    shape: Shape,
+    counts: Mapping[int, int],
+    layers: list[int],
+    start: np.ndarray,
+    max_iterations: int,
+    *,
+    standardize: bool,
+) -> Classifier:
+    """Descend from the weights ``start``, on all rows in every step. Hidden layers call for single precision."""
+    n_rows, is_deep = sum(counts.values()), len(layers) > 2
+    min_rows_per_task = _MIN_NETWORK_ROWS_PER_TASK if is_deep else _MIN_REGRESSION_ROWS_PER_TASK
     n_tasks = max(min(_SMALL_FIT_TASKS, math.ceil(n_rows / min_rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    with cached(laid_out(train, n_tasks)) as spread:
-        vectors = spread.select(array_to_vector(F.col("features")).alias("vector"), "label")
-        return Classifier(Pipeline(stages=stages).fit(vectors), list(range(shape.n_labels)))
+    with packed(laid_out(train, n_tasks), n_rows, shape.n_features) as examples:
+        scaling = examples.scaling(standardize)
+        objective = partial(loss_and_gradient, examples, layers, scaling, np.float32 if is_deep else np.float64)
+        weights, log_loss = minimize(objective, start, max_iterations)
+    learned = Vectors.dense(for_raw_features(layers, weights, scaling))
+    model = _untrained(train.sparkSession, layers, initialWeights=learned)
+    return Classifier(PipelineModel([model]), list(range(shape.n_labels)), log_loss)
+
+
+def _untrained(spark: SparkSession, layers: list[int], **start) -> MultilayerPerceptronClassificationModel:
+    """MLlib's network after no iterations: with the given ``initialWeights``, or those that its ``seed`` draws."""
+    blank = local_table(spark, [([0.0] * layers[0], 0)], "features array<double>, label int")
+    network = MultilayerPerceptronClassifier(featuresCol="vector", layers=layers, maxIter=0, **start)
+    model = network.fit(blank.withColumn("vector", array_to_vector(F.col("features"))))
+    model.clear(model.initialWeights)
+    return model
 
 
 def laid_out(train: DataFrame, n_tasks: int) -> DataFrame:

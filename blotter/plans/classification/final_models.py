@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from blotter.learning.classifiers import (
     naive_bayes_from_totals,
 )
 from blotter.learning.features import FEATURES, FORECAST_FEATURES, LABEL
+from blotter.learning.network import layer_matrices
 from blotter.learning.type_model import TrainingTable, TypeModel
 from blotter.operators.prepare import usable, with_calendar
 from blotter.schema import CIRCUMSTANCE_COLUMNS
@@ -56,11 +56,7 @@ def logistic_regression_model(spark: SparkSession, data_dir: str, output: str |
     if fitted is None:
         parameters = [(label, 0.0, [0.0] * len(FEATURES), 0.0) for label in labels]
     else:
-        regression = fitted.stages[-1]
-        # Without a penalty, the objective that the solver ends on is the mean log loss.
-        log_loss = regression.summary.objectiveHistory[-1]
-        per_label = zip(regression.interceptVector.toArray().tolist(), regression.coefficientMatrix.toArray().tolist())
-        parameters = [(label, *numbers, log_loss) for label, numbers in zip(labels, per_label)]
+        parameters = [(labels[unit], *numbers, model.classifier.log_loss) for _, unit, *numbers in _units(fitted)]
     schema = "label int, intercept double, coefficients array<double>, log_loss double"
     types = table.ranks.of(LABEL).select("category", "code", "n_rows")
     return (
@@ -87,20 +83,20 @@ def perceptron_model(
     model.save(_model_path(spark, output))
 
     fitted = model.classifier.fitted
-    units = [] if fitted is None else _units(fitted.stages[-1].getLayers(), fitted.stages[-1].weights.toArray())
+    units = [] if fitted is None else _units(fitted)
     rows = local_table(spark, units, "layer int, unit int, bias double, weights array<double>")
     outputs = rows.withColumn("label", F.when(F.col("layer") > len(hidden_layers), F.col("unit")))
     return table.ranks.decode(outputs, LABEL, "label", LABEL).select("layer", "unit", LABEL, "bias", "weights")
 
 
-def _units(layers: Sequence[int], flat: np.ndarray) -> list[tuple]:
-    """Unpack MLlib's weight vector, which holds each layer's matrix by columns and then its biases."""
-    units, start = [], 0
-    for layer, (n_in, n_out) in enumerate(pairwise(layers), start=1):
-        block = flat[start : start + (n_in + 1) * n_out].reshape(n_in + 1, n_out)
-        units += [(layer, unit, values[-1], values[:-1]) for unit, values in enumerate(block.T.tolist())]
-        start += block.size
-    return units
+def _units(fitted: PipelineModel) -> list[tuple]:
+    """The layer, number, bias and incoming weights of each unit of a network."""
+    network = fitted.stages[-1]
+    return [
+        (layer, unit, values[-1], values[:-1])
+        for layer, matrix in enumerate(layer_matrices(network.getLayers(), network.weights.toArray()), start=1)
+        for unit, values in enumerate(matrix.tolist())
+    ]
 
 
 def score_feed_with_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
