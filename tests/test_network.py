@@ -36,3 +36,12 @@ def test_the_perceptron_takes_the_same_steps_as_mllib(train):
     found = matrices_of(fit_perceptron(train, SHAPE, hidden_layers=[5, 4], max_iterations=5))
     for own, other in zip(found, network.layer_matrices(layers, expected), strict=True):
         assert own == pytest.approx(other, abs=1e-3)
+
+
+def test_the_final_weights_give_the_stated_loss_on_all_rows(train):
+    classifier = fit_perceptron(train.union(train).union(train), SHAPE, hidden_layers=[4], max_iterations=3)
+    hidden, last = matrices_of(classifier)
+    values = 1 / (1 + np.exp(-FEATURES @ hidden[:, :-1].T - hidden[:, -1]))
+    odds = np.exp(values @ last[:, :-1].T + last[:, -1])
+    loss = -np.log(odds[np.arange(len(LABELS)), LABELS] / odds.sum(axis=1)).mean()
+    assert classifier.log_loss == pytest.approx(loss, rel=1e-6)
