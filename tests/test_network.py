@@ -45,3 +45,10 @@ def test_the_final_weights_give_the_stated_loss_on_all_rows(train):
     odds = np.exp(values @ last[:, :-1].T + last[:, -1])
     loss = -np.log(odds[np.arange(len(LABELS)), LABELS] / odds.sum(axis=1)).mean()
     assert classifier.log_loss == pytest.approx(loss, rel=1e-6)
+
+
+def test_standardizing_undoes_any_scale_and_silences_a_constant_feature(train):
+    moved = train.selectExpr("transform(features, value -> 1000 * value + 1e9) AS features", "label")
+    fits = [fit_perceptron(own, SHAPE, hidden_layers=[4], max_iterations=3, standardize=True) for own in (train, moved)]
+    assert fits[0].log_loss == pytest.approx(fits[1].log_loss, rel=1e-5)
+    assert not any(matrices_of(fit)[0][:, 2].any() for fit in fits)
