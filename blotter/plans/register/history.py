@@ -1,8 +1,9 @@
 """Every version of every incident with its period of validity, so that an earlier state can be reproduced."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import lookup
 from blotter.operators.numbering import with_row_index
 from blotter.operators.versions import FEED_VERSION, latest
 from blotter.schema import INCIDENT_KEY, INCIDENT_TYPES, ddl
@@ -10,6 +11,8 @@ from blotter.sources.stored_table import StoredTable
 from blotter.sources.tables import read_incidents, read_table
 from blotter.workspace import materialize, scratch_folder
 
+# An incident with more versions than this is spread over several tasks.
+MAX_VERSIONS_PER_TASK = 10_000
 _VERSION_TYPES = INCIDENT_TYPES | {"delivery_id": "bigint"}
 _SCHEMA = ddl(_VERSION_TYPES | {"version_no": "int", "valid_to": "timestamp_ntz", "is_current": "boolean"})
 _KEY = [*INCIDENT_KEY, "delivery_id"]
@@ -43,6 +46,29 @@ def incident_history(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def _with_periods(versions: DataFrame) -> DataFrame:
+    """Add ``version_no``, ``valid_to`` and ``is_current``, which are null for a repeat of the version before."""
+    counts = versions.groupBy(*INCIDENT_KEY).agg(F.count("*").alias("n_versions"))
+    crowded = materialize(counts.where(F.col("n_versions") > MAX_VERSIONS_PER_TASK), "crowded-incidents")
+    sized = lookup(versions, crowded, INCIDENT_KEY)
+    few, many = (sized.where(f"n_versions IS {test}").drop("n_versions") for test in ("NULL", "NOT NULL"))
+    return _periods_by_window(few).unionByName(_periods_by_number(many).drop("place"))
+
+
+def _periods_by_window(versions: DataFrame) -> DataFrame:
+    """Each incident's versions meet in one task, after a single shuffle."""
+    content, in_order = F.struct(*_CONTENT), Window.partitionBy(*INCIDENT_KEY).orderBy(*FEED_VERSION)
+    compared = versions.withColumn("is_change", ~F.equal_null(content, F.lag(content).over(in_order)))
+    changes = Window.partitionBy(*INCIDENT_KEY, "is_change").orderBy(*FEED_VERSION)
+    period = {
+        "version_no": F.row_number().over(changes),
+        "valid_to": F.lead("updated_on").over(changes),
+        "is_current": F.lead("is_change").over(changes).isNull(),
+    }
+    if_changed = (F.when(F.col("is_change"), value).alias(name) for name, value in period.items())
+    return compared.select(*versions.columns, *if_changed)
+
+
+def _periods_by_number(versions: DataFrame) -> DataFrame:
     """Neighbors meet by their numbers and not in a window, which would put a much amended incident in one task."""
     ordered = with_row_index(versions, FEED_VERSION, "place", within=INCIDENT_KEY)
     previous = ordered.select("incident_id", F.expr("place + 1 AS place"), F.struct(*_CONTENT).alias("previous"))

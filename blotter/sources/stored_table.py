@@ -2,6 +2,7 @@
 
 Rows are sorted into files that each cover a range of keys. A manifest per version lists the current files and
 their ranges, so a read is a plain scan, and a lookup or an upsert touches only the files that may hold its keys.
+Only keys and positions are joined to find its rows, so a stored row is shuffled at most once, to be sorted.
 Files are never changed, and a version exists only once its manifest does. One job writes at a time.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter import files
-from blotter.operators.joins import join_null_safe
+from blotter.operators.joins import join_null_safe, lookup, row_bytes
 from blotter.schema import ddl
 from blotter.workspace import local_table, materialize
 
@@ -30,6 +31,7 @@ MAX_SMALL_FILES = 256
 KEPT_VERSIONS = 100
 _MAX_LISTED_KEYS = 100_000
 _SMALL_WRITE_TASKS = 8
+_WORDS_PER_BLOCK = 16
 
 
 class _File(NamedTuple):
@@ -41,6 +43,14 @@ class _File(NamedTuple):
     n_rows: int
 
 
+class _Found(NamedTuple):
+    """Where some keys are stored: how many in each file, and ``marks`` of ``n_bytes``, with a bit for each row."""
+
+    counts: dict[_File, int]
+    marks: DataFrame | None = None
+    n_bytes: int = 0
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table at ``path``, with one row per ``key``. It is empty until it is first written.
@@ -69,7 +79,8 @@ class StoredTable:
         listed = self._files(self.version() if as_of is None else as_of)
         if keys is None:
             return self._scan(listed)
-        return self._matching(self._scan(self._in_range(listed, keys)), keys, "left_semi")
+        found = self._find(self._in_range(listed, keys), keys)
+        return self._sift(list(found.counts), found, is_marked=True)
 
     def rewritten_in(self, version: int) -> DataFrame:
         """The rows of the files that ``version`` added to the one before: its changes and their neighbors."""
@@ -84,15 +95,15 @@ class StoredTable:
         """Add ``rows``, one per key, and rewrite the files that hold the rows which they replace."""
         listed = self._files(self.version(), to_write=True)
         rows = materialize(rows.select(*self._types), "upserted")
-        replaced = self._holding(self._in_range(listed, rows), rows)
-        touched = set(replaced)
+        replaced = self._find(self._in_range(listed, rows), rows)
+        touched = set(replaced.counts)
         small = {file for file in listed if 8 * file.n_rows < ROWS_PER_FILE}
         if len(small - touched) > MAX_SMALL_FILES:
             touched |= small
-        n_rows = rows.count() + sum(file.n_rows for file in touched) - sum(replaced.values())
-        n_tasks = max(math.ceil(n_rows / ROWS_PER_FILE), min(len(replaced), _SMALL_WRITE_TASKS), 1)
+        n_rows = rows.count() + sum(file.n_rows for file in touched) - sum(replaced.counts.values())
+        n_tasks = max(math.ceil(n_rows / ROWS_PER_FILE), min(len(replaced.counts), _SMALL_WRITE_TASKS), 1)
         if touched:
-            rows = self._matching(self._scan(sorted(touched)), rows, "left_anti").unionByName(rows)
+            rows = self._sift(sorted(touched), replaced, is_marked=False).unionByName(rows)
         self._commit([file for file in listed if file not in touched] + self._write(rows, n_tasks), version)
 
     @cached_property
@@ -137,9 +148,6 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(self._types)).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{name}" for name in names))
 
-    def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(rows, keys.select(*self.key), self.key, how)
-
     def _ordinal(self) -> Column:
         """The first key column as a value that is never null, and that Spark and Python order alike."""
         first = F.col(self.key[0]) if self.key else F.lit(None)
@@ -161,13 +169,37 @@ class StoredTable:
         low, high = ordinals.agg(F.min("ordinal"), F.max("ordinal")).first()
         return [file for file in listed if file.low <= high and low <= file.high]
 
-    def _holding(self, listed: list[_File], keys: DataFrame) -> dict[_File, int]:
-        """The files that hold some of ``keys``, and how many, found by a scan of their key columns."""
+    def _placed(self, listed: Sequence[_File]) -> DataFrame:
+        """A scan that gives each row's ``_file``, its ``_block`` of rows in that file and its ``_bit`` in the block."""
+        size = 64 * _WORDS_PER_BLOCK
+        place = (f"_metadata.row_index div {size} AS _block", f"int(_metadata.row_index % {size}) AS _bit")
+        return self._scan(listed, self._file_name(), *map(F.expr, place))
+
+    def _find(self, listed: list[_File], keys: DataFrame) -> _Found:
+        """Mark the rows that have one of ``keys``, by a scan of the key columns alone."""
         if not listed:
-            return {}
-        found = self._matching(self._scan(listed, self._file_name()), keys, "left_semi")
-        counts = dict(found.groupBy("_file").count().collect())
-        return {file: counts[file.name] for file in listed if file.name in counts}
+            return _Found({})
+        numbered = enumerate(file.name for file in listed)
+        names = F.broadcast(local_table(self.spark, numbered, "_number int, _file string"))
+        places = self._placed(listed).join(names, "_file").select(*self.key, "_number", "_block", "_bit")
+        words = (f"bit_or(IF(_bit div 64 = {word}, shiftleft(1L, _bit % 64), 0))" for word in range(_WORDS_PER_BLOCK))
+        blocks = join_null_safe(places, keys.select(*self.key), self.key).groupBy("_number", "_block")
+        marks = blocks.agg(F.expr(f"array({', '.join(words)}) AS _words")).join(names, "_number").drop("_number")
+        marks = materialize(marks, "marks")
+
+        n_marked = F.expr("aggregate(_words, 0, (total, word) -> total + bit_count(word))")
+        totals = marks.groupBy("_file").agg(F.sum(n_marked), F.sum(row_bytes(marks.columns))).collect()
+        by_name = {file.name: file for file in listed}
+        counts = {by_name[name]: n_rows for name, n_rows, _ in sorted(totals)}
+        return _Found(counts, marks, sum(n_bytes for _, _, n_bytes in totals))
+
+    def _sift(self, listed: list[_File], found: _Found, *, is_marked: bool) -> DataFrame:
+        """The marked or the unmarked rows of these files. They stay where they are if the marks fit a broadcast."""
+        if not found.counts:
+            return self._scan([] if is_marked else listed)
+        rows = lookup(self._placed(listed), found.marks, ["_file", "_block"], n_bytes=found.n_bytes)
+        mark = F.expr("coalesce(getbit(_words[int(_bit div 64)], _bit % 64), 0)")
+        return rows.where(mark == int(is_marked)).select(*self._types)
 
     def _write(self, rows: DataFrame, n_tasks: int | None = None) -> list[_File]:
         """Sort ``rows`` into new files, in ``n_tasks`` key ranges or as many as Spark sees fit."""

@@ -25,6 +25,7 @@ from tests.support import (
     incident,
     lines_of,
     message,
+    settings,
     stop_at,
     tuples,
     write_csv_files,
@@ -206,6 +207,23 @@ def test_a_late_version_takes_its_place_in_the_history(spark, tmp_path):
         assert history("again", late, unchanged) == expected
 
 
+def test_stored_rows_are_found_without_being_shuffled(spark, table):
+    upsert(table, *((n, 2001 + n % 2, "old") for n in range(5000)))
+    wanted = [(n, 2001 + n % 2, "old") for n in range(0, 5000, 7)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read(keys=local_table(spark, wanted * 2, SCHEMA))
+        assert "Exchange hashpartitioning" not in final_plan(found)
+        assert sorted(tuples(found)) == wanted
+        table.upsert(found.withColumn("note", F.lit("new")))
+    assert sorted(tuples(table.read())) == [(n, 2001 + n % 2, "old" if n % 7 else "new") for n in range(5000)]
+
+
+@pytest.mark.parametrize("max_versions", [0, 2])
+def test_much_amended_incidents_get_the_same_history(spark, odd_dir, monkeypatch, max_versions):
+    monkeypatch.setattr("blotter.plans.register.history.MAX_VERSIONS_PER_TASK", max_versions)
+    assert_matches_sql(incident_history(spark, odd_dir), "incident_history", odd_dir)
+
+
 def test_counts_catch_up_after_a_stop_between_ledger_and_counts(spark, odd_dir, half_feed_dir, tmp_path):
     with stop_at(RunningReport, "_add_moves"), pytest.raises(Stopped):
         refresh_report_counts(spark, half_feed_dir, f"{tmp_path}/out")
