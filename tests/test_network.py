@@ -52,3 +52,11 @@ def test_standardizing_undoes_any_scale_and_silences_a_constant_feature(train):
     fits = [fit_perceptron(own, SHAPE, hidden_layers=[4], max_iterations=3, standardize=True) for own in (train, moved)]
     assert fits[0].log_loss == pytest.approx(fits[1].log_loss, rel=1e-5)
     assert not any(matrices_of(fit)[0][:, 2].any() for fit in fits)
+
+
+def test_sums_of_many_tasks_lose_no_row_and_no_digit(spark, monkeypatch):
+    monkeypatch.setattr(network, "_MAX_SUMS_AT_ONCE", 4)
+    values = [1.0, 65_535.0, 65_536.0, -1.0, 0.5, 2.0**24 + 1, 2.0**40 + 1, 7.0]
+    rows = local_table(spark, [([value], 1) for value in values], "features array<double>, label int")
+    with network.packed(rows.repartition(12, "features"), len(values), 1) as examples:
+        assert examples.mean(lambda block: block.sum(axis=1, dtype=float)).tolist() == [sum(values) / 8, 1]
