@@ -31,6 +31,7 @@ MAX_SMALL_FILES = 256
 KEPT_VERSIONS = 100
 _MAX_LISTED_KEYS = 100_000
 _SMALL_WRITE_TASKS = 8
+_MIN_ROWS_PER_TASK = 10_000
 _WORDS_PER_BLOCK = 16
 
 
@@ -101,7 +102,7 @@ class StoredTable:
         if len(small - touched) > MAX_SMALL_FILES:
             touched |= small
         n_rows = rows.count() + sum(file.n_rows for file in touched) - sum(replaced.counts.values())
-        n_tasks = max(math.ceil(n_rows / ROWS_PER_FILE), min(len(replaced.counts), _SMALL_WRITE_TASKS), 1)
+        n_tasks = _n_tasks(n_rows, len(replaced.counts))
         if touched:
             rows = self._sift(sorted(touched), replaced, is_marked=False).unionByName(rows)
         self._commit([file for file in listed if file not in touched] + self._write(rows, n_tasks), version)
@@ -215,3 +216,9 @@ class StoredTable:
         per_file = self._open(folder.name).groupBy(self._file_name())
         ranges = per_file.agg(F.min(self._ordinal()), F.max(self._ordinal()), F.count("*"))
         return sorted(_File(*row) for row in ranges.collect())
+
+
+def _n_tasks(n_rows: int, n_files: int = 0) -> int:
+    """One task per full file. A smaller write is shared by a few, as its rows or its ``n_files`` old files allow."""
+    n_parts = max(n_files, n_rows // _MIN_ROWS_PER_TASK, 1)
+    return max(math.ceil(n_rows / ROWS_PER_FILE), min(n_parts, _SMALL_WRITE_TASKS))

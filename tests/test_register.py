@@ -224,6 +224,15 @@ def test_much_amended_incidents_get_the_same_history(spark, odd_dir, monkeypatch
     assert_matches_sql(incident_history(spark, odd_dir), "incident_history", odd_dir)
 
 
+def writing_tasks(rows):
+    return {path.rpartition("/")[2].split("-")[1] for path in rows.inputFiles()}
+
+
+def test_a_load_of_new_keys_is_shared_by_several_tasks(spark, table):
+    table.upsert(spark.range(40_000).selectExpr("int(id) AS id", "2001 AS year", "'new' AS note"))
+    assert (table.read().count(), len(writing_tasks(table.read()))) == (40_000, 4)
+
+
 def test_counts_catch_up_after_a_stop_between_ledger_and_counts(spark, odd_dir, half_feed_dir, tmp_path):
     with stop_at(RunningReport, "_add_moves"), pytest.raises(Stopped):
         refresh_report_counts(spark, half_feed_dir, f"{tmp_path}/out")
