@@ -30,7 +30,8 @@ def incident_history(spark: SparkSession, data_dir: str, output: str | None = No
     history = StoredTable(spark, path, _SCHEMA, _KEY)
     if not history.exists():
         first = {"delivery_id": F.lit(None), "version_no": F.lit(1), "valid_to": F.lit(None), "is_current": F.lit(True)}
-        history.replace(read_incidents(spark, data_dir).withColumns(first))
+        incidents = read_incidents(spark, data_dir)
+        history.replace(incidents.withColumns(first), n_rows=incidents.count())
 
     messages = read_table(spark, data_dir, "incident_feed").select(*_VERSION_TYPES)
     delivered = materialize(latest(messages, ["delivery_id"], ["updated_on"]), "delivered")

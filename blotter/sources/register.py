@@ -74,7 +74,10 @@ class Register:
             was_stored = F.col("replaced.outcome") != "inserted"
         outcome = F.when(was_stored, "updated").otherwise("inserted") if origin is Origin.FEED else F.lit("kept")
         rows = with_time(versions).withColumns({"outcome": outcome, "incident_year": F.year("date_time")})
-        (self._table.upsert if self._table.exists() else self._table.replace)(rows)
+        if self._table.exists():
+            self._table.upsert(rows)
+        else:
+            self._table.replace(rows, n_rows=versions.count())
 
     def _apply_once(self, folder_uri: str, incidents: DataFrame) -> None:
         note = f"{self._table.path}/started_from/{sha256(folder_uri.encode()).hexdigest()}"

@@ -24,7 +24,8 @@ from blotter.operators.joins import join_null_safe, lookup, row_bytes
 from blotter.schema import ddl
 from blotter.workspace import local_table, materialize
 
-ROWS_PER_FILE = 2_000_000
+# A writing task sorts about one file's rows in memory.
+ROWS_PER_FILE = 500_000
 # Files of under an eighth of that size are merged once there are more than this many.
 MAX_SMALL_FILES = 256
 # A long-running writer removes its own files once they have been out of use for this many versions.
@@ -87,10 +88,11 @@ class StoredTable:
         """The rows of the files that ``version`` added to the one before: its changes and their neighbors."""
         return self._scan(sorted(set(self._files(version)) - set(self._files(version - 1))))
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, version: int | None = None, *, n_rows: int | None = None) -> None:
+        """Make ``rows`` the whole table. Given their number, a task sorts only about one file, however many."""
         self._files(self.version(), to_write=True)
-        self._commit(self._write(rows), version)
+        n_tasks = None if n_rows is None else _n_tasks(n_rows)
+        self._commit(self._write(rows, n_tasks), version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``, one per key, and rewrite the files that hold the rows which they replace."""

@@ -228,6 +228,12 @@ def writing_tasks(rows):
     return {path.rpartition("/")[2].split("-")[1] for path in rows.inputFiles()}
 
 
+def test_the_first_write_has_a_task_for_each_file_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "ROWS_PER_FILE", 10)
+    city = write_tables(tmp_path, incidents=[incident(n) for n in range(120)])
+    assert len(writing_tasks(merge_feed(spark, city))) == 12
+
+
 def test_a_load_of_new_keys_is_shared_by_several_tasks(spark, table):
     table.upsert(spark.range(40_000).selectExpr("int(id) AS id", "2001 AS year", "'new' AS note"))
     assert (table.read().count(), len(writing_tasks(table.read()))) == (40_000, 4)
