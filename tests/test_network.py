@@ -60,3 +60,13 @@ def test_sums_of_many_tasks_lose_no_row_and_no_digit(spark, monkeypatch):
     rows = local_table(spark, [([value], 1) for value in values], "features array<double>, label int")
     with network.packed(rows.repartition(12, "features"), len(values), 1) as examples:
         assert examples.mean(lambda block: block.sum(axis=1, dtype=float)).tolist() == [sum(values) / 8, 1]
+
+
+def test_logistic_regression_has_the_coefficients_of_mllib(train):
+    train = train.selectExpr("slice(features, 1, 2) AS features", "label")
+    expected = by_mllib(LogisticRegression(family="multinomial", maxIter=6), train)
+    classifier = fit_logistic_regression(train, Shape(2, 3), max_iterations=6)
+    (found,) = matrices_of(classifier)
+    assert found[:, :-1] == pytest.approx(expected.coefficientMatrix.toArray(), abs=1e-9)
+    assert found[:, -1] == pytest.approx(expected.interceptVector.toArray(), abs=1e-9)
+    assert classifier.log_loss == pytest.approx(expected.summary.objectiveHistory[-1], rel=1e-12)
