@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup, measure_bytes
+from blotter.operators.joins import shuffled_lookup
 from blotter.workspace import materialize
 
 LINK_SCHEMA = "node long, parent long"
@@ -27,10 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         stars = materialize(links.repartition("node").mapInArrow(_contract_batches, LINK_SCHEMA), "stars")
         moves = materialize(_unsettled(stars), "moves")
-        n_bytes = measure_bytes(moves)
-        if not n_bytes:
+        if moves.isEmpty():
             return stars
-        moved = lookup(stars, moves, ["parent"], n_bytes=n_bytes)
+        moved = shuffled_lookup(stars, moves, ["parent"])
         links = moved.select("node", F.coalesce("higher", "parent").alias("parent"))
 
 

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from blotter.llm.arrays import as_bytes, flat_lists, offsets_of, slices
 from blotter.llm.components import LINK_SCHEMA, connected_components, contract
 from blotter.llm.corpus import KEY, key_columns, map_texts, without_keys
-from blotter.operators.joins import lookup, measure_bytes
+from blotter.operators.joins import lookup, measure_bytes, shuffled_lookup
 from blotter.workspace import materialize
 
 SHINGLE_WORDS = 4
@@ -95,12 +95,13 @@ def _with_components(prints: DataFrame, max_distance: int) -> DataFrame:
     copies = materialize(copies, "distinct-fingerprints")
     stars = connected_components(fingerprint_links(copies, max_distance))
 
-    rooted = lookup(prints, stars.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
+    # Stars and components grow with the corpus, and the driver would hold a broadcast of each several times over.
+    rooted = shuffled_lookup(prints, stars.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
     root = F.coalesce("parent", "fingerprint").alias("root")
-    groups = copies.join(stars, F.col("fingerprint") == F.col("node"), "left").groupBy(root)
+    groups = copies.join(stars.hint("merge"), F.col("fingerprint") == F.col("node"), "left").groupBy(root)
     firsts = groups.agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
     shared = materialize(firsts.where(F.col("n_rows") > 1).drop("n_rows"), "components")
-    return lookup(rooted.select("*", root), shared, ["root"])
+    return shuffled_lookup(rooted.select("*", root), shared, ["root"])
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE) -> DataFrame:

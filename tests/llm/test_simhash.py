@@ -119,5 +119,16 @@ def test_labelling_components_never_broadcasts_the_variants(spark):
     assert variant_joins(spark, near_duplicates) == {"SortMergeJoin"}
 
 
+def test_stars_and_components_never_pass_through_the_driver(spark):
+    chain = local_table(spark, [(node, node + 1) for node in range(4)], LINK_SCHEMA)
+    eager = MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": str(2**63 - 1)}
+    with settings(spark, eager), executed_plans(spark) as plans:
+        near_duplicates(corpus(spark, edited_copies()[:5])).collect()
+        connected_components(chain)
+    # The scan of a broadcast is the first one below its exchange.
+    broadcast = re.findall(r"BroadcastExchange.*?FileScan.*?/blotter-(\w+)", "".join(plans), re.DOTALL)
+    assert set(broadcast) == {"crowded", "hot"}
+
+
 def test_an_empty_table(spark):
     assert not tuples(near_duplicates(corpus(spark, [])))
