@@ -2,6 +2,9 @@
 
 Rows are packed once into cached blocks. A task runs its blocks through the network as matrix products and sends
 on one vector of sums. Without hidden layers the network is multinomial logistic regression.
+
+Large inputs pin most units of the first layer at exactly 0 or 1. Such a unit has no slope and acts on the next layer
+like a bias, so a slice of similar rows needs products only for the other units.
 """
 
 import math
@@ -22,10 +25,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The values of all layers for this many rows stay in a core's cache.
 _ROWS_AT_ONCE = 512
+_ROWS_PER_BLOCK = 2**17
 _MAX_SUMS_AT_ONCE = 128
 
 # Per feature, what to subtract and what to multiply the rest by.
 Scaling = tuple[np.ndarray, np.ndarray]
+# One matrix for each layer.
+Layers = list[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -99,39 +105,91 @@ def _flat(matrices: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def _pack(n_features: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One block per batch, in the narrowest type that holds its values exactly."""
+    """Gather batches into blocks, each in the narrowest type that holds its values exactly."""
+    held, n_held = [], 0
     for batch in batches:
         features = batch["features"].flatten().to_numpy().reshape(len(batch), n_features)
-        block = np.vstack([features.T, batch["label"].to_numpy()])
-        if not np.isfinite(block).all():
+        part = np.vstack([features.T, batch["label"].to_numpy()])
+        if not np.isfinite(part).all():
             raise ValueError("Features must be finite numbers.")
         with np.errstate(all="ignore"):
-            kind = next(kind for kind in ("<u2", "<f4", "<f8") if np.array_equal(block.astype(kind), block))
-        yield pa.record_batch({"kind": [kind], "cells": [block.astype(kind).tobytes()]})
+            kind = next(kind for kind in ("<u2", "<f4", "<f8") if np.array_equal(part.astype(kind), part))
+        held.append(part.astype(kind, order="C"))
+        n_held += len(batch)
+        if n_held >= _ROWS_PER_BLOCK:
+            yield _sorted_cells(np.hstack(held))
+            held, n_held = [], 0
+    if n_held:
+        yield _sorted_cells(np.hstack(held))
+
+
+def _sorted_cells(block: np.ndarray) -> pa.RecordBatch:
+    """Order a block by its widest feature, so that neighboring rows pin the same units."""
+    order = np.argsort(block[np.ptp(block[:-1], axis=1).argmax()], kind="stable")
+    return pa.record_batch({"kind": [block.dtype.str], "cells": [block.take(order, axis=1).tobytes()]})
+
+
+def _pinned_values(matrix: np.ndarray, scaling: Scaling, block: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per slice and unit of a first tanh layer: 1 or -1 if its value rounds to that on all rows, and otherwise 0."""
+    center, factor = scaling
+    low, high = ((end.reduceat(block[:-1], starts, axis=1).T - center) * factor for end in (np.minimum, np.maximum))
+    middle = (low + high) / 2 @ matrix[:, :-1].T + matrix[:, -1]
+    radius = np.abs(high - low) / 2 @ np.abs(matrix[:, :-1].T)
+    is_pinned = np.abs(middle) - radius > 3 - np.log(np.finfo(matrix.dtype).eps) / 2
+    return np.where(is_pinned, np.sign(middle), 0)
 
 
-def _backpropagate(matrices: Sequence[np.ndarray], scaling: Scaling, block: np.ndarray) -> np.ndarray:
+def _backpropagate(matrices: Layers, scaling: Scaling, block: np.ndarray) -> np.ndarray:
     """A block's total loss under tanh layers, followed by its gradient. Buffers are reused from slice to slice."""
     (center, factor), precision = scaling, matrices[0].dtype
-    loss, gradients, width = 0.0, [np.zeros_like(matrix) for matrix in matrices], 0
-    for start in range(0, block.shape[1], _ROWS_AT_ONCE):
+    loss, gradients, width = 0.0, [np.zeros(matrix.shape[::-1], precision) for matrix in matrices], 0
+    starts = np.arange(0, block.shape[1], _ROWS_AT_ONCE)
+    for start, pinned in zip(starts, _pinned_values(matrices[0], scaling, block, starts)):
         some = block[:, start : start + _ROWS_AT_ONCE]
         if some.shape[1] != width:
             width = some.shape[1]
             inputs = [np.ones((matrix.shape[1], width), precision) for matrix in matrices]
-            errors = [np.empty((matrix.shape[0], width), precision) for matrix in matrices]
+            errors = [np.ones((matrix.shape[0], width), precision) for matrix in matrices]
         inputs[0][:-1] = (some[:-1] - center[:, None]) * factor[:, None]
-        for matrix, (below, above) in zip(matrices, pairwise(inputs)):
-            np.tanh(np.matmul(matrix, below, out=above[:-1]), out=above[:-1])
-        loss += _to_errors(np.matmul(matrices[-1], inputs[-1], out=errors[-1]), some[-1].astype(np.intp))
-        for layer in reversed(range(len(matrices))):
-            gradients[layer] += errors[layer] @ inputs[layer].T
-            if layer:
-                slopes = inputs[layer][:-1]
-                np.subtract(1, np.square(slopes, out=slopes), out=slopes)
-                np.matmul(matrices[layer][:, :-1].T, errors[layer], out=errors[layer - 1])
-                errors[layer - 1] *= slopes
-    return np.append(loss, _flat(gradients))
+        run = partial(_run_free_units, pinned) if len(matrices) > 1 and pinned.any() else _run
+        loss += run(matrices, inputs, errors, some[-1].astype(np.intp), gradients)
+    return np.append(loss, _flat(gradient.T for gradient in gradients))
+
+
+def _run(matrices: Layers, inputs: Layers, errors: Layers, labels: np.ndarray, gradients: Layers) -> float:
+    """Take the slice in ``inputs[0]`` up and down the layers. Adds to the transposed ``gradients``; gives the loss."""
+    for matrix, (below, above) in zip(matrices, pairwise(inputs)):
+        np.tanh(np.matmul(matrix, below, out=above[:-1]), out=above[:-1])
+    loss = _to_errors(np.matmul(matrices[-1], inputs[-1], out=errors[-1]), labels)
+    for layer in reversed(range(len(matrices))):
+        gradients[layer] += inputs[layer] @ errors[layer].T
+        if layer:
+            slopes = inputs[layer][:-1]
+            np.subtract(1, np.square(slopes, out=slopes), out=slopes)
+            np.matmul(matrices[layer][:, :-1].T, errors[layer], out=errors[layer - 1])
+            errors[layer - 1] *= slopes
+    return loss
+
+
+def _run_free_units(
+    pinned: np.ndarray, matrices: Layers, inputs: Layers, errors: Layers, labels: np.ndarray, gradients: Layers
+) -> float:
+    """The same as ``_run``, by way of a network that has the ``pinned`` units in the biases of its second layer."""
+    free, values = np.flatnonzero(pinned == 0), np.append(pinned, 1).astype(matrices[1].dtype)
+    first, second = matrices[0][free], matrices[1].T[np.append(free, -1)].T
+    second[:, -1] = matrices[1] @ values
+    sums = [np.zeros(matrix.shape[::-1], matrix.dtype) for matrix in (first, second)]
+    loss = _run(
+        [first, second, *matrices[2:]],
+        [inputs[0], inputs[1][-len(free) - 1 :], *inputs[2:]],
+        [errors[0][: len(free)], *errors[1:]],
+        labels,
+        [*sums, *gradients[2:]],
+    )
+    gradients[0][:, free] += sums[0]
+    gradients[1][free] += sums[1][:-1]
+    gradients[1] += np.outer(values, sums[1][-1])
+    return loss
 
 
 def _to_errors(scores: np.ndarray, labels: np.ndarray) -> float:

@@ -1,5 +1,9 @@
 """Fits on packed blocks learn what MLlib's own solvers learn, from every row."""
 
+from itertools import pairwise
+from types import SimpleNamespace
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
@@ -70,3 +74,45 @@ def test_logistic_regression_has_the_coefficients_of_mllib(train):
     assert found[:, :-1] == pytest.approx(expected.coefficientMatrix.toArray(), abs=1e-9)
     assert found[:, -1] == pytest.approx(expected.interceptVector.toArray(), abs=1e-9)
     assert classifier.log_loss == pytest.approx(expected.summary.objectiveHistory[-1], rel=1e-12)
+
+
+def plain_loss_and_gradient(layers, weights, features, labels):
+    """Textbook backpropagation through every unit, in double precision."""
+    matrices, inputs, values = network.layer_matrices(layers, weights), [], features
+    for matrix in matrices:
+        inputs.append(np.column_stack([values, np.ones(len(labels))]))
+        scores = inputs[-1] @ matrix.T
+        values = (1 + np.tanh(scores / 2)) / 2
+    logs, truth = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True), np.eye(layers[-1])[labels]
+    errors, parts = (np.exp(logs) - truth) / len(labels), []
+    for matrix, below in zip(matrices[::-1], inputs[::-1]):
+        parts.insert(0, (below.T @ errors).ravel())
+        errors = (errors @ matrix * below * (1 - below))[:, :-1]
+    return -(logs * truth).sum() / len(labels), np.concatenate(parts)
+
+
+def ranked_rows(spark, n_rows):
+    draw = np.random.default_rng(1)
+    features, labels = draw.integers(0, [9, 3000, 2], (n_rows, 3)).astype(float), draw.integers(0, 3, n_rows)
+    rows = local_table(spark, zip(features.tolist(), labels.tolist()), "features array<double>, label int")
+    return features, labels, rows.coalesce(1)
+
+
+@pytest.mark.parametrize("layers", [[3, 16, 5, 3], [3, 16, 3]])
+def test_pinned_units_are_not_computed_and_the_gradient_is_whole(spark, monkeypatch, layers):
+    features, labels, rows = ranked_rows(spark, 6000)
+    weights = np.random.default_rng(2).uniform(-0.6, 0.6, sum((a + 1) * b for a, b in pairwise(layers)))
+    with network.packed(rows, len(labels), 3) as examples:
+        scaling, blocks = examples.scaling(False), examples.blocks.collect()
+    on_driver = SimpleNamespace(mean=lambda sums_of: sum(map(sums_of, blocks)) / len(labels))
+    expected_loss, expected_gradient = plain_loss_and_gradient(layers, weights, features, labels)
+
+    monkeypatch.setattr(np, "tanh", Mock(wraps=np.tanh))
+    loss, gradient = network.loss_and_gradient(on_driver, layers, scaling, np.float64, weights)
+    assert loss == pytest.approx(expected_loss, rel=1e-12)
+    assert gradient == pytest.approx(expected_gradient, abs=1e-12)
+    n_computed = sum(call.args[0].size for call in np.tanh.call_args_list)
+    assert n_computed < len(labels) * (sum(layers[1:-1]) - layers[1] / 2)
+
+    loss, gradient = network.loss_and_gradient(on_driver, layers, scaling, np.float32, weights)
+    assert [loss, *gradient] == pytest.approx([expected_loss, *expected_gradient], abs=1e-5)
