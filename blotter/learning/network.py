@@ -23,10 +23,14 @@ from pyspark.sql import DataFrame
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Starting a task takes a tenth of a second in every pass, so a task gets enough rows to work for seconds.
+NETWORK_ROWS_PER_TASK = 1_000_000
+
 # The values of all layers for this many rows stay in a core's cache.
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 768
 _ROWS_PER_BLOCK = 2**17
 _MAX_SUMS_AT_ONCE = 128
+_CACHE_LINE_BYTES = 64
 
 # Per feature, what to subtract and what to multiply the rest by.
 Scaling = tuple[np.ndarray, np.ndarray]
@@ -58,10 +62,17 @@ class Examples:
 
 
 @contextmanager
-def packed(rows: DataFrame, n_rows: int, n_features: int) -> Iterator[Examples]:
-    """Keep ``features`` and ``label`` as blocks on the executors, in an RDD so that a pass needs no query plan."""
+def packed(
+    rows: DataFrame, n_rows: int, n_features: int, rows_per_task: int = NETWORK_ROWS_PER_TASK
+) -> Iterator[Examples]:
+    """Keep ``features`` and ``label`` as blocks on the executors, in an RDD so that a pass needs no query plan.
+
+    Partitions are joined into equally many tasks for each core, as few as ``rows_per_task`` allows.
+    """
     cells = rows.mapInArrow(partial(_pack, n_features), "kind string, cells binary")
     blocks = cells.rdd.map(lambda row: np.frombuffer(row.cells, row.kind).reshape(n_features + 1, -1))
+    n_cores = blocks.context.defaultParallelism
+    blocks = blocks.coalesce(n_cores * max(math.ceil(n_rows / (n_cores * rows_per_task)), 1))
     try:
         yield Examples(blocks.persist(StorageLevel.MEMORY_AND_DISK), n_rows, n_features)
     finally:
@@ -148,44 +159,51 @@ def _backpropagate(matrices: Layers, scaling: Scaling, block: np.ndarray) -> np.
         some = block[:, start : start + _ROWS_AT_ONCE]
         if some.shape[1] != width:
             width = some.shape[1]
-            inputs = [np.ones((matrix.shape[1], width), precision) for matrix in matrices]
-            errors = [np.ones((matrix.shape[0], width), precision) for matrix in matrices]
+            inputs = [_aligned_ones(matrix.shape[1], width, precision) for matrix in matrices]
+            spare = _aligned_ones(max(map(len, matrices)), width, precision)
         inputs[0][:-1] = (some[:-1] - center[:, None]) * factor[:, None]
         run = partial(_run_free_units, pinned) if len(matrices) > 1 and pinned.any() else _run
-        loss += run(matrices, inputs, errors, some[-1].astype(np.intp), gradients)
+        loss += run(matrices, inputs, spare, some[-1].astype(np.intp), gradients)
     return np.append(loss, _flat(gradient.T for gradient in gradients))
 
 
-def _run(matrices: Layers, inputs: Layers, errors: Layers, labels: np.ndarray, gradients: Layers) -> float:
-    """Take the slice in ``inputs[0]`` up and down the layers. Adds to the transposed ``gradients``; gives the loss."""
+def _aligned_ones(height: int, width: int, precision: np.dtype) -> np.ndarray:
+    """A matrix of ones that starts on a cache line. In NumPy's own, wide vector loads straddle two lines."""
+    cells = np.ones(height * width + _CACHE_LINE_BYTES, precision)
+    start = -cells.ctypes.data % _CACHE_LINE_BYTES // cells.itemsize
+    return cells[start : start + height * width].reshape(height, width)
+
+
+def _run(matrices: Layers, inputs: Layers, spare: np.ndarray, labels: np.ndarray, gradients: Layers) -> float:
+    """Take the slice in ``inputs[0]`` up and down the layers. Adds to the transposed ``gradients``; gives the loss.
+
+    On the way down a layer's errors take the place of its values, so less has to stay in the cache.
+    """
     for matrix, (below, above) in zip(matrices, pairwise(inputs)):
-        np.tanh(np.matmul(matrix, below, out=above[:-1]), out=above[:-1])
-    loss = _to_errors(np.matmul(matrices[-1], inputs[-1], out=errors[-1]), labels)
+        values = above[:-1]
+        np.tanh(np.matmul(matrix, below, out=values), out=values)
+    errors = np.matmul(matrices[-1], inputs[-1], out=spare[: len(matrices[-1])])
+    loss = _to_errors(errors, labels)
     for layer in reversed(range(len(matrices))):
-        gradients[layer] += inputs[layer] @ errors[layer].T
+        gradients[layer] += inputs[layer] @ errors.T
         if layer:
             slopes = inputs[layer][:-1]
             np.subtract(1, np.square(slopes, out=slopes), out=slopes)
-            np.matmul(matrices[layer][:, :-1].T, errors[layer], out=errors[layer - 1])
-            errors[layer - 1] *= slopes
+            slopes *= np.matmul(matrices[layer][:, :-1].T, errors, out=spare[len(spare) - len(slopes) :])
+            errors = slopes
     return loss
 
 
 def _run_free_units(
-    pinned: np.ndarray, matrices: Layers, inputs: Layers, errors: Layers, labels: np.ndarray, gradients: Layers
+    pinned: np.ndarray, matrices: Layers, inputs: Layers, spare: np.ndarray, labels: np.ndarray, gradients: Layers
 ) -> float:
     """The same as ``_run``, by way of a network that has the ``pinned`` units in the biases of its second layer."""
     free, values = np.flatnonzero(pinned == 0), np.append(pinned, 1).astype(matrices[1].dtype)
     first, second = matrices[0][free], matrices[1].T[np.append(free, -1)].T
     second[:, -1] = matrices[1] @ values
     sums = [np.zeros(matrix.shape[::-1], matrix.dtype) for matrix in (first, second)]
-    loss = _run(
-        [first, second, *matrices[2:]],
-        [inputs[0], inputs[1][-len(free) - 1 :], *inputs[2:]],
-        [errors[0][: len(free)], *errors[1:]],
-        labels,
-        [*sums, *gradients[2:]],
-    )
+    narrowed = [inputs[0], inputs[1][-len(free) - 1 :], *inputs[2:]]
+    loss = _run([first, second, *matrices[2:]], narrowed, spare, labels, [*sums, *gradients[2:]])
     gradients[0][:, free] += sums[0]
     gradients[1][free] += sums[1][:-1]
     gradients[1] += np.outer(values, sums[1][-1])

@@ -13,6 +13,7 @@ from blotter.functions.draws import SEED
 from blotter.learning import network
 from blotter.learning.classifiers import Shape, fit_logistic_regression, fit_perceptron
 from blotter.workspace import local_table
+from tests.support import settings
 
 DRAW = np.random.default_rng(0)
 LABELS = DRAW.integers(0, 3, 256)
@@ -116,3 +117,15 @@ def test_pinned_units_are_not_computed_and_the_gradient_is_whole(spark, monkeypa
 
     loss, gradient = network.loss_and_gradient(on_driver, layers, scaling, np.float32, weights)
     assert [loss, *gradient] == pytest.approx([expected_loss, *expected_gradient], abs=1e-5)
+
+
+def test_a_pass_has_few_tasks_per_core_and_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(network, "_MAX_SUMS_AT_ONCE", 4)
+    monkeypatch.setattr(network, "_ROWS_PER_BLOCK", 20)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_rows = 150 * n_cores
+    rows = spark.range(n_rows, numPartitions=3 * n_cores).selectExpr("array(double(id)) AS features", "1 AS label")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        with network.packed(rows, n_rows, 1, rows_per_task=100) as examples:
+            assert examples.blocks.getNumPartitions() == 2 * n_cores
+            assert examples.mean(lambda block: block.sum(axis=1, dtype=float)).tolist() == [(n_rows - 1) / 2, 1]
