@@ -1,7 +1,8 @@
 """Three classifiers behind one interface: ``fit(train, shape) -> Classifier``.
 
 Training rows have an array of doubles, ``features``, and an integer ``label``. MLlib fits naive Bayes, and stores
-and applies all three. The other two take their gradients from ``network``, which is several times faster per row.
+all three. The other two take their gradients from ``network``, which is several times faster per row. That also
+applies the perceptron, which MLlib would take through its layers one row at a time.
 """
 
 import math
@@ -11,7 +12,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from blotter.functions.draws import SEED
 from blotter.functions.geometry import constant_array
 from blotter.learning.lbfgs import minimize
-from blotter.learning.network import for_raw_features, loss_and_gradient, packed
+from blotter.learning.network import for_raw_features, loss_and_gradient, most_probable, packed
 from blotter.workspace import local_table, materialize
 
 MAX_ITERATIONS = 50
@@ -63,6 +64,10 @@ class Classifier:
         """Add ``predicted_label``, the most probable one, and its ``probability``; null if none was learned."""
         if self.fitted is None:
             scored, output, probability = rows, F.lit(0), F.lit(1.0 if self.labels else None)
+        elif _has_hidden_layers(model := self.fitted.stages[-1]):
+            choice = most_probable(model.getLayers(), model.weights.toArray(), F.col("features"))
+            scored = rows.withColumn("_choice", choice)
+            output, probability = F.col("_choice.output"), F.col("_choice.probability")
         else:
             scored = self.fitted.transform(rows.withColumn("vector", array_to_vector(F.col("features"))))
             output = F.col("prediction").cast("int")
@@ -111,6 +116,10 @@ def fit_perceptron(
     return _fit_iteratively(train, shape, counts, layers, start, max_iterations, standardize=standardize)
 
 
+def _has_hidden_layers(model: Transformer) -> bool:
+    return isinstance(model, MultilayerPerceptronClassificationModel) and len(model.getLayers()) > 2
+
+
 def _label_counts(train: DataFrame) -> dict[int, int]:
     return dict(train.groupBy("label").count().collect())
 

@@ -18,7 +18,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -104,6 +105,27 @@ def loss_and_gradient(
     return means[0], _flat([matrix @ fold.T for matrix, fold in zip(layer_matrices(layers, means[1:]), folds)])
 
 
+def most_probable(layers: Sequence[int], weights: np.ndarray, features: Column) -> Column:
+    """A struct of the likeliest ``output`` and its ``probability``, computed for a slice of rows at a time."""
+    *hidden, last = layer_matrices(layers, weights)
+
+    @F.arrow_udf("output int, probability double")
+    def choose(vectors: pa.Array) -> pa.Array:
+        rows = vectors.flatten().to_numpy().reshape(len(vectors), layers[0])
+        outputs, probabilities = np.empty(len(rows), np.int32), np.empty(len(rows))
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            values = rows[some]
+            for matrix in hidden:
+                values = (1 + np.tanh((values @ matrix[:, :-1].T + matrix[:, -1]) / 2)) / 2
+            scores = values @ last[:, :-1].T + last[:, -1]
+            outputs[some] = scores.argmax(axis=1)
+            probabilities[some] = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        return pa.StructArray.from_arrays([outputs, probabilities], ["output", "probability"])
+
+    return choose(features)
+
+
 def _affine(factor: np.ndarray, shift: np.ndarray) -> np.ndarray:
     """The matrix that takes ``[x, 1]`` to ``[factor * x + shift, 1]``."""
     matrix = np.diag(np.append(factor, 1.0))

@@ -13,7 +13,7 @@ from blotter.functions.draws import SEED
 from blotter.learning import network
 from blotter.learning.classifiers import Shape, fit_logistic_regression, fit_perceptron
 from blotter.workspace import local_table
-from tests.support import settings
+from tests.support import executed_plans, settings
 
 DRAW = np.random.default_rng(0)
 LABELS = DRAW.integers(0, 3, 256)
@@ -129,3 +129,15 @@ def test_a_pass_has_few_tasks_per_core_and_loses_no_row(spark, monkeypatch):
         with network.packed(rows, n_rows, 1, rows_per_task=100) as examples:
             assert examples.blocks.getNumPartitions() == 2 * n_cores
             assert examples.mean(lambda block: block.sum(axis=1, dtype=float)).tolist() == [(n_rows - 1) / 2, 1]
+
+
+def test_the_perceptron_scores_batches_of_rows_as_mllib_scores_single_ones(spark, train):
+    classifier = fit_perceptron(train, SHAPE, hidden_layers=[5, 4], max_iterations=8, standardize=True)
+    rows = spark.range(1300, numPartitions=1).selectExpr("array(id / 200 - 2, id % 9, 0.1D) AS features")
+    expected = classifier.fitted.transform(rows.withColumn("vector", array_to_vector(rows.features))).collect()
+    with executed_plans(spark) as plans:
+        found = classifier.predict(rows).collect()
+    assert "ArrowEvalPython" in plans[-1]
+    assert len({row.prediction for row in expected}) > 1
+    assert [row.predicted_label for row in found] == [row.prediction for row in expected]
+    assert [row.probability for row in found] == pytest.approx([max(row.probability) for row in expected], rel=1e-12)
