@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 from blotter.functions.draws import SEED
 from blotter.functions.geometry import constant_array
 from blotter.learning.lbfgs import minimize
-from blotter.learning.network import for_raw_features, loss_and_gradient, most_probable, packed
+from blotter.learning.network import (
+    NETWORK_ROWS_PER_TASK,
+    REGRESSION_ROWS_PER_TASK,
+    for_raw_features,
+    loss_and_gradient,
+    most_probable,
+    packed,
+    regression_objective,
+)
 from blotter.workspace import local_table, materialize
 
 MAX_ITERATIONS = 50
@@ -138,9 +146,13 @@ def _fit_iteratively(
     n_rows, is_deep = sum(counts.values()), len(layers) > 2
     min_rows_per_task = _MIN_NETWORK_ROWS_PER_TASK if is_deep else _MIN_REGRESSION_ROWS_PER_TASK
     n_tasks = max(min(_SMALL_FIT_TASKS, math.ceil(n_rows / min_rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    with packed(laid_out(train, n_tasks), n_rows, shape.n_features) as examples:
+    rows_per_task = NETWORK_ROWS_PER_TASK if is_deep else REGRESSION_ROWS_PER_TASK
+    with packed(laid_out(train, n_tasks), n_rows, shape.n_features, rows_per_task) as examples:
         scaling = examples.scaling(standardize)
-        objective = partial(loss_and_gradient, examples, layers, scaling, np.float32 if is_deep else np.float64)
+        if is_deep:
+            objective = partial(loss_and_gradient, examples, layers, scaling, np.float32)
+        else:
+            objective = regression_objective(examples, layers, scaling)
         weights, log_loss = minimize(objective, start, max_iterations)
     learned = Vectors.dense(for_raw_features(layers, weights, scaling))
     model = _untrained(train.sparkSession, layers, initialWeights=learned)

@@ -21,17 +21,23 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.learning.lbfgs import Objective
+
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Starting a task takes a tenth of a second in every pass, so a task gets enough rows to work for seconds.
 NETWORK_ROWS_PER_TASK = 1_000_000
+REGRESSION_ROWS_PER_TASK = 4_000_000
 
 # The values of all layers for this many rows stay in a core's cache.
 _ROWS_AT_ONCE = 768
+_REGRESSION_ROWS_AT_ONCE = 2048
 _ROWS_PER_BLOCK = 2**17
 _MAX_SUMS_AT_ONCE = 128
 _CACHE_LINE_BYTES = 64
+# Up to this size of score, exponentials and their ratios are normal doubles.
+_SAFE_SCORE = 300
 
 # Per feature, what to subtract and what to multiply the rest by.
 Scaling = tuple[np.ndarray, np.ndarray]
@@ -105,6 +111,20 @@ def loss_and_gradient(
     return means[0], _flat([matrix @ fold.T for matrix, fold in zip(layer_matrices(layers, means[1:]), folds)])
 
 
+def regression_objective(examples: Examples, layers: Sequence[int], scaling: Scaling) -> Objective:
+    """``loss_and_gradient`` in double precision for a network without hidden layers, as a function of its weights.
+
+    The labels enter that loss only through each label's sums of the inputs, so these are taken once for all passes.
+    """
+    observed = examples.mean(partial(_label_sums, layers[-1], scaling))
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        expected = examples.mean(partial(_softmax_sums, *layer_matrices(layers, weights), scaling))
+        return expected[0] - weights @ observed, expected[1:] - observed
+
+    return objective
+
+
 def most_probable(layers: Sequence[int], weights: np.ndarray, features: Column) -> Column:
     """A struct of the likeliest ``output`` and its ``probability``, computed for a slice of rows at a time."""
     *hidden, last = layer_matrices(layers, weights)
@@ -243,3 +263,37 @@ def _to_errors(scores: np.ndarray, labels: np.ndarray) -> float:
     scores *= 1 / totals
     cells[at_labels] -= 1
     return loss + np.log(totals).sum(dtype=np.float64)
+
+
+def _label_sums(n_labels: int, scaling: Scaling, block: np.ndarray) -> np.ndarray:
+    """For each input, ending with the constant 1, its sum over the rows of each label."""
+    labels = block[-1].astype(np.intp)
+    sums = [np.bincount(labels, (row - center) * factor, n_labels) for row, center, factor in zip(block, *scaling)]
+    return np.concatenate([*sums, np.bincount(labels, minlength=n_labels)])
+
+
+def _softmax_sums(matrix: np.ndarray, scaling: Scaling, block: np.ndarray) -> np.ndarray:
+    """The total log of a block's softmax denominators, followed by the ``_label_sums`` that the softmax expects."""
+    center, factor = (part[:, None] for part in scaling)
+    ends = np.column_stack([block[:-1].min(axis=1), block[:-1].max(axis=1)])
+    reach = np.abs(matrix) @ np.append(np.abs((ends - center) * factor).max(axis=1), 1)
+    is_safe, total, sums, width = reach.max() <= _SAFE_SCORE, 0.0, np.zeros(matrix.shape[::-1]), 0
+    for start in range(0, block.shape[1], _REGRESSION_ROWS_AT_ONCE):
+        some = block[:-1, start : start + _REGRESSION_ROWS_AT_ONCE]
+        if some.shape[1] != width:
+            width = some.shape[1]
+            odds, inputs = (_aligned_ones(height, width, matrix.dtype) for height in matrix.shape)
+            features, centers, factors = inputs[:-1], center.repeat(width, axis=1), factor.repeat(width, axis=1)
+        features[:], inputs[-1] = some, 1
+        features -= centers
+        features *= factors
+        np.matmul(matrix, inputs, out=odds)
+        if not is_safe:
+            highest = odds.max(axis=0)
+            total += highest.sum()
+            np.clip(np.subtract(odds, highest, out=odds), -_SAFE_SCORE, 0, out=odds)
+        denominators = np.ones(len(odds)) @ np.exp(odds, out=odds)
+        total += np.log(denominators).sum()
+        inputs *= 1 / denominators
+        sums += inputs @ odds.T
+    return np.append(total, sums)

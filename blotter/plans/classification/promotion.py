@@ -12,7 +12,7 @@ from blotter.operators.prepare import usable
 from blotter.plans.register.tables import merge_feed
 from blotter.schema import INCIDENT_KEY
 from blotter.sources.tables import read_incidents, write_table
-from blotter.workspace import concurrently, local_table, scratch_folder
+from blotter.workspace import concurrently, local_table, materialize, scratch_folder
 
 _DECISION = "old_accuracy double, new_accuracy double, is_promoted boolean"
 
@@ -28,14 +28,14 @@ def retrain_and_promote(
     """
     output = output or scratch_folder(spark, "retrain")
     in_use, candidate = f"{output}/model", f"{output}/candidate"
-    before = usable(read_incidents(spark, data_dir))
+    before = read_incidents(spark, data_dir)
     is_test = (F.col("outcome") == "inserted") & is_held_out(INCIDENT_KEY, seed=seed)
     merged = usable(merge_feed(spark, data_dir, output)).withColumn("is_test", is_test)
     train, test = merged.where("NOT is_test"), merged.where("is_test")
 
     lessons = {candidate: train}
     if not TypeModel.is_saved(spark, in_use):
-        lessons[in_use] = before.join(test, list(INCIDENT_KEY), "left_anti")
+        lessons[in_use] = usable(_without(before, test))
     concurrently(spark, lambda path: _fit(lessons[path]).save(path), lessons)
 
     models = {"by_old": TypeModel.load(spark, in_use), "by_new": TypeModel.load(spark, candidate)}
@@ -54,5 +54,12 @@ def retrain_and_promote(
     return predictions.withColumns({name: decision.select(name).scalar() for name in decision.columns})
 
 
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Drop the incidents that are among ``others``. There seldom are any, so the keys alone are compared first."""
+    key = list(INCIDENT_KEY)
+    shared = materialize(others.select(key).join(rows.select(key), key, "left_semi"), "shared-keys")
+    return rows if shared.isEmpty() else rows.join(shared, key, "left_anti")
+
+
 def _fit(rows: DataFrame) -> TypeModel:
     return TrainingTable.build(rows, FORECAST_FEATURES).stored().fit(fit_logistic_regression)

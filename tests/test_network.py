@@ -141,3 +141,15 @@ def test_the_perceptron_scores_batches_of_rows_as_mllib_scores_single_ones(spark
     assert len({row.prediction for row in expected}) > 1
     assert [row.predicted_label for row in found] == [row.prediction for row in expected]
     assert [row.probability for row in found] == pytest.approx([max(row.probability) for row in expected], rel=1e-12)
+
+
+@pytest.mark.parametrize("size", [1, 40, 1000])
+def test_the_regression_objective_is_exact_for_scores_of_any_size(spark, size):
+    features, labels, rows = ranked_rows(spark, 2500)
+    weights = np.random.default_rng(3).uniform(-size, size, 16)
+    with network.packed(rows, len(labels), 3) as examples:
+        center, factor = scaling = examples.scaling(True)
+        loss, gradient = network.regression_objective(examples, [3, 4], scaling)(weights)
+    expected_loss, expected_gradient = plain_loss_and_gradient([3, 4], weights, (features - center) * factor, labels)
+    assert loss == pytest.approx(expected_loss, rel=1e-12)
+    assert gradient == pytest.approx(expected_gradient, abs=1e-12)

@@ -5,8 +5,9 @@ import pytest
 
 from blotter.learning.type_model import TypeModel
 from blotter.plans.classification.promotion import retrain_and_promote
+from blotter.plans.register.tables import merge_feed
 from tests.brute_force import is_a_fifth
-from tests.support import Stopped, dicts, incident, message, stop_at, tuples, write_tables
+from tests.support import Stopped, dicts, executed_plans, incident, message, stop_at, tuples, write_tables
 
 STORED = [incident(n, primary_type=("THEFT", "ARSON")[n % 2], fbi_code=("06", "09")[n % 2]) for n in range(40)]
 
@@ -45,3 +46,16 @@ def test_without_test_rows_nothing_is_promoted(spark, tmp_path, empty_dir):
     rows = retrain_and_promote(spark, write_tables(tmp_path, incidents=[incident(1)]))
     assert tuples(rows) == [(1, "THEFT", False, None, None, None, None, False)]
     assert tuples(retrain_and_promote(spark, empty_dir)) == []
+
+
+@pytest.mark.parametrize("is_merged", [False, True])
+def test_records_are_joined_with_the_test_rows_only_if_some_are_among_them(spark, tmp_path, is_merged):
+    feed = [message(n, n) for n in range(10, 60)]
+    city = write_tables(tmp_path, incidents=[incident(n) for n in range(10)], incident_feed=feed)
+    if is_merged:
+        merge_feed(spark, city, city)
+    with executed_plans(spark) as plans:
+        n_tested = sum(row["is_test"] for row in dicts(retrain_and_promote(spark, city, city)))
+    learned = tuples(TypeModel.load(spark, f"{city}/model").ranks.of("primary_type").select("n_rows"))
+    assert n_tested and learned == [(60 - n_tested if is_merged else 10,)]
+    assert any("LeftAnti" in plan for plan in plans) == is_merged
