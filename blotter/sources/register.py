@@ -3,7 +3,7 @@
 from enum import IntEnum
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import files
@@ -65,22 +65,31 @@ class Register:
             records = records.withColumnRenamed("file_id", file_column(records))
         absent = {name: F.lit(None).cast(kind) for name, kind in _PROVENANCE.items() if name not in records.columns}
         versions = records.withColumns(absent | {"origin": F.lit(origin.value)}).select(*INCIDENT_TYPES, *_PROVENANCE)
-        if origin is not Origin.TABLE:
-            versions = materialize(latest(versions, INCIDENT_KEY, _VERSION), "versions")
-
-        was_stored = F.lit(False)
-        if self._table.exists():
-            versions = newer(versions, self._table.read(keys=versions), INCIDENT_KEY, _VERSION, carry=["outcome"])
-            was_stored = F.col("replaced.outcome") != "inserted"
-        outcome = F.when(was_stored, "updated").otherwise("inserted") if origin is Origin.FEED else F.lit("kept")
-        rows = with_time(versions).withColumns({"outcome": outcome, "incident_year": F.year("date_time")})
-        if self._table.exists():
-            self._table.upsert(rows)
+        if origin is Origin.TABLE:
+            rows = _with_year(versions)
         else:
-            self._table.replace(rows, n_rows=versions.count())
+            rows = versions = materialize(_with_year(latest(versions, INCIDENT_KEY, _VERSION)), "versions")
+        if not self._table.exists():
+            self._table.replace(_with_outcome(rows, origin, F.lit(False)), n_rows=versions.count())
+            return
+
+        places = self._table.locate(versions)
+        winners = newer(rows, self._table.read(keys=places), INCIDENT_KEY, _VERSION, carry=["outcome"])
+        winners = _with_outcome(winners, origin, F.col("replaced.outcome") != "inserted")
+        # With nothing stored to beat, all versions win and no join is run, so they need no second scratch copy.
+        self._table.upsert(winners, among=places, n_rows=places.n_keys if places.rows.isEmpty() else None)
 
     def _apply_once(self, folder_uri: str, incidents: DataFrame) -> None:
         note = f"{self._table.path}/started_from/{sha256(folder_uri.encode()).hexdigest()}"
         if not files.exists(self._spark, note):
             self.apply(incidents, Origin.TABLE)
             files.publish_text(self._spark, note, folder_uri)
+
+
+def _with_year(versions: DataFrame) -> DataFrame:
+    return with_time(versions).withColumn("incident_year", F.year("date_time")).drop("date_time")
+
+
+def _with_outcome(rows: DataFrame, origin: Origin, was_stored: Column) -> DataFrame:
+    outcome = F.when(was_stored, "updated").otherwise("inserted") if origin is Origin.FEED else F.lit("kept")
+    return rows.withColumn("outcome", outcome)

@@ -34,6 +34,7 @@ _MAX_LISTED_KEYS = 100_000
 _SMALL_WRITE_TASKS = 8
 _MIN_ROWS_PER_TASK = 10_000
 _WORDS_PER_BLOCK = 16
+_PLACE_TYPES = {"_number": "int", "_block": "bigint", "_bit": "int"}
 
 
 class _File(NamedTuple):
@@ -53,6 +54,22 @@ class _Found(NamedTuple):
     n_bytes: int = 0
 
 
+class Places(NamedTuple):
+    """The outcome of a search for ``n_keys`` keys in one ``version`` of a table.
+
+    ``rows`` has the key of each row found, the ``_number`` of its file in ``listed``, its ``_block`` and its ``_bit``.
+    """
+
+    version: int
+    n_keys: int
+    listed: list[_File]
+    rows: DataFrame
+
+    def of(self, keys: DataFrame) -> "Places":
+        """The places of the rows that equal one of ``keys`` in the key columns which it has."""
+        return self._replace(rows=join_null_safe(self.rows, keys, keys.columns))
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table at ``path``, with one row per ``key``. It is empty until it is first written.
@@ -76,12 +93,17 @@ class StoredTable:
         """Whether any write has completed."""
         return self.version() >= 0
 
-    def read(self, *, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of version ``as_of``. With ``keys``, only rows whose key is in it."""
-        listed = self._files(self.version() if as_of is None else as_of)
+    def locate(self, keys: DataFrame) -> Places:
+        """Search the table for ``keys`` once, on behalf of both a ``read`` and the ``upsert`` that follows it."""
+        places = self._search(self.version(), keys)
+        return places._replace(rows=materialize(places.rows, "places")) if places.listed else places
+
+    def read(self, *, as_of: int | None = None, keys: DataFrame | Places | None = None) -> DataFrame:
+        """The current rows, or those of version ``as_of``. With ``keys``, only rows with these keys or places."""
+        version = self.version() if as_of is None else as_of
         if keys is None:
-            return self._scan(listed)
-        found = self._find(self._in_range(listed, keys), keys)
+            return self._scan(self._files(version))
+        found = self._find(keys if isinstance(keys, Places) else self._search(version, keys))
         return self._sift(list(found.counts), found, is_marked=True)
 
     def rewritten_in(self, version: int) -> DataFrame:
@@ -94,16 +116,30 @@ class StoredTable:
         n_tasks = None if n_rows is None else _n_tasks(n_rows)
         self._commit(self._write(rows, n_tasks), version)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows``, one per key, and rewrite the files that hold the rows which they replace."""
-        listed = self._files(self.version(), to_write=True)
-        rows = materialize(rows.select(*self._types), "upserted")
-        replaced = self._find(self._in_range(listed, rows), rows)
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, *, among: Places | None = None, n_rows: int | None = None
+    ) -> None:
+        """Add ``rows``, one per key, and rewrite the files that hold the rows which they replace.
+
+        If all their keys have been located, those rows are sought ``among`` these places and not in the table.
+        Rows that are cheap to read twice may come with their number, and are then neither stored first nor counted.
+        """
+        current = self.version()
+        if among is not None and among.version != current:
+            raise ValueError(f"{self.path} has been written since these keys were located.")
+        listed, rows = self._files(current, to_write=True), rows.select(*self._types)
+        if n_rows is None:
+            rows = materialize(rows, "upserted")
+        places = self._search(current, rows) if among is None else among.of(rows.select(*self.key))
+        if n_rows is None:
+            n_rows = places.n_keys if among is None else rows.count()
+
+        replaced = self._find(places)
         touched = set(replaced.counts)
         small = {file for file in listed if 8 * file.n_rows < ROWS_PER_FILE}
         if len(small - touched) > MAX_SMALL_FILES:
             touched |= small
-        n_rows = rows.count() + sum(file.n_rows for file in touched) - sum(replaced.counts.values())
+        n_rows += sum(file.n_rows for file in touched) - sum(replaced.counts.values())
         n_tasks = _n_tasks(n_rows, len(replaced.counts))
         if touched:
             rows = self._sift(sorted(touched), replaced, is_marked=False).unionByName(rows)
@@ -161,16 +197,15 @@ class StoredTable:
     def _file_name(self) -> Column:
         return F.substring_index("_metadata.file_path", "/", -2 - len(self.partition_by)).alias("_file")
 
-    def _in_range(self, listed: list[_File], keys: DataFrame) -> list[_File]:
-        """The files whose range holds one of few ``keys``, or overlaps the range of many."""
-        if not listed:
-            return []
+    def _in_range(self, listed: list[_File], keys: DataFrame) -> tuple[list[_File], int]:
+        """The files whose range holds one of few ``keys`` or overlaps the range of many, and the number of keys."""
         ordinals = keys.select(self._ordinal().alias("ordinal"))
-        few = sorted(ordinals.limit(_MAX_LISTED_KEYS + 1).toArrow()["ordinal"].to_pylist())
-        if len(few) <= _MAX_LISTED_KEYS:
-            return [file for file in listed if bisect_left(few, file.low) < bisect_right(few, file.high)]
-        low, high = ordinals.agg(F.min("ordinal"), F.max("ordinal")).first()
-        return [file for file in listed if file.low <= high and low <= file.high]
+        n_keys, low, high = ordinals.agg(F.count("*"), F.min("ordinal"), F.max("ordinal")).first()
+        listed = [file for file in listed if n_keys and file.low <= high and low <= file.high]
+        if listed and n_keys <= _MAX_LISTED_KEYS:
+            few = sorted(ordinals.toArrow()["ordinal"].to_pylist())
+            listed = [file for file in listed if bisect_left(few, file.low) < bisect_right(few, file.high)]
+        return listed, n_keys
 
     def _placed(self, listed: Sequence[_File]) -> DataFrame:
         """A scan that gives each row's ``_file``, its ``_block`` of rows in that file and its ``_bit`` in the block."""
@@ -178,21 +213,32 @@ class StoredTable:
         place = (f"_metadata.row_index div {size} AS _block", f"int(_metadata.row_index % {size}) AS _bit")
         return self._scan(listed, self._file_name(), *map(F.expr, place))
 
-    def _find(self, listed: list[_File], keys: DataFrame) -> _Found:
-        """Mark the rows that have one of ``keys``, by a scan of the key columns alone."""
+    def _names(self, listed: list[_File]) -> DataFrame:
+        numbered = enumerate(file.name for file in listed)
+        return F.broadcast(local_table(self.spark, numbered, "_number int, _file string"))
+
+    def _search(self, version: int, keys: DataFrame) -> Places:
+        """The places of the rows that have one of ``keys``, by a scan of the key columns alone."""
+        listed, n_keys = self._in_range(self._files(version), keys)
         if not listed:
+            nowhere = {name: self._types[name] for name in self.key} | _PLACE_TYPES
+            return Places(version, n_keys, listed, local_table(self.spark, [], ddl(nowhere)))
+        rows = self._placed(listed).join(self._names(listed), "_file").select(*self.key, *_PLACE_TYPES)
+        return Places(version, n_keys, listed, rows).of(keys.select(*self.key))
+
+    def _find(self, places: Places) -> _Found:
+        """Mark the rows at ``places``."""
+        if not places.listed:
             return _Found({})
-        numbered = enumerate(file.name for file in listed)
-        names = F.broadcast(local_table(self.spark, numbered, "_number int, _file string"))
-        places = self._placed(listed).join(names, "_file").select(*self.key, "_number", "_block", "_bit")
+        names = self._names(places.listed)
         words = (f"bit_or(IF(_bit div 64 = {word}, shiftleft(1L, _bit % 64), 0))" for word in range(_WORDS_PER_BLOCK))
-        blocks = join_null_safe(places, keys.select(*self.key), self.key).groupBy("_number", "_block")
+        blocks = places.rows.groupBy("_number", "_block")
         marks = blocks.agg(F.expr(f"array({', '.join(words)}) AS _words")).join(names, "_number").drop("_number")
         marks = materialize(marks, "marks")
 
         n_marked = F.expr("aggregate(_words, 0, (total, word) -> total + bit_count(word))")
         totals = marks.groupBy("_file").agg(F.sum(n_marked), F.sum(row_bytes(marks.columns))).collect()
-        by_name = {file.name: file for file in listed}
+        by_name = {file.name: file for file in places.listed}
         counts = {by_name[name]: n_rows for name, n_rows, _ in sorted(totals)}
         return _Found(counts, marks, sum(n_bytes for _, _, n_bytes in totals))
 

@@ -21,10 +21,12 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     dicts,
+    executed_plans,
     final_plan,
     incident,
     lines_of,
     message,
+    scratch_tables,
     settings,
     stop_at,
     tuples,
@@ -179,6 +181,43 @@ def test_a_load_of_many_steps_looks_up_the_stored_keys_once(spark, odd_dir, tmp_
     assert pq.read_table(tmp_path / "reports/type").column_names[1:] == ["n_incidents", "n_from_export", "n_from_feed"]
 
 
+def scans_of(folder, plans):
+    return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and str(folder) in line]
+
+
+def test_a_merge_searches_the_stored_keys_once(spark, tmp_path):
+    city = write_tables(tmp_path, incidents=[incident(1), incident(2)], incident_feed=[message(1, 2), message(2, 3)])
+    with executed_plans(spark) as plans:
+        load_merge_report(spark, city, city)
+    scans = scans_of(tmp_path / "incidents/data", plans)
+    assert sum("row_index" in scan and "updated_on" not in scan for scan in scans) == 1
+
+
+def test_a_batch_of_new_incidents_is_copied_once_before_it_is_stored(spark, tmp_path):
+    city = write_tables(tmp_path, incidents=[incident(1), incident(3)], incident_feed=[message(1, 2), message(2, 4)])
+    with scratch_tables() as tables:
+        merged = merge_feed(spark, city, city).select("incident_id", "outcome")
+    assert sorted(tuples(merged)) == [(1, "kept"), (2, "inserted"), (3, "kept"), (4, "inserted")]
+    assert sum("description" in table.column_names for table in tables) == 1
+
+
+def test_a_winner_replaces_every_stored_row_with_its_repeated_or_null_id(spark, tmp_path):
+    later = datetime(2030, 1, 1)
+    stored = [incident(1), incident(1, updated_on=later), incident(2), incident(2), incident(None), incident(None)]
+    feed = [message(1, 1), message(2, 2, date_text=None), message(3, None), message(4, 3)]
+    city = write_tables(tmp_path, incidents=[*stored, incident(3, updated_on=later)], incident_feed=feed * 2)
+    merged = merge_feed(spark, city).select("incident_id", "delivery_id", "outcome").orderBy("incident_id")
+    assert tuples(merged) == [(None, 3, "inserted"), (1, 1, "updated"), *[(2, 2, "updated")] * 2, (3, None, "kept")]
+
+
+def test_places_from_before_a_write_are_refused(spark, table):
+    rows = local_table(spark, [(1, 2001, "late")], SCHEMA)
+    places = table.locate(rows)
+    upsert(table, (1, 2001, "stored"))
+    with pytest.raises(ValueError, match="written since"):
+        table.upsert(rows, among=places)
+
+
 def test_a_small_batch_reads_only_part_of_the_ledger(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "ROWS_PER_FILE", 10)
     feed = [message(1, 55, primary_type="FRAUD")]
