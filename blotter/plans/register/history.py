Look up earlier versions once in incident_history

Symptom: incident_history read 23.8 million rows to store 1.8 million input rows.
Evidence: An update joined the stored keys three times (known deliveries, earlier versions, replaced rows), fetched the earlier versions from the table once per use, and copied the deliveries again even if all were new.
Fix: One search by incident answers all three questions. The earlier versions are fetched once into a scratch table, and the deliveries are filtered only if some are already stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1191 -> 1070 s, shuffle 5.81 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.83 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 6324 -> 4276 s, shuffle 34.97 -> 21.95 GB, spill 6.61 -> 0.00 GB, read 29.33 -> 22.93 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 944 -> 419 MB; with hot keys, at 1 GB of input CPU 1586 -> 1091 s, shuffle 5.83 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.83 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -35,11 +35,13 @@ def incident_history(spark: SparkSession, data_dir: str, output: str | None = No
 
     messages = read_table(spark, data_dir, "incident_feed").select(*_VERSION_TYPES)
     delivered = materialize(latest(messages, ["delivery_id"], ["updated_on"]), "delivered")
-    new = materialize(delivered.join(history.read(keys=delivered), _KEY, "left_anti"), "new-versions")
+    places = history.locate(delivered.select(*INCIDENT_KEY).distinct())
+    known = materialize(places.rows.select(_KEY).join(delivered, _KEY, "left_semi"), "known-versions")
+    new = delivered if known.isEmpty() else materialize(delivered.join(known, _KEY, "left_anti"), "new-versions")
     if not new.isEmpty():
-        by_incident = StoredTable(spark, path, ddl(_VERSION_TYPES), INCIDENT_KEY)
-        earlier = by_incident.read(keys=new.select(*INCIDENT_KEY).distinct())
-        history.upsert(_with_periods(earlier.unionByName(new)))
+        amended = places if new is delivered else places.of(new.select(*INCIDENT_KEY).distinct())
+        earlier = materialize(history.read(keys=amended).select(*_VERSION_TYPES), "earlier-versions")
+        history.upsert(_with_periods(earlier.unionByName(new)), among=places)
 
     period = ("version_no", "delivery_id", F.col("updated_on").alias("valid_from"), "valid_to", "is_current")
     shown = ("date_text", "primary_type", "location_description", "arrest")

@@ -94,7 +94,10 @@ class StoredTable:
         return self.version() >= 0
 
     def locate(self, keys: DataFrame) -> Places:
-        """Search the table for ``keys`` once, on behalf of both a ``read`` and the ``upsert`` that follows it."""
+        """Search the table for ``keys`` once, on behalf of both a ``read`` and the ``upsert`` that follows it.
+
+        ``keys`` may have just the first key columns, and then find every row whose key starts that way.
+        """
         places = self._search(self.version(), keys)
         return places._replace(rows=materialize(places.rows, "places")) if places.listed else places
 
@@ -224,7 +227,8 @@ class StoredTable:
             nowhere = {name: self._types[name] for name in self.key} | _PLACE_TYPES
             return Places(version, n_keys, listed, local_table(self.spark, [], ddl(nowhere)))
         rows = self._placed(listed).join(self._names(listed), "_file").select(*self.key, *_PLACE_TYPES)
-        return Places(version, n_keys, listed, rows).of(keys.select(*self.key))
+        sought = (name for name in self.key if name in keys.columns)
+        return Places(version, n_keys, listed, rows).of(keys.select(*sought))
 
     def _find(self, places: Places) -> _Found:
         """Mark the rows at ``places``."""

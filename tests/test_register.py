@@ -246,6 +246,31 @@ def test_a_late_version_takes_its_place_in_the_history(spark, tmp_path):
         assert history("again", late, unchanged) == expected
 
 
+def test_the_history_is_searched_once_and_its_earlier_versions_are_fetched_once(spark, tmp_path):
+    feed = [message(1, 1, arrest=True), message(2, 3)]
+    city = write_tables(tmp_path, incidents=[incident(1), incident(2)], incident_feed=feed)
+    with executed_plans(spark) as plans:
+        history = incident_history(spark, city, city)
+    assert_matches_sql(history, "incident_history", city)
+    scans = [scan for scan in scans_of(tmp_path / "history/data", plans) if "row_index" in scan]
+    # The search reads keys alone. The fetch and the rewrite read whole records.
+    assert ["description" in scan for scan in scans] == [False, True, True]
+
+
+def test_a_partly_known_feed_completes_the_history(spark, odd_dir, half_feed_dir, tmp_path):
+    incident_history(spark, half_feed_dir, f"{tmp_path}/out")
+    assert_matches_sql(incident_history(spark, odd_dir, f"{tmp_path}/out"), "incident_history", odd_dir)
+
+
+def test_the_history_keeps_versions_with_a_repeated_or_null_id(spark, tmp_path):
+    stored = [incident(1), incident(1), incident(2), incident(2), incident(None)]
+    feed = [message(1, 1, arrest=True), message(2, None, arrest=True), message(None, 3)]
+    history = incident_history(spark, write_tables(tmp_path, incidents=stored, incident_feed=feed * 2))
+    versions = history.select("incident_id", "version_no", "delivery_id").orderBy("incident_id", "version_no")
+    expected = [(None, 1, None), (None, 2, 2), (1, 1, None), (1, 2, 1), (2, 1, None), (2, 1, None), (3, 1, None)]
+    assert tuples(versions) == expected
+
+
 def test_stored_rows_are_found_without_being_shuffled(spark, table):
     upsert(table, *((n, 2001 + n % 2, "old") for n in range(5000)))
     wanted = [(n, 2001 + n % 2, "old") for n in range(0, 5000, 7)]
