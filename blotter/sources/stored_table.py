@@ -2,7 +2,8 @@
 
 Rows are sorted into files that each cover a range of keys. A manifest per version lists the current files and
 their ranges, so a read is a plain scan, and a lookup or an upsert touches only the files that may hold its keys.
-Only keys and positions are joined to find its rows, so a stored row is shuffled at most once, to be sorted.
+Only keys and positions are joined to find its rows. An upsert sorts its own rows into new files, whose ranges may
+overlap older ones, and copies what stays of a touched file in the order that it has.
 Files are never changed, and a version exists only once its manifest does. One job writes at a time.
 """
 
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter import files
-from blotter.operators.joins import join_null_safe, lookup, row_bytes
+from blotter.operators.joins import fits_broadcast, join_null_safe, lookup, row_bytes
 from blotter.schema import ddl
+from blotter.session import with_settings
 from blotter.workspace import local_table, materialize
 
 # A writing task sorts about one file's rows in memory.
@@ -138,15 +140,13 @@ class StoredTable:
             n_rows = places.n_keys if among is None else rows.count()
 
         replaced = self._find(places)
-        touched = set(replaced.counts)
-        small = {file for file in listed if 8 * file.n_rows < ROWS_PER_FILE}
-        if len(small - touched) > MAX_SMALL_FILES:
-            touched |= small
-        n_rows += sum(file.n_rows for file in touched) - sum(replaced.counts.values())
-        n_tasks = _n_tasks(n_rows, len(replaced.counts))
-        if touched:
-            rows = self._sift(sorted(touched), replaced, is_marked=False).unionByName(rows)
-        self._commit([file for file in listed if file not in touched] + self._write(rows, n_tasks), version)
+        touched, merged = set(replaced.counts), self._to_merge(listed, replaced)
+        n_rows += sum(file.n_rows - replaced.counts.get(file, 0) for file in merged)
+        if merged:
+            rows = self._sift(sorted(merged), replaced, is_marked=False).unionByName(rows)
+        copied = self._file_by_file(sorted(touched - merged), replaced) if touched - merged else None
+        written = self._write(rows, _n_tasks(n_rows, len(touched & merged)), copied)
+        self._commit([file for file in listed if file not in touched and file not in merged] + written, version)
 
     @cached_property
     def _types(self) -> dict[str, str]:
@@ -254,8 +254,33 @@ class StoredTable:
         mark = F.expr("coalesce(getbit(_words[int(_bit div 64)], _bit % 64), 0)")
         return rows.where(mark == int(is_marked)).select(*self._types)
 
-    def _write(self, rows: DataFrame, n_tasks: int | None = None) -> list[_File]:
-        """Sort ``rows`` into new files, in ``n_tasks`` key ranges or as many as Spark sees fit."""
+    def _to_merge(self, listed: list[_File], replaced: _Found) -> set[_File]:
+        """The files whose remaining rows are sorted in with the new ones instead of being copied.
+
+        Those are the touched files with too few rows left for a task of their own, or all touched files if
+        sifting has to shuffle them out of their order, and the small files once there are too many.
+        """
+        merged = set(replaced.counts)
+        if fits_broadcast(self.spark, replaced.n_bytes):
+            merged = {file for file in merged if file.n_rows - replaced.counts[file] < _MIN_ROWS_PER_TASK}
+        small = {file for file in listed if 8 * file.n_rows < ROWS_PER_FILE}
+        return merged | small if len(small - merged) > MAX_SMALL_FILES else merged
+
+    def _file_by_file(self, listed: list[_File], replaced: _Found) -> DataFrame:
+        """The rows that stay in these files. Each file has its own task, so its copy keeps its order and range."""
+        settings = {
+            "spark.sql.files.openCostInBytes": self.spark.conf.get("spark.sql.files.maxPartitionBytes"),
+            # Unless it may open several files, a task sorts its rows by partition, though all are of the same one.
+            "spark.sql.maxConcurrentOutputFileWriters": "2",
+        }
+        table = StoredTable(with_settings(self.spark, settings), self.path, self.schema, self.key, self.partition_by)
+        return table._sift(listed, replaced, is_marked=False)
+
+    def _write(self, rows: DataFrame, n_tasks: int | None = None, copied: DataFrame | None = None) -> list[_File]:
+        """Sort ``rows`` into new files, in ``n_tasks`` key ranges or as many as Spark sees fit.
+
+        ``copied`` rows are in order already, and go to further files as they are.
+        """
         folder, order = files.OwnFolder(self.spark, f"{self.path}/data", "write=w"), [*self.partition_by, *self.key]
         self._last_used[folder] = 0
         typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()))
@@ -263,8 +288,9 @@ class StoredTable:
             typed = typed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
         elif order:
             typed = typed.orderBy(*order)
-        writer = typed.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.partitionBy(*self.partition_by).parquet(folder.path, mode="append")
+        for part in [typed] if copied is None else [typed, copied]:
+            writer = part.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+            writer.partitionBy(*self.partition_by).parquet(folder.path, mode="append")
         per_file = self._open(folder.name).groupBy(self._file_name())
         ranges = per_file.agg(F.min(self._ordinal()), F.max(self._ordinal()), F.count("*"))
         return sorted(_File(*row) for row in ranges.collect())

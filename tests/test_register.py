@@ -288,6 +288,37 @@ def test_much_amended_incidents_get_the_same_history(spark, odd_dir, monkeypatch
     assert_matches_sql(incident_history(spark, odd_dir), "incident_history", odd_dir)
 
 
+def store_long_files(table):
+    """Four files of 12,000 rows, the first two without a year."""
+    rows = table.spark.range(48_000).selectExpr("id", "IF(id < 24000, NULL, 2001) AS year", "'old' AS note")
+    for start in range(0, 48_000, 12_000):
+        table.upsert(rows.where(F.col("id").between(start, start + 11_999)), n_rows=12_000)
+
+
+def ids_per_file(table):
+    return sorted(pq.ParquetFile(path).read()["id"].to_pylist() for path in table.read().inputFiles())
+
+
+def test_rows_that_stay_are_copied_file_by_file_without_a_shuffle(spark, table):
+    store_long_files(table)
+    amended = [*range(0, 36_000, 6000), *range(36_000, 47_999)]
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}), executed_plans(spark) as plans:
+        upsert(table, *((n, 2002, "new") for n in amended))
+    assert any("Exchange rangepartitioning" not in plan and "getbit" in plan for plan in plans)
+
+    copies = [[n for n in range(start, start + 12_000) if n % 6000] for start in (0, 12_000, 24_000)]
+    assert ids_per_file(table) == [amended, *copies, [47_999]]
+    counts = table.read().groupBy("year", "note").count().orderBy("year")
+    assert tuples(counts) == [(None, "old", 23_996), (2001, "old", 11_999), (2002, "new", 12_005)]
+
+
+def test_rows_that_stay_are_sorted_again_if_their_marks_cannot_be_broadcast(table, no_broadcast):
+    store_long_files(table)
+    upsert(table, (5, None, "new"), (30_000, 2001, "new"))
+    assert [n for ids in ids_per_file(table) for n in ids] == list(range(48_000))
+    assert sorted(tuples(table.read().where("note = 'new'").select("id"))) == [(5,), (30_000,)]
+
+
 def writing_tasks(rows):
     return {path.rpartition("/")[2].split("-")[1] for path in rows.inputFiles()}
 
